@@ -1,0 +1,189 @@
+"""The command line: one subcommand per job, for a scheduler or a person to call."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tierhouse.jobs.audit import FULL, INCREMENTAL
+from tierhouse.jobs.bronze import ingest_batch
+from tierhouse.jobs.control import DEFAULT_WATERMARK_COLUMN, read_control
+from tierhouse.jobs.full_load import TableCopy, full_load
+from tierhouse.jobs.gold import build_gold
+from tierhouse.jobs.incremental_load import load_job, load_source
+from tierhouse.jobs.medallion import run_medallion
+from tierhouse.jobs.run_log import Entry, raise_on_failure
+from tierhouse.jobs.silver import run_silver
+from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
+from tierhouse.operators.layout import compact
+from tierhouse.plans.directory import all_queries
+from tierhouse.reports.loads import health
+from tierhouse.sales import TRACK_ALL, TRACK_AMOUNTS
+from tierhouse.session import build_session
+from tierhouse.sources.jdbc import Database
+from tierhouse.sources.parquet import SourceReader, folder_reader
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand that the arguments name."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tierhouse").setLevel(logging.INFO)
+    args.handler(args)
+
+
+def _full_load(lake: Lakehouse, run: Run, args: argparse.Namespace) -> None:
+    """Copy whole source tables over their previous copies in Bronze."""
+    tables = [TableCopy(source, lake.path("bronze", source)) for source in args.sources]
+    _report(full_load(lake, _reader(lake.spark, args.origin), tables, run))
+
+
+def _incremental_load(lake: Lakehouse, run: Run, args: argparse.Namespace) -> None:
+    """Land the rows that changed since the stored watermarks."""
+    reader = _reader(lake.spark, args.origin)
+    if args.source:
+        one = load_source(lake, reader, args.job, args.source, args.column, run.now, args.batch_id)
+        _report([one])
+    else:
+        _report(load_job(lake, reader, args.job, run.now))
+
+
+def _bronze(lake: Lakehouse, run: Run, args: argparse.Namespace) -> None:
+    """Ingest the landing batch that --batch-id names."""
+    print(f"Bronze holds {ingest_batch(lake, args.source, run, args.load_type)} rows")
+
+
+def _silver(lake: Lakehouse, run: Run, args: argparse.Namespace) -> None:
+    """Cleanse Bronze sales and merge them into their history."""
+    bronze = lake.bronze(args.source).read()
+    if args.batches:
+        bronze = bronze.where(F.col(BATCH_ID).isin(args.batches))
+    versioning = TRACK_ALL if args.track_all else TRACK_AMOUNTS
+    print(run_silver(lake, args.source, run, bronze, None, versioning, args.per_batch))
+
+
+def _gold(lake: Lakehouse, run: Run, args: argparse.Namespace) -> None:
+    """Rebuild the fact table, the monthly aggregate and the calendar."""
+    build_gold(lake, lake.silver(args.source).read(), run).summary().show()
+
+
+def _medallion(lake: Lakehouse, run: Run, args: argparse.Namespace) -> None:
+    """Take landed sales through every layer; repeat with the same --batch-id to resume."""
+    landing = args.landing or lake.landing(args.source)
+    customers = lake.spark.read.parquet(args.customers)
+    history = lake.spark.read.parquet(args.history) if args.history else None
+    layers = run_medallion(lake, args.source, landing, customers, run, history)
+    print(f"Ran: {', '.join(layers) or 'nothing'}")
+
+
+def _compact(lake: Lakehouse, _run: Run, args: argparse.Namespace) -> None:
+    """Merge the small files of a Bronze table."""
+    print(compact(lake.bronze(args.source)))
+
+
+def _health(lake: Lakehouse, run: Run, args: argparse.Namespace) -> None:
+    """Show each load's watermark age and run counts."""
+    report = health(read_control(lake), lake.run_log().read(), run.now)
+    report.orderBy(F.desc("hours_since_last_load")).show(args.rows, truncate=False)
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    result = all_queries()[args.name](build_session(), args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _list(_args: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tierhouse")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, handler: Callable) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        options.set_defaults(handler=handler)
+        return options
+
+    def job(name: str, handler: Callable, of_source: bool = True) -> argparse.ArgumentParser:
+        options = command(name, handler)
+        options.set_defaults(handler=lambda args: handler(*_open(args), args))
+        options.add_argument("--root", required=True, help="the lakehouse's folder")
+        options.add_argument("--namespace", default="", help="a prefix for its database names")
+        options.add_argument("--batch-id", help="the id of this run")
+        options.add_argument("--now", type=_instant, help="the run's clock, in ISO 8601")
+        if of_source:
+            options.add_argument("source", help="the source table, such as dbo.sales")
+        return options
+
+    origin = {"dest": "origin", "required": True, "help": "a JDBC URL or a folder of tables"}
+
+    options = job("full-load", _full_load, of_source=False)
+    options.add_argument("--from", **origin)
+    options.add_argument("sources", nargs="+", help="the source tables")
+
+    options = job("incremental-load", _incremental_load, of_source=False)
+    options.add_argument("--from", **origin)
+    options.add_argument("--job", required=True, help="the job's name in the control table")
+    options.add_argument("--source", help="load only this table, registering it if it is new")
+    options.add_argument("--column", default=DEFAULT_WATERMARK_COLUMN, help="its watermark column")
+
+    options = job("bronze", _bronze)
+    options.add_argument("--load-type", choices=(FULL, INCREMENTAL), default=INCREMENTAL)
+
+    options = job("silver", _silver)
+    options.add_argument("--batches", nargs="+", help="the Bronze batches to read; default all")
+    options.add_argument("--track-all", action="store_true", help="version on any column's change")
+    options.add_argument("--per-batch", action="store_true", help="keep each batch's versions")
+
+    job("gold", _gold)
+
+    options = job("medallion", _medallion)
+    options.add_argument("--customers", required=True, help="the customer dimension's folder")
+    options.add_argument("--landing", help="the landed files; default all of the source's")
+    options.add_argument("--history", help="a history to start from while Silver is empty")
+
+    job("compact", _compact)
+    job("health", _health, of_source=False).add_argument("--rows", type=int, default=100)
+
+    options = command("query", _query)
+    options.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    options.add_argument("data_dir", help="a folder with one <table>.parquet per table")
+    options.add_argument("--output", help="write the result to this new folder, not the screen")
+    options.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    command("list", _list)
+    return parser
+
+
+def _open(args: argparse.Namespace) -> tuple[Lakehouse, Run]:
+    spark = build_session()
+    lake = Lakehouse(spark, args.root, args.namespace)
+    return lake, Run.start(spark, args.batch_id, args.now)
+
+
+def _reader(spark: SparkSession, origin: str) -> SourceReader:
+    if origin.startswith("jdbc:"):
+        return Database(spark, origin).read
+    return folder_reader(spark, origin)
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _report(outcomes: Sequence[Entry]) -> None:
+    for outcome in outcomes:
+        print(f"{outcome.table_name}: {outcome.status}, {outcome.rows_copied} rows")
+    raise_on_failure(outcomes)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Longer exponents cannot give a value that a decimal holds, and expanding them would stall a task.
 _NUMBER = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\s*\z"
+# The usual whole number, which is read several times faster without a decimal in between.
+_FEW_DIGITS = r"\A[0-9]{1,9}\z"
 
 
 def parse_decimal(value: Column, data_type: str) -> Column:
@@ -15,10 +17,12 @@ def parse_decimal(value: Column, data_type: str) -> Column:
 
 def parse_int(value: Column) -> Column:
     """Read a decimal number and cut it toward zero; null if unreadable or too large."""
+    text = value.cast("string")
     # The decimal would round 0.99...9 up to 1. The twelfth nine of a run lies in the fraction of
     # any number that fits, so lowering it stops the carry and leaves the whole part alone.
-    text = F.replace(value.cast("string"), F.lit("999999999999"), F.lit("999999999998"))
-    return parse_decimal(text, "decimal(38,28)").try_cast("int")
+    no_carry = F.replace(text, F.lit("999999999999"), F.lit("999999999998"))
+    general = parse_decimal(no_carry, "decimal(38,28)").try_cast("int")
+    return F.when(text.rlike(_FEW_DIGITS), text.try_cast("int")).otherwise(general)
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -24,6 +24,11 @@ def read_control(lake: Lakehouse) -> DataFrame:
     return local_frame(lake.spark, [], schemas.LOAD_CONTROL) if stored is None else stored
 
 
+def has_timestamp(rows: DataFrame, column: str) -> bool:
+    """Whether a source has a timestamp column of exactly this name, to serve as its watermark."""
+    return dict(rows.dtypes).get(column, "").startswith("timestamp")
+
+
 def with_sources(
     control: DataFrame,
     sources: DataFrame,

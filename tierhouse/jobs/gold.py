@@ -10,6 +10,7 @@ from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.operators.joins import union_all
 from tierhouse.operators.layout import zorder
 from tierhouse.periods import DateRange
+from tierhouse.session import run_together
 from tierhouse.star import (
     CALENDAR,
     calendar_days,
@@ -36,21 +37,25 @@ class GoldTables:
 
     def summary(self) -> DataFrame:
         """Each table's rows, date range and revenue. Those of fact and aggregate must agree."""
-        return union_all(
-            [
-                _measure(FACT_TABLE, self.facts, "sale_date", "sale_date", "revenue"),
-                _measure(MONTHLY_TABLE, self.monthly, "period_start", "period_end", "total_revenue"),
-                _measure(CALENDAR_TABLE, self.calendar, "date", "date", "decimal(NULL)"),
-            ]
-        )
+        tables = [
+            _measure(FACT_TABLE, self.facts, "sale_date", "sale_date", "revenue"),
+            _measure(MONTHLY_TABLE, self.monthly, "period_start", "period_end", "total_revenue"),
+            _measure(CALENDAR_TABLE, self.calendar, "date", "date", "decimal(NULL)"),
+        ]
+        return union_all(tables)
 
 
 def build_gold(
     lake: Lakehouse, history: DataFrame, run: Run, calendar: DateRange = CALENDAR
 ) -> GoldTables:
     """Rebuild the fact, the monthly aggregate and the calendar from Silver, each clustered."""
-    facts = publish_facts(lake, zorder(current_facts(history), FACT_CLUSTERING), run)
-    return GoldTables(facts, publish_monthly(lake, facts, run), publish_calendar(lake, run, calendar))
+    facts = current_facts(history)
+    steps = [
+        lambda: publish_facts(lake, zorder(facts, FACT_CLUSTERING), run),
+        lambda: publish_monthly(lake, facts, run),
+        lambda: publish_calendar(lake, run, calendar),
+    ]
+    return GoldTables(*run_together(lake.spark, steps))
 
 
 def fact_rows(facts: DataFrame, run: Run) -> DataFrame:

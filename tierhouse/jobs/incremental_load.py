@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.jobs.audit import stamp_batch
-from tierhouse.jobs.control import advance_watermarks, read_control, with_sources
+from tierhouse.jobs.control import advance_watermarks, has_timestamp, read_control, with_sources
 from tierhouse.jobs.run_log import Entry, RunLog, attempt_copies
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.sources import files
@@ -101,7 +101,7 @@ def land_slice(lake: Lakehouse, rows: DataFrame, load: Load, now: datetime) -> t
     The upper bound is fixed before the copy, so rows that change meanwhile wait for the next run.
     Both bounds are literals, which the source applies itself.
     """
-    if not dict(rows.dtypes).get(load.column, "").startswith("timestamp"):
+    if not has_timestamp(rows, load.column):
         raise ValueError(f"{load.source} has no timestamp column named {load.column!r}")
     changed_at = F.col(load.column)
     changed = rows.where(changed_at > load.low)

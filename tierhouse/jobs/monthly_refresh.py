@@ -3,7 +3,6 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import year_month
 from tierhouse.jobs.audit import stamp_gold

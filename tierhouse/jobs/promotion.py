@@ -35,7 +35,8 @@ class Promotion:
 
     def by_month(self) -> DataFrame:
         """The rows and revenue published and held in each month, and why they were held."""
-        rows = union_all([self.published, self.held]).withColumn("held", F.isnotnull("failed_checks"))
+        both = union_all([self.published, self.held])
+        rows = both.withColumn("held", F.isnotnull("failed_checks"))
         return rows.groupBy("year_month").agg(
             F.expr("count_if(NOT held) AS published_rows"),
             F.expr("count_if(held) AS held_rows"),
@@ -79,7 +80,8 @@ def with_failed_checks(history: DataFrame, customers: DataFrame, today: date) ->
         .drop("_earliest")
     )
     known = customers.selectExpr("customer_id", "true AS _known")
-    joined = lookup(lookup(facts, broadcast_if_small(repeated), ["sale_id"]), known, ["customer_id"])
+    dated = lookup(facts, broadcast_if_small(repeated), ["sale_id"])
+    joined = lookup(dated, known, ["customer_id"])
 
     checks = sales_checks(customers, today)
     failures = {check.name: check.fails for check in checks if isinstance(check, RowCheck)}

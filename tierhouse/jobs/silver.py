@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.operators.layout import stage_compacted
 from tierhouse.operators.scd2 import CHANGED, Versioning
 from tierhouse.sales import TRACK_AMOUNTS, sales_rules, type_sales, winning_sales
+from tierhouse.session import run_together
 from tierhouse.sources.frames import cached
+from tierhouse.sources.tables import Snapshot
 
 QUARANTINE_REASON = "failed_dq_checks"
 
@@ -45,23 +48,25 @@ def run_silver(
     that one merge would skip. While there is no Silver table, the merge starts from
     ``initial_history`` or from nothing. Closed and added versions are published together.
     """
-    typed = type_sales(bronze)
-    rejected, quarantined = quarantine(lake, source, typed, run)
-
-    silver = lake.silver(source)
-    with cached(winning_sales(typed, run.today, per_batch)) as winners:
-        # Counting fills the cache, which also tells the merge whether it can broadcast.
-        deduplicated = winners.count()
-        merged = versioning.merge(
-            silver.read_or(initial_history),
-            stamp_silver(winners, run),
-            effective_at=F.col("_ingested_at") if per_batch else F.lit(run.now),
-            sequence=BATCH_ID if per_batch else None,
-        )
-        stored = silver.publish(stage_compacted(silver, merged.drop(CHANGED), run.batch_id))
-
-    landed = bronze.count()
-    counts = SilverCounts(landed, landed - rejected, quarantined, deduplicated, stored.row_count)
+    silver, typed = lake.silver(source), type_sales(bronze)
+    winners = stamp_silver(winning_sales(typed, run.today, per_batch), run)
+    if per_batch:
+        versions = versioning.versions(winners, F.col("_ingested_at"), sequence=BATCH_ID)
+    else:
+        versions = versioning.versions(winners, F.lit(run.now))
+
+    def stage_history() -> tuple[int, Snapshot]:
+        with cached(versions):
+            # Counting fills the cache, which also tells the merge whether it can broadcast.
+            incoming = versions.count()
+            merged = versioning.merge(silver.read_or(initial_history), versions)
+            return incoming, stage_compacted(silver, merged.drop(CHANGED), run.batch_id)
+
+    (deduplicated, staged), (rejected, quarantined), landed = run_together(
+        lake.spark, [stage_history, partial(quarantine, lake, source, typed, run), bronze.count]
+    )
+    silver.publish(staged)
+    counts = SilverCounts(landed, landed - rejected, quarantined, deduplicated, staged.row_count)
     _log.info("Silver run %s of %s: %s", run.batch_id, source, counts)
     return counts
 

@@ -47,7 +47,9 @@ def access_audit(facts: DataFrame, regions: DataFrame, access_map: DataFrame) ->
         .select("email", "region")
         .distinct()
     )
-    by_region = facts.groupBy("region").agg(F.expr("count(*) AS rows"), base_measure("total_revenue"))
+    by_region = facts.groupBy("region").agg(
+        F.expr("count(*) AS rows"), base_measure("total_revenue")
+    )
     totals = (
         grants.join(by_region, "region", "left")
         .groupBy("email")

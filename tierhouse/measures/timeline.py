@@ -108,7 +108,7 @@ def revenue_over_spans(
 
 
 def _moves(units: Sequence[date], spans: Mapping[str, Sequence[DateRange]]) -> list[tuple]:
-    """Rows of unit, period and, per measure, 1 if the unit enters its span there, -1 if it leaves."""
+    """Rows of unit, period and, per measure, 1 where the unit enters a span, -1 if it leaves."""
     moves: dict[tuple[date, int], Counter] = defaultdict(Counter)
     for name, by_period in spans.items():
         firsts, lasts = [span.first for span in by_period], [span.last for span in by_period]

@@ -10,6 +10,8 @@ from tierhouse.operators.skew import crowded_groups, in_groups
 from tierhouse.session import shuffle_tasks
 
 _SMALL_ROWS = 100_000
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -51,7 +53,7 @@ def lookup(
         return rows.join(dimension, keys, how)
 
     # The input partition separates even identical rows, and is the same when a task is retried.
-    salts = shuffle_tasks(rows.sparkSession)
+    salts = _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     salt = F.when(in_groups(keys, crowded), F.spark_partition_id() % salts).otherwise(0)
     typed_alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     last_salt = F.when(in_groups(typed_alike, crowded), salts - 1).otherwise(0)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.operators.joins import broadcast_if_small, estimated_bytes
 from tierhouse.operators.sampling import point_array, sample_points, spark_order
-from tierhouse.sources import catalog
+from tierhouse.sources import catalog, files
 from tierhouse.sources.tables import FolderTable, Snapshot, SnapshotTable
 
 ROWS_PER_FILE = 1_000_000
@@ -131,8 +131,8 @@ def write_bucketed(rows: DataFrame, table: FolderTable, key: str, buckets: int)
     routed = rows.withColumn("_bucket", bucket_of(key, buckets))
     regrouped = evenly_sized(routed, *partitions, "_bucket").drop("_bucket")
     catalog.create_database_of(table.spark, table.name)
-    writer = regrouped.write.bucketBy(buckets, key)
-    writer.saveAsTable(table.name, "parquet", "overwrite", partitions or None, path=table.path)
+    writer = regrouped.write.option("path", files.qualified(table.spark, table.path))
+    writer.bucketBy(buckets, key).saveAsTable(table.name, "parquet", "overwrite", table.partition)
     return table.spark.table(table.name)
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions.predicates import all_of
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import lookup, union_all
 from tierhouse.operators.sequences import Sequences
@@ -37,34 +38,46 @@ class Versioning:
     keys: tuple[str, ...]
     tracked: tuple[str, ...]
 
-    def merge(
-        self,
-        history: DataFrame | None,
-        incoming: DataFrame,
-        effective_at: Column,
-        sequence: str | None = None,
+    def versions(
+        self, incoming: DataFrame, effective_at: Column, sequence: str | None = None
     ) -> DataFrame:
-        """Return the history after applying ``incoming``, with the ``CHANGED`` flag added.
-
-        An incoming row closes, at its ``effective_at``, each current row of its key that differs
-        in a tracked column, and becomes a version itself unless a current row remains. Changes to
-        other columns alone are discarded, and keys that do not come in are left alone.
+        """Prepare rows for ``merge`` as versions that begin at ``effective_at``.
 
         ``incoming`` holds one row per key, or one per key and value of ``sequence``. In the second
-        case the result is that of one merge per value, in ascending order, for the price of one.
+        case a single merge gives the result of one merge per value, in ascending order. Rows with
+        a null in their key have no history and are left out.
+        """
+        keyed = incoming.where(all_of(F.isnotnull(key) for key in self.keys))
+        rows = keyed.withColumn(FROM, effective_at)
+        if sequence is None:
+            ends, is_first = F.lit(None).cast("timestamp"), F.lit(True)
+        else:
+            # A key has at most one row per step of the sequence, which bounds the window.
+            in_turn = Window.partitionBy(*self.keys).orderBy(sequence)
+            rows = rows.withColumn("_before", F.lag(self._values()).over(in_turn))
+            rows = rows.where(~self._values().eqNullSafe(F.col("_before")))
+            ends, is_first = F.lead(FROM).over(in_turn), F.isnull("_before")
+        timed = rows.withColumns({TO: ends, "_is_first": is_first}).drop("_before")
+        return timed.withColumns({CURRENT: F.isnull(TO), CHANGED: F.lit(True)})
+
+    def merge(self, history: DataFrame | None, versions: DataFrame) -> DataFrame:
+        """Return the history after applying prepared ``versions``, with the ``CHANGED`` flag.
+
+        A version closes each current row of its key that differs in a tracked column, and is added
+        unless a current row remains. So changes to other columns alone are discarded, a repeated
+        merge changes nothing, and keys that do not come in are left alone. Closed rows stay out of
+        the join. ``versions`` is read three times.
         """
-        keys = list(self.keys)
-        versions = self._versions(incoming, effective_at, sequence)
-        scaffolding = ("_values", "_is_first")
         if history is None:
-            return versions.drop(*scaffolding)
+            return versions.drop("_is_first")
 
+        keys = list(self.keys)
         # Only a key's first incoming version meets the stored rows; the others follow from it.
-        first = F.struct("_values", F.col(FROM).alias("begins"), F.col(TO).alias("ends"))
+        first = F.struct(self._values().alias("tracked"), FROM, TO)
         firsts = versions.where("_is_first").select(*keys, first.alias("_first"))
         met = lookup(current_rows(history), firsts, keys)
-        confirmed = F.col("_first._values") == self._values()
-        closed_at = F.when(confirmed, F.col("_first.ends")).otherwise(F.col("_first.begins"))
+        confirmed = F.col("_first.tracked") == self._values()
+        closed_at = F.when(confirmed, F.col(f"_first.{TO}")).otherwise(F.col(f"_first.{FROM}"))
         updated = met.withColumns(
             {
                 TO: F.coalesce(closed_at, TO),
@@ -75,7 +88,7 @@ class Versioning:
         stored = met.where(confirmed).select(*keys).distinct().withColumn("_stored", F.lit(True))
         added = versions.join(stored, keys, "left").where("_stored IS NULL OR NOT _is_first")
         untouched = closed_rows(history).withColumn(CHANGED, F.lit(False))
-        return union_all([untouched, updated.drop("_first"), added.drop("_stored", *scaffolding)])
+        return union_all([untouched, updated.drop("_first"), added.drop("_stored", "_is_first")])
 
     def compare(
         self, history: DataFrame, incoming: DataFrame, untracked: tuple[str, ...]
@@ -126,19 +139,3 @@ class Versioning:
 
     def _values(self) -> Column:
         return F.struct(*self.tracked)
-
-    def _versions(
-        self, incoming: DataFrame, effective_at: Column, sequence: str | None
-    ) -> DataFrame:
-        """The history that ``incoming`` would make on its own."""
-        rows = incoming.withColumns({FROM: effective_at, "_values": self._values()})
-        if sequence is None:
-            ends, is_first = F.lit(None).cast("timestamp"), F.lit(True)
-        else:
-            # A key has at most one row per step of the sequence, which bounds the window.
-            in_turn = Window.partitionBy(*self.keys).orderBy(sequence)
-            rows = rows.withColumn("_before", F.lag("_values").over(in_turn))
-            rows = rows.where("_before IS DISTINCT FROM _values")
-            ends, is_first = F.lead(FROM).over(in_turn), F.isnull("_before")
-        timed = rows.withColumns({TO: ends, "_is_first": is_first}).drop("_before")
-        return timed.withColumns({CURRENT: F.isnull(TO), CHANGED: F.lit(True)})

@@ -1,15 +1,20 @@
 """One-pass estimates from mergeable summaries of bounded size."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.joins import join_groups
+
 # 2^14 registers take at most 16 KB and have a standard error of 0.8 percent.
 _HLL_PRECISION = 14
 # A frequent-items sketch of m slots errs by under 3.5 / m of the rows.
 _SLOTS_PER_HEAVY_VALUE = 20
+# An estimated percentile's rank is off by at most one row in this many.
+_RANK_ACCURACY = 1000
+_DIGITS_OF_A_DOUBLE = 15
 
 
 def distinct_sketch(column: str) -> Column:
@@ -23,6 +28,32 @@ def merged_estimate(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
+def percentiles(
+    rows: DataFrame, by: Sequence[str], column: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Each group's ``row_count`` and named percentiles of a decimal column, as values it holds."""
+    estimate = F.percentile_approx(column, list(shares.values()), _RANK_ACCURACY)
+    groups = rows.groupBy(*by).agg(
+        F.expr("count(*) AS row_count"),
+        *(estimate[position].alias(name) for position, name in enumerate(shares)),
+    )
+
+    # The summary holds doubles. Values too long for one are looked up again, if the files'
+    # statistics do not rule them out at once.
+    limit = 10 ** (_DIGITS_OF_A_DOUBLE - rows.schema[column].dataType.scale)
+    too_long = rows.where(~F.col(column).between(-limit, limit))
+    if too_long.isEmpty():
+        return groups
+    originals = too_long.groupBy(*by, F.col(column).cast("double").alias("_double")).agg(
+        F.min(column).alias("_original")
+    )
+    for name in shares:
+        keyed = groups.withColumn("_double", F.col(name).cast("double"))
+        found = join_groups(keyed, originals, [*by, "_double"])
+        groups = found.withColumn(name, F.coalesce("_original", name)).select(*groups.columns)
+    return groups
+
+
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """List, per column, the values that hold ``share`` of the rows or more; null is a value.
 

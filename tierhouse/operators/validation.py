@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.functions.predicates import any_of, names_where
 
@@ -22,8 +23,13 @@ class Rules:
         return names_where(self.faults)
 
     def valid(self, rows: DataFrame) -> DataFrame:
-        """The rows that pass."""
-        return rows.where(self.is_valid())
+        """The rows that pass.
+
+        Spark would push a plain filter below the casts that it tests, and so parse every value
+        twice. Exploding a list of one or no elements keeps the same rows and stays in place.
+        """
+        once_if_valid = F.explode(F.when(self.is_valid(), F.expr("array(true)")))
+        return rows.withColumn("_valid", once_if_valid).drop("_valid")
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """All the other rows."""

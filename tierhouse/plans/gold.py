@@ -12,12 +12,12 @@ from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.operators.layout import zorder
 from tierhouse.operators.scd2 import CHANGED, CURRENT
 from tierhouse.operators.sketches import heavy_values
-from tierhouse.plans.inputs import AS_OF, SALES_SOURCE, TODAY, read_facts, read_typed_sales
+from tierhouse.plans.inputs import AS_OF, SALES_SOURCE, read_facts, read_typed_sales
 from tierhouse.reports import monthly
-from tierhouse.sales import TRACK_AMOUNTS, winning_sales
+from tierhouse.sales import preview_merge
 from tierhouse.sources.frames import materialize
 from tierhouse.sources.parquet import read_table, table_path
-from tierhouse.star import FACT_COLUMNS, current_facts
+from tierhouse.star import FACT_COLUMNS, current_facts, daily_sales
 
 _RUN = Run("gold-1", AS_OF)
 _LOADED_AT = "_gold_loaded_at"
@@ -53,6 +53,12 @@ def gold_agg_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.publish_monthly(Lakehouse.scratch(spark), read_facts(spark, data_dir), _RUN)
 
 
+def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the calendar, and return each of its days with that day's sales."""
+    calendar = gold.publish_calendar(Lakehouse.scratch(spark), _RUN)
+    return daily_sales(read_facts(spark, data_dir), calendar)
+
+
 def gold_gated_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the facts that pass the checks, and account for the rest month by month."""
     history = read_table(spark, data_dir, "sales_history")
@@ -66,9 +72,9 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     yesterday = Run("gold-0", AS_OF - timedelta(days=1))
     monthly_refresh.store_all_months(lake, current_facts(history), yesterday)
 
-    winners = winning_sales(read_typed_sales(spark, data_dir), TODAY)
-    merged = TRACK_AMOUNTS.merge(history, winners, F.lit(AS_OF)).where(f"{CURRENT} OR {CHANGED}")
-    merged = materialize(merged.select(*FACT_COLUMNS, CURRENT, CHANGED), "merged")
+    merged = preview_merge(history, read_typed_sales(spark, data_dir), _RUN)
+    relevant = merged.where(f"{CURRENT} OR {CHANGED}").select(*FACT_COLUMNS, CURRENT, CHANGED)
+    merged = materialize(relevant, "merged")
     touched = monthly_refresh.months_of(merged.where(CHANGED))
     monthly_refresh.refresh_months(lake, current_facts(merged), touched, _RUN)
 

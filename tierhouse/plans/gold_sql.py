@@ -32,6 +32,18 @@ GOLD_BUILD = f"""
     UNION ALL
     SELECT 'dim_date', 4748, DATE '2018-01-01', DATE '2030-12-31', NULL"""
 
+GOLD_DAILY_SALES = f"""
+    WITH days AS (SELECT DATE '2018-01-01' + n::INTEGER AS date FROM range(4748) days(n))
+    SELECT date, strftime(date, '%Y%m%d')::INTEGER AS date_key, year(date) AS year,
+           quarter(date) AS quarter, month(date) AS month_num, strftime(date, '%B') AS month_name,
+           strftime(date, '%b') AS month_short, strftime(date, '%Y-%m') AS year_month,
+           week(date) AS week_of_year, dayofweek(date) + 1 AS day_of_week,
+           dayname(date) AS day_name, isodow(date) >= 6 AS is_weekend,
+           day(date + 1) = 1 AS is_month_end, year(date) + month(date) // 7 AS fiscal_year,
+           count(sale_id) AS fact_rows, coalesce(sum(quantity), 0)::BIGINT AS total_units,
+           coalesce(sum(revenue), 0) AS total_revenue
+    FROM days LEFT JOIN {FACTS} ON sale_date = date GROUP BY date"""
+
 GOLD_GATED_PROMOTION = f"""
     WITH flagged AS (
         SELECT *, _effective_from < max(_effective_from) OVER (PARTITION BY sale_id) AS duplicate,

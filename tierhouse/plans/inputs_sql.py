@@ -17,6 +17,13 @@ FACTS = """(
            date_trunc('month', sale_date)::DATE AS month_start
     FROM sales_history WHERE _is_current)"""
 
+CHANGE_TIMES = """(
+    SELECT 'dbo.raw_sales' AS source, 'modified_date' AS col, modified_date AS changed_at
+    FROM raw_sales
+    UNION ALL SELECT 'dbo.raw_sales', '_ingested_at', _ingested_at FROM raw_sales
+    UNION ALL SELECT 'dbo.dim_customer', 'last_modified', last_modified FROM dim_customer
+    UNION ALL SELECT 'dbo.dim_product', 'updated_at', updated_at FROM dim_product)"""
+
 _NUMBER = r"'^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$'"
 
 TYPED = rf"""(

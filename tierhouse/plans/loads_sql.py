@@ -1,6 +1,6 @@
 """The results of the queries in ``loads``, in DuckDB SQL."""
 
-from tierhouse.plans.inputs_sql import NEVER, NOW, SOURCE_COLUMNS
+from tierhouse.plans.inputs_sql import CHANGE_TIMES, NEVER, NOW, SOURCE_COLUMNS
 
 INCREMENTAL_LOAD_SALES = f"""
     SELECT {SOURCE_COLUMNS}, 'inc-1' AS _batch_id, {NOW} AS _ingested_at FROM raw_sales
@@ -8,17 +8,10 @@ INCREMENTAL_LOAD_SALES = f"""
         SELECT coalesce(arg_min(last_load_time, id), {NEVER}) FROM load_control
         WHERE job_name = 'nightly_delta' AND source_table = 'dbo.raw_sales')"""
 
-_CHANGE_TIMES = """(
-    SELECT 'dbo.raw_sales' AS source, 'modified_date' AS col, modified_date AS changed_at
-    FROM raw_sales
-    UNION ALL SELECT 'dbo.raw_sales', '_ingested_at', _ingested_at FROM raw_sales
-    UNION ALL SELECT 'dbo.dim_customer', 'last_modified', last_modified FROM dim_customer
-    UNION ALL SELECT 'dbo.dim_product', 'updated_at', updated_at FROM dim_product)"""
-
 INCREMENTAL_LOAD_ALL_SOURCES = f"""
     WITH ran AS (
         SELECT id, count(*) FILTER (changed_at > last_load_time) AS copied, max(changed_at) AS high
-        FROM load_control JOIN {_CHANGE_TIMES} ON source = source_table AND col = watermark_col
+        FROM load_control JOIN {CHANGE_TIMES} ON source = source_table AND col = watermark_col
         WHERE job_name = 'nightly_delta' GROUP BY id)
     SELECT c.* REPLACE (
         greatest(last_load_time, high) AS last_load_time,

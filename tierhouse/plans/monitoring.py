@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.plans.inputs import AS_OF
+from tierhouse.plans.inputs import AS_OF, INCREMENTAL_SOURCES
 from tierhouse.reports import loads, telemetry
 from tierhouse.sales import SOURCE_COLUMNS
-from tierhouse.sources.parquet import read_table
+from tierhouse.sources.parquet import folder_reader, read_table
 
 
 def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +14,13 @@ def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.health(control, read_table(spark, data_dir, "load_run_log"), AS_OF)
 
 
+def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows wait above each load's watermark in the sources at hand."""
+    reader = folder_reader(spark, data_dir)
+    sources = {source: reader(source) for source in INCREMENTAL_SOURCES}
+    return loads.backlog(read_table(spark, data_dir, "load_control"), sources)
+
+
 def load_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged start with its outcome and run time."""
     return loads.run_durations(read_table(spark, data_dir, "load_run_log"))

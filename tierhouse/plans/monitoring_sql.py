@@ -1,6 +1,6 @@
 """The results of the queries in ``monitoring``, in DuckDB SQL."""
 
-from tierhouse.plans.inputs_sql import NEVER, NOW, SOURCE_COLUMNS
+from tierhouse.plans.inputs_sql import CHANGE_TIMES, NEVER, NOW, SOURCE_COLUMNS
 
 _TIMED_ENTRIES = "load_run_log e WHERE table_name IS NOT NULL AND run_at IS NOT NULL"
 _IN_ORDER = "PARTITION BY table_name ORDER BY run_at, log_id"
@@ -13,6 +13,17 @@ LOAD_HEALTH = f"""
            count(*) FILTER (status = 'FAILED') AS failed_runs
     FROM load_control LEFT JOIN load_run_log ON table_name = source_table GROUP BY ALL"""
 
+LOAD_BACKLOG = f"""
+    WITH found AS (
+        SELECT id, max(changed_at) AS high_watermark,
+               count(*) FILTER (changed_at > last_load_time) AS rows_waiting,
+               count(*) - count(changed_at) AS rows_untimed
+        FROM load_control JOIN {CHANGE_TIMES} ON source = source_table AND col = watermark_col
+        GROUP BY id)
+    SELECT id, job_name, source_table, watermark_col, last_load_time, found.* EXCLUDE (id)
+    FROM load_control LEFT JOIN found USING (id)
+    WHERE source_table IN (SELECT source FROM {CHANGE_TIMES})"""
+
 LOAD_RUN_DURATIONS = f"""
     WITH paired AS (
         SELECT *, lead(if(status = 'RUNNING', NULL, e)) OVER ({_IN_ORDER}) AS ending

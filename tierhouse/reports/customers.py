@@ -23,11 +23,12 @@ def account_revenue(customers: DataFrame, facts: DataFrame) -> DataFrame:
     )
     members = materialize(members, "accounts")
     accounts = members.groupBy("top_customer_id").agg(F.expr("sum(own_revenue) AS account_revenue"))
-    return lookup(members, accounts, ["top_customer_id"]).select(*members.columns, "account_revenue")
+    joined = lookup(members, accounts, ["top_customer_id"])
+    return joined.select(*members.columns, "account_revenue")
 
 
 def behaviour_segments(facts: DataFrame, today: date, segments: int = SEGMENTS) -> DataFrame:
-    """Each customer's orders, revenue and days since the last sale, and a segment learned from them.
+    """Each customer's orders, revenue and recency, and a segment learned from the three.
 
     Orders and revenue enter as logarithms, so that a few large buyers do not set the scale.
     """

@@ -1,16 +1,17 @@
 """How the loads are doing: health, run times, outages and the rows that a watermark misses."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import hour_boundaries, seconds_between
-from tierhouse.jobs.control import NEVER_LOADED
+from tierhouse.jobs.control import NEVER_LOADED, has_timestamp
 from tierhouse.jobs.run_log import FAILED, OUTCOMES, RUNNING, SUCCESS
-from tierhouse.operators.joins import broadcast_if_small, lookup
+from tierhouse.operators.joins import broadcast_if_small, lookup, union_all
 from tierhouse.operators.sequences import Sequences
+from tierhouse.sources.frames import collect_records, local_frame
 
 # Every log entry counts as a run, and only the exact spellings count as outcomes.
 RUN_COUNTS = {
@@ -32,6 +33,30 @@ def health(control: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     return joined.select(*state.columns, *RUN_COUNTS)
 
 
+def backlog(control: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """For each control row of the named sources, what its next load would find.
+
+    That is the source's ``high_watermark``, the ``rows_waiting`` above the stored watermark and
+    the ``rows_untimed`` that no load will copy. All loads of a source share one scan. A load whose
+    column is not a timestamp of its source gets nulls.
+    """
+    state = control.where(F.col("source_table").isin(list(sources))).select(
+        "id", "job_name", "source_table", "watermark_col", "last_load_time"
+    )
+    loads = collect_records(state)
+    schema = "id bigint, high_watermark timestamp, rows_waiting bigint, rows_untimed bigint"
+    found = [local_frame(control.sparkSession, [], schema)]
+    for source, rows in sources.items():
+        figures = [
+            _backlog_of(load["id"], load["watermark_col"], load["last_load_time"])
+            for load in loads
+            if load["source_table"] == source and has_timestamp(rows, load["watermark_col"])
+        ]
+        if figures:
+            found.append(rows.agg(F.array(*figures).alias("loads")).selectExpr("inline(loads)"))
+    return state.join(union_all(found), "id", "left")
+
+
 def run_durations(log: DataFrame) -> DataFrame:
     """One row per logged start, ended by its source's next entry unless that is another start."""
     entries = _timeline(log, (RUNNING, *OUTCOMES))
@@ -62,7 +87,11 @@ def failure_streaks(log: DataFrame) -> DataFrame:
     streaks = (
         outcomes.where(failed)
         .groupBy("table_name", "recovery")
-        .agg(F.min(place).alias("first"), F.expr("count(*) AS failures"), F.expr("max(run_at) AS last"))
+        .agg(
+            F.min(place).alias("first"),
+            F.expr("max(run_at) AS last"),
+            F.expr("count(*) AS failures"),
+        )
     )
     return streaks.selectExpr(
         "first.log_id AS first_log_id",
@@ -106,6 +135,15 @@ def missed_by_watermark(landed: DataFrame, content: Sequence[str], column: str)
     return explained.select(*landed.columns, "watermark", reason.alias("reason"))
 
 
+def _backlog_of(control_id: int, column: str, watermark: datetime) -> Column:
+    return F.struct(
+        F.lit(control_id).alias("id"),
+        F.max(column).alias("high_watermark"),
+        F.count_if(F.col(column) > watermark).alias("rows_waiting"),
+        F.count_if(F.isnull(column)).alias("rows_untimed"),
+    )
+
+
 def _timeline(log: DataFrame, statuses: Sequence[str]) -> Sequences:
     """Each source's timed entries of these statuses in order. One source may dominate the log."""
     usable = log.dropna(subset=["table_name", "run_at"]).where(F.col("status").isin(*statuses))

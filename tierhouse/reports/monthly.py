@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import year_month
 from tierhouse.measures import Filters, SalesModel
 from tierhouse.operators.forecast import seasonal_forecast
-from tierhouse.operators.sketches import distinct_sketch, merged_estimate
-from tierhouse.star import by_month_and_region
+from tierhouse.operators.sketches import distinct_sketch, merged_estimate, percentiles
+from tierhouse.star import by_month_and_region, with_calendar_keys
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimate's rank is off by at most one row in this many.
-_RANK_ACCURACY = 1000
 
 
 def quarterly_territory_totals(monthly: DataFrame, regions: DataFrame) -> DataFrame:
@@ -52,12 +50,9 @@ def customer_rollup(sketches: DataFrame) -> DataFrame:
 
 def order_value_percentiles(facts: DataFrame) -> DataFrame:
     """The estimated median and upper percentiles of the line amount by month and region."""
-    estimates = F.percentile_approx("revenue", list(_PERCENTILES.values()), _RANK_ACCURACY)
-    groups = by_month_and_region(facts).agg(
-        F.expr("count(*) AS fact_rows"), estimates.alias("estimates")
-    )
-    named = [f"estimates[{position}] AS {name}" for position, name in enumerate(_PERCENTILES)]
-    return groups.selectExpr("year_month", "region", "fact_rows", *named)
+    keyed = with_calendar_keys(facts)
+    estimated = percentiles(keyed, ["year_month", "region"], "revenue", _PERCENTILES)
+    return estimated.withColumnRenamed("row_count", "fact_rows")
 
 
 def proposed_targets(model: SalesModel) -> DataFrame:

@@ -12,7 +12,7 @@ from tierhouse.operators.quality import orphan_keys, run_checks
 from tierhouse.operators.ranking import with_position
 from tierhouse.operators.scd2 import current_rows
 from tierhouse.periods import DateRange
-from tierhouse.sales import TRACK_AMOUNTS, sales_checks, sales_rules, winning_sales
+from tierhouse.sales import preview_merge, sales_checks, sales_rules, winning_sales
 
 
 def quality_report(
@@ -77,7 +77,7 @@ def stage_counts(typed: DataFrame, history: DataFrame, run: Run) -> DataFrame:
     """The rows that a run would have at each stage from landing to Gold. Nothing is written."""
     rejected = sales_rules(run.today).rejected(typed)
     winners = winning_sales(typed, run.today)
-    merged = TRACK_AMOUNTS.merge(history, winners, F.lit(run.now))
+    merged = preview_merge(history, typed, run)
     groups = merged.groupBy("_is_current", F.trunc("sale_date", "month"), "region").count()
     counts = [
         typed.selectExpr("count(*) AS landed"),

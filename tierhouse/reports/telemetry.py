@@ -54,12 +54,10 @@ def similar_index_pairs(catalog: DataFrame) -> DataFrame:
     )
     tile = [*_INDEX_KIND, "block1", "block2"]
     tasks = shuffle_tasks(catalog.sparkSession)
-    first = dealt.selectExpr(
-        *_INDEX_KIND, "own block1", "other block2", "index_id index1_id", "index_name index1", "table_name"
-    )
-    second = dealt.selectExpr(
-        *_INDEX_KIND, "other block1", "own block2", "index_id index2_id", "index_name index2"
-    )
+    first = dealt.select(*_INDEX_KIND, "own", "other", "index_id", "index_name", "table_name")
+    first = first.toDF(*tile, "index1_id", "index1", "table_name")
+    second = dealt.select(*_INDEX_KIND, "other", "own", "index_id", "index_name")
+    second = second.toDF(*tile, "index2_id", "index2")
     pairs = first.repartition(tasks, *tile).join(second, tile).where("index1_id < index2_id")
     return pairs.selectExpr(
         "object_id",

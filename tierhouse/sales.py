@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import parse_date
 from tierhouse.functions.numbers import parse_decimal, parse_int
+from tierhouse.lakehouse import Run
 from tierhouse.operators import quality
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.scd2 import Versioning
@@ -77,6 +78,12 @@ def winning_sales(typed: DataFrame, today: date, per_batch: bool = False) -> Dat
     return latest_per_key(sales_rules(today).valid(typed), keys, WINNER_ORDER)
 
 
+def preview_merge(history: DataFrame, typed: DataFrame, run: Run) -> DataFrame:
+    """The history as a Silver run would leave it, with the rows it closes or adds flagged."""
+    versions = TRACK_AMOUNTS.versions(winning_sales(typed, run.today), F.lit(run.now))
+    return TRACK_AMOUNTS.merge(history, versions)
+
+
 def sales_checks(customers: DataFrame, today: date) -> list[quality.Check]:
     """The five checks that sales should pass before they are promoted to Gold."""
     return [

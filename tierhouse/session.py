@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -38,6 +40,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def run_together(spark: SparkSession, steps: Iterable[Callable], at_once: int = 4) -> list:
+    """Submit independent steps side by side, so that one's idle cores serve the others.
+
+    Returns their results in order. An error is raised once every step has ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a new path under the shared folder named by ``spark.checkpoint.dir``.
 

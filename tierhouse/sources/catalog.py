@@ -3,11 +3,14 @@
 Every entry is an external table, so replacing one never touches files.
 """
 
+import json
 import re
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tierhouse.sources import files
+
 # The characters that a table or folder name may not contain.
 _UNSAFE_IN_NAME = re.compile(r"[^a-zA-Z0-9_]")
 
@@ -27,25 +30,35 @@ def create_database_of(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
 
 
-def registered_schema(spark: SparkSession, name: str) -> StructType | None:
-    """The schema that the catalog holds for a table, if it knows the table."""
+def registered_schema(spark: SparkSession, name: str, path: str) -> StructType | None:
+    """The schema that the catalog holds for a table, if it has that table at this path."""
     table = _identifier(name)
-    return spark.table(table).schema if spark.catalog.tableExists(table) else None
+    if _describe(spark, table).get("location") != files.qualified(spark, path):
+        return None
+    return spark.table(table).schema
 
 
 def register(
     spark: SparkSession, name: str, path: str, schema: StructType, partition: str | None = None
 ) -> None:
     """Point a catalog name at a Parquet folder, replacing the entry's schema if that changed."""
-    table, location = _identifier(name), _string(path)
-    known = registered_schema(spark, name)
-    if known is not None and _column_types(known) == _column_types(schema):
+    table, location = _identifier(name), _string(files.qualified(spark, path))
+    entry = _describe(spark, table)
+    if not entry:
+        create_database_of(spark, name)
+    elif entry["type"] != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; replacing it would delete its data")
+
+    partitions = [partition] if partition else None
+    if (
+        entry
+        and entry.get("partition_columns") == partitions
+        and _column_types(spark.table(table).schema) == _column_types(schema)
+    ):
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
     else:
-        if known is None:
-            create_database_of(spark, name)
-        else:
-            _drop_external(spark, table)
+        if entry:
+            spark.sql(f"DROP TABLE {table}")
         layout = f"PARTITIONED BY ({_identifier(partition)})" if partition else ""
         columns = schema.toNullable().toDDL()
         spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
@@ -53,10 +66,12 @@ def register(
         spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
 
-def _drop_external(spark: SparkSession, table: str) -> None:
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} is not an external table; replacing it would delete its data")
-    spark.sql(f"DROP TABLE {table}")
+def _describe(spark: SparkSession, table: str) -> dict:
+    """A table's catalog entry; empty if there is none."""
+    if not spark.catalog.tableExists(table):
+        return {}
+    ((description,),) = spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()
+    return json.loads(description)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -19,6 +19,12 @@ def partition_folder(table_path: str, column: str, value: str) -> str:
     return f"{table_path}/{column}={escape(value)}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme. A catalog would resolve a relative one elsewhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)

@@ -91,7 +91,7 @@ class FolderTable:
         catalog.register(self.spark, self.name, self.path, schema, self.partition)
 
     def _schema(self) -> StructType | None:
-        schema = catalog.registered_schema(self.spark, self.name)
+        schema = catalog.registered_schema(self.spark, self.name, self.path)
         if schema is None and self.exists():
             reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
             schema = StructType(list(reader.parquet(self.path).schema))

@@ -77,6 +77,16 @@ def monthly_sales(facts: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every calendar day with its facts, units and revenue, so that days without sales show."""
+    totals = facts.groupBy(F.expr("sale_date AS date")).agg(
+        F.expr("count(*) AS fact_rows"),
+        F.expr("sum(quantity) AS total_units"),
+        F.expr("sum(revenue) AS total_revenue"),
+    )
+    return calendar.join(totals, "date", "left").fillna(0, totals.columns[1:])
+
+
 def calendar_days(spark: SparkSession, days: DateRange = CALENDAR) -> DataFrame:
     """One row per day, with the ``CALENDAR_COLUMNS``."""
     day = F.date_add(F.lit(days.first), F.expr("int(id)"))
