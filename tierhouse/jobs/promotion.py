@@ -81,7 +81,7 @@ def with_failed_checks(history: DataFrame, customers: DataFrame, today: date) ->
     )
     known = customers.selectExpr("customer_id", "true AS _known")
     dated = lookup(facts, broadcast_if_small(repeated), ["sale_id"])
-    joined = lookup(dated, known, ["customer_id"])
+    joined = lookup(dated, known, ["customer_id"], sample_from=facts)
 
     checks = sales_checks(customers, today)
     failures = {check.name: check.fails for check in checks if isinstance(check, RowCheck)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.jobs.audit import stamp_silver
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
-from tierhouse.operators.layout import stage_compacted
+from tierhouse.operators.layout import stage_compacted, without_slivers
 from tierhouse.operators.scd2 import CHANGED, Versioning
 from tierhouse.sales import TRACK_AMOUNTS, sales_rules, type_sales, winning_sales
 from tierhouse.session import run_together
@@ -59,7 +59,8 @@ def run_silver(
         with cached(versions):
             # Counting fills the cache, which also tells the merge whether it can broadcast.
             incoming = versions.count()
-            merged = versioning.merge(silver.read_or(initial_history), versions)
+            history = silver.read_or(initial_history)
+            merged = versioning.merge(history, without_slivers(versions, incoming))
             return incoming, stage_compacted(silver, merged.drop(CHANGED), run.batch_id)
 
     (deduplicated, staged), (rejected, quarantined), landed = run_together(

@@ -94,11 +94,11 @@ class SalesModel:
 
     def rows(self, attributes: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
         """The facts that pass the filters, one row each, with the attributes attached."""
-        rows, dimensions = self._resolve([*attributes, *filters.values])
-        rows = filters.apply(rows)
+        facts, dimensions = self._resolve([*attributes, *filters.values])
+        rows = facts = filters.apply(facts)
         for key, dimension in dimensions.items():
             slicers = filters.on(dimension.columns).during(None)
-            rows = slicers.apply(lookup(rows, dimension, [key]))
+            rows = slicers.apply(lookup(rows, dimension, [key], sample_from=facts))
         return rows
 
     def revenue(self, by: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:

@@ -38,17 +38,22 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = _SMALL_ROWS) -> DataF
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a dimension: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
     A small dimension is broadcast. Otherwise the rows of crowded keys, null included, are salted
-    over all tasks, and only those keys' dimension rows are copied to meet them.
+    over all tasks, and only those keys' dimension rows are copied to meet them. Finding them
+    evaluates ``rows``, or ``sample_from`` if a cheaper DataFrame has the same keys.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    crowded = crowded_groups(rows, keys)
+    crowded = crowded_groups(rows if sample_from is None else sample_from, keys)
     if not crowded:
         return rows.join(dimension, keys, how)
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tierhouse.operators.joins import broadcast_if_small, estimated_bytes
 from tierhouse.operators.sampling import point_array, sample_points, spark_order
+from tierhouse.session import shuffle_tasks
 from tierhouse.sources import catalog, files
 from tierhouse.sources.tables import FolderTable, Snapshot, SnapshotTable
 
@@ -30,6 +31,13 @@ def evenly_sized(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def without_slivers(shuffled: DataFrame, row_count: int) -> DataFrame:
+    """Merge the partitions of a cached shuffle, which Spark leaves alone however small they are."""
+    spark = shuffled.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_FILE))
+    return shuffled.coalesce(tasks) if tasks < shuffle_tasks(spark) else shuffled
+
+
 @dataclass(frozen=True)
 class Compaction:
     """How many data files a table had before and after it was compacted."""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import join_groups
 
-# A band spans a thousandth of its values' size, so all 38-digit decimals fit in 180,000 bands.
-_BANDS_PER_E_FOLD = 1000
+# A band spans one percent of its values' size, so all 38-digit decimals fit in 18,000 bands.
+_BANDS_PER_E_FOLD = 100
 
 
 def with_rank(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.predicates import all_of
 from tierhouse.operators.dedup import latest_per_key
-from tierhouse.operators.joins import lookup, union_all
+from tierhouse.operators.joins import fits_broadcast, lookup, union_all
 from tierhouse.operators.sequences import Sequences
+from tierhouse.sources.frames import materialize
 
 FROM = "_effective_from"
 TO = "_effective_to"
@@ -66,16 +67,21 @@ class Versioning:
         A version closes each current row of its key that differs in a tracked column, and is added
         unless a current row remains. So changes to other columns alone are discarded, a repeated
         merge changes nothing, and keys that do not come in are left alone. Closed rows stay out of
-        the join. ``versions`` is read three times.
+        the join. ``versions`` is read more than once.
         """
         if history is None:
             return versions.drop("_is_first")
 
-        keys = list(self.keys)
+        keys, current = list(self.keys), current_rows(history)
         # Only a key's first incoming version meets the stored rows; the others follow from it.
         first = F.struct(self._values().alias("tracked"), FROM, TO)
         firsts = versions.where("_is_first").select(*keys, first.alias("_first"))
-        met = lookup(current_rows(history), firsts, keys)
+        if not fits_broadcast(firsts):
+            # Most arrivals are new keys. A join on the keys alone drops those, and if the rest
+            # can be broadcast, the wide stored rows are never shuffled.
+            known = firsts.join(current.select(*keys).distinct(), keys)
+            firsts = materialize(known, "known-keys")
+        met = lookup(current, firsts, keys)
         confirmed = F.col("_first.tracked") == self._values()
         closed_at = F.when(confirmed, F.col(f"_first.{TO}")).otherwise(F.col(f"_first.{FROM}"))
         updated = met.withColumns(
