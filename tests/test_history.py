@@ -2,17 +2,19 @@
 
 from datetime import timedelta
 
-from hypothesis import given, settings
+import pytest
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import at, landed
+from tests.builders import at, landed, physical_plan
 from tests.comparison import assert_rows, rows_of
 from tierhouse import Run
 from tierhouse.jobs.silver import SilverCounts, run_silver
+from tierhouse.operators.joins import narrowed_to
 from tierhouse.operators.scd2 import Versioning
 from tierhouse.sales import TRACK_AMOUNTS
-from tierhouse.sources.frames import local_frame
+from tierhouse.sources.frames import local_frame, materialize
 from tierhouse.sources.parquet import read_table
 
 HISTORY = """
@@ -43,6 +45,11 @@ def merge_row_by_row(history, incoming):
     stored=st.lists(st.tuples(KEYS, VALUES, st.booleans()), max_size=15),
     incoming=st.dictionaries(st.tuples(st.integers(1, 5), KEYS), VALUES, min_size=8),
 )
+@example(
+    # Each key has three different current rows, and meets a value below, among or above them.
+    stored=[(key, value, True) for key in range(7) for value in (1, 3, 5)],
+    incoming={(1, key): key for key in range(7)} | {(2, 3): 0, (2, 4): 3},
+)
 def test_one_merge_of_many_batches_equals_merging_them_in_turn(spark, stored, incoming):
     history = [
         (key, value, day(-1 - age), None if is_open else day(0), is_open)
@@ -53,11 +60,31 @@ def test_one_merge_of_many_batches_equals_merging_them_in_turn(spark, stored, in
     rows = local_frame(spark, arrivals, "key int, value int, landed timestamp")
     versions = versioning.versions(rows, F.col("landed"), sequence="landed")
     target = local_frame(spark, history, HISTORY)
-    merged = versioning.merge(target, versions).select(*target.columns)
+    merged = versioning.merge(target, versioning.changes(target, versions)).select(*target.columns)
     assert_rows(merged, merge_row_by_row(history, incoming))
 
 
-def test_silver_runs_version_amounts_discard_other_changes_and_can_be_repeated(spark, lake):
+def test_a_small_batch_neither_shuffles_the_history_nor_joins_its_older_rows(spark, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    rows = [(key, 0, day(key), None, True) for key in range(10)]
+    history = materialize(local_frame(spark, rows, HISTORY), "history")
+    batch = local_frame(spark, [(8, 1)], "key int, value int")
+    versioning = Versioning(("key",), ("value",))
+
+    related = narrowed_to(history, batch, ["key"])
+    assert_rows(related, [rows[8]])
+    changes = versioning.changes(related, versioning.versions(batch, F.lit(day(20))))
+    merged = versioning.merge(history, materialize(changes, "changes"))
+    assert "Exchange hashpartitioning" not in physical_plan(merged)
+    assert "GreaterThanOrEqual(_effective_from,2024-01-09" in physical_plan(merged)
+    assert_rows(merged.select(*history.columns), merge_row_by_row(rows, {(20, 8): 1}))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_silver_runs_version_amounts_discard_other_changes_and_can_be_repeated(
+    spark, lake, configure, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     first = landed(spark, {"sale_id": "s1"}, {"sale_id": "s2"}, {"sale_id": "s3"})
     changes = [
         {"sale_id": "s1", "quantity": "3"},

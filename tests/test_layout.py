@@ -7,11 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import physical_plan
+from tests.builders import facts, physical_plan
 from tests.comparison import assert_rows, rows_of
+from tierhouse.jobs.distribution import copy_by_year_range
 from tierhouse.operators.layout import Compaction, compact, stage_compacted, zorder
 from tierhouse.plans.gold import fact_partitioned_copy, zorder_fact_sales
 from tierhouse.plans.inputs import read_facts
+from tierhouse.sources.frames import materialize
 
 
 def assert_narrow_files(stored, columns):
@@ -49,6 +51,13 @@ def test_zorder_makes_even_narrow_files_of_any_distribution(spark, lake, columns
     assert max(Counter(rows_of(named.select("file_name"))).values()) < 1500
 
 
+def test_zorder_shares_out_the_identical_rows_of_one_file(spark):
+    rows = spark.range(0, 9000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS x", "1 AS y")
+    clustered = zorder(materialize(rows, "copies"), ["x", "y"])
+    sizes = Counter(rows_of(clustered.select(F.spark_partition_id())))
+    assert len(sizes) == 16 and max(sizes.values()) < 800
+
+
 @pytest.mark.parametrize("size", [0, 1, 16])
 def test_zorder_of_few_rows_with_nulls(spark, size):
     rows = spark.range(size).selectExpr("nullif(id, 3) AS x", "string(NULL) AS y")
@@ -68,6 +77,13 @@ def test_partitioned_copy_keeps_each_row_in_its_range_and_bucket(spark, data_dir
     assert "PartitionFilters: [isnotnull(year_range" in physical_plan(copy.where("year_range = 2"))
 
 
+def test_several_tasks_write_the_bucket_of_a_dominant_customer(spark, lake, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copy = copy_by_year_range(lake, facts(spark, *[("2024-01-01", 1)] * 400).repartition(16))
+    assert_rows(copy.groupBy("bucket").count().select("count"), [(400,)])
+    assert len(copy.inputFiles()) >= 4
+
+
 def test_compaction_rewrites_only_fragmented_partitions(spark, lake):
     table = lake.bronze("dbo.t")
     copies = spark.range(0, 2500, numPartitions=20).selectExpr("'x' AS text", "'01' AS _batch_id")

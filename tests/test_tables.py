@@ -10,7 +10,7 @@ from tests.builders import at
 from tests.comparison import assert_rows
 from tierhouse import Lakehouse, Run
 from tierhouse.session import CHECKPOINT_DIR, scratch_folder
-from tierhouse.sources import catalog
+from tierhouse.sources import catalog, files
 from tierhouse.sources.frames import local_frame
 
 
@@ -89,8 +89,15 @@ def test_a_table_gains_new_columns_but_refuses_a_changed_type(spark, lake):
 
 def test_a_managed_table_is_never_replaced(spark, lake):
     table = lake.gold("precious")
-    catalog.create_database_of(spark, table.name)
+    catalog.create_database_of(spark, table.name, table.path)
     spark.range(3).write.saveAsTable(table.name)
     with pytest.raises(ValueError, match="not an external table"):
         table.replace(spark.range(1))
     assert spark.table(table.name).count() == 3
+
+
+def test_a_database_keeps_its_folder_in_the_lakehouse(spark, lake):
+    table = lake.gold("numbers")
+    table.replace(spark.range(1))
+    database = spark.catalog.getDatabase(table.name.partition(".")[0])
+    assert database.locationUri == files.qualified(spark, f"{lake.root}/gold/_database")

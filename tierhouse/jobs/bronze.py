@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tierhouse.jobs.audit import FULL, INCREMENTAL, stamp_batch, stamp_origin
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.operators.dedup import upsert
-from tierhouse.operators.layout import evenly_sized
+from tierhouse.operators.layout import packed
 from tierhouse.sources.parquet import read_landing
 from tierhouse.sources.tables import Snapshot, SnapshotTable
 
@@ -16,11 +16,11 @@ def ingest_batch(lake: Lakehouse, source: str, run: Run, load_type: str = INCREM
     """Ingest the landing batch ``run.batch_id`` and return the table's row count afterwards.
 
     A full load replaces the table's rows and schema. An incremental one adds the batch, or
-    replaces an earlier copy of it, and touches no other. Either way the landing files are
-    compacted on the way in.
+    replaces an earlier copy of it, and touches no other. Either way small landing files are
+    merged on the way in, without a shuffle.
     """
     landed = read_landing(lake.spark, lake.landing(source, run.batch_id))
-    rows = stamp_batch(evenly_sized(stamp_origin(landed, source, load_type)), run)
+    rows = stamp_batch(packed(stamp_origin(landed, source, load_type)), run)
     table = lake.bronze(source)
     if load_type == FULL:
         return table.overwrite(rows)
@@ -30,8 +30,7 @@ def ingest_batch(lake: Lakehouse, source: str, run: Run, load_type: str = INCREM
 
 def ingest_stamped(lake: Lakehouse, source: str, landed: DataFrame) -> int:
     """Ingest, in one pass, whole batches whose files already carry a batch id and landing time."""
-    rows = evenly_sized(stamp_origin(landed, source), BATCH_ID)
-    return lake.bronze(source).replace_partitions(rows)
+    return lake.bronze(source).replace_partitions(packed(stamp_origin(landed, source)))
 
 
 def upsert_batch(

@@ -10,6 +10,7 @@ from tierhouse.measures.formulas import base_measure
 from tierhouse.operators.joins import broadcast_if_small
 from tierhouse.operators.layout import bucket_count, bucket_of, range_number, write_bucketed
 from tierhouse.operators.skew import crowded_groups, in_groups
+from tierhouse.session import run_together
 from tierhouse.sources.tables import FolderTable
 
 # The first year of each range after the lowest.
@@ -29,7 +30,7 @@ def copy_by_year_range(
     year = F.year("sale_date")
     ranged = facts.withColumns({"year": year, "year_range": range_number(year, bounds)})
     table = lake.folder_table("gold", "fact_sales_partitioned", "year_range")
-    stored = write_bucketed(ranged, table, _KEY, buckets)
+    stored = write_bucketed(ranged, table, _KEY, buckets, crowded_groups(facts, [_KEY]))
     return stored.withColumn("bucket", bucket_of(_KEY, buckets))
 
 
@@ -39,11 +40,14 @@ def colocate_by_customer(lake: Lakehouse, facts: DataFrame, customers: DataFrame
     One task reads a bucket, so the few customers who would overload theirs are kept in a
     partition of their own, which readers can split by size instead.
     """
-    buckets = bucket_count(facts)
-    marked = facts.withColumn("crowded", in_groups([_KEY], crowded_groups(facts, [_KEY])))
+    buckets, crowded = bucket_count(facts), crowded_groups(facts, [_KEY])
+    marked = facts.withColumn("crowded", in_groups([_KEY], crowded))
     fact_table, customer_table = _colocated_tables(lake)
-    write_bucketed(marked, fact_table, _KEY, buckets)
-    write_bucketed(customers, customer_table, _KEY, buckets)
+    writes = [
+        lambda: write_bucketed(marked, fact_table, _KEY, buckets, crowded),
+        lambda: write_bucketed(customers, customer_table, _KEY, buckets),
+    ]
+    run_together(lake.spark, writes)
 
 
 def colocated_totals(lake: Lakehouse) -> DataFrame:

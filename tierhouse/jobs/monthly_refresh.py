@@ -1,16 +1,20 @@
 """Incremental refresh: a monthly aggregate stored month by month, recomputed where it changed."""
 
 from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import year_month
 from tierhouse.jobs.audit import stamp_gold
 from tierhouse.lakehouse import Lakehouse, Run
+from tierhouse.operators.scd2 import rows_changed_since
+from tierhouse.periods import Grain
 from tierhouse.session import shuffle_tasks
 from tierhouse.sources.frames import cached
 from tierhouse.sources.tables import FolderTable
-from tierhouse.star import monthly_sales
+from tierhouse.star import current_facts, monthly_sales
 
 BY_MONTH_TABLE = "agg_sales_by_month"
 
@@ -27,13 +31,32 @@ def store_all_months(lake: Lakehouse, facts: DataFrame, run: Run) -> None:
 
 def refresh_months(lake: Lakehouse, facts: DataFrame, months: Collection[str], run: Run) -> None:
     """Recompute the given months from ``facts``; the files of other months are not touched."""
+    if not months:
+        return
     table = by_month_table(lake)
-    affected = facts.where(year_month("sale_date").isin(sorted(months)))
+    # Unlike the list of months, a plain range of dates lets the scan skip files.
+    first, last = (date.fromisoformat(f"{month}-01") for month in (min(months), max(months)))
+    in_range = facts.where(F.col("sale_date").between(first, Grain.MONTH.end(last)))
+    affected = in_range.where(year_month("sale_date").isin(sorted(months)))
     with cached(_aggregate(affected, run)) as monthly:
         table.replace_partitions(monthly)
         table.empty_partitions(set(months) - _distinct_months(monthly.select("year_month")))
 
 
+def refresh_since(lake: Lakehouse, history: DataFrame, since: datetime, run: Run) -> set[str]:
+    """Recompute and return the months in which Silver has changed since an instant.
+
+    While there is no stored aggregate, that is every month.
+    """
+    facts = current_facts(history)
+    if not by_month_table(lake).exists():
+        store_all_months(lake, facts, run)
+        return _distinct_months(by_month_table(lake).read().select("year_month"))
+    months = months_of(rows_changed_since(history, since))
+    refresh_months(lake, facts, months, run)
+    return months
+
+
 def months_of(changed: DataFrame) -> set[str]:
     """The months touched by a merge, given both the versions it closed and those it added."""
     return _distinct_months(changed.select(year_month("sale_date")))

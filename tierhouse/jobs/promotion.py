@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from tierhouse.functions.predicates import names_where
 from tierhouse.jobs.gold import FACT_TABLE, fact_rows
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.operators.joins import broadcast_if_small, lookup, union_all
-from tierhouse.operators.quality import RowCheck, run_checks
+from tierhouse.operators.quality import RowCheck, orphan_keys, run_checks
 from tierhouse.operators.scd2 import FROM, current_rows
 from tierhouse.sales import sales_checks
-from tierhouse.sources.frames import cached
+from tierhouse.session import run_together
 from tierhouse.star import FACT_COLUMNS
 
 HELD_TABLE = "fact_sales_held"
@@ -49,11 +50,14 @@ class Promotion:
 
 def promote(lake: Lakehouse, history: DataFrame, customers: DataFrame, run: Run) -> Promotion:
     """Hold back the current rows that fail a check, and publish the rest as the fact table."""
-    with cached(with_failed_checks(history, customers, run.today)) as flagged:
-        rejects = fact_rows(flagged.where("failed_checks <> ''"), run)
-        held = lake.snapshot_table("quarantine", HELD_TABLE).replace(rejects, run.batch_id)
-        passing = flagged.where("failed_checks = ''").select(*FACT_COLUMNS)
-        return Promotion(publish_checked(lake, passing, customers, run), held.rows)
+    flagged = with_failed_checks(history, customers, run.today)
+    passing = flagged.where("failed_checks = ''").select(*FACT_COLUMNS)
+    rejects = fact_rows(flagged.where("failed_checks <> ''"), run)
+    writes = [
+        lambda: publish_checked(lake, passing, customers, run),
+        lambda: lake.snapshot_table("quarantine", HELD_TABLE).replace(rejects, run.batch_id).rows,
+    ]
+    return Promotion(*run_together(lake.spark, writes))
 
 
 def publish_checked(lake: Lakehouse, facts: DataFrame, customers: DataFrame, run: Run) -> DataFrame:
@@ -70,7 +74,9 @@ def publish_checked(lake: Lakehouse, facts: DataFrame, customers: DataFrame, run
 def with_failed_checks(history: DataFrame, customers: DataFrame, today: date) -> DataFrame:
     """The current rows, each with the names of the checks that it would make the table fail.
 
-    Of a sale's current rows, the one that began last is not the duplicate.
+    Of a sale's current rows, the one that began last is not the duplicate. The repeated sales and
+    the unknown customers are found first, from their key columns. While they are few, the whole
+    rows are marked without a shuffle, however large the customer dimension is.
     """
     facts = current_rows(history).select(*FACT_COLUMNS, FROM)
     repeated = (
@@ -79,11 +85,15 @@ def with_failed_checks(history: DataFrame, customers: DataFrame, today: date) ->
         .where("_earliest < _latest")
         .drop("_earliest")
     )
-    known = customers.selectExpr("customer_id", "true AS _known")
-    dated = lookup(facts, broadcast_if_small(repeated), ["sale_id"])
-    joined = lookup(dated, known, ["customer_id"], sample_from=facts)
+    unknown = orphan_keys(facts, customers, "customer_id", [F.lit(True).alias("_unknown")])
+    repeated, unknown = run_together(
+        facts.sparkSession, [partial(broadcast_if_small, keys) for keys in (repeated, unknown)]
+    )
+    dated = lookup(facts, repeated, ["sale_id"])
+    joined = lookup(dated, unknown, ["customer_id"], sample_from=facts)
 
     checks = sales_checks(customers, today)
     failures = {check.name: check.fails for check in checks if isinstance(check, RowCheck)}
-    failures |= {_DUPLICATE: F.expr(f"{FROM} < _latest"), _ORPHAN: F.isnull("_known")}
+    failures[_DUPLICATE] = F.expr(f"{FROM} < _latest")
+    failures[_ORPHAN] = F.expr("customer_id IS NULL OR _unknown")
     return joined.select(*facts.columns, names_where(failures).alias("failed_checks"))

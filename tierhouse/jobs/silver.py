@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.jobs.audit import stamp_silver
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
+from tierhouse.operators.joins import narrowed_to
 from tierhouse.operators.layout import stage_compacted, without_slivers
 from tierhouse.operators.scd2 import CHANGED, Versioning
 from tierhouse.sales import TRACK_AMOUNTS, sales_rules, type_sales, winning_sales
@@ -56,11 +57,15 @@ def run_silver(
         versions = versioning.versions(winners, F.lit(run.now))
 
     def stage_history() -> tuple[int, Snapshot]:
-        with cached(versions):
+        history = silver.read_or(initial_history)
+        if history is None:
+            staged = stage_compacted(silver, versioning.first_history(versions), run.batch_id)
+            return staged.row_count, staged
+        related = narrowed_to(history, typed, versioning.keys)
+        with cached(versioning.changes(related, versions)) as changes:
             # Counting fills the cache, which also tells the merge whether it can broadcast.
-            incoming = versions.count()
-            history = silver.read_or(initial_history)
-            merged = versioning.merge(history, without_slivers(versions, incoming))
+            incoming = changes.count()
+            merged = versioning.merge(history, without_slivers(changes, incoming))
             return incoming, stage_compacted(silver, merged.drop(CHANGED), run.batch_id)
 
     (deduplicated, staged), (rejected, quarantined), landed = run_together(

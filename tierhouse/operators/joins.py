@@ -6,12 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.skew import crowded_groups, in_groups
-from tierhouse.session import shuffle_tasks
+from tierhouse.operators.skew import crowded_groups, in_groups, salt_count, salt_of
 
 _SMALL_ROWS = 100_000
-# Salts are hashed to tasks, so it takes several per task to load them evenly.
-_SALTS_PER_TASK = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -37,6 +34,16 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = _SMALL_ROWS) -> DataF
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose keys a small ``batch`` lacks; a large one leaves them all in.
+
+    Put before a shuffle, this makes its cost follow the batch instead of the table.
+    """
+    if not fits_broadcast(batch):
+        return rows
+    return rows.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -57,13 +64,12 @@ def lookup(
     if not crowded:
         return rows.join(dimension, keys, how)
 
-    # The input partition separates even identical rows, and is the same when a task is retried.
-    salts = _SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    salt = F.when(in_groups(keys, crowded), F.spark_partition_id() % salts).otherwise(0)
+    salts = salt_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", salt_of(keys, crowded, salts))
     typed_alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     last_salt = F.when(in_groups(typed_alike, crowded), salts - 1).otherwise(0)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_groups(

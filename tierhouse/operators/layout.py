@@ -3,32 +3,39 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.operators.joins import broadcast_if_small, estimated_bytes
+from tierhouse.operators.joins import estimated_bytes
 from tierhouse.operators.sampling import point_array, sample_points, spark_order
+from tierhouse.operators.skew import salt_count, salt_of
 from tierhouse.session import shuffle_tasks
 from tierhouse.sources import catalog, files
+from tierhouse.sources.frames import local_frame
 from tierhouse.sources.tables import FolderTable, Snapshot, SnapshotTable
 
 ROWS_PER_FILE = 1_000_000
 
 _MIN_FILES_TO_COMPACT = 50
+_MIN_FILE_BYTES, _FULL_FILE_BYTES = 1 << 20, 128 << 20
 _BYTES_PER_BUCKET = 1 << 30
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
 _MIN_Z_BITS, _MAX_Z_BITS = 4, 16
 _POINTS_PER_CELL = 200
 
 
-def evenly_sized(rows: DataFrame, *columns: str) -> DataFrame:
-    """Regroup rows, by ``columns`` if given, into tasks that each write well-sized files.
+def packed(scanned: DataFrame) -> DataFrame:
+    """Merge the partitions of a scan, without a shuffle, so that they write well-sized files.
 
-    Spark merges small partitions and splits large ones, so a dominant value is still shared out.
+    A table too small to give every core a full file gets smaller files rather than idle cores.
     """
-    return rows.hint("rebalance", *columns)
+    size, cores = estimated_bytes(scanned), scanned.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(size / _MIN_FILE_BYTES))
+    return scanned.coalesce(max(1, busy_cores, math.ceil(size / _FULL_FILE_BYTES)))
 
 
 def without_slivers(shuffled: DataFrame, row_count: int) -> DataFrame:
@@ -47,28 +54,24 @@ class Compaction:
 
 
 def compact(table: FolderTable, rows_per_file: int = ROWS_PER_FILE) -> Compaction:
-    """Rewrite the partitions that have an oversized file, or over twice the files they need."""
+    """Rewrite the partitions that have an oversized file, or over twice the files they need.
+
+    Every new file has a task of its own, so a dominant partition is shared among many.
+    """
     stored = table.read()
     files_before = len(stored.inputFiles())
-    per_file = stored.groupBy(table.partition, "_metadata.file_path").count()
-    untidy = (
-        per_file.groupBy(table.partition)
-        .agg(
-            F.ceil(F.sum("count") / rows_per_file).alias("_needed"),
-            F.count("*").alias("_files"),
-            (F.max("count") > rows_per_file).alias("_oversized"),
-        )
-        .where("_oversized OR _files > 2 * _needed")
-        .select(table.partition, "_needed")
-    )
-    untidy = broadcast_if_small(untidy)
-    if untidy.isEmpty():
+    needed = _untidy_partitions(stored, table.partition, rows_per_file)
+    if not needed:
         return Compaction(files_before, files_before)
 
-    # A row's place in its old file deals out even identical rows, the same way on every attempt.
-    placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    new_file = F.pmod("_place", "_needed")
-    regrouped = placed.join(untidy, table.partition).repartition(table.partition, new_file)
+    # One row per partition folder at most, which is less than the file listing of any scan.
+    numbered = zip(needed, needed.values(), accumulate(needed.values(), initial=0))
+    shares = local_frame(table.spark, numbered, f"{table.partition} string, _files int, _first int")
+    untidy = stored.where(F.col(table.partition).isin(*needed))
+    placed = untidy.withColumn("_hash", _row_hash(untidy))
+    regrouped = placed.join(F.broadcast(shares), table.partition).repartitionById(
+        sum(needed.values()), F.expr("int(_first + pmod(_hash, _files))")
+    )
     table.replace_partitions(regrouped.select(*stored.columns), maxRecordsPerFile=rows_per_file)
     return Compaction(files_before, len(table.read().inputFiles()))
 
@@ -79,7 +82,7 @@ def stage_compacted(table: SnapshotTable, rows: DataFrame, label: str) -> Snapsh
     needed = max(1, math.ceil(staged.row_count / ROWS_PER_FILE))
     if len(staged.rows.inputFiles()) <= max(_MIN_FILES_TO_COMPACT, 10 * needed):
         return staged
-    return table.stage(evenly_sized(staged.rows), label)
+    return table.stage(staged.rows.hint("rebalance"), label)
 
 
 def zorder(
@@ -95,7 +98,7 @@ def zorder(
     row_count = rows.count()
     bits = min(max(_bits_for(row_count / rows_per_file), _MIN_Z_BITS), _MAX_Z_BITS)
     # The last sort key lets a cut pass through rows that are equal in all the columns.
-    placed = rows.withColumn("_tie", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    placed = rows.withColumn("_tie", _row_hash(rows))
     places = placed.select(*columns, "_tie")
     points = sample_points(places, _POINTS_PER_CELL << bits, row_count)
     if not points:
@@ -129,21 +132,51 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def write_bucketed(rows: DataFrame, table: FolderTable, key: str, buckets: int) -> DataFrame:
+def write_bucketed(
+    rows: DataFrame, table: FolderTable, key: str, buckets: int, crowded: Sequence[int] = ()
+) -> DataFrame:
     """Replace a table by one distributed by ``key``, and return it as the catalog knows it.
 
-    Joins and aggregations on the key then need no shuffle. A large bucket is written by several
-    tasks, each adding a file to it.
+    Joins and aggregations on the key then need no shuffle. The rows of the ``crowded`` keys, and
+    of any bucket that Spark finds too large, are written by several tasks, each adding a file.
     """
     partitions = [table.partition] if table.partition else []
-    routed = rows.withColumn("_bucket", bucket_of(key, buckets))
-    regrouped = evenly_sized(routed, *partitions, "_bucket").drop("_bucket")
-    catalog.create_database_of(table.spark, table.name)
+    route = {
+        "_bucket": bucket_of(key, buckets),
+        "_salt": salt_of([key], crowded, salt_count(table.spark)),
+    }
+    regrouped = rows.withColumns(route).hint("rebalance", *partitions, *route).drop(*route)
+    catalog.create_database_of(table.spark, table.name, table.path)
     writer = regrouped.write.option("path", files.qualified(table.spark, table.path))
     writer.bucketBy(buckets, key).saveAsTable(table.name, "parquet", "overwrite", table.partition)
     return table.spark.table(table.name)
 
 
+def _untidy_partitions(stored: DataFrame, partition: str, rows_per_file: int) -> dict[str, int]:
+    """The partitions to rewrite, each with the number of files that it needs."""
+    per_file = stored.groupBy(partition, "_metadata.file_path").count()
+    per_partition = per_file.groupBy(partition).agg(
+        F.ceil(F.sum("count") / rows_per_file).alias("needed"),
+        F.count("*").alias("files"),
+        (F.max("count") > rows_per_file).alias("oversized"),
+    )
+    untidy = per_partition.where("oversized OR files > 2 * needed")
+    return dict(untidy.select(partition, "needed").collect())
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that tells rows apart and, unlike a random one, is the same on every attempt.
+
+    Rows of a scan are known by their place in its files, which separates even identical ones and
+    needs no column to be read. Other rows are known by their values and their partition.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.xxhash64(*rows.columns, F.spark_partition_id())
+    return F.xxhash64(origin.file_path, origin.row_index)
+
+
 def _halve(cells: list[list[tuple]], axes: Sequence[int]) -> tuple[list[list[tuple]], list[list]]:
     """Split each cell of points at its median by the given coordinates; return those too."""
     halves, medians = [], []

@@ -1,15 +1,21 @@
-"""Type-2 history: one row per version of a key, valid over a half-open interval of time."""
+"""Type-2 history: one row per version of a key, valid over a half-open interval of time.
+
+A merge takes three steps. ``versions`` gives the incoming rows their intervals, ``changes``
+compares them with the history's keys and tracked columns alone, and ``merge`` applies the outcome
+to the whole rows. So the wide rows of the history meet only the keys that really changed.
+"""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.predicates import all_of
 from tierhouse.operators.dedup import latest_per_key
-from tierhouse.operators.joins import fits_broadcast, lookup, union_all
+from tierhouse.operators.joins import broadcast_if_small, fits_broadcast, lookup, union_all
 from tierhouse.operators.sequences import Sequences
-from tierhouse.sources.frames import materialize
+from tierhouse.sources.frames import collect_values, materialize
 
 FROM = "_effective_from"
 TO = "_effective_to"
@@ -24,9 +30,14 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where(CURRENT)
 
 
-def closed_rows(history: DataFrame) -> DataFrame:
-    """The expired versions."""
-    return history.where(f"NOT {CURRENT}")
+def rows_in_force(history: DataFrame, instant: datetime) -> DataFrame:
+    """The versions that held at an instant, whether or not they have been closed since."""
+    return history.where((F.col(FROM) <= instant) & (F.isnull(TO) | (F.col(TO) > instant)))
+
+
+def rows_changed_since(history: DataFrame, instant: datetime) -> DataFrame:
+    """The versions that began or ended at an instant or later."""
+    return history.where((F.col(FROM) >= instant) | (F.col(TO) >= instant))
 
 
 @dataclass(frozen=True)
@@ -42,7 +53,7 @@ class Versioning:
     def versions(
         self, incoming: DataFrame, effective_at: Column, sequence: str | None = None
     ) -> DataFrame:
-        """Prepare rows for ``merge`` as versions that begin at ``effective_at``.
+        """Turn incoming rows into versions that begin at ``effective_at``.
 
         ``incoming`` holds one row per key, or one per key and value of ``sequence``. In the second
         case a single merge gives the result of one merge per value, in ascending order. Rows with
@@ -59,29 +70,62 @@ class Versioning:
             rows = rows.where(~self._values().eqNullSafe(F.col("_before")))
             ends, is_first = F.lead(FROM).over(in_turn), F.isnull("_before")
         timed = rows.withColumns({TO: ends, "_is_first": is_first}).drop("_before")
-        return timed.withColumns({CURRENT: F.isnull(TO), CHANGED: F.lit(True)})
+        return timed.withColumn(CURRENT, F.isnull(TO))
+
+    def first_history(self, versions: DataFrame) -> DataFrame:
+        """The history that ``versions`` make where there is none to merge them into."""
+        return versions.drop("_is_first")
+
+    def changes(self, history: DataFrame, versions: DataFrame) -> DataFrame:
+        """Mark what each of the ``versions`` does to a history: add a row, close rows or nothing.
 
-    def merge(self, history: DataFrame | None, versions: DataFrame) -> DataFrame:
-        """Return the history after applying prepared ``versions``, with the ``CHANGED`` flag.
+        Only a key's first version meets the stored rows; the later ones follow from it. A key's
+        current rows are reduced to their least and greatest tracked values before the shuffle, so
+        a damaged key with very many of them costs no more than a sound one.
+        """
+        values = self._values()
+        summary = F.struct(
+            F.count("*").alias("rows"),
+            F.min(FROM).alias("since"),
+            F.min(values).alias("least"),
+            F.max(values).alias("greatest"),
+        )
+        summaries = current_rows(history).groupBy(*self.keys).agg(summary.alias("_stored"))
+
+        stored = F.col("_stored")
+        meets = F.col("_is_first") & stored.isNotNull()
+        is_least, is_greatest = values == stored.least, values == stored.greatest
+        is_between = (values > stored.least) & (values < stored.greatest)
+        keeps_all_open = is_least & is_greatest & F.col(CURRENT)
+        effects = {
+            "_adds": ~(meets & (is_least | is_greatest)),
+            "_closes_since": F.when(meets & ~keeps_all_open, stored.since),
+            # A third current row, which the summary does not show, may equal this version.
+            "_in_doubt": meets & is_between & (stored.rows > 2),
+        }
+        met = versions.join(summaries, list(self.keys), "left")
+        return met.withColumns(effects).drop("_stored", "_is_first")
+
+    def merge(self, history: DataFrame, changes: DataFrame) -> DataFrame:
+        """Return the history after its ``changes``, with the ``CHANGED`` flag.
 
         A version closes each current row of its key that differs in a tracked column, and is added
         unless a current row remains. So changes to other columns alone are discarded, a repeated
-        merge changes nothing, and keys that do not come in are left alone. Closed rows stay out of
-        the join. ``versions`` is read more than once.
+        merge changes nothing, and keys that do not come in are left alone.
+
+        Closed rows, and rows older than any that is about to close, stay out of the join.
+        ``changes`` is read several times, so it should be cached or stored.
         """
-        if history is None:
-            return versions.drop("_is_first")
-
-        keys, current = list(self.keys), current_rows(history)
-        # Only a key's first incoming version meets the stored rows; the others follow from it.
-        first = F.struct(self._values().alias("tracked"), FROM, TO)
-        firsts = versions.where("_is_first").select(*keys, first.alias("_first"))
-        if not fits_broadcast(firsts):
-            # Most arrivals are new keys. A join on the keys alone drops those, and if the rest
-            # can be broadcast, the wide stored rows are never shuffled.
-            known = firsts.join(current.select(*keys).distinct(), keys)
-            firsts = materialize(known, "known-keys")
-        met = lookup(current, firsts, keys)
+        keys = list(self.keys)
+        since, in_doubt = collect_values(changes, F.min("_closes_since"), F.bool_or("_in_doubt"))
+        first = F.struct(self._values().alias("tracked"), FROM, TO).alias("_first")
+        closing = changes.where("_closes_since IS NOT NULL").select(*keys, first)
+        if not fits_broadcast(closing):
+            # Most arrivals close nothing. Stored apart, the rest may prove small after all.
+            closing = materialize(closing, "closing-versions")
+
+        exposed = F.lit(False) if since is None else F.col(CURRENT) & (F.col(FROM) >= since)
+        met = lookup(history.where(exposed), closing, keys)
         confirmed = F.col("_first.tracked") == self._values()
         closed_at = F.when(confirmed, F.col(f"_first.{TO}")).otherwise(F.col(f"_first.{FROM}"))
         updated = met.withColumns(
@@ -91,10 +135,15 @@ class Versioning:
                 CHANGED: F.isnotnull(closed_at),
             }
         )
-        stored = met.where(confirmed).select(*keys).distinct().withColumn("_stored", F.lit(True))
-        added = versions.join(stored, keys, "left").where("_stored IS NULL OR NOT _is_first")
-        untouched = closed_rows(history).withColumn(CHANGED, F.lit(False))
-        return union_all([untouched, updated.drop("_first"), added.drop("_stored", "_is_first")])
+
+        added = changes.where("_adds").withColumn(CHANGED, F.lit(True))
+        if in_doubt:
+            held = met.where(confirmed).select(*keys, F.lit(True).alias("_held")).distinct()
+            added = added.join(broadcast_if_small(held), keys, "left")
+            added = added.where("_held IS NULL OR NOT _in_doubt").drop("_held")
+        untouched = history.where(~exposed).withColumn(CHANGED, F.lit(False))
+        merged = union_all([untouched, updated, added])
+        return merged.drop("_first", "_adds", "_closes_since", "_in_doubt")
 
     def compare(
         self, history: DataFrame, incoming: DataFrame, untracked: tuple[str, ...]
@@ -118,6 +167,11 @@ class Versioning:
         met = incoming.join(stored, list(self.keys), "left")
         return met.withColumn("change_type", change_type).drop("_values")
 
+    def corrections(self, history: DataFrame) -> DataFrame:
+        """The versions that differ from the one before, with its tracked values as ``before``."""
+        rows = Sequences.of(history, self.keys, [FROM]).with_previous("before", self._values()).rows
+        return rows.where(F.col("before") != self._values())
+
     def audit(self, history: DataFrame) -> DataFrame:
         """List the keys that lack one current row or have gaps, overlaps or repeated versions."""
         following = F.struct(F.col(FROM).alias("begins"), self._values().alias("tracked"))

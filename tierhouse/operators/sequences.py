@@ -26,7 +26,7 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Look for crowded groups in ``rows``, which costs one scan of the keys and the order."""
+        """Look for crowded groups in ``rows``, by counting and sampling the keys and the order."""
         number = ordered_slices(rows, keys, order)
         if number is not None:
             rows = rows.withColumn(_SLICE, number)

@@ -8,7 +8,7 @@ keys, which treats nulls and compound keys like any other.
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.operators.sampling import point_array, sample_points, spark_order
@@ -17,6 +17,8 @@ from tierhouse.session import shuffle_tasks
 _POINTS_PER_TASK = 100
 _CROWDED_FROM = _POINTS_PER_TASK // 2
 _POINTS_PER_SLICE = _POINTS_PER_TASK // 5
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -29,6 +31,20 @@ def in_groups(keys: Sequence[str | Column], groups: Sequence[int]) -> Column:
     return F.xxhash64(*keys).isin(list(groups))
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a crowded group is split at most."""
+    return _SALTS_PER_TASK * shuffle_tasks(spark)
+
+
+def salt_of(keys: Sequence[str], groups: Sequence[int], salts: int) -> Column:
+    """A number below ``salts`` that splits the rows of the groups; 0 in all other rows.
+
+    It comes from the input partition, which separates even identical rows and, unlike a random
+    number, is the same when a task is retried.
+    """
+    return F.when(in_groups(keys, groups), F.spark_partition_id() % salts).otherwise(0)
+
+
 def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
     """An expression that cuts every crowded group into consecutive slices of similar size.
 

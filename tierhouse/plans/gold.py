@@ -10,12 +10,12 @@ from tierhouse.jobs.medallion import run_medallion
 from tierhouse.jobs.promotion import promote
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.operators.layout import zorder
-from tierhouse.operators.scd2 import CHANGED, CURRENT
+from tierhouse.operators.scd2 import CHANGED
 from tierhouse.operators.sketches import heavy_values
 from tierhouse.plans.inputs import AS_OF, SALES_SOURCE, read_facts, read_typed_sales
 from tierhouse.reports import monthly
-from tierhouse.sales import preview_merge
-from tierhouse.sources.frames import materialize
+from tierhouse.sales import TRACK_AMOUNTS, preview_changes
+from tierhouse.session import run_together
 from tierhouse.sources.parquet import read_table, table_path
 from tierhouse.star import FACT_COLUMNS, current_facts, daily_sales
 
@@ -70,11 +70,13 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring yesterday's aggregate up to date with a merge, and flag the months recomputed."""
     lake, history = Lakehouse.scratch(spark), read_table(spark, data_dir, "sales_history")
     yesterday = Run("gold-0", AS_OF - timedelta(days=1))
-    monthly_refresh.store_all_months(lake, current_facts(history), yesterday)
+    steps = [
+        lambda: preview_changes(history, read_typed_sales(spark, data_dir), _RUN),
+        lambda: monthly_refresh.store_all_months(lake, current_facts(history), yesterday),
+    ]
+    changes, _ = run_together(spark, steps)
 
-    merged = preview_merge(history, read_typed_sales(spark, data_dir), _RUN)
-    relevant = merged.where(f"{CURRENT} OR {CHANGED}").select(*FACT_COLUMNS, CURRENT, CHANGED)
-    merged = materialize(relevant, "merged")
+    merged = TRACK_AMOUNTS.merge(history, changes)
     touched = monthly_refresh.months_of(merged.where(CHANGED))
     monthly_refresh.refresh_months(lake, current_facts(merged), touched, _RUN)
 

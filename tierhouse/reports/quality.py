@@ -12,7 +12,7 @@ from tierhouse.operators.quality import orphan_keys, run_checks
 from tierhouse.operators.ranking import with_position
 from tierhouse.operators.scd2 import current_rows
 from tierhouse.periods import DateRange
-from tierhouse.sales import preview_merge, sales_checks, sales_rules, winning_sales
+from tierhouse.sales import TRACK_AMOUNTS, preview_changes, sales_checks, sales_rules
 
 
 def quality_report(
@@ -74,17 +74,17 @@ def orphan_report(
 
 
 def stage_counts(typed: DataFrame, history: DataFrame, run: Run) -> DataFrame:
-    """The rows that a run would have at each stage from landing to Gold. Nothing is written."""
+    """The rows that a run would have at each stage from landing to Gold, without running it."""
     rejected = sales_rules(run.today).rejected(typed)
-    winners = winning_sales(typed, run.today)
-    merged = preview_merge(history, typed, run)
+    changes = preview_changes(history, typed, run)
+    merged = TRACK_AMOUNTS.merge(history, changes)
     groups = merged.groupBy("_is_current", F.trunc("sale_date", "month"), "region").count()
     counts = [
         typed.selectExpr("count(*) AS landed"),
         rejected.groupBy(*rejected.columns)
         .count()
         .selectExpr("sum(count) AS rejected", "count(*) AS quarantined"),
-        winners.selectExpr("count(*) AS deduplicated"),
+        changes.selectExpr("count(*) AS deduplicated"),
         groups.selectExpr(
             "sum(count) AS silver",
             "sum(count) FILTER (WHERE _is_current) AS fact",

@@ -10,8 +10,10 @@ from tierhouse.functions.numbers import parse_decimal, parse_int
 from tierhouse.lakehouse import Run
 from tierhouse.operators import quality
 from tierhouse.operators.dedup import latest_per_key
+from tierhouse.operators.joins import narrowed_to
 from tierhouse.operators.scd2 import Versioning
 from tierhouse.operators.validation import Rules
+from tierhouse.sources.frames import materialize
 
 TEXT_COLUMNS = (
     "sale_id",
@@ -78,10 +80,15 @@ def winning_sales(typed: DataFrame, today: date, per_batch: bool = False) -> Dat
     return latest_per_key(sales_rules(today).valid(typed), keys, WINNER_ORDER)
 
 
-def preview_merge(history: DataFrame, typed: DataFrame, run: Run) -> DataFrame:
-    """The history as a Silver run would leave it, with the rows it closes or adds flagged."""
-    versions = TRACK_AMOUNTS.versions(winning_sales(typed, run.today), F.lit(run.now))
-    return TRACK_AMOUNTS.merge(history, versions)
+def preview_changes(history: DataFrame, typed: DataFrame, run: Run) -> DataFrame:
+    """What a Silver run would do with each winning sale, for ``TRACK_AMOUNTS.merge``.
+
+    Only the columns of the fact table are kept, in scratch space. Silver itself is not written.
+    """
+    winners = winning_sales(typed, run.today).select("sale_id", *AMOUNTS, *DESCRIPTIONS)
+    versions = TRACK_AMOUNTS.versions(winners, F.lit(run.now))
+    changes = TRACK_AMOUNTS.changes(narrowed_to(history, typed, ["sale_id"]), versions)
+    return materialize(changes, "changes")
 
 
 def sales_checks(customers: DataFrame, today: date) -> list[quality.Check]:

@@ -23,11 +23,16 @@ def storage_name(source: str) -> str:
     return name
 
 
-def create_database_of(spark: SparkSession, name: str) -> None:
-    """Create the database of the table ``database.table`` unless it exists."""
+def create_database_of(spark: SparkSession, name: str, table_path: str) -> None:
+    """Create the database of the table ``database.table`` unless it exists.
+
+    Its folder lies beside the table's. The default would be on the disk of whichever machine
+    started the session.
+    """
     database, _, _ = name.rpartition(".")
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
+        folder = _string(files.qualified(spark, f"{table_path}/../_database"))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {folder}")
 
 
 def registered_schema(spark: SparkSession, name: str, path: str) -> StructType | None:
@@ -39,13 +44,18 @@ def registered_schema(spark: SparkSession, name: str, path: str) -> StructType |
 
 
 def register(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition: str | None = None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition: str | None = None,
+    subfolder: str = "",
 ) -> None:
-    """Point a catalog name at a Parquet folder, replacing the entry's schema if that changed."""
-    table, location = _identifier(name), _string(files.qualified(spark, path))
+    """Point a catalog name at a table's folder, or a subfolder of it, with the given schema."""
+    table, location = _identifier(name), _string(files.qualified(spark, f"{path}/{subfolder}"))
     entry = _describe(spark, table)
     if not entry:
-        create_database_of(spark, name)
+        create_database_of(spark, name, path)
     elif entry["type"] != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; replacing it would delete its data")
 

@@ -164,8 +164,8 @@ class SnapshotTable:
     def publish(self, snapshot: Snapshot) -> Snapshot:
         """Make a staged snapshot the table's content and schema."""
         files.touch(self.spark, self._marker(snapshot.folder))
-        location = f"{self.path}/{snapshot.folder}"
-        catalog.register(self.spark, self.name, location, snapshot.rows.schema)
+        schema = snapshot.rows.schema
+        catalog.register(self.spark, self.name, self.path, schema, subfolder=snapshot.folder)
         return snapshot
 
     def replace(self, rows: DataFrame, label: str = "") -> Snapshot:
