@@ -1,8 +1,15 @@
 """The command line, from a source folder to Gold."""
 
+from dataclasses import replace
+
 import pytest
 
+from tests.comparison import assert_rows, run_sql
 from tierhouse.cli import main
+from tierhouse.plans.inputs_sql import FACTS
+from tierhouse.streaming import ingest, monitoring, totals
+
+SOURCE = "dbo.raw_sales"
 
 
 @pytest.fixture
@@ -15,28 +22,84 @@ def run(lake, capsys):
     return call
 
 
-def test_the_jobs_chain_from_source_to_gold(run, odd_dir):
-    source = "dbo.raw_sales"
-    load = ["--from", odd_dir, "--job", "nightly"]
-    assert "SUCCESS" in run("incremental-load", *load, "--source", source, "--batch-id", "b1")
+@pytest.fixture
+def load(odd_dir):
+    return ["--from", odd_dir, "--job", "nightly"]
+
+
+@pytest.fixture
+def customers(odd_dir):
+    return ["--customers", f"{odd_dir}/dim_customer.parquet"]
+
+
+def test_the_jobs_chain_from_source_to_gold(run, load, customers):
+    assert "SUCCESS" in run("incremental-load", *load, "--source", SOURCE, "--batch-id", "b1")
     assert "SUCCESS, 0 rows" in run("incremental-load", *load)
-    assert "Bronze holds" in run("bronze", source, "--batch-id", "b1")
-    assert "files_after=1" in run("compact", source)
-    assert "quarantined=" in run("silver", source, "--batches", "b1")
-    assert "4748" in run("gold", source)
+    assert "Bronze holds" in run("bronze", SOURCE, "--batch-id", "b1")
+    assert "files_after=1" in run("compact", SOURCE)
+    assert "quarantined=" in run("silver", SOURCE, "--batches", "b1")
+    assert "Orphan customer_id" in run("check", SOURCE, *customers)
+    assert "4748" in run("gold", SOURCE)
     assert "nightly" in run("health")
 
 
+def test_the_upkeep_jobs_work_on_what_a_nightly_run_left(run, lake, load, customers):
+    assert "Published: 19000101T" in run("nightly", SOURCE, *load, *customers)
+    assert "Refreshed: 2024-01, 2024-02, 2026-01" in run("refresh", SOURCE, "--since", "2026-01-01")
+    assert "Refreshed: nothing" in run("refresh", SOURCE, "--since", "2026-01-02")
+    assert f"holds {lake.silver(SOURCE).read().count()} versions" in run("repair", SOURCE)
+    assert "and held" in run("promote", SOURCE, *customers)
+    assert "year_range" in run("distribute", SOURCE)
+
+
+def test_an_extracted_table_is_merged_on_its_key(run, odd_dir):
+    for batch in ("1", "2"):
+        table = ["dbo.dim_customer", "--batch-id", batch]
+        assert "Copied 40 rows" in run("extract", *table, "--from", odd_dir)
+        merged = run("upsert", *table, "--keys", "customer_id", "--column", "last_modified")
+        assert "holds 40 rows" in merged
+
+
 def test_a_failed_copy_fails_the_command_after_the_others_ran(run, lake, odd_dir):
     with pytest.raises(RuntimeError, match="dbo.missing"):
         run("full-load", "--from", odd_dir, "dbo.missing", "dbo.dim_customer")
     inputs = ["--landing", f"{odd_dir}/raw_sales.parquet"]
     inputs += ["--customers", lake.path("bronze", "dbo.dim_customer")]
-    assert "bronze, silver, quality, gold" in run("medallion", "dbo.raw_sales", *inputs)
+    assert "bronze, silver, quality, gold" in run("medallion", SOURCE, *inputs)
+
+
+def test_the_streams_catch_up_with_a_load(run, lake, load, customers):
+    run("incremental-load", *load, "--source", SOURCE, "--batch-id", "007")
+    for stream in ("bronze", "silver", "changes", "monthly"):
+        run(f"stream-{stream}", SOURCE)
+    run("stream-quality", SOURCE, *customers)
+    run("stream-health")
+    run("stream-stalls")
+
+    later = replace(lake, namespace=f"{lake.namespace}_later")
+    (health,) = monitoring.live_health(later).read().collect()
+    copied, sales = health.last_rows_copied, later.silver(SOURCE).read().count()
+    assert_rows(later.bronze(SOURCE).read().groupBy("_batch_id").count(), [("007", copied)])
+    assert sales < ingest.first_arrivals(later, SOURCE).read().count() < copied
+    assert_rows(totals.live_monthly(later).read().selectExpr("sum(order_count)"), [(sales,)])
+    assert_rows(totals.live_quality(later).read().selectExpr("sum(total_rows)"), [(copied,)])
+    assert_rows(monitoring.stall_alerts(later).read(), [])
+
+
+def test_measures_are_asked_for_by_name(spark, odd_dir, tmp_path):
+    slicers = ["--where", "region=EAST,WEST", "--dates", "2023-01-01", "2024-12-31"]
+    cells = ["--by", "region", "--grain", "year", "--output", str(tmp_path / "cells")]
+    main(["measure", odd_dir, "total_revenue", *slicers, *cells])
+    expected = f"""
+        SELECT region, year(sale_date) AS year, sum(amount) FROM {FACTS}
+        WHERE region IN ('EAST', 'WEST') AND year IN (2023, 2024) GROUP BY ALL"""
+    assert_rows(spark.read.parquet(str(tmp_path / "cells")), run_sql(odd_dir, expected))
 
 
-def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
+def test_queries_are_listed_described_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     main(["list"])
     assert "kpi_dashboard_title" in capsys.readouterr().out
+    main(["describe", "kpi_dashboard_title"])
+    assert "heading" in capsys.readouterr().out
     main(["query", "kpi_dashboard_title", odd_dir, "--output", str(tmp_path / "titles")])
     assert spark.read.parquet(str(tmp_path / "titles")).count() == 156

@@ -5,12 +5,16 @@ import pytest
 from tests.builders import at, facts, landed
 from tests.comparison import assert_rows, rows_of
 from tierhouse import Run
-from tierhouse.jobs import gold, monthly_refresh
+from tierhouse.jobs import gold, medallion, monthly_refresh
 from tierhouse.jobs.medallion import QUALITY_TABLE, run_medallion
+from tierhouse.jobs.nightly import run_nightly
 from tierhouse.jobs.promotion import QualityGateError, publish_checked
+from tierhouse.jobs.silver import run_silver
+from tierhouse.measures import SalesModel
+from tierhouse.reports.monthly import reconcile_with_measures
 from tierhouse.sources import files
 from tierhouse.sources.frames import local_frame
-from tierhouse.star import calendar_days
+from tierhouse.star import calendar_days, monthly_sales
 
 RUN = Run("run-1", at("2024-06-01"))
 
@@ -27,9 +31,9 @@ def customers(spark):
 def test_a_run_that_stops_before_each_marker_loses_and_repeats_nothing(
     spark, lake, customers, monkeypatch
 ):
-    landing = lake.landing("dbo.sales")
+    landing = [lake.landing("dbo.sales")]
     changes = [{"sale_id": "s1"}, {"sale_id": "s2", "_batch_id": "002"}, {"sale_id": None}]
-    landed(spark, *changes).write.parquet(landing)
+    landed(spark, *changes).write.parquet(landing[0])
     touch, stops = files.touch, ["bronze", "silver", "quality", "gold"]
 
     def stop_once_per_layer(session, path):
@@ -52,6 +56,31 @@ def test_a_run_that_stops_before_each_marker_loses_and_repeats_nothing(
     assert_rows(monthly.select("year_month", "total_revenue", "order_count"), [("2024-01", 20, 2)])
 
 
+def test_a_nightly_run_takes_up_what_the_last_one_left_and_nothing_older(
+    spark, lake, customers, monkeypatch
+):
+    changes = []
+
+    def night(day, *tonight):
+        changes.extend(change | {"modified_date": at(day)} for change in tonight)
+        reader = {"dbo.sales": landed(spark, *changes)}.get
+        return run_nightly(lake, reader, "nightly", "dbo.sales", customers, at(f"{day} 23:00"))
+
+    def stop(*_arguments):
+        raise Stopped
+
+    assert len(night("2024-02-01", {"sale_id": "s1"})) == 1
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(medallion, "run_silver", stop)
+        night("2024-02-02", {"sale_id": "s1", "quantity": "2"}, {"sale_id": "s2"})
+    assert len(night("2024-02-03", {"sale_id": "s1", "quantity": "3"})) == 2
+    assert night("2024-02-04") == []
+
+    assert lake.bronze("dbo.sales").read().count() == 4
+    published = lake.gold(gold.FACT_TABLE).read()
+    assert_rows(published.select("sale_id", "quantity"), [("s1", 3), ("s2", 1)])
+
+
 def test_a_failing_candidate_leaves_the_published_facts_in_place(spark, lake, customers):
     publish_checked(lake, facts(spark, ("2024-01-01", 5)), customers, RUN)
     with pytest.raises(QualityGateError, match="Future sale_date"):
@@ -75,6 +104,30 @@ def test_a_refresh_empties_a_month_without_facts_and_leaves_other_files_alone(sp
     assert before and march_files() == before
 
 
+def test_a_refresh_since_an_instant_follows_a_sale_out_of_one_month_into_another(spark, lake):
+    def merge_and_refresh(day, *changes):
+        run = Run(day, at(day))
+        run_silver(lake, "dbo.sales", run, landed(spark, *changes))
+        return monthly_refresh.refresh_since(lake, lake.silver("dbo.sales").read(), run.now, run)
+
+    march = {"sale_id": "s2", "sale_date": "2024-03-01"}
+    assert merge_and_refresh("2024-04-01", {}, march) == {"2024-01", "2024-03"}
+    moved = {"sale_date": "2024-02-29", "quantity": "2"}
+    assert merge_and_refresh("2024-04-02", moved, march) == {"2024-01", "2024-02"}
+    stored = monthly_refresh.by_month_table(lake).read().select("year_month", "total_units")
+    assert_rows(stored, [("2024-02", 2), ("2024-03", 1)])
+
+
+def test_reconciliation_allows_for_rounding_and_flags_an_outdated_aggregate(spark):
+    january = [("2024-01-01", "1.004"), ("2024-01-02", "1.004", {"customer_id": None})]
+    stored = monthly_sales(facts(spark, *january, ("2024-02-01", 5), ("2024-03-01", 5)))
+    model = SalesModel(facts(spark, *january, ("2024-02-01", "5.01"), ("2024-04-01", 5)))
+    assert_rows(
+        reconcile_with_measures(stored, model).select("year_month", "agrees"),
+        [("2024-01", True), ("2024-02", False), ("2024-03", False), ("2024-04", False)],
+    )
+
+
 def test_calendar_uses_iso_weeks_and_a_july_fiscal_year(spark):
     days = calendar_days(spark).where("date_key IN (20210101, 20240630, 20240701)")
     columns = ["week_of_year", "day_of_week", "is_weekend", "is_month_end", "fiscal_year"]

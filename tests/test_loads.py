@@ -11,8 +11,9 @@ from tests.comparison import assert_rows
 from tierhouse import Run
 from tierhouse.jobs.bronze import ingest_batch
 from tierhouse.jobs.full_load import TableCopy, full_load
-from tierhouse.jobs.incremental_load import land_slice, load_source, next_load
+from tierhouse.jobs.incremental_load import committed_batches, land_slice, load_source, next_load
 from tierhouse.plans.loads import full_load_dimensions
+from tierhouse.reports.loads import run_durations
 from tierhouse.sources import files
 from tierhouse.sources.frames import local_frame
 from tierhouse.sources.jdbc import Database
@@ -54,8 +55,18 @@ def test_successive_loads_copy_each_change_once(spark, lake):
 def test_a_stop_between_copy_and_commit_leaves_no_second_copy(spark, lake):
     interrupted = next_load(lake, "nightly", SOURCE, "changed", NOW)
     land_slice(lake, changed_at(spark, "10:00"), interrupted, NOW)
+    assert committed_batches(lake, interrupted) == []
+
     load(lake, changed_at(spark, "10:00", "11:00"))
     assert_rows(all_landed(lake), changed_at(spark, "10:00", "11:00"))
+    upcoming = next_load(lake, "nightly", SOURCE, "changed", NOW)
+    assert committed_batches(lake, upcoming) == [interrupted.batch_id]
+
+
+def test_the_log_shows_how_long_a_load_took(spark, lake):
+    load(lake, changed_at(spark, "10:00"))
+    durations = run_durations(lake.run_log().read())
+    assert_rows(durations.selectExpr("started_at", "duration_seconds > 0"), [(NOW, True)])
 
 
 def test_a_reused_batch_id_does_not_overwrite_a_committed_slice(spark, lake):
@@ -78,10 +89,12 @@ def test_a_failing_table_stops_no_other(spark, odd_dir):
 
 
 def test_a_full_load_replaces_its_previous_copy(spark, lake):
-    tables = [TableCopy(SOURCE, lake.path("bronze", "sales"), "id varchar(1)")]
+    tables = [TableCopy(SOURCE, "sales", "id varchar(1)")]
     full_load(lake, {SOURCE: spark.range(5)}.get, tables, Run("one", NOW))
     full_load(lake, {SOURCE: spark.range(70, 71)}.get, tables, Run("two", NOW))
-    assert_rows(spark.read.parquet(tables[0].sink), [("7", NOW, "two", "full_load")])
+    stored = spark.table(lake.bronze("sales").name)
+    assert stored.columns == ["id", "_ingested_at", "_load_type", "_batch_id"]
+    assert_rows(stored, [("7", NOW, "full_load", "two")])
 
 
 @pytest.mark.parametrize("readers", [1, 5])

@@ -17,11 +17,13 @@ from tierhouse.star import (
     current_facts,
     monthly_sales,
     with_calendar_keys,
+    with_inferred_members,
 )
 
 FACT_TABLE = "fact_sales"
 MONTHLY_TABLE = "agg_sales_monthly"
 CALENDAR_TABLE = "dim_date"
+CUSTOMER_TABLE = "dim_customer"
 
 # The columns that reports filter the facts by.
 FACT_CLUSTERING = ("sale_date", "region")
@@ -80,6 +82,14 @@ def publish_calendar(lake: Lakehouse, run: Run, calendar: DateRange = CALENDAR)
     return lake.gold(CALENDAR_TABLE).replace(days, run.batch_id).rows
 
 
+def publish_customers(
+    lake: Lakehouse, customers: DataFrame, facts: DataFrame, run: Run
+) -> DataFrame:
+    """Replace the customer dimension, with a placeholder for every buyer it lacks; return it."""
+    complete = with_inferred_members(customers, facts, "customer_id")
+    return lake.gold(CUSTOMER_TABLE).replace(complete, run.batch_id).rows
+
+
 def _measure(name: str, table: DataFrame, first: str, last: str, revenue: str) -> DataFrame:
     return table.selectExpr(
         f"'{name}' AS table_name",

@@ -5,6 +5,7 @@ it starts from, so a run that stops in between is retried into the same folder a
 second copy. Rows with a null watermark, late rows and deletions are never seen.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -116,6 +117,17 @@ def land_slice(lake: Lakehouse, rows: DataFrame, load: Load, now: datetime) -> t
     return high, write_parquet(stamped, folder, "overwrite")
 
 
+def committed_batches(lake: Lakehouse, upcoming: Load) -> list[str]:
+    """The batches that a control row landed before its ``upcoming`` load, oldest first.
+
+    A batch whose watermark was never stored is not among them, as a retry may still change it.
+    Neither are batches to which the caller gave an id.
+    """
+    folders = files.list_names(lake.spark, lake.landing(upcoming.source))
+    own = [re.fullmatch(rf"batch=(\d+T\d+-{upcoming.control_id})", name) for name in folders]
+    return [found[1] for found in own if found and found[1] < upcoming.batch_id]
+
+
 def _holds_earlier_slice(lake: Lakehouse, folder: str, already_loaded: Column) -> bool:
     has_data = any(name.startswith("part-") for name in files.list_names(lake.spark, folder))
     return has_data and not read_landing(lake.spark, folder).where(already_loaded).isEmpty()

@@ -1,6 +1,7 @@
 """One restartable run from landing files through Bronze, Silver and the checks to Gold."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.reports.quality import quality_report
 from tierhouse.sources import files
 from tierhouse.sources.parquet import read_landing
+from tierhouse.sources.tables import FolderTable
 
+LAYERS = ("bronze", "silver", "quality", "gold")
 QUALITY_TABLE = "quality_report"
 
 _log = logging.getLogger(__name__)
@@ -21,12 +24,12 @@ _log = logging.getLogger(__name__)
 def run_medallion(
     lake: Lakehouse,
     source: str,
-    landing: str,
+    landing: Sequence[str],
     customers: DataFrame,
     run: Run,
     initial_history: DataFrame | None = None,
 ) -> list[str]:
-    """Take the stamped batches under ``landing`` to Gold and return the layers that were run.
+    """Take the stamped batches in the ``landing`` folders to Gold; return the layers that ran.
 
     Each finished layer leaves a marker under the run's batch id, and a restart with that id goes
     on from the first layer without one. Every layer can also be repeated without adding rows, so
@@ -35,26 +38,45 @@ def run_medallion(
     silver = lake.silver(source)
 
     def to_bronze() -> None:
-        ingest_stamped(lake, source, read_landing(lake.spark, landing))
+        ingest_stamped(lake, source, read_landing(lake.spark, *landing))
 
     def to_silver() -> None:
-        arrived = F.col(BATCH_ID).isin(batch_ids(read_landing(lake.spark, landing)))
+        arrived = F.col(BATCH_ID).isin(batch_ids(read_landing(lake.spark, *landing)))
         run_silver(lake, source, run, lake.bronze(source).read().where(arrived), initial_history)
 
     def check() -> None:
-        report = quality_report(silver.read(), customers, run.today)
-        stamped = report.withColumns({"checked_at": F.lit(run.now), BATCH_ID: F.lit(run.batch_id)})
-        lake.folder_table("ops", QUALITY_TABLE, BATCH_ID).replace_partitions(stamped)
+        store_quality_report(lake, source, customers, run)
 
     def to_gold() -> None:
         build_gold(lake, silver.read(), run)
 
-    layers = {"bronze": to_bronze, "silver": to_silver, "quality": check, "gold": to_gold}
-    markers = files.partition_folder(lake.path("runs", source), "batch", run.batch_id)
-    finished = files.list_names(lake.spark, markers)
-    pending = [layer for layer in layers if layer not in finished]
+    steps = dict(zip(LAYERS, (to_bronze, to_silver, check, to_gold), strict=True))
+    pending = pending_layers(lake, source, run.batch_id)
     for layer in pending:
-        layers[layer]()
-        files.touch(lake.spark, f"{markers}/{layer}")
+        steps[layer]()
+        files.touch(lake.spark, f"{_markers(lake, source, run.batch_id)}/{layer}")
         _log.info("Run %s of %s finished %s", run.batch_id, source, layer)
     return pending
+
+
+def pending_layers(lake: Lakehouse, source: str, batch_id: str) -> list[str]:
+    """The layers that the run with this batch id has yet to finish, in order."""
+    finished = files.list_names(lake.spark, _markers(lake, source, batch_id))
+    return [layer for layer in LAYERS if layer not in finished]
+
+
+def quality_reports(lake: Lakehouse) -> FolderTable:
+    """The results of the checks on Silver, by the run that made them."""
+    return lake.folder_table("ops", QUALITY_TABLE, BATCH_ID)
+
+
+def store_quality_report(lake: Lakehouse, source: str, customers: DataFrame, run: Run) -> None:
+    """Check the source's current Silver rows and keep the results under the run's batch id."""
+    silver = lake.silver(source)
+    report = quality_report(silver.read(), customers, run.today, silver.name)
+    stamped = report.withColumns({"checked_at": F.lit(run.now), BATCH_ID: F.lit(run.batch_id)})
+    quality_reports(lake).replace_partitions(stamped)
+
+
+def _markers(lake: Lakehouse, source: str, batch_id: str) -> str:
+    return files.partition_folder(lake.path("runs", source), "batch", batch_id)

@@ -40,7 +40,8 @@ def refresh_months(lake: Lakehouse, facts: DataFrame, months: Collection[str], r
     affected = in_range.where(year_month("sale_date").isin(sorted(months)))
     with cached(_aggregate(affected, run)) as monthly:
         table.replace_partitions(monthly)
-        table.empty_partitions(set(months) - _distinct_months(monthly.select("year_month")))
+        for emptied in set(months) - _distinct_months(monthly.select("year_month")):
+            table.replace_partition(emptied, monthly.drop("year_month").limit(0))
 
 
 def refresh_since(lake: Lakehouse, history: DataFrame, since: datetime, run: Run) -> set[str]:

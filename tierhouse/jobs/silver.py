@@ -93,3 +93,14 @@ def quarantine(lake: Lakehouse, source: str, typed: DataFrame, run: Run) -> tupl
     labelled = stamp_silver(rows, run).withColumn("_quarantine_reason", F.lit(QUARANTINE_REASON))
     stored = lake.quarantine(source).replace_partitions(labelled)
     return seen.get["rejected"], stored
+
+
+def repair_history(
+    lake: Lakehouse,
+    source: str,
+    history: DataFrame,
+    run: Run,
+    versioning: Versioning = TRACK_AMOUNTS,
+) -> Snapshot:
+    """Replace Silver by ``history`` with adjoining versions and one current row per sale."""
+    return lake.silver(source).replace(versioning.repair(history), run.batch_id)

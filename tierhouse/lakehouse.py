@@ -83,6 +83,10 @@ class Lakehouse:
         """A source's rows as they were landed, by batch."""
         return self.folder_table("bronze", source, BATCH_ID)
 
+    def bronze_by_key(self, source: str) -> SnapshotTable:
+        """A source's landed rows merged on their business key, so only the latest of each."""
+        return self.snapshot_table("bronze", f"{source}_by_key")
+
     def quarantine(self, source: str) -> FolderTable:
         """A source's rejected rows, by the batch that delivered them."""
         return self.folder_table("quarantine", source, BATCH_ID)

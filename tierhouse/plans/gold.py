@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from tierhouse.jobs import distribution, gold, monthly_refresh
 from tierhouse.jobs.medallion import run_medallion
+from tierhouse.jobs.nightly import run_nightly
 from tierhouse.jobs.promotion import promote
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.operators.layout import zorder
 from tierhouse.operators.scd2 import CHANGED
 from tierhouse.operators.sketches import heavy_values
-from tierhouse.plans.inputs import AS_OF, SALES_SOURCE, read_facts, read_typed_sales
+from tierhouse.plans.inputs import (
+    AS_OF,
+    NIGHTLY_JOB,
+    SALES_SOURCE,
+    lake_with_watermarks,
+    read_facts,
+    read_model,
+    read_typed_sales,
+)
 from tierhouse.reports import monthly
 from tierhouse.sales import TRACK_AMOUNTS, preview_changes
 from tierhouse.session import run_together
-from tierhouse.sources.parquet import read_table, table_path
+from tierhouse.sources.parquet import folder_reader, read_table, table_path
 from tierhouse.star import FACT_COLUMNS, current_facts, daily_sales
 
 _RUN = Run("gold-1", AS_OF)
@@ -24,12 +33,17 @@ _LOADED_AT = "_gold_loaded_at"
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the landed sales through every layer, and return the published monthly aggregate."""
+    """Take the landed sales through every layer, and return the published monthly aggregate.
+
+    The landed files are stored in Bronze, cleansed and merged into the history, checked, and
+    published as the three Gold tables. The result has one row per month and region. A stopped run
+    resumes at the layer that it had not finished.
+    """
     lake = Lakehouse.scratch(spark)
     run_medallion(
         lake,
         SALES_SOURCE,
-        landing=table_path(data_dir, "raw_sales"),
+        landing=[table_path(data_dir, "raw_sales")],
         customers=read_table(spark, data_dir, "dim_customer"),
         run=Run("medallion-1", AS_OF),
         initial_history=read_table(spark, data_dir, "sales_history"),
@@ -37,37 +51,99 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold(gold.MONTHLY_TABLE).read().drop(_LOADED_AT)
 
 
+def nightly_source_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sales changed since the watermark, take them to Gold, and return its aggregate.
+
+    This is what a scheduler runs each night: the watermark load, followed by every layer for the
+    batch that it landed. If nothing has changed, the aggregate is that of the history as it stands.
+    """
+    lake, reader = lake_with_watermarks(spark, data_dir), folder_reader(spark, data_dir)
+    history = read_table(spark, data_dir, "sales_history")
+    customers = read_table(spark, data_dir, "dim_customer")
+    published = run_nightly(
+        lake, reader, NIGHTLY_JOB, SALES_SOURCE, customers, AS_OF, initial_history=history
+    )
+    if not published:
+        gold.build_gold(lake, history, _RUN)
+    return lake.gold(gold.MONTHLY_TABLE).read().drop(_LOADED_AT)
+
+
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three Gold tables, and return the size, dates and revenue of each."""
+    """Publish the three Gold tables, and return the size, dates and revenue of each.
+
+    The fact table, the monthly aggregate and the calendar are each rebuilt, clustered by what
+    reports filter on, and replaced atomically. The figures are measured on the stored tables, and
+    those of fact and aggregate should agree.
+    """
     history = read_table(spark, data_dir, "sales_history")
     return gold.build_gold(Lakehouse.scratch(spark), history, _RUN).summary()
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fact table, and return it."""
+    """Publish the fact table, and return it.
+
+    One row per current Silver row, with the ``date_key`` and ``year_month`` that link it to the
+    calendar. No dimension is joined, so no row is lost or multiplied.
+    """
     return gold.publish_facts(Lakehouse.scratch(spark), read_facts(spark, data_dir), _RUN)
 
 
 def gold_agg_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish revenue, units, orders and customers by month and region, and return them."""
+    """Publish revenue, units, orders and customers by month and region, and return them.
+
+    Reports at this grain can read this small table instead of the facts. Its distinct counts are
+    exact, and its average is per fact row.
+    """
     return gold.publish_monthly(Lakehouse.scratch(spark), read_facts(spark, data_dir), _RUN)
 
 
 def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the calendar, and return each of its days with that day's sales."""
+    """Publish the calendar, and return each of its days with that day's sales.
+
+    One row per day from 2018 through 2030, with its week, month, quarter and fiscal year. A day
+    without sales shows zeros, which makes gaps in the data visible.
+    """
     calendar = gold.publish_calendar(Lakehouse.scratch(spark), _RUN)
     return daily_sales(read_facts(spark, data_dir), calendar)
 
 
+def gold_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the customer dimension with a placeholder for every unknown buyer, and return it.
+
+    One row per customer that the dimension or the facts know. A placeholder has only its id and
+    ``is_inferred``, and keeps that customer's sales from being orphans until the real row arrives.
+    """
+    customers, facts = read_table(spark, data_dir, "dim_customer"), read_facts(spark, data_dir)
+    return gold.publish_customers(Lakehouse.scratch(spark), customers, facts, _RUN)
+
+
+def gold_measure_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly aggregate, and set its revenue and customers against the measures.
+
+    One row per month and region. The two round and count differently on purpose, and ``agrees``
+    says whether that explains the whole difference.
+    """
+    stored = gold_agg_sales_monthly(spark, data_dir)
+    return monthly.reconcile_with_measures(stored, read_model(spark, data_dir))
+
+
 def gold_gated_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish only the facts that pass the checks, and account for the rest month by month."""
+    """Publish only the facts that pass the checks, and account for the rest month by month.
+
+    A fact is held for review if its sale has a later current row, its customer is unknown or it is
+    dated in the future. The new table is checked again before readers can see it.
+    """
     history = read_table(spark, data_dir, "sales_history")
     customers = read_table(spark, data_dir, "dim_customer")
     return promote(Lakehouse.scratch(spark), history, customers, _RUN).by_month()
 
 
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring yesterday's aggregate up to date with a merge, and flag the months recomputed."""
+    """Bring yesterday's aggregate up to date with a merge, and flag the months recomputed.
+
+    A month is recomputed if the merge closed or added a row dated in it, and the files of the
+    others are not touched. The figures equal those of a full rebuild.
+    """
     lake, history = Lakehouse.scratch(spark), read_table(spark, data_dir, "sales_history")
     yesterday = Run("gold-0", AS_OF - timedelta(days=1))
     steps = [
@@ -86,42 +162,71 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the monthly aggregate, and answer quarterly territory totals from it alone."""
+    """Publish the monthly aggregate, and answer quarterly territory totals from it alone.
+
+    One row per quarter and territory. Sums and extremes can be rolled up without reading the facts
+    again. Distinct customers cannot; see ``approx_unique_customers_rollup``.
+    """
     regions = read_table(spark, data_dir, "dim_region")
     return monthly.quarterly_territory_totals(gold_agg_sales_monthly(spark, data_dir), regions)
 
 
 def approx_unique_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly customer sketches, and estimate customers by year and region from them."""
+    """Store monthly customer sketches, and estimate customers by year and region from them.
+
+    Monthly counts of customers do not add up, but sketches of them merge. The rows cover each year
+    and region, each alone, and the whole. Revenue is exact, and the counts have a standard error
+    under one percent.
+    """
     sketches = monthly.monthly_customer_sketches(read_facts(spark, data_dir))
     stored = Lakehouse.scratch(spark).gold("agg_customers_monthly").replace(sketches)
     return monthly.customer_rollup(stored.rows)
 
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of order value by month and region."""
+    """The estimated median, 90th and 99th percentile of order value by month and region.
+
+    A few large orders pull the mean up, so these say more about a typical one. Each is an amount
+    that occurs in the group, with a rank that is off by a thousandth of its rows at most.
+    """
     return monthly.order_value_percentiles(read_facts(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The values that would overload a bucket, for each column that could distribute the facts."""
+    """The values that would overload a bucket, for each column that could distribute the facts.
+
+    One row per customer, product or region that holds about ``share`` of the facts or more, with
+    its estimated rows. Read it before choosing the column to bucket by.
+    """
     return heavy_values(read_facts(spark, data_dir), ["customer_id", "product_id", "region"], share)
 
 
 def zorder_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts clustered on date and region, and return them with their file names."""
+    """Store the facts clustered on date and region, and return them with their file names.
+
+    Each file covers a narrow range of both columns, so a report that filters on either can skip
+    most files. Sorting by one column would help only that one.
+    """
     clustered = zorder(read_facts(spark, data_dir), gold.FACT_CLUSTERING)
     stored = Lakehouse.scratch(spark).gold("fact_sales_clustered").replace(clustered)
     return stored.rows.select(*FACT_COLUMNS, "_metadata.file_name")
 
 
 def fact_partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts in year ranges and customer buckets, and return the copy."""
+    """Store the facts in year ranges and customer buckets, and return the copy.
+
+    A query on one range reads only its folder, and one that joins or groups by customer needs no
+    shuffle. The years up to 2019 share the first range, and those from 2025 the last.
+    """
     return distribution.copy_by_year_range(Lakehouse.scratch(spark), read_facts(spark, data_dir))
 
 
 def colocated_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store facts and customers in matching buckets, and total each customer's sales from them."""
+    """Store facts and customers in matching buckets, and total each customer's sales from them.
+
+    One row per customer, with lifetime orders, revenue and first and last sale. Because the two
+    tables are bucketed alike, they are joined where they lie.
+    """
     lake, customers = Lakehouse.scratch(spark), read_table(spark, data_dir, "dim_customer")
     distribution.colocate_by_customer(lake, read_facts(spark, data_dir), customers)
     return distribution.colocated_totals(lake)

@@ -1,6 +1,6 @@
 """The results of the queries in ``gold``, in DuckDB SQL."""
 
-from tierhouse.plans.inputs_sql import FACT_COLUMNS, FACTS, MERGED, NOW, TODAY
+from tierhouse.plans.inputs_sql import FACT_COLUMNS, FACTS, MERGED, NEVER, NOW, TODAY
 
 # The mean is rounded to six places and then to two, in integers, as division here is inexact.
 _MONTHLY_FIGURES = """
@@ -13,6 +13,14 @@ _MONTHLY_FIGURES = """
 
 MEDALLION_END_TO_END = f"SELECT {_MONTHLY_FIGURES} FROM {MERGED} WHERE _is_current GROUP BY 1, 2"
 
+NIGHTLY_SOURCE_TO_GOLD = f"""
+    WITH raw_sales AS (
+        SELECT * REPLACE ({NOW} AS _ingested_at) FROM raw_sales
+        WHERE modified_date > (
+            SELECT coalesce(arg_min(last_load_time, id), {NEVER}) FROM load_control
+            WHERE job_name = 'nightly_delta' AND source_table = 'dbo.raw_sales'))
+    {MEDALLION_END_TO_END}"""
+
 GOLD_FACT_SALES = f"""
     SELECT {FACT_COLUMNS}, strftime(sale_date, '%Y%m%d')::INTEGER AS date_key, year_month,
            {NOW} AS _gold_loaded_at, 'gold-1' AS _batch_id
@@ -44,6 +52,19 @@ GOLD_DAILY_SALES = f"""
            coalesce(sum(revenue), 0) AS total_revenue
     FROM days LEFT JOIN {FACTS} ON sale_date = date GROUP BY date"""
 
+GOLD_DIM_CUSTOMER = f"""
+    SELECT *, false AS is_inferred FROM dim_customer
+    UNION ALL BY NAME
+    SELECT DISTINCT customer_id, true AS is_inferred FROM {FACTS}
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customer)"""
+
+GOLD_MEASURE_RECONCILIATION = f"""
+    SELECT year_month, region, sum(revenue) AS stored_revenue, sum(amount) AS measured_revenue,
+           sum(revenue - amount) AS revenue_gap, count(DISTINCT customer_id) AS stored_customers,
+           count(DISTINCT [customer_id]) AS measured_customers,
+           abs(revenue_gap) * 200 <= count(*) AS agrees
+    FROM {FACTS} GROUP BY 1, 2"""
+
 GOLD_GATED_PROMOTION = f"""
     WITH flagged AS (
         SELECT *, _effective_from < max(_effective_from) OVER (PARTITION BY sale_id) AS duplicate,

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.lakehouse import Lakehouse
 from tierhouse.measures import SalesModel
 from tierhouse.sales import type_sales
 from tierhouse.sources.parquet import read_table
@@ -42,3 +43,10 @@ def read_model(spark: SparkSession, data_dir: str, *parts: str) -> SalesModel:
     """A model of the facts and the named parts, such as ``customers`` or ``targets``."""
     tables = {part: read_table(spark, data_dir, _MODEL_TABLES[part]) for part in parts}
     return SalesModel(read_facts(spark, data_dir), **tables)
+
+
+def lake_with_watermarks(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A scratch lakehouse that takes over the data folder's control table."""
+    lake = Lakehouse.scratch(spark)
+    lake.control().replace(read_table(spark, data_dir, "load_control"))
+    return lake

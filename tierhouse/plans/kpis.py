@@ -27,7 +27,12 @@ TRADE_REVIEW = Request(
 def sales_dashboard_refresh(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """The dashboard's measures for every region and every month of a year."""
+    """The dashboard's measures for every region and every month of a year.
+
+    One row per month and region, empty cells included: the base measures, totals to date, growth,
+    rolling totals, shares, target status and heading. Comparisons reach back before the chosen
+    year.
+    """
     comparisons = (*TO_DATE, "revenue_py", *GROWTH, *ROLLING, *SHARES, *AGAINST_TARGET)
     measures = (*BASE_MEASURES, *comparisons, "title")
     request = Request(measures, ["region"], Grain.MONTH, _in_year(year), show_empty=True)
@@ -38,37 +43,61 @@ def sales_dashboard_refresh(
 def kpi_ad_hoc_request(
     spark: SparkSession, data_dir: str, request: Request = TRADE_REVIEW
 ) -> DataFrame:
-    """Any request on the whole model; by default one user's quarterly review of trade customers."""
+    """Any request on the whole model; by default one user's quarterly review of trade customers.
+
+    This is what stands behind a report visual. Pass a ``Request`` to choose the measures, the
+    grouping, the time grain, the slicers and the viewing user.
+    """
     parts = ("customers", "products", "regions", "targets", "access_map")
     return evaluate(read_model(spark, data_dir, *parts), request)
 
 
 def kpi_base_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, orders, units, customers and average order value by month and region."""
+    """Revenue, orders, units, customers and average order value by month and region.
+
+    One row per month and region with sales. Unlike the Gold aggregate, revenue is not rounded, a
+    missing customer counts as one, and the average is per order.
+    """
     return evaluate(read_model(spark, data_dir), Request(BASE_MEASURES, ["year_month", "region"]))
 
 
 def kpi_period_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-, quarter- and year-to-date revenue by region and day."""
+    """Month-, quarter- and year-to-date revenue by region and day.
+
+    One row per region and day, from the region's first sale of a year to 31 December, so the totals
+    carry on through days without sales. Years are calendar years.
+    """
     request = Request(["total_revenue", *TO_DATE], ["region"], Grain.DAY)
     return evaluate(read_model(spark, data_dir), request)
 
 
 def kpi_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's monthly revenue against the same month a year earlier."""
+    """Each product's monthly revenue against the same month a year earlier.
+
+    One row per product and month with sales then or a year before. Growth is a fraction: -1 for a
+    product that stopped selling, and null for one that is new.
+    """
     measures = ["total_revenue", "revenue_py", "revenue_yoy_pct"]
     return evaluate(read_model(spark, data_dir), Request(measures, ["product_id"], Grain.MONTH))
 
 
 def kpi_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue against the month before, by region and product category."""
+    """Monthly revenue against the month before, by region and product category.
+
+    One row per group and month with sales then or just before. The comparison is always with the
+    previous calendar month, even if that had no sales.
+    """
     measures = ["total_revenue", "revenue_pm", "revenue_mom_pct"]
     request = Request(measures, ["region", "category"], Grain.MONTH)
     return evaluate(read_model(spark, data_dir, "products"), request)
 
 
 def kpi_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's rolling three-month and twelve-month revenue."""
+    """Each customer's rolling three-month and twelve-month revenue.
+
+    Rolling totals smooth out irregular buying. A customer has a row for every month until twelve
+    have passed without a sale, so a fading customer shows.
+    """
     request = Request(["total_revenue", *ROLLING], ["customer_id"], Grain.MONTH)
     return evaluate(read_model(spark, data_dir), request)
 
@@ -76,14 +105,22 @@ def kpi_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_daily_time_measures(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Comparisons and rolling totals for every region and every day of a year."""
+    """Comparisons and rolling totals for every region and every day of a year.
+
+    Each day is set against the same day a month and a year earlier, or that month's last day if it
+    is shorter. Those days, and the rolling spans, may lie before the chosen year.
+    """
     measures = ["total_revenue", "revenue_py", "revenue_pm", *GROWTH, *ROLLING]
     request = Request(measures, ["region"], Grain.DAY, _in_year(year), show_empty=True)
     return evaluate(read_model(spark, data_dir), request)
 
 
 def kpi_quarterly_time_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time measures by customer segment, for the quarters in which it bought."""
+    """The time measures by customer segment, for the quarters in which it bought.
+
+    One row per segment and quarter. Month to date is then the quarter's last month, and growth on
+    the month compares the quarter with the three months that end one month earlier.
+    """
     spans = ["revenue_mtd", "revenue_ytd", "revenue_py", "rolling_12m_revenue"]
     request = Request(["total_revenue", *spans, *GROWTH], ["segment"], Grain.QUARTER)
     cells = evaluate(read_model(spark, data_dir, "customers"), request)
@@ -91,47 +128,76 @@ def kpi_quarterly_time_measures(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def kpi_customer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customer names ranked by revenue."""
+    """All customer names ranked by revenue.
+
+    One row per name with sales, so namesakes are merged, and unknown customers share a null name.
+    Equal revenues share a rank and no rank is skipped.
+    """
     request = Request(["total_revenue", "customer_revenue_rank"], ["customer_name"])
     cells = evaluate(read_model(spark, data_dir, "customers"), request)
     return cells.withColumnRenamed("customer_revenue_rank", "revenue_rank")
 
 
 def kpi_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product names ranked by revenue within each year and region."""
+    """Product names ranked by revenue within each year and region.
+
+    One row per year, region and name with sales, to show what sells best where. Equal revenues
+    share a rank and no rank is skipped.
+    """
     request = Request(["total_revenue", "product_revenue_rank"], ["year", "region", "product_name"])
     cells = evaluate(read_model(spark, data_dir, "products"), request)
     return cells.withColumnRenamed("product_revenue_rank", "revenue_rank")
 
 
 def kpi_top_customers(spark: SparkSession, data_dir: str, ranks: int = 10) -> DataFrame:
-    """The best-ranked customer names of every month and region, with their share."""
+    """The best-ranked customer names of every month and region, with their share.
+
+    This shows how much a region depends on a few buyers. Ties are all kept, and a share is of the
+    revenue of all that month's customers, listed or not.
+    """
     model = read_model(spark, data_dir, "customers")
     return top_members(model, "customer_name", ["year_month", "region"], ranks)
 
 
 def kpi_revenue_shares(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """A year's revenue by region and category, as a share of all time, the region and the year."""
+    """A year's revenue by region and category, as a share of all time, the region and the year.
+
+    The three shares differ in which filters their divisor ignores: all of them, all but the region,
+    or only the cell's own. Just the last adds up to 1.
+    """
     measures = ["total_revenue", *SHARES, "revenue_pct_of_selection"]
     request = Request(measures, ["region", "category"], filters=_in_year(year))
     return evaluate(read_model(spark, data_dir, "products"), request)
 
 
 def kpi_target_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly regional revenue against its target, with a green, amber or red status."""
+    """Monthly regional revenue against its target, with a green, amber or red status.
+
+    One row per month and region with sales or a target. It is green from 5 percent above the target
+    and red beyond 5 percent below. Between these, or without a target, it is amber.
+    """
     measures = ["total_revenue", "target_revenue", *AGAINST_TARGET]
     request = Request(measures, ["year_month", "region"])
     return evaluate(read_model(spark, data_dir, "targets"), request)
 
 
 def kpi_dashboard_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's heading for every month of the calendar."""
+    """The dashboard's heading for every month of the calendar.
+
+    A heading names the month and its revenue in whole dollars. The amount is left out for a month
+    without sales.
+    """
     request = Request(["title"], grain=Grain.MONTH, show_empty=True)
     return evaluate(read_model(spark, data_dir), request)
 
 
 def kpi_matrix_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base measures by fiscal year, region and category, with every subtotal."""
+    """The base measures by fiscal year, region and category, with every subtotal.
+
+    Orders and customers are counted exactly at every level, as they do not add up. ``total_level``
+    tells a subtotal from a real null: it adds 4, 2 and 1 when year, region and category are
+    totalled over.
+    """
     model = read_model(spark, data_dir, "products")
     return matrix_with_subtotals(model, ["fiscal_year", "region", "category"])
 

@@ -17,7 +17,11 @@ COASTAL_TRADE_SCOPES = {
 
 
 def star_join_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact with its customer, product, region and calendar attributes."""
+    """Every fact with its customer, product, region and calendar attributes.
+
+    This is the flat table for tools that cannot follow relationships. It has exactly one row per
+    fact, with nulls where a dimension lacks the key.
+    """
     described_by = ["customer_name", "segment", "product_name", "category", "territory"]
     attributes = [*described_by, "fiscal_year", "is_weekend"]
     rows = read_model(spark, data_dir, "customers", "products", "regions").rows(attributes)
@@ -25,32 +29,52 @@ def star_join_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_scopes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and orders by category that a report, a page and a visual filter each leave."""
+    """Revenue and orders by category that a report, a page and a visual filter each leave.
+
+    The scopes nest: a fiscal year, then the coastal regions, then trade customers. One row per
+    scope and category shows where a visual's revenue is filtered away.
+    """
     model = read_model(spark, data_dir, "customers", "products", "regions")
     return by_scope(model, COASTAL_TRADE_SCOPES, ["category"])
 
 
 def bridge_collection_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and orders of each product collection, and of all of them without double counting."""
+    """Revenue and orders of each product collection, and of all of them without double counting.
+
+    A product can be in several collections, so their rows add up to more than the ``is_total`` row.
+    Sales of products that are in none are left out.
+    """
     model = read_model(spark, data_dir, "products")
     bridge = model.products.selectExpr("product_id", "explode(collections) AS collection")
     return through_bridge(model, bridge, "product_id", "collection")
 
 
 def rls_direct_region(spark: SparkSession, data_dir: str, user: str = "east") -> DataFrame:
-    """The facts of the region that bears the user's name."""
+    """The facts of the region that bears the user's name.
+
+    This is row security without an access map, for accounts that are named after regions. Case is
+    ignored, and a user who matches no region sees nothing.
+    """
     return read_model(spark, data_dir, "regions").seen_by(user).facts
 
 
 def rls_mapped_user(spark: SparkSession, data_dir: str, user: str = REPORT_USER) -> DataFrame:
-    """The facts of the regions that the access map grants the user."""
+    """The facts of the regions that the access map grants the user.
+
+    This is row security for users with any number of regions. Case is ignored, a repeated grant
+    repeats no fact, and an unmapped user sees nothing.
+    """
     return read_model(spark, data_dir, "regions", "access_map").seen_by(user).facts
 
 
 def rls_secured_report(
     spark: SparkSession, data_dir: str, user: str = REPORT_USER, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """The products that sold in a year, ranked and compared within what the user may see."""
+    """The products that sold in a year, ranked and compared within what the user may see.
+
+    One row per product name. The previous year and the grand total lift the date slicer but not row
+    security, so nothing can be learned about other regions.
+    """
     request = Request(
         measures=["total_revenue", "revenue_py", "product_revenue_rank", "revenue_pct_of_total"],
         by=["product_name"],
@@ -63,6 +87,10 @@ def rls_secured_report(
 
 
 def rls_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the sales data each mapped user can see."""
+    """How much of the sales data each mapped user can see.
+
+    One row per user, with their regions, facts, customers and revenue. It finds grants that show
+    nothing, or far too much, before a report is shared.
+    """
     model = read_model(spark, data_dir, "regions", "access_map")
     return access_audit(model.facts, model.regions, model.access_map)

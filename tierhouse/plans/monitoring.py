@@ -9,55 +9,95 @@ from tierhouse.sources.parquet import folder_reader, read_table
 
 
 def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each load's watermark age and its logged successes and failures."""
+    """Each load's watermark age and its logged successes and failures.
+
+    One row per control row. A watermark that is many hours old means a stalled load or a silent
+    source. ``total_runs`` counts log entries of every status.
+    """
     control = read_table(spark, data_dir, "load_control")
     return loads.health(control, read_table(spark, data_dir, "load_run_log"), AS_OF)
 
 
 def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows wait above each load's watermark in the sources at hand."""
+    """How many rows wait above each load's watermark in the sources at hand.
+
+    One row per control row of those sources. It tells a stalled load from a silent source, and
+    counts the rows without a change time, which no load will copy.
+    """
     reader = folder_reader(spark, data_dir)
     sources = {source: reader(source) for source in INCREMENTAL_SOURCES}
     return loads.backlog(read_table(spark, data_dir, "load_control"), sources)
 
 
 def load_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged start with its outcome and run time."""
+    """Every logged start with its outcome and run time.
+
+    The log does not link the two entries of a run, so a start is paired with the next entry of its
+    source. If that is another start, or there is none, the run is UNFINISHED.
+    """
     return loads.run_durations(read_table(spark, data_dir, "load_run_log"))
 
 
 def load_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's outages, and when they ended."""
+    """Each source's outages, and when they ended.
+
+    One row per unbroken series of failures, with its length, its first and last time, and the time
+    of the next success. That is null while the outage lasts.
+    """
     return loads.failure_streaks(read_table(spark, data_dir, "load_run_log"))
 
 
 def watermark_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered sales that a watermark load would never copy, and why."""
+    """The delivered sales that a watermark load would never copy, and why.
+
+    One row per such landed row. It has no change time, or is at or below the watermark that earlier
+    batches set: either delivered before, which is harmless, or late, which loses it.
+    """
     landed = read_table(spark, data_dir, "raw_sales")
     missed = loads.missed_by_watermark(landed, SOURCE_COLUMNS, "modified_date")
     return missed.select("sale_id", "modified_date", "_batch_id", "watermark", "reason")
 
 
 def top_missing_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each database's twenty most promising index suggestions."""
+    """Each database's twenty most promising index suggestions.
+
+    A suggestion's benefit is the cost of the statements that it would help, times the share that it
+    would save, times how often they ran. The suggested columns come with it.
+    """
     return telemetry.best_index_suggestions(read_table(spark, data_dir, "missing_indexes"))
 
 
 def redundant_index_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of indexes of one kind on one table, as candidates for dropping."""
+    """Pairs of indexes of one kind on one table, as candidates for dropping.
+
+    Every index slows writes, so alike ones deserve a look. Their columns are not compared, and the
+    advice to drop the later one is only a prompt to check.
+    """
     return telemetry.similar_index_pairs(read_table(spark, data_dir, "index_catalog"))
 
 
 def redundant_index_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables that have several indexes of one kind, in one row each instead of every pair."""
+    """The tables that have several indexes of one kind, in one row each instead of every pair.
+
+    A row gives the number of such indexes and names the oldest. Prefer it to the list of pairs
+    where tables have very many indexes.
+    """
     return telemetry.similar_index_groups(read_table(spark, data_dir, "index_catalog"))
 
 
 def top_expensive_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty cached statements with the longest mean run time."""
+    """The twenty cached statements with the longest mean run time.
+
+    These are the first to tune. Each comes with its mean time, reads and processor time, and with
+    its own text, cut out of the batch that it was cached in.
+    """
     return telemetry.slowest_statements(read_table(spark, data_dir, "query_cache"))
 
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The storage that each table uses, ranked within its database."""
+    """The storage that each table uses, ranked within its database.
+
+    This shows what to partition or archive first. A table has one row for each different row count
+    among its partitions and indexes.
+    """
     return telemetry.storage_by_table(read_table(spark, data_dir, "index_catalog"))

@@ -9,15 +9,27 @@ from tierhouse.sources.parquet import read_table
 
 
 def account_hierarchy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's top account, with the revenue of both."""
+    """Every customer's top account, with the revenue of both.
+
+    Parent links are followed to any depth, so that a group of companies can be reported as one. A
+    customer whose links run in a loop has no top account.
+    """
     return account_revenue(read_table(spark, data_dir, "dim_customer"), read_facts(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of customers learned from orders, revenue and recency."""
+    """Five groups of customers learned from orders, revenue and recency.
+
+    One row per customer with sales, holding those three figures and a ``segment_no`` to slice
+    reports by. The numbers only label the groups; they are not an order.
+    """
     return behaviour_segments(read_facts(spark, data_dir), TODAY)
 
 
 def revenue_target_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve proposed monthly targets per region, from its trend and season."""
+    """Twelve proposed monthly targets per region, from its trend and season.
+
+    A straight trend with one level per month of the year is fitted to each region's past by least
+    squares. Regions with under two years of history are left out.
+    """
     return proposed_targets(read_model(spark, data_dir))

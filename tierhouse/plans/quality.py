@@ -13,30 +13,50 @@ from tierhouse.star import CALENDAR
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five PASS or FAIL checks on the current Silver rows."""
+    """The five PASS or FAIL checks on the current Silver rows.
+
+    Read it before Gold is built. It counts missing ids, negative prices, repeated ids, future dates
+    and unknown customers, one row each, and a check passes when its count is 0.
+    """
     history = read_table(spark, data_dir, "sales_history")
     return quality_report(history, read_table(spark, data_dir, "dim_customer"), TODAY)
 
 
 def landing_quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same five checks on every landed batch, before any row is filtered out."""
+    """The same five checks on every landed batch, before any row is filtered out.
+
+    Five rows per batch. Silver hides the faults that it filters out, so this shows which delivery
+    brought them in.
+    """
     checks = sales_checks(read_table(spark, data_dir, "dim_customer"), TODAY)
     return run_checks(read_typed_sales(spark, data_dir), checks, [BATCH_ID])
 
 
 def approx_landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, longest value and estimated distinct values per batch and text column."""
+    """Nulls, blanks, longest value and estimated distinct values per batch and text column.
+
+    This is a first look at a delivery, in one pass over the raw text. Only the distinct count is an
+    estimate, with a standard error under one percent.
+    """
     return profile_text(read_table(spark, data_dir, "raw_sales"), [BATCH_ID], TEXT_COLUMNS)
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rows by broken rules, and the sales that never reach Silver because of them."""
+    """Rejected rows by broken rules, and the sales that never reach Silver because of them.
+
+    One row per batch and combination of broken rules. A rejected row does little harm if the sale
+    has a valid one too; ``lost_sales`` counts the sales that have none.
+    """
     history = read_table(spark, data_dir, "sales_history")
     return rejection_reasons(read_typed_sales(spark, data_dir), history, TODAY)
 
 
 def orphan_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact keys that each dimension lacks, with the revenue at stake."""
+    """The fact keys that each dimension lacks, with the revenue at stake.
+
+    One row per dimension and missing key, null included. These facts appear under a blank label in
+    reports, or drop out when the dimension is filtered.
+    """
     dimensions = {
         "customer": (read_table(spark, data_dir, "dim_customer"), "customer_id"),
         "product": (read_table(spark, data_dir, "dim_product"), "product_id"),
@@ -46,6 +66,10 @@ def orphan_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows at every stage from landing to Gold."""
+    """The rows at every stage from landing to Gold.
+
+    Eight counts that explain where rows go: landed, valid, rejected, quarantined, deduplicated, in
+    Silver, in the fact table and in the monthly aggregate.
+    """
     history = read_table(spark, data_dir, "sales_history")
     return stage_counts(read_typed_sales(spark, data_dir), history, Run("preview", AS_OF))

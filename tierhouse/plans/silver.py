@@ -1,15 +1,15 @@
 """Queries that cleanse landed sales and keep, inspect or mend their history."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.jobs.audit import stamp_origin
-from tierhouse.jobs.silver import quarantine, run_silver
+from tierhouse.jobs.silver import quarantine, repair_history, run_silver
 from tierhouse.lakehouse import Lakehouse, Run
-from tierhouse.operators.scd2 import CURRENT, FROM, TO, Versioning
+from tierhouse.operators.scd2 import CURRENT, FROM, TO, Versioning, rows_in_force
 from tierhouse.plans.inputs import AS_OF, SALES_SOURCE, TODAY, read_typed_sales
-from tierhouse.reports.history import restatements, totals_as_of
+from tierhouse.reports.history import amount_corrections, restatements, totals_as_of
 from tierhouse.sales import (
     DESCRIPTIONS,
     TRACK_ALL,
@@ -25,38 +25,65 @@ _RUN = Run("silver-1", AS_OF)
 
 
 def silver_typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed sale with its Silver types, its revenue and whether it is valid."""
+    """Every landed sale with its Silver types, its revenue and whether it is valid.
+
+    One row per landed row. Unreadable numbers become 0 and unreadable dates null, so that no value
+    can stop the job. A valid sale has an id, a positive quantity and price, and a date up to today.
+    """
     is_valid = sales_rules(TODAY).is_valid().alias("is_valid")
     return read_typed_sales(spark, data_dir).select(*TYPED_COLUMNS, is_valid)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the distinct rejected sales, and return the quarantine table."""
+    """Store the distinct rejected sales, and return the quarantine table.
+
+    Rows that fail validation are kept, with their typed values, so that someone can correct them at
+    the source. Identical rejects of one batch are stored once.
+    """
     lake = Lakehouse.scratch(spark)
     quarantine(lake, SALES_SOURCE, read_typed_sales(spark, data_dir), _RUN)
     return lake.quarantine(SALES_SOURCE).read().select(*TYPED_COLUMNS, "_quarantine_reason")
 
 
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the Silver table from the landed sales alone, and return it."""
+    """Create the Silver table from the landed sales alone, and return it.
+
+    This is the first run against an empty lakehouse. Rejects go to quarantine, and each sale's
+    latest valid image becomes its first, open version.
+    """
     return _silver_after_run(spark, data_dir, history=None)
 
 
 def silver_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed sales into the stored history, and return the whole of it."""
+    """Merge the landed sales into the stored history, and return the whole of it.
+
+    Where a sale's latest valid image differs in quantity or revenue, its current version is closed
+    and a new one opened, so earlier reports can still be reproduced. New sales are added, changes
+    to other columns alone are discarded, and rejects go to quarantine.
+    """
     return _silver_after_run(spark, data_dir, read_table(spark, data_dir, "sales_history"))
 
 
 def scd2_backfill_all_columns(
     spark: SparkSession, data_dir: str, versioning: Versioning = TRACK_ALL
 ) -> DataFrame:
-    """Apply the landed batches in turn, tracking every business column, and return the history."""
+    """Apply the landed batches in turn, tracking every business column, and return the history.
+
+    This catches up after missed runs. One merge of all the batches would keep only each sale's last
+    state; here every batch that changes a sale leaves a version, which begins when that batch
+    landed.
+    """
     history = read_table(spark, data_dir, "sales_history")
     return _silver_after_run(spark, data_dir, history, versioning, per_batch=True)
 
 
 def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a merge would do to each incoming sale, including the corrections it would discard."""
+    """What a merge would do to each incoming sale, including the corrections it would discard.
+
+    One row per incoming sale, with the stored and the incoming amounts. It is ``new``, ``changed``,
+    ``unchanged``, or ``discarded`` if it differs only in columns that the history does not track.
+    Nothing is written.
+    """
     history = read_table(spark, data_dir, "sales_history")
     winners = winning_sales(read_typed_sales(spark, data_dir), TODAY)
     return TRACK_AMOUNTS.compare(history, winners, DESCRIPTIONS).selectExpr(
@@ -72,24 +99,62 @@ def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_as_of_totals(
     spark: SparkSession, data_dir: str, first_month: date = date(2019, 2, 1)
 ) -> DataFrame:
-    """What Silver held for each region at the start of every month until today."""
+    """What Silver held for each region at the start of every month until today.
+
+    One row per month and region, with the versions then in force and their units and revenue. It
+    gives the totals that a report run on that day would have shown.
+    """
     return totals_as_of(read_table(spark, data_dir, "sales_history"), first_month, TODAY)
 
 
+def history_point_in_time(
+    spark: SparkSession, data_dir: str, instant: datetime = datetime(2025, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The facts as Silver held them at an earlier instant.
+
+    One row per version that was in force then, with its interval. Use it in place of the current
+    facts to reproduce an old report in any detail.
+    """
+    history = read_table(spark, data_dir, "sales_history")
+    return rows_in_force(history, instant).select(*FACT_COLUMNS, FROM, TO)
+
+
+def history_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every correction to a sale's quantity or revenue, with the values before and after.
+
+    One row per version whose amounts differ from the version before, with when it took effect and
+    the Silver run that stored it. This is the audit trail behind a restated total.
+    """
+    return amount_corrections(read_table(spark, data_dir, "sales_history"))
+
+
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales whose stored versions break the type-2 rules."""
+    """The sales whose stored versions break the type-2 rules.
+
+    One row per faulty sale, counting its versions, its current rows, the gaps and overlaps between
+    them, and versions that changed nothing. A sale with two current rows is counted twice in Gold,
+    and one with none is missing there.
+    """
     return TRACK_AMOUNTS.audit(read_table(spark, data_dir, "sales_history"))
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history with adjoining versions and one current row per sale, and return it."""
-    repaired = TRACK_AMOUNTS.repair(read_table(spark, data_dir, "sales_history"))
-    stored = Lakehouse.scratch(spark).silver(SALES_SOURCE).replace(repaired, "repair")
+    """Store the history with adjoining versions and one current row per sale, and return it.
+
+    This mends what the integrity audit finds. A version that repeats the amounts before it is
+    dropped, each of the others ends when the next begins, and the last is open.
+    """
+    damaged = read_table(spark, data_dir, "sales_history")
+    stored = repair_history(Lakehouse.scratch(spark), SALES_SOURCE, damaged, _RUN)
     return stored.rows.select(*FACT_COLUMNS, FROM, TO, CURRENT)
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How corrections moved each month's regional revenue from what was first loaded."""
+    """How corrections moved each month's regional revenue from what was first loaded.
+
+    One row per month and region, setting the first versions of its sales against the latest. A
+    correction that moves a sale shows as a loss in one row and a gain in another.
+    """
     return restatements(read_table(spark, data_dir, "sales_history"))
 
 

@@ -48,6 +48,18 @@ HISTORY_AS_OF_TOTALS = """
     WHERE _effective_to IS NULL OR epoch_us(_effective_to) > epoch_us(instant)
     GROUP BY ALL"""
 
+HISTORY_POINT_IN_TIME = f"""
+    SELECT {FACT_COLUMNS}, _effective_from, _effective_to
+    FROM (SELECT *, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS instant FROM sales_history)
+    WHERE _effective_from <= instant AND coalesce(_effective_to > instant, true)"""
+
+HISTORY_CORRECTIONS = """
+    SELECT sale_id, _effective_from AS corrected_at, _silver_batch_id,
+           lag(quantity) OVER w AS old_quantity, quantity AS new_quantity,
+           lag(revenue) OVER w AS old_revenue, revenue AS new_revenue
+    FROM sales_history WINDOW w AS (PARTITION BY sale_id ORDER BY _effective_from)
+    QUALIFY old_quantity <> new_quantity OR old_revenue <> new_revenue"""
+
 HISTORY_INTEGRITY_AUDIT = """
     WITH pairs AS (
         SELECT *, lead(h) OVER (PARTITION BY sale_id ORDER BY _effective_from) AS later

@@ -9,6 +9,7 @@ from tierhouse.functions.dates import month_number, utc_date
 from tierhouse.operators.running import running_totals
 from tierhouse.operators.scd2 import FROM, TO
 from tierhouse.periods import DateRange, Grain
+from tierhouse.sales import TRACK_AMOUNTS
 from tierhouse.star import by_month_and_region
 
 
@@ -59,3 +60,16 @@ def restatements(history: DataFrame) -> DataFrame:
         F.expr("zeroifnull(sum(revenue) FILTER (WHERE NOT is_first)) AS latest_revenue"),
     )
     return totals.withColumn("restatement", F.expr("latest_revenue - first_revenue"))
+
+
+def amount_corrections(history: DataFrame) -> DataFrame:
+    """One row per version that changed a sale's quantity or revenue, with the values before."""
+    return TRACK_AMOUNTS.corrections(history).selectExpr(
+        "sale_id",
+        f"{FROM} AS corrected_at",
+        "_silver_batch_id",
+        "before.quantity AS old_quantity",
+        "quantity AS new_quantity",
+        "before.revenue AS old_revenue",
+        "revenue AS new_revenue",
+    )

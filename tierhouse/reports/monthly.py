@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import year_month
 from tierhouse.measures import Filters, SalesModel
+from tierhouse.measures.formulas import base_measure
 from tierhouse.operators.forecast import seasonal_forecast
+from tierhouse.operators.joins import side_by_side
 from tierhouse.operators.sketches import distinct_sketch, merged_estimate, percentiles
 from tierhouse.star import by_month_and_region, with_calendar_keys
 
@@ -29,6 +31,39 @@ def quarterly_territory_totals(monthly: DataFrame, regions: DataFrame) -> DataFr
     )
 
 
+def reconcile_with_measures(monthly: DataFrame, model: SalesModel) -> DataFrame:
+    """Compare the monthly aggregate with the measures, and say whether they agree.
+
+    The two differ by design: the aggregate adds up amounts that were rounded to cents, each by at
+    most half a cent, and does not count a missing customer. A greater difference, or a month and
+    region that only one side has, means that the aggregate is out of date.
+    """
+    keys = ["year_month", "region"]
+    stored = monthly.selectExpr(
+        *keys, "total_revenue AS stored_revenue", "unique_customers AS stored_customers"
+    )
+    measured = (
+        model.rows(keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS fact_rows"),
+            base_measure("total_revenue").alias("measured_revenue"),
+            base_measure("unique_customers").alias("measured_customers"),
+            F.expr("max(int(customer_id IS NULL)) AS missing_customer"),
+        )
+    )
+    return side_by_side([stored, measured], keys).selectExpr(
+        *keys,
+        "stored_revenue",
+        "measured_revenue",
+        "cast(stored_revenue - measured_revenue AS decimal(38,4)) AS revenue_gap",
+        "stored_customers",
+        "measured_customers",
+        """(abs(revenue_gap) <= fact_rows * 0.005
+            AND stored_customers + missing_customer = measured_customers) IS TRUE AS agrees""",
+    )
+
+
 def monthly_customer_sketches(facts: DataFrame) -> DataFrame:
     """Revenue by month and region, with a summary of the customers that can be merged later."""
     return by_month_and_region(facts).agg(

@@ -25,6 +25,6 @@ def folder_reader(spark: SparkSession, data_dir: str) -> SourceReader:
     return lambda source: spark.read.parquet(table_path(data_dir, source.rpartition(".")[2]))
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every Parquet file under a landing folder, with the schema that the files have."""
-    return spark.read.option("recursiveFileLookup", True).parquet(folder)
+def read_landing(spark: SparkSession, *folders: str) -> DataFrame:
+    """Read every Parquet file under the landing folders, with the schema that the files have."""
+    return spark.read.option("recursiveFileLookup", True).parquet(*folders)

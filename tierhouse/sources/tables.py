@@ -5,7 +5,6 @@ carries on where the last one stopped. Each table expects one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -75,14 +74,17 @@ class FolderTable:
         self._register(schema)
         return written
 
-    def empty_partitions(self, values: Iterable[str]) -> None:
-        """Replace the given partitions, where they exist, with ones that hold no rows."""
-        for value in values:
-            folder = files.partition_folder(self.path, self.partition, value)
-            if files.exists(self.spark, folder):
-                nothing = self.read().limit(0)
-                write_parquet(nothing.drop(self.partition), folder, "overwrite")
-                self._register(nothing.schema)
+    def replace_partition(self, value: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which lack the partition column, one partition; return them as stored.
+
+        Unlike ``replace_partitions``, this takes effect when there are no rows: it leaves a file
+        that holds only the schema.
+        """
+        schema = self._schema_after(rows.withColumn(self.partition, F.lit(value)))
+        folder = files.partition_folder(self.path, self.partition, value)
+        rows.write.parquet(folder, "overwrite")
+        self._register(schema)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> int:
         return write_parquet(rows, self.path, mode, self.partition, **options)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_key, year_month
+from tierhouse.operators.joins import union_all
+from tierhouse.operators.quality import orphan_keys
 from tierhouse.operators.scd2 import current_rows
 from tierhouse.periods import DateRange
 
@@ -87,6 +89,17 @@ def daily_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     return calendar.join(totals, "date", "left").fillna(0, totals.columns[1:])
 
 
+def with_inferred_members(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Add a placeholder row, marked ``is_inferred``, for each key that only the facts have.
+
+    A sale can arrive before its customer does. The placeholder keeps that sale under its own key
+    in reports until the real row replaces it. A null key cannot be given a row.
+    """
+    orphans = orphan_keys(facts, dimension, key, [F.lit(True).alias("is_inferred")])
+    known = dimension.withColumn("is_inferred", F.lit(False))
+    return union_all([known, orphans.where(F.isnotnull(key))])
+
+
 def calendar_days(spark: SparkSession, days: DateRange = CALENDAR) -> DataFrame:
     """One row per day, with the ``CALENDAR_COLUMNS``."""
     day = F.date_add(F.lit(days.first), F.expr("int(id)"))

@@ -25,7 +25,7 @@ def start_bronze_ingest(
     table, rows = lake.bronze(source), stamp_origin(landed, source)
     catalog.register(lake.spark, table.name, table.path, rows.schema)
     writer = rows.writeStream.format("parquet").option("path", table.path)
-    return start(writer, lake, f"bronze_{source}", interval)
+    return start(writer.partitionBy(table.partition), lake, f"bronze_{source}", interval)
 
 
 def start_silver_history(

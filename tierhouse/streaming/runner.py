@@ -79,5 +79,4 @@ class EpochLog:
 
     def append(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Store a micro-batch's rows and return them as stored."""
-        self.table.replace_partitions(rows.withColumn(_EPOCH, F.lit(str(epoch))))
-        return self.table.read().where(F.col(_EPOCH) == str(epoch)).drop(_EPOCH)
+        return self.table.replace_partition(str(epoch), rows)
