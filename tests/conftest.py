@@ -18,7 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[*]", settings)
+    # A task gets two attempts, as it would get several on a cluster.
+    session = build_session("tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

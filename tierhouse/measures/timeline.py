@@ -1,11 +1,12 @@
 """The periods of a report, and revenue over spans of days that are relative to them."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tierhouse.functions.dates import month_number, year_month
 from tierhouse.measures.model import Filters, SalesModel
 from tierhouse.operators.running import running_totals
 from tierhouse.periods import DateRange, Grain
+from tierhouse.session import shuffle_tasks
 from tierhouse.sources.frames import local_frame
 
 PERIOD = "_period"
@@ -74,10 +76,8 @@ def revenue_over_spans(
     """For each group and period, the revenue over the days that each named rule maps it to.
 
     The facts are read once and summed per month, or per day if some span cuts through a month.
-    Spans only move forward as the periods do, so each of those sums belongs to one unbroken run
-    of periods per rule. It is added where the run begins and withdrawn where it ends, and a
-    running total gives every measure at once, whatever the length of the spans and the gaps
-    between sales. Cells whose spans all hold no facts are left out.
+    From there on a group has at most one row per calendar day, however many facts it had. Cells
+    whose spans all hold no facts are left out.
     """
     spans = {name: list(map(rule, timeline.periods)) for name, rule in span_rules.items()}
     every = [span for by_period in spans.values() for span in by_period]
@@ -86,35 +86,68 @@ def revenue_over_spans(
 
     unit_start = F.trunc("sale_date", "month") if unit is Grain.MONTH else F.col("sale_date")
     sums = model.with_attribute("_unit", unit_start).revenue([*by, "_unit"], filters.during(reach))
-    units = [unit.start(part.first) for part in reach.split(unit)]
-    schema = ", ".join(["_unit date", f"{PERIOD} int", *(f"_in_{name} int" for name in spans)])
-    # The calendar bounds this table: two rows per day and measure at most.
-    moves = F.broadcast(local_frame(sums.sparkSession, _moves(units, spans), schema))
+    if by:
+        # The sums are about to multiply. This is their last shuffle, and the fixed number of tasks
+        # keeps Spark from merging partitions that only look small.
+        sums = sums.repartition(shuffle_tasks(sums.sparkSession), *by)
+    runs = list(_runs([unit.start(part.first) for part in reach.split(unit)], spans))
+    add_up = _by_running_total if timeline.grain is Grain.DAY else _by_copying
+    return add_up(sums, by, list(spans), runs)
 
+
+class _Run(NamedTuple):
+    """The periods in which the month or day that begins on ``unit`` counts toward a measure."""
+
+    measure: str
+    unit: date
+    periods: range
+
+
+def _runs(units: Sequence[date], spans: Mapping[str, Sequence[DateRange]]) -> Iterator[_Run]:
+    """Spans only move forward as the periods do, so those that hold a unit follow each other."""
+    for measure, by_period in spans.items():
+        firsts, lasts = [span.first for span in by_period], [span.last for span in by_period]
+        for unit in units:
+            if periods := range(bisect_left(lasts, unit), bisect_right(firsts, unit)):
+                yield _Run(measure, unit, periods)
+
+
+def _by_copying(
+    sums: DataFrame, by: Sequence[str], measures: Sequence[str], runs: Sequence[_Run]
+) -> DataFrame:
+    """Copy each sum to its periods and add the copies up. With months that is thirteen at most."""
+    marks = [(run.measure, run.unit, period, 1) for run in runs for period in run.periods]
+    totals = [f"sum(total_revenue) FILTER (WHERE _in_{name} = 1) AS {name}" for name in measures]
+    return _with_marks(sums, measures, marks).groupBy(*by, PERIOD).agg(*map(F.expr, totals))
+
+
+def _by_running_total(
+    sums: DataFrame, by: Sequence[str], measures: Sequence[str], runs: Sequence[_Run]
+) -> DataFrame:
+    """Add each sum where its run begins and withdraw it where it ends, however long the run is."""
+    marks = [(run.measure, run.unit, run.periods.start, 1) for run in runs]
+    marks += [(run.measure, run.unit, run.periods.stop, -1) for run in runs]
     signed = "CASE _in_{0} WHEN 1 THEN total_revenue WHEN -1 THEN -total_revenue END AS _sum_{0}"
-    # Shuffling the sums, not their several moves, leaves nothing to shuffle for the window.
-    grouped = sums.repartition(*by) if by else sums
-    changes = grouped.join(moves, "_unit").selectExpr("*", *map(signed.format, spans))
     totals = running_totals(
-        changes,
+        _with_marks(sums, measures, marks).selectExpr("*", *map(signed.format, measures)),
         by,
         PERIOD,
-        len(timeline.periods),
-        amounts=[f"{part}_{name}" for name in spans for part in ("_in", "_sum")],
-        keep=F.expr(" OR ".join(f"_in_{name} > 0" for name in spans)),
+        steps=max((run.periods.stop for run in runs), default=0),
+        amounts=[f"{part}_{name}" for name in measures for part in ("_in", "_sum")],
+        keep=F.expr(" OR ".join(f"_in_{name} > 0" for name in measures)),
     )
-    values = [F.expr(f"if(_in_{name} > 0, _sum_{name}, NULL) AS {name}") for name in spans]
+    values = [F.expr(f"if(_in_{name} > 0, _sum_{name}, NULL) AS {name}") for name in measures]
     return totals.select(*by, PERIOD, *values)
 
 
-def _moves(units: Sequence[date], spans: Mapping[str, Sequence[DateRange]]) -> list[tuple]:
-    """Rows of unit, period and, per measure, 1 where the unit enters a span, -1 if it leaves."""
-    moves: dict[tuple[date, int], Counter] = defaultdict(Counter)
-    for name, by_period in spans.items():
-        firsts, lasts = [span.first for span in by_period], [span.last for span in by_period]
-        for unit in units:
-            enters, leaves = bisect_left(lasts, unit), bisect_right(firsts, unit)
-            if enters < leaves:
-                moves[unit, enters][name] = 1
-                moves[unit, leaves][name] = -1
-    return [(*place, *(signs[name] for name in spans)) for place, signs in moves.items()]
+def _with_marks(
+    sums: DataFrame, measures: Sequence[str], marks: Iterable[tuple[str, date, int, int]]
+) -> DataFrame:
+    """Join ``(measure, unit, period, sign)`` marks, as one ``_in_<measure>`` column per measure."""
+    signs: dict[tuple[date, int], dict] = defaultdict(lambda: dict.fromkeys(measures, 0))
+    for measure, unit, period, sign in marks:
+        signs[unit, period][measure] = sign
+    rows = [(*place, *by_measure.values()) for place, by_measure in signs.items()]
+    schema = ", ".join(["_unit date", f"{PERIOD} int", *(f"_in_{name} int" for name in measures)])
+    # The calendar bounds this table, at a few rows per day and measure.
+    return sums.join(F.broadcast(local_frame(sums.sparkSession, rows, schema)), "_unit")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.predicates import all_of
-from tierhouse.operators.joins import union_all
+from tierhouse.operators.joins import lookup, union_all
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,12 +26,12 @@ def upsert(
     """Replace the target's rows by the source's on equal keys, add the rest and delete nothing.
 
     Of a key that the source repeats, the greatest row by ``order`` is merged. A row with a null
-    in its key matches nothing, so it is kept and never shuffled.
+    in its key matches nothing, so it is always kept.
     """
     keyed = all_of(F.isnotnull(key) for key in keys)
     parts = [latest_per_key(source.where(keyed), keys, order), source.where(~keyed)]
     if target is not None:
         arrived = source.where(keyed).select(*keys).distinct()
-        untouched = target.where(keyed).join(arrived, list(keys), "left_anti")
-        parts = [target.where(~keyed), untouched, *parts]
+        untouched = lookup(target, arrived, keys, "left_anti").select(*target.columns)
+        parts = [untouched, *parts]
     return union_all(parts)

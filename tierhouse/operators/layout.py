@@ -26,6 +26,7 @@ _BYTES_PER_BUCKET = 1 << 30
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
 _MIN_Z_BITS, _MAX_Z_BITS = 4, 16
 _POINTS_PER_CELL = 200
+_PLACE_IN_FILES = ("_metadata.file_path", "_metadata.row_index")
 
 
 def packed(scanned: DataFrame) -> DataFrame:
@@ -171,10 +172,10 @@ def _row_hash(rows: DataFrame) -> Column:
     needs no column to be read. Other rows are known by their values and their partition.
     """
     try:
-        origin = rows.metadataColumn("_metadata")
+        rows.select(*_PLACE_IN_FILES)
     except AnalysisException:
         return F.xxhash64(*rows.columns, F.spark_partition_id())
-    return F.xxhash64(origin.file_path, origin.row_index)
+    return F.xxhash64(*_PLACE_IN_FILES)
 
 
 def _halve(cells: list[list[tuple]], axes: Sequence[int]) -> tuple[list[list[tuple]], list[list]]:

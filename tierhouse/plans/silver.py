@@ -9,15 +9,8 @@ from tierhouse.jobs.silver import quarantine, repair_history, run_silver
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.operators.scd2 import CURRENT, FROM, TO, Versioning, rows_in_force
 from tierhouse.plans.inputs import AS_OF, SALES_SOURCE, TODAY, read_typed_sales
-from tierhouse.reports.history import amount_corrections, restatements, totals_as_of
-from tierhouse.sales import (
-    DESCRIPTIONS,
-    TRACK_ALL,
-    TRACK_AMOUNTS,
-    TYPED_COLUMNS,
-    sales_rules,
-    winning_sales,
-)
+from tierhouse.reports.history import amount_corrections, change_set, restatements, totals_as_of
+from tierhouse.sales import TRACK_ALL, TRACK_AMOUNTS, TYPED_COLUMNS, sales_rules
 from tierhouse.sources.parquet import read_table
 from tierhouse.star import FACT_COLUMNS
 
@@ -85,15 +78,7 @@ def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is written.
     """
     history = read_table(spark, data_dir, "sales_history")
-    winners = winning_sales(read_typed_sales(spark, data_dir), TODAY)
-    return TRACK_AMOUNTS.compare(history, winners, DESCRIPTIONS).selectExpr(
-        "sale_id",
-        "change_type",
-        "stored.quantity AS old_quantity",
-        "quantity AS new_quantity",
-        "stored.revenue AS old_revenue",
-        "revenue AS new_revenue",
-    )
+    return change_set(history, read_typed_sales(spark, data_dir), TODAY)
 
 
 def history_as_of_totals(

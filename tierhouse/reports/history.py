@@ -1,4 +1,4 @@
-"""What the type-2 history says about the past."""
+"""What the type-2 history says about the past, and what the next merge would do to it."""
 
 from datetime import date
 
@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import month_number, utc_date
+from tierhouse.operators.joins import narrowed_to
 from tierhouse.operators.running import running_totals
 from tierhouse.operators.scd2 import FROM, TO
 from tierhouse.periods import DateRange, Grain
-from tierhouse.sales import TRACK_AMOUNTS
+from tierhouse.sales import DESCRIPTIONS, TRACK_AMOUNTS, winning_sales
 from tierhouse.star import by_month_and_region
 
 
@@ -73,3 +74,16 @@ def amount_corrections(history: DataFrame) -> DataFrame:
         "before.revenue AS old_revenue",
         "revenue AS new_revenue",
     )
+
+
+def change_set(history: DataFrame, typed: DataFrame, today: date) -> DataFrame:
+    """One row per sale that a merge would bring in, with its ``change_type`` and both amounts."""
+    related = narrowed_to(history, typed, TRACK_AMOUNTS.keys)
+    return TRACK_AMOUNTS.compare(related, winning_sales(typed, today), DESCRIPTIONS).selectExpr(
+        "sale_id",
+        "change_type",
+        "stored.quantity AS old_quantity",
+        "quantity AS new_quantity",
+        "stored.revenue AS old_revenue",
+        "revenue AS new_revenue",
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.lakehouse import Run
-from tierhouse.operators.joins import side_by_side, union_all
+from tierhouse.operators.joins import narrowed_to, side_by_side, union_all
 from tierhouse.operators.quality import orphan_keys, run_checks
 from tierhouse.operators.ranking import with_position
 from tierhouse.operators.scd2 import current_rows
@@ -37,7 +37,8 @@ def rejection_reasons(typed: DataFrame, history: DataFrame, today: date) -> Data
         .groupBy("sale_id", "_batch_id", rules.reasons().alias("reasons"))
         .count()
     )
-    safe = union_all([rules.valid(typed).select("sale_id"), history.select("sale_id")])
+    stored = narrowed_to(history, typed, ["sale_id"])
+    safe = union_all([rules.valid(typed).select("sale_id"), stored.select("sale_id")])
     return (
         rejected.join(safe.distinct().withColumn("is_safe", F.lit(True)), "sale_id", "left")
         .groupBy("_batch_id", "reasons")

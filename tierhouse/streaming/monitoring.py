@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.jobs.run_log import OUTCOMES, RUNNING
 from tierhouse.lakehouse import Lakehouse
+from tierhouse.operators.joins import lookup
 from tierhouse.reports.loads import RUN_COUNTS
 from tierhouse.sources.frames import collect_values
 from tierhouse.sources.tables import SnapshotTable
@@ -84,7 +85,7 @@ def unanswered_starts(entries: DataFrame, timeout: timedelta) -> DataFrame:
 
     Time is cut into slots as long as the timeout. A start is answered only by the last outcome of
     its own slot or the first of the next, so outcomes shrink to two times per source and slot.
-    That avoids a range join and spreads a dominant source over all its slots.
+    That turns a range join into a lookup, which splits a dominant source within a slot too.
     """
     length = timeout // timedelta(microseconds=1)
     slot = F.expr(f"unix_micros(run_at) - pmod(unix_micros(run_at), {length})")
@@ -99,9 +100,8 @@ def unanswered_starts(entries: DataFrame, timeout: timedelta) -> DataFrame:
         )
     )
     return (
-        slotted.where(F.col("status") == RUNNING)
+        lookup(slotted.where(F.col("status") == RUNNING), outcomes, ["table_name", "slot"])
         .withColumn("deadline", F.expr(f"timestamp_micros(unix_micros(run_at) + {length})"))
-        .join(outcomes, ["table_name", "slot"], "left")
         .where("(last_in_slot >= run_at OR first_in_next <= deadline) IS NOT TRUE")
         .selectExpr("log_id", "table_name", "run_at AS started_at", "deadline")
     )
