@@ -1,6 +1,7 @@
 """Full and incremental loads, their state, and Bronze."""
 
 import uuid
+from contextlib import closing
 from decimal import Decimal
 
 import pytest
@@ -97,10 +98,15 @@ def test_a_full_load_replaces_its_previous_copy(spark, lake):
     assert_rows(stored, [("7", NOW, "full_load", "two")])
 
 
-@pytest.mark.parametrize("readers", [1, 5])
-def test_a_database_table_survives_extraction_and_is_filtered_at_the_source(spark, readers):
+@pytest.fixture
+def url(spark):
+    """The address of a new in-memory database that only this process sees."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+
+
+@pytest.mark.parametrize("readers", [1, 5])
+def test_a_database_table_survives_extraction_and_is_filtered_at_the_source(spark, url, readers):
     rows = local_frame(
         spark,
         [
@@ -118,6 +124,31 @@ def test_a_database_table_survives_extraction_and_is_filtered_at_the_source(spar
     assert f"numPartitions={readers}" in plan and "*GreaterThan(changed" in plan
 
 
+@pytest.mark.parametrize(
+    ("keys", "rows_per_reader"),
+    [
+        (["A", *(f"Z{n:03d}" for n in range(99))], [25] * 4),
+        ([None, "", "a", "a ", "a", "o'clock", "w\\", "x", "é"], [2, 5, 2]),
+        ([None, "倉庫"], [2]),
+        ([], []),
+    ],
+    ids=["uneven values", "awkward values", "no plain value", "no rows"],
+)
+def test_readers_share_a_table_by_its_text_key(spark, url, keys, rows_per_reader):
+    # Spark's own writer cannot put a null into this database's VARCHAR columns.
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as database:
+        database.createStatement().execute('CREATE TABLE things ("code" VARCHAR(20))')
+        insert = database.prepareStatement("INSERT INTO things VALUES (?)")
+        for key in keys:
+            insert.setString(1, key)
+            insert.execute()
+
+    extracted = Database(spark, url, readers=4, split_columns={"things": "code"}).read("things")
+    assert_rows(extracted, [(key,) for key in keys])
+    shares = extracted.groupBy(F.spark_partition_id()).count().select("count")
+    assert_rows(shares, [(share,) for share in rows_per_reader])
+
+
 def test_bronze_adds_new_batches_and_replaces_replayed_ones(spark, lake):
     spark.range(0, 2).write.parquet(f"{lake.landing(SOURCE, '007')}/north")
     spark.range(2, 3).write.parquet(f"{lake.landing(SOURCE, '007')}/south/deep")

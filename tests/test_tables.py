@@ -9,6 +9,7 @@ import pytest
 from tests.builders import at
 from tests.comparison import assert_rows
 from tierhouse import Lakehouse, Run
+from tierhouse.operators.layout import write_bucketed
 from tierhouse.session import CHECKPOINT_DIR, scratch_folder
 from tierhouse.sources import catalog, files
 from tierhouse.sources.frames import local_frame
@@ -93,6 +94,8 @@ def test_a_managed_table_is_never_replaced(spark, lake):
     spark.range(3).write.saveAsTable(table.name)
     with pytest.raises(ValueError, match="not an external table"):
         table.replace(spark.range(1))
+    with pytest.raises(ValueError, match="not an external table"):
+        write_bucketed(spark.range(1), lake.folder_table("gold", "precious"), "id", 2)
     assert spark.table(table.name).count() == 3
 
 

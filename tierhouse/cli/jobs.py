@@ -1,6 +1,6 @@
 """Subcommands for the batch jobs: loading, the three layers, and upkeep."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -27,7 +27,6 @@ from tierhouse.sources.jdbc import Database
 from tierhouse.sources.parquet import SourceReader, folder_reader, read_landing
 from tierhouse.star import current_facts
 
-_ORIGIN = {"dest": "origin", "required": True, "help": "a JDBC URL or a folder of tables"}
 _JOB = {"required": True, "help": "the job's name in the control table"}
 _COLUMN = {"default": DEFAULT_WATERMARK_COLUMN, "help": "the source's change-time column"}
 _TRACK_ALL = {
@@ -48,23 +47,23 @@ def add_commands(commands: Commands) -> None:
 
 def _add_loads(commands: Commands) -> None:
     options = commands.add_job("nightly", _nightly)
-    options.add_argument("--from", **_ORIGIN)
+    _add_origin(options)
     options.add_argument("--job", **_JOB)
     options.add_argument("--column", **_COLUMN)
     options.add_argument("--customers", **CUSTOMERS)
     options.add_argument("--history", **HISTORY)
 
     options = commands.add_job("full-load", _full_load, of_source=False)
-    options.add_argument("--from", **_ORIGIN)
+    _add_origin(options)
     options.add_argument("sources", nargs="+", help="the source tables")
 
     options = commands.add_job("incremental-load", _incremental_load, of_source=False)
-    options.add_argument("--from", **_ORIGIN)
+    _add_origin(options)
     options.add_argument("--job", **_JOB)
     options.add_argument("--source", help="load only this table, registering it if it is new")
     options.add_argument("--column", **_COLUMN)
 
-    commands.add_job("extract", _extract).add_argument("--from", **_ORIGIN)
+    _add_origin(commands.add_job("extract", _extract))
 
 
 def _add_layers(commands: Commands) -> None:
@@ -100,9 +99,22 @@ def _add_upkeep(commands: Commands) -> None:
     commands.add_job("compact", _compact)
 
 
+def _add_origin(options: ArgumentParser) -> None:
+    options.add_argument("--from", dest="origin", required=True, help="a JDBC URL or a folder")
+    options.add_argument("--readers", type=int, default=8, help="connections per database table")
+    options.add_argument(
+        "--split",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN"),
+        help="the column, best its key, by which the connections share a table",
+    )
+
+
 def _nightly(lake: Lakehouse, run: Run, args: Namespace) -> None:
     """Load the sales that changed and take them to Gold; after a failure, just run it again."""
-    reader = _reader(lake.spark, args.origin)
+    reader = _reader(lake.spark, args)
     customers, history = read_folder(lake, args.customers), read_folder(lake, args.history)
     batches = run_nightly(
         lake, reader, args.job, args.source, customers, run.now, args.column, history
@@ -113,12 +125,12 @@ def _nightly(lake: Lakehouse, run: Run, args: Namespace) -> None:
 def _full_load(lake: Lakehouse, run: Run, args: Namespace) -> None:
     """Copy whole source tables over their previous copies in Bronze."""
     tables = [TableCopy(source, sink=source) for source in args.sources]
-    _report(full_load(lake, _reader(lake.spark, args.origin), tables, run))
+    _report(full_load(lake, _reader(lake.spark, args), tables, run))
 
 
 def _incremental_load(lake: Lakehouse, run: Run, args: Namespace) -> None:
     """Land the rows that changed since the stored watermarks."""
-    reader = _reader(lake.spark, args.origin)
+    reader = _reader(lake.spark, args)
     if args.source:
         one = load_source(lake, reader, args.job, args.source, args.column, run.now, args.batch_id)
         _report([one])
@@ -128,7 +140,7 @@ def _incremental_load(lake: Lakehouse, run: Run, args: Namespace) -> None:
 
 def _extract(lake: Lakehouse, run: Run, args: Namespace) -> None:
     """Land a whole source table as the new batch that --batch-id names."""
-    print(f"Copied {land_table(lake, _reader(lake.spark, args.origin), args.source, run)} rows")
+    print(f"Copied {land_table(lake, _reader(lake.spark, args), args.source, run)} rows")
 
 
 def _medallion(lake: Lakehouse, run: Run, args: Namespace) -> None:
@@ -201,10 +213,10 @@ def _compact(lake: Lakehouse, _run: Run, args: Namespace) -> None:
     print(compact(lake.bronze(args.source)))
 
 
-def _reader(spark: SparkSession, origin: str) -> SourceReader:
-    if origin.startswith("jdbc:"):
-        return Database(spark, origin).read
-    return folder_reader(spark, origin)
+def _reader(spark: SparkSession, args: Namespace) -> SourceReader:
+    if not args.origin.startswith("jdbc:"):
+        return folder_reader(spark, args.origin)
+    return Database(spark, args.origin, readers=args.readers, split_columns=dict(args.split)).read
 
 
 def _report(outcomes: Sequence[Entry]) -> None:

@@ -147,7 +147,7 @@ def write_bucketed(
         "_salt": salt_of([key], crowded, salt_count(table.spark)),
     }
     regrouped = rows.withColumns(route).hint("rebalance", *partitions, *route).drop(*route)
-    catalog.create_database_of(table.spark, table.name, table.path)
+    catalog.claim(table.spark, table.name, table.path)
     writer = regrouped.write.option("path", files.qualified(table.spark, table.path))
     writer.bucketBy(buckets, key).saveAsTable(table.name, "parquet", "overwrite", table.partition)
     return table.spark.table(table.name)

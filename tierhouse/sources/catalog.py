@@ -35,6 +35,16 @@ def create_database_of(spark: SparkSession, name: str, table_path: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {folder}")
 
 
+def claim(spark: SparkSession, name: str, path: str) -> dict:
+    """Make sure that a name can be given to the table at ``path``; return its entry, if any."""
+    entry = _describe(spark, _identifier(name))
+    if not entry:
+        create_database_of(spark, name, path)
+    elif entry["type"] != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; replacing it would delete its data")
+    return entry
+
+
 def registered_schema(spark: SparkSession, name: str, path: str) -> StructType | None:
     """The schema that the catalog holds for a table, if it has that table at this path."""
     table = _identifier(name)
@@ -53,12 +63,7 @@ def register(
 ) -> None:
     """Point a catalog name at a table's folder, or a subfolder of it, with the given schema."""
     table, location = _identifier(name), _string(files.qualified(spark, f"{path}/{subfolder}"))
-    entry = _describe(spark, table)
-    if not entry:
-        create_database_of(spark, name, path)
-    elif entry["type"] != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; replacing it would delete its data")
-
+    entry = claim(spark, name, path)
     partitions = [partition] if partition else None
     if (
         entry

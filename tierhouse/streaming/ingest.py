@@ -66,7 +66,8 @@ def start_redelivery_filter(
     """Append each distinct ``content`` to ``first_arrivals``, however late it is repeated.
 
     With no limit on lateness, a state store would hold every row for ever. The output table is the
-    memory instead, and only its files that overlap the micro-batch in ``changed_at`` are read.
+    memory instead. Its files are sorted by ``changed_at``, so only the pages that overlap the
+    micro-batch in time, or hold rows without a time, are read.
     """
     log = first_arrivals(lake, source)
     change = F.struct(*content).alias("change")
@@ -77,6 +78,6 @@ def start_redelivery_filter(
             first, last = collect_values(batch, F.min(changed_at), F.max(changed_at))
             nearby = seen.where(F.col(changed_at).between(first, last) | F.isnull(changed_at))
             arrivals = arrivals.join(nearby.select(change), "change", "left_anti")
-        log.append(arrivals.select("change.*"), epoch)
+        log.append(arrivals.select("change.*").sortWithinPartitions(changed_at), epoch)
 
     return start(landed.writeStream.foreachBatch(append_new), lake, f"changes_{source}", interval)
