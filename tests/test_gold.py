@@ -104,6 +104,13 @@ def test_a_refresh_empties_a_month_without_facts_and_leaves_other_files_alone(sp
     assert before and march_files() == before
 
 
+def test_the_months_of_placeholder_dates_can_be_refreshed(spark, lake):
+    sales = facts(spark, ("0001-01-01", 1), ("9999-12-31", 2))
+    monthly_refresh.refresh_months(lake, sales, {"0001-01", "9999-12"}, RUN)
+    stored = monthly_refresh.by_month_table(lake).read().select("year_month", "total_revenue")
+    assert_rows(stored, [("0001-01", 1), ("9999-12", 2)])
+
+
 def test_a_refresh_since_an_instant_follows_a_sale_out_of_one_month_into_another(spark, lake):
     def merge_and_refresh(day, *changes):
         run = Run(day, at(day))

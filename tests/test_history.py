@@ -64,6 +64,14 @@ def test_one_merge_of_many_batches_equals_merging_them_in_turn(spark, stored, in
     assert_rows(merged, merge_row_by_row(history, incoming))
 
 
+def test_a_version_that_began_at_the_start_of_time_is_closed(spark):
+    rows = [(1, 0, at("0001-01-01"), None, True)]
+    history, versioning = local_frame(spark, rows, HISTORY), Versioning(("key",), ("value",))
+    versions = versioning.versions(spark.sql("SELECT 1 AS key, 1 AS value"), F.lit(day(1)))
+    merged = versioning.merge(history, versioning.changes(history, versions))
+    assert_rows(merged.select(*history.columns), merge_row_by_row(rows, {(1, 1): 1}))
+
+
 def test_a_small_batch_neither_shuffles_the_history_nor_joins_its_older_rows(spark, configure):
     configure("spark.sql.maxMetadataStringLength", "2000")
     rows = [(key, 0, day(key), None, True) for key in range(10)]

@@ -12,7 +12,13 @@ from tests.comparison import assert_rows
 from tierhouse import Run
 from tierhouse.jobs.bronze import ingest_batch
 from tierhouse.jobs.full_load import TableCopy, full_load
-from tierhouse.jobs.incremental_load import committed_batches, land_slice, load_source, next_load
+from tierhouse.jobs.incremental_load import (
+    Load,
+    committed_batches,
+    land_slice,
+    load_source,
+    next_load,
+)
 from tierhouse.plans.loads import full_load_dimensions
 from tierhouse.reports.loads import run_durations
 from tierhouse.sources import files
@@ -53,6 +59,12 @@ def test_successive_loads_copy_each_change_once(spark, lake):
     assert_rows(log, enumerate(["RUNNING", "SUCCESS"] * 3, 1))
 
 
+def test_placeholder_times_at_either_end_of_the_calendar_are_exact_bounds(spark, lake):
+    times = [at("0001-01-01"), at("0001-01-01 00:00:00.000001"), at("9999-12-31 23:59:59.999999")]
+    rows = local_frame(spark, [(time,) for time in times], "changed timestamp")
+    assert land_slice(lake, rows, Load(1, SOURCE, "changed", times[0], "b"), NOW) == (times[2], 2)
+
+
 def test_a_stop_between_copy_and_commit_leaves_no_second_copy(spark, lake):
     interrupted = next_load(lake, "nightly", SOURCE, "changed", NOW)
     land_slice(lake, changed_at(spark, "10:00"), interrupted, NOW)

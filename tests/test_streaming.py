@@ -72,10 +72,11 @@ def test_repeats_are_dropped_and_old_first_arrivals_are_not(spark, lake, deliver
         return ingest.start_redelivery_filter(lake, SOURCE, arrivals, content, "modified_date")
 
     untimed, old = {"modified_date": None}, {"modified_date": at("1999-01-01")}
-    deliver(landed(spark, {}, {}, untimed), start)
+    ancient = {"modified_date": at("0001-01-01")}
+    deliver(landed(spark, {}, {}, untimed, ancient), start)
     deliver(landed(spark, untimed), start)
-    deliver(landed(spark, {"_batch_id": "002"}, old), start)
-    expected = landed(spark, {}, untimed, old).select(*SOURCE_COLUMNS)
+    deliver(landed(spark, {"_batch_id": "002"}, old, ancient), start)
+    expected = landed(spark, {}, untimed, old, ancient).select(*SOURCE_COLUMNS)
     assert_rows(ingest.first_arrivals(lake, SOURCE).read(), expected)
 
 

@@ -1,9 +1,12 @@
 """Date and time expressions. None depends on the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
 
@@ -29,6 +32,16 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def exact_instant(moment: datetime | None) -> Column:
+    """A time that was fetched from the data, as a constant that equals it to the microsecond.
+
+    ``lit`` would pass it through Java's old calendar, which moves early placeholders such as
+    0001-01-01 by days. Filters on this constant still reach the scan.
+    """
+    micros = None if moment is None else (moment - _EPOCH) // timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

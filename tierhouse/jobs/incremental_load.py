@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import exact_instant
 from tierhouse.jobs.audit import stamp_batch
 from tierhouse.jobs.control import advance_watermarks, has_timestamp, read_control, with_sources
 from tierhouse.jobs.run_log import Entry, RunLog, attempt_copies
@@ -104,17 +105,17 @@ def land_slice(lake: Lakehouse, rows: DataFrame, load: Load, now: datetime) -> t
     """
     if not has_timestamp(rows, load.column):
         raise ValueError(f"{load.source} has no timestamp column named {load.column!r}")
-    changed_at = F.col(load.column)
-    changed = rows.where(changed_at > load.low)
+    changed_at, low = F.col(load.column), exact_instant(load.low)
+    changed = rows.where(changed_at > low)
     (high,) = collect_values(changed, F.max(changed_at).cast("timestamp"))
     if high is None:
         return load.low, 0
 
     folder = lake.landing(load.source, load.batch_id)
-    if _holds_earlier_slice(lake, folder, changed_at <= load.low):
+    if _holds_earlier_slice(lake, folder, changed_at <= low):
         raise ValueError(f"Batch {load.batch_id} of {load.source} belongs to an earlier load")
-    stamped = stamp_batch(changed.where(changed_at <= high), Run(load.batch_id, now))
-    return high, write_parquet(stamped, folder, "overwrite")
+    bounded = changed.where(changed_at <= exact_instant(high))
+    return high, write_parquet(stamp_batch(bounded, Run(load.batch_id, now)), folder, "overwrite")
 
 
 def committed_batches(lake: Lakehouse, upcoming: Load) -> list[str]:
@@ -139,7 +140,7 @@ def _loads(
     loads = []
     for row in sorted(collect_records(control.where(chosen)), key=lambda row: row["id"]):
         low = row["last_load_time"]
-        batch = batch_id or f"{low:%Y%m%dT%H%M%S%f}-{row['id']}"
+        batch = batch_id or f"{low.year:04d}{low:%m%dT%H%M%S%f}-{row['id']}"
         loads.append(
             Load(row["id"], row["source_table"], column or row["watermark_col"], low, batch)
         )

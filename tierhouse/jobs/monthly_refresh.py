@@ -1,7 +1,7 @@
 """Incremental refresh: a monthly aggregate stored month by month, recomputed where it changed."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from tierhouse.functions.dates import year_month
 from tierhouse.jobs.audit import stamp_gold
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.operators.scd2 import rows_changed_since
-from tierhouse.periods import Grain
 from tierhouse.session import shuffle_tasks
 from tierhouse.sources.frames import cached
 from tierhouse.sources.tables import FolderTable
@@ -35,8 +34,8 @@ def refresh_months(lake: Lakehouse, facts: DataFrame, months: Collection[str], r
         return
     table = by_month_table(lake)
     # Unlike the list of months, a plain range of dates lets the scan skip files.
-    first, last = (date.fromisoformat(f"{month}-01") for month in (min(months), max(months)))
-    in_range = facts.where(F.col("sale_date").between(first, Grain.MONTH.end(last)))
+    first, last = (F.lit(f"{month}-01").cast("date") for month in (min(months), max(months)))
+    in_range = facts.where(F.col("sale_date").between(first, F.last_day(last)))
     affected = in_range.where(year_month("sale_date").isin(sorted(months)))
     with cached(_aggregate(affected, run)) as monthly:
         table.replace_partitions(monthly)

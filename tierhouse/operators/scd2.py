@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import exact_instant
 from tierhouse.functions.predicates import all_of
 from tierhouse.operators.dedup import latest_per_key
 from tierhouse.operators.joins import broadcast_if_small, fits_broadcast, lookup, union_all
@@ -124,7 +125,8 @@ class Versioning:
             # Most arrivals close nothing. Stored apart, the rest may prove small after all.
             closing = materialize(closing, "closing-versions")
 
-        exposed = F.lit(False) if since is None else F.col(CURRENT) & (F.col(FROM) >= since)
+        is_recent = F.lit(False) if since is None else F.col(FROM) >= exact_instant(since)
+        exposed = F.col(CURRENT) & is_recent
         met = lookup(history.where(exposed), closing, keys)
         confirmed = F.col("_first.tracked") == self._values()
         closed_at = F.when(confirmed, F.col(f"_first.{TO}")).otherwise(F.col(f"_first.{FROM}"))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import hour_boundaries, seconds_between
+from tierhouse.functions.dates import exact_instant, hour_boundaries, seconds_between
 from tierhouse.jobs.control import NEVER_LOADED, has_timestamp
 from tierhouse.jobs.run_log import FAILED, OUTCOMES, RUNNING, SUCCESS
 from tierhouse.operators.joins import broadcast_if_small, lookup, union_all
@@ -139,7 +139,7 @@ def _backlog_of(control_id: int, column: str, watermark: datetime) -> Column:
     return F.struct(
         F.lit(control_id).alias("id"),
         F.max(column).alias("high_watermark"),
-        F.count_if(F.col(column) > watermark).alias("rows_waiting"),
+        F.count_if(F.col(column) > exact_instant(watermark)).alias("rows_waiting"),
         F.count_if(F.isnull(column)).alias("rows_untimed"),
     )
 

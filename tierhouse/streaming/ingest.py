@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.functions.dates import exact_instant
 from tierhouse.jobs.audit import stamp_origin
 from tierhouse.jobs.silver import run_silver
 from tierhouse.lakehouse import Lakehouse, Run
@@ -75,7 +76,8 @@ def start_redelivery_filter(
     def append_new(batch: DataFrame, epoch: int) -> None:
         arrivals, seen = batch.select(change).distinct(), log.before(epoch)
         if seen is not None:
-            first, last = collect_values(batch, F.min(changed_at), F.max(changed_at))
+            span = collect_values(batch, F.min(changed_at), F.max(changed_at))
+            first, last = map(exact_instant, span)
             nearby = seen.where(F.col(changed_at).between(first, last) | F.isnull(changed_at))
             arrivals = arrivals.join(nearby.select(change), "change", "left_anti")
         log.append(arrivals.select("change.*").sortWithinPartitions(changed_at), epoch)

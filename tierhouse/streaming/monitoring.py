@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierhouse.functions.dates import exact_instant, seconds_between
 from tierhouse.jobs.run_log import OUTCOMES, RUNNING
 from tierhouse.lakehouse import Lakehouse
 from tierhouse.operators.joins import lookup
@@ -71,10 +72,10 @@ def start_stall_alerts(
         entries = batch.dropna(subset=["table_name", "run_at"]).select(*_ENTRY)
         if carried.exists():
             entries = entries.unionByName(carried.read())
-        (clock,) = collect_values(entries, F.max("run_at"))
+        clock = exact_instant(*collect_values(entries, F.max("run_at")))
         overdue = unanswered_starts(entries, timeout).where(F.col("deadline") < clock)
         alerts.append(overdue, epoch)
-        return entries if clock is None else entries.where(F.col("run_at") >= clock - timeout)
+        return entries.where(seconds_between("run_at", clock) <= timeout.total_seconds())
 
     writer = log.writeStream.foreachBatch(replace_once(carried, update))
     return start(writer, lake, "stall_alerts", interval)
