@@ -131,3 +131,8 @@ def test_segments_of_few_distinct_customers(spark, distinct_points, segments):
     sales = [("2024-01-01", price, {"customer_id": f"c{n}"}) for n, price in enumerate(prices)]
     result = behaviour_segments(facts(spark, *sales), date(2024, 2, 1))
     assert result.select("segment_no").distinct().count() == segments
+
+
+def test_a_single_customer_makes_one_segment(spark):
+    result = behaviour_segments(facts(spark, ("2024-01-01", 5)), date(2024, 2, 1))
+    assert_rows(result, [("c1", 1, 5, 31, 0)])

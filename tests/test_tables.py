@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import at
+from tests.builders import at, physical_plan
 from tests.comparison import assert_rows
 from tierhouse import Lakehouse, Run
 from tierhouse.operators.layout import write_bucketed
@@ -71,6 +71,14 @@ def test_tables_are_read_from_their_files_when_the_catalog_is_new(spark, tmp_pat
     assert_rows(replace(lake, namespace="second_session").bronze("dbo.t").read(), rows)
 
 
+def test_an_empty_batch_id_survives_and_still_selects_its_folder(spark, lake):
+    table = lake.bronze("dbo.t")
+    table.replace_partitions(local_frame(spark, [(1, ""), (2, "b")], "n int, _batch_id string"))
+    unnamed = table.read().where("_batch_id = ''")
+    assert_rows(unnamed, [(1, "")])
+    assert "PartitionFilters: [(coalesce(_batch_id" in physical_plan(unnamed)
+
+
 def test_lakehouses_that_share_a_name_do_not_share_a_schema(spark, lake, tmp_path):
     other = replace(lake, root=str(tmp_path))
     lake.run_log().append(spark.range(1))

@@ -29,9 +29,9 @@ def with_cluster(rows: DataFrame, features: Sequence[Column], k: int, name: str)
     ]
     points = rows.withColumn("_point", array_to_vector(F.array(*scaled)))
 
-    kmeans = KMeans(
-        featuresCol="_point", predictionCol=name, k=k, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
-    )
+    # The block solver, which Spark may choose by itself, fails on fewer distinct points than k.
+    kmeans = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row")
+    kmeans.setFeaturesCol("_point").setPredictionCol(name)
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).setInitSteps(1 + seed).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)

@@ -52,7 +52,11 @@ class FolderTable:
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"{self.name} has not been written to {self.path}")
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self._with_empty_text(self.spark.read.schema(schema).parquet(self.path))
+
+    def read_stream(self, schema: str) -> DataFrame:
+        """The rows as their files appear. The first partition must be there already."""
+        return self._with_empty_text(self.spark.readStream.schema(schema).parquet(self.path))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the rows and the schema. Returns the rows written, as all writes do."""
@@ -86,6 +90,10 @@ class FolderTable:
         self._register(schema)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _with_empty_text(self, rows: DataFrame) -> DataFrame:
+        """Spark reads an empty partition value back as null, which these columns never hold."""
+        return rows.fillna("", self.partition) if self.partition else rows
+
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> int:
         return write_parquet(rows, self.path, mode, self.partition, **options)
 

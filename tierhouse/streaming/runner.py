@@ -26,8 +26,7 @@ def watch_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def watch_bronze(lake: Lakehouse, source: str, landed_schema: str) -> DataFrame:
     """Stream the batches that appear in a Bronze table, which must hold its first one already."""
-    schema = f"{landed_schema}, {_ORIGIN_SCHEMA}"
-    return lake.spark.readStream.schema(schema).parquet(lake.bronze(source).path)
+    return lake.bronze(source).read_stream(f"{landed_schema}, {_ORIGIN_SCHEMA}")
 
 
 def start(
