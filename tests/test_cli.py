@@ -38,6 +38,8 @@ def test_the_jobs_chain_from_source_to_gold(run, load, customers):
     assert "Bronze holds" in run("bronze", SOURCE, "--batch-id", "b1")
     assert "files_after=1" in run("compact", SOURCE)
     assert "quarantined=" in run("silver", SOURCE, "--batches", "b1")
+    with pytest.raises(SystemExit, match="replay the old ones"):
+        run("silver", SOURCE, "--per-batch")
     assert "Orphan customer_id" in run("check", SOURCE, *customers)
     assert "4748" in run("gold", SOURCE)
     assert "nightly" in run("health")

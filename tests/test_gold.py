@@ -23,6 +23,10 @@ class Stopped(Exception):
     """Stands for the end of the process."""
 
 
+def stop(*_arguments):
+    raise Stopped
+
+
 @pytest.fixture
 def customers(spark):
     return local_frame(spark, [("c1",)], "customer_id string")
@@ -66,9 +70,6 @@ def test_a_nightly_run_takes_up_what_the_last_one_left_and_nothing_older(
         reader = {"dbo.sales": landed(spark, *changes)}.get
         return run_nightly(lake, reader, "nightly", "dbo.sales", customers, at(f"{day} 23:00"))
 
-    def stop(*_arguments):
-        raise Stopped
-
     assert len(night("2024-02-01", {"sale_id": "s1"})) == 1
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(medallion, "run_silver", stop)
@@ -81,6 +82,14 @@ def test_a_nightly_run_takes_up_what_the_last_one_left_and_nothing_older(
     assert_rows(published.select("sale_id", "quantity"), [("s1", 3), ("s2", 1)])
 
 
+def test_no_gold_table_is_published_when_one_of_them_fails(spark, lake, monkeypatch):
+    history = facts(spark, ("2024-01-01", 5)).selectExpr("*", "true AS _is_current")
+    monkeypatch.setattr(gold, "monthly_sales", stop)
+    with pytest.raises(Stopped):
+        gold.build_gold(lake, history, RUN)
+    assert not lake.gold(gold.FACT_TABLE).exists() and not lake.gold(gold.CALENDAR_TABLE).exists()
+
+
 def test_a_failing_candidate_leaves_the_published_facts_in_place(spark, lake, customers):
     publish_checked(lake, facts(spark, ("2024-01-01", 5)), customers, RUN)
     with pytest.raises(QualityGateError, match="Future sale_date"):

@@ -107,7 +107,8 @@ def test_silver_runs_version_amounts_discard_other_changes_and_can_be_repeated(
     run_silver(lake, "dbo.sales", Run("one", day(50)), first)
     counts = run_silver(lake, "dbo.sales", Run("two", day(51)), second)
     assert counts == SilverCounts(typed=6, valid=4, quarantined=1, deduplicated=3, stored=5)
-    run_silver(lake, "dbo.sales", Run("three", day(52)), second)
+    assert run_silver(lake, "dbo.sales", Run("three", day(52)), second) == counts
+    assert lake.silver("dbo.sales").is_at("two")
 
     columns = ["sale_id", "quantity", "region", "_silver_batch_id"]
     assert_rows(

@@ -82,7 +82,7 @@ def _add_layers(commands: Commands) -> None:
     options = commands.add_job("silver", _silver)
     options.add_argument("--batches", nargs="+", help="the Bronze batches to read; default all")
     options.add_argument("--track-all", **_TRACK_ALL)
-    options.add_argument("--per-batch", action="store_true", help="keep each batch's versions")
+    options.add_argument("--per-batch", action="store_true", help="apply new --batches in turn")
     options.add_argument("--history", **HISTORY)
 
     commands.add_job("check", _check).add_argument("--customers", **CUSTOMERS)
@@ -165,6 +165,8 @@ def _upsert(lake: Lakehouse, run: Run, args: Namespace) -> None:
 
 def _silver(lake: Lakehouse, run: Run, args: Namespace) -> None:
     """Cleanse Bronze sales and merge them into their history."""
+    if args.per_batch and not args.batches and lake.silver(args.source).exists():
+        raise SystemExit("Name the new --batches, or --per-batch would replay the old ones too")
     bronze, history = lake.bronze(args.source).read(), read_folder(lake, args.history)
     if args.batches:
         bronze = bronze.where(F.col(BATCH_ID).isin(args.batches))

@@ -1,8 +1,10 @@
 """The Gold layer: the published star schema."""
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.jobs.audit import stamp_gold
@@ -11,6 +13,7 @@ from tierhouse.operators.joins import union_all
 from tierhouse.operators.layout import zorder
 from tierhouse.periods import DateRange
 from tierhouse.session import run_together
+from tierhouse.sources.tables import Snapshot
 from tierhouse.star import (
     CALENDAR,
     calendar_days,
@@ -28,6 +31,8 @@ CUSTOMER_TABLE = "dim_customer"
 # The columns that reports filter the facts by.
 FACT_CLUSTERING = ("sale_date", "region")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class GoldTables:
@@ -50,14 +55,26 @@ class GoldTables:
 def build_gold(
     lake: Lakehouse, history: DataFrame, run: Run, calendar: DateRange = CALENDAR
 ) -> GoldTables:
-    """Rebuild the fact, the monthly aggregate and the calendar from Silver, each clustered."""
+    """Rebuild the fact, the monthly aggregate and the calendar from Silver, each clustered.
+
+    All three are written before any is published, so a build that fails does not leave a new
+    fact table beside an old aggregate.
+    """
     facts = current_facts(history)
-    steps = [
-        lambda: publish_facts(lake, zorder(facts, FACT_CLUSTERING), run),
-        lambda: publish_monthly(lake, facts, run),
-        lambda: publish_calendar(lake, run, calendar),
-    ]
-    return GoldTables(*run_together(lake.spark, steps))
+    contents = {
+        FACT_TABLE: lambda: fact_rows(zorder(facts, FACT_CLUSTERING), run),
+        MONTHLY_TABLE: lambda: _monthly_rows(facts, run),
+        CALENDAR_TABLE: lambda: _calendar_rows(lake.spark, calendar),
+    }
+
+    def stage(table: str) -> Snapshot:
+        return lake.gold(table).stage(contents[table](), run.batch_id)
+
+    staged = run_together(lake.spark, [partial(stage, table) for table in contents])
+    for table, snapshot in zip(contents, staged, strict=True):
+        lake.gold(table).publish(snapshot)
+        _log.info("Run %s published %d rows as %s", run.batch_id, snapshot.row_count, table)
+    return GoldTables(*(snapshot.rows for snapshot in staged))
 
 
 def fact_rows(facts: DataFrame, run: Run) -> DataFrame:
@@ -72,13 +89,12 @@ def publish_facts(lake: Lakehouse, facts: DataFrame, run: Run) -> DataFrame:
 
 def publish_monthly(lake: Lakehouse, facts: DataFrame, run: Run) -> DataFrame:
     """Replace the monthly aggregate, clustered by month and region, and return it."""
-    monthly = stamp_gold(monthly_sales(facts), run).orderBy("year_month", "region")
-    return lake.gold(MONTHLY_TABLE).replace(monthly, run.batch_id).rows
+    return lake.gold(MONTHLY_TABLE).replace(_monthly_rows(facts, run), run.batch_id).rows
 
 
 def publish_calendar(lake: Lakehouse, run: Run, calendar: DateRange = CALENDAR) -> DataFrame:
     """Replace the calendar, clustered by its key, and return it."""
-    days = calendar_days(lake.spark, calendar).sortWithinPartitions("date_key")
+    days = _calendar_rows(lake.spark, calendar)
     return lake.gold(CALENDAR_TABLE).replace(days, run.batch_id).rows
 
 
@@ -90,6 +106,14 @@ def publish_customers(
     return lake.gold(CUSTOMER_TABLE).replace(complete, run.batch_id).rows
 
 
+def _monthly_rows(facts: DataFrame, run: Run) -> DataFrame:
+    return stamp_gold(monthly_sales(facts), run).orderBy("year_month", "region")
+
+
+def _calendar_rows(spark: SparkSession, calendar: DateRange) -> DataFrame:
+    return calendar_days(spark, calendar).sortWithinPartitions("date_key")
+
+
 def _measure(name: str, table: DataFrame, first: str, last: str, revenue: str) -> DataFrame:
     return table.selectExpr(
         f"'{name}' AS table_name",

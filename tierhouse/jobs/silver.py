@@ -11,7 +11,7 @@ from tierhouse.jobs.audit import stamp_silver
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.operators.joins import narrowed_to
 from tierhouse.operators.layout import stage_compacted, without_slivers
-from tierhouse.operators.scd2 import CHANGED, Versioning
+from tierhouse.operators.scd2 import CHANGED, Versioning, count_changes
 from tierhouse.sales import TRACK_AMOUNTS, sales_rules, type_sales, winning_sales
 from tierhouse.session import run_together
 from tierhouse.sources.frames import cached
@@ -46,8 +46,11 @@ def run_silver(
 
     Each sale's latest valid image takes effect at the run's clock. With ``per_batch``, the batches
     are applied in turn instead, each image taking effect when it landed, which keeps the versions
-    that one merge would skip. While there is no Silver table, the merge starts from
-    ``initial_history`` or from nothing. Closed and added versions are published together.
+    that one merge would skip. Pass only new batches then, as old ones would be applied again.
+
+    While there is no Silver table, the merge starts from ``initial_history`` or from nothing.
+    Closed and added versions are published together, and a run that changes nothing leaves the
+    stored history as it is.
     """
     silver, typed = lake.silver(source), type_sales(bronze)
     winners = stamp_silver(winning_sales(typed, run.today, per_batch), run)
@@ -55,24 +58,26 @@ def run_silver(
         versions = versioning.versions(winners, F.col("_ingested_at"), sequence=BATCH_ID)
     else:
         versions = versioning.versions(winners, F.lit(run.now))
+    history = silver.read_or(initial_history)
 
-    def stage_history() -> tuple[int, Snapshot]:
-        history = silver.read_or(initial_history)
+    def stage_history() -> tuple[int, Snapshot | None]:
         if history is None:
-            staged = stage_compacted(silver, versioning.first_history(versions), run.batch_id)
-            return staged.row_count, staged
+            first = stage_compacted(silver, versioning.first_history(versions), run.batch_id)
+            return first.row_count, first
         related = narrowed_to(history, typed, versioning.keys)
         with cached(versioning.changes(related, versions)) as changes:
             # Counting fills the cache, which also tells the merge whether it can broadcast.
-            incoming = changes.count()
+            incoming, effective = count_changes(changes)
+            if not effective and silver.exists():
+                return incoming, None
             merged = versioning.merge(history, without_slivers(changes, incoming))
             return incoming, stage_compacted(silver, merged.drop(CHANGED), run.batch_id)
 
     (deduplicated, staged), (rejected, quarantined), landed = run_together(
         lake.spark, [stage_history, partial(quarantine, lake, source, typed, run), bronze.count]
     )
-    silver.publish(staged)
-    counts = SilverCounts(landed, landed - rejected, quarantined, deduplicated, staged.row_count)
+    stored = history.count() if staged is None else silver.publish(staged).row_count
+    counts = SilverCounts(landed, landed - rejected, quarantined, deduplicated, stored)
     _log.info("Silver run %s of %s: %s", run.batch_id, source, counts)
     return counts
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tierhouse.session import scratch_folder
 from tierhouse.sources.catalog import storage_name
 from tierhouse.sources.files import partition_folder
+from tierhouse.sources.schemas import LOAD_CONTROL
 from tierhouse.sources.tables import FolderTable, SnapshotTable
 
 BATCH_ID = "_batch_id"
@@ -70,9 +71,9 @@ class Lakehouse:
         """A table that grows by appends or by whole partitions."""
         return FolderTable(self.spark, self.path(layer, table), self.name(layer, table), partition)
 
-    def snapshot_table(self, layer: str, table: str) -> SnapshotTable:
+    def snapshot_table(self, layer: str, table: str, schema: str | None = None) -> SnapshotTable:
         """A table that is replaced as a whole, atomically."""
-        return SnapshotTable(self.spark, self.path(layer, table), self.name(layer, table))
+        return SnapshotTable(self.spark, self.path(layer, table), self.name(layer, table), schema)
 
     def landing(self, source: str, batch_id: str | None = None) -> str:
         """The folder of one landing batch of a source, or of all its batches."""
@@ -101,7 +102,7 @@ class Lakehouse:
 
     def control(self) -> SnapshotTable:
         """The watermark and last outcome of every incremental load."""
-        return self.snapshot_table("ops", "load_control")
+        return self.snapshot_table("ops", "load_control", LOAD_CONTROL)
 
     def run_log(self) -> FolderTable:
         """The append-only log of load starts and outcomes."""

@@ -80,7 +80,7 @@ def compact(table: FolderTable, rows_per_file: int = ROWS_PER_FILE) -> Compactio
 def stage_compacted(table: SnapshotTable, rows: DataFrame, label: str) -> Snapshot:
     """Stage a snapshot without shuffling it, and restage it only if it came out in slivers."""
     staged = table.stage(rows, label)
-    needed = max(1, math.ceil(staged.row_count / ROWS_PER_FILE))
+    needed = math.ceil(estimated_bytes(staged.rows) / _FULL_FILE_BYTES)
     if len(staged.rows.inputFiles()) <= max(_MIN_FILES_TO_COMPACT, 10 * needed):
         return staged
     return table.stage(staged.rows.hint("rebalance"), label)

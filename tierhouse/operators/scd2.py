@@ -41,6 +41,12 @@ def rows_changed_since(history: DataFrame, instant: datetime) -> DataFrame:
     return history.where((F.col(FROM) >= instant) | (F.col(TO) >= instant))
 
 
+def count_changes(changes: DataFrame) -> tuple[int, int]:
+    """How many versions ``Versioning.changes`` has marked, and how many of them have an effect."""
+    has_effect = F.expr("_adds OR _closes_since IS NOT NULL")
+    return collect_values(changes, F.count("*"), F.count_if(has_effect))
+
+
 @dataclass(frozen=True)
 class Versioning:
     """The rules of one history: its business ``keys``, and the columns whose change counts.

@@ -134,12 +134,14 @@ class SnapshotTable:
     """A table whose every write goes to a new folder and takes effect through one marker file.
 
     Readers see the old rows or the new ones, never a mixture. A job may read the table that it
-    is replacing, and one that fails halfway leaves the table as it was.
+    is replacing, and one that fails halfway leaves the table as it was. Unless a ``schema`` is
+    declared, each snapshot has the one that it was written with.
     """
 
     spark: SparkSession
     path: str
     name: str
+    schema: str | None = None
 
     def exists(self) -> bool:
         """Whether any snapshot has been published."""
@@ -155,7 +157,8 @@ class SnapshotTable:
     def read_or(self, initial: DataFrame | None) -> DataFrame | None:
         """The rows of the latest snapshot, or ``initial`` before there is one."""
         published = self._published()
-        return self.spark.read.parquet(f"{self.path}/{published[-1]}") if published else initial
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(f"{self.path}/{published[-1]}") if published else initial
 
     def is_at(self, label: str) -> bool:
         """Whether the latest snapshot was written under this label."""
