@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tierhouse.operators.sampling import spark_order
 from tierhouse.sources.parquet import table_path
 from tierhouse.sources.schemas import BY_TABLE
 
@@ -52,7 +51,7 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     rows = [tuple(row) for row in rows]
     inexact = [any(map(_is_double, column)) for column in zip(*rows)]
     positions = sorted(range(len(inexact)), key=inexact.__getitem__)
-    return sorted(rows, key=lambda row: spark_order([row[position] for position in positions]))
+    return sorted(rows, key=lambda row: [(row[at] is not None, row[at]) for at in positions])
 
 
 def _is_double(value: object) -> bool:

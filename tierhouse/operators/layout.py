@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.operators.joins import estimated_bytes
-from tierhouse.operators.sampling import point_array, sample_points, spark_order
+from tierhouse.operators.sampling import bounded_sample, in_spark_order, point_array
 from tierhouse.operators.skew import salt_count, salt_of
 from tierhouse.session import shuffle_tasks
 from tierhouse.sources import catalog, files
@@ -101,19 +103,18 @@ def zorder(
     # The last sort key lets a cut pass through rows that are equal in all the columns.
     placed = rows.withColumn("_tie", _row_hash(rows))
     places = placed.select(*columns, "_tie")
-    points = sample_points(places, _POINTS_PER_CELL << bits, row_count)
-    if not points:
+    points = bounded_sample(places, _POINTS_PER_CELL << bits, row_count).toArrow()
+    if not points.num_rows:
         return rows
 
-    placed, cells = placed.withColumn("_z", F.lit(0)), [points]
-    for bit in range(min(bits, len(points).bit_length() - 1)):
-        lead = bit % len(columns)
-        axes = [lead, *(axis for axis in range(len(columns) + 1) if axis != lead)]
-        cells, medians = _halve(cells, axes)
+    placed, bits = placed.withColumn("_z", F.lit(0)), min(bits, points.num_rows.bit_length() - 1)
+    for bit in range(bits):
+        axes = list(dict.fromkeys([columns[bit % len(columns)], *places.columns]))
+        points, medians = _halve(points, 1 << bit, axes)
         key = StructType([places.schema[axis] for axis in axes])
-        upper = F.struct(*key.names) >= point_array(medians, key)[F.col("_z")]
+        upper = F.struct(*axes) >= point_array(medians, key)[F.col("_z")]
         placed = placed.withColumn("_z", F.col("_z") * 2 + upper.cast("int"))
-    clustered = placed.drop("_tie").repartitionById(len(cells), "_z")
+    clustered = placed.drop("_tie").repartitionById(1 << bits, "_z")
     return clustered.sortWithinPartitions(*columns).drop("_z")
 
 
@@ -178,15 +179,15 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*_PLACE_IN_FILES)
 
 
-def _halve(cells: list[list[tuple]], axes: Sequence[int]) -> tuple[list[list[tuple]], list[list]]:
-    """Split each cell of points at its median by the given coordinates; return those too."""
-    halves, medians = [], []
-    for cell in cells:
-        ordered = sorted(cell, key=lambda point: spark_order([point[axis] for axis in axes]))
-        middle = len(ordered) // 2
-        halves += [ordered[:middle], ordered[middle:]]
-        medians.append([ordered[middle][axis] for axis in axes])
-    return halves, medians
+def _halve(points: pa.Table, cells: int, axes: Sequence[str]) -> tuple[pa.Table, pa.Table]:
+    """Sort each of ``cells`` equal stretches of points by the axes; return them and the medians.
+
+    The stretches of twice as many cells are then the halves of these.
+    """
+    half = np.arange(points.num_rows) * 2 * cells // points.num_rows
+    in_cells = points.append_column("_cell", pa.array(half // 2))
+    ordered = in_spark_order(in_cells, ["_cell", *axes]).select(axes)
+    return ordered, ordered.take(np.searchsorted(half, np.arange(1, 2 * cells, 2)))
 
 
 def _bits_for(parts: float) -> int:

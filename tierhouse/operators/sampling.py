@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -11,20 +12,19 @@ MAX_SAMPLE_SIZE = 1_000_000
 _SEED = 17
 
 
-def sample_points(rows: DataFrame, size: int, row_count: int | None = None) -> list[tuple]:
-    """Fetch about ``size`` rows, drawn evenly, as tuples."""
+def bounded_sample(rows: DataFrame, size: int, row_count: int | None = None) -> DataFrame:
+    """About ``size`` of the rows, drawn evenly, and never many more than ``MAX_SAMPLE_SIZE``."""
     size = min(size, MAX_SAMPLE_SIZE)
     row_count = rows.count() if row_count is None else row_count
-    sample = rows if row_count <= size else rows.sample(size / row_count, _SEED)
-    return list(zip(*(column.to_pylist() for column in sample.toArrow().columns)))
+    return rows if row_count <= size else rows.sample(size / row_count, _SEED)
 
 
-def spark_order(point: Sequence) -> tuple:
-    """A sort key that orders tuples as Spark orders structs: field by field, nulls first."""
-    return tuple((value is not None, value) for value in point)
+def in_spark_order(points: pa.Table, columns: Sequence[str]) -> pa.Table:
+    """Sort fetched rows as Spark compares structs of these columns: one by one, nulls first."""
+    keys = [(name, "ascending") for name in columns]
+    return points.sort_by(keys, null_placement="at_start")
 
 
-def point_array(points: Sequence[Sequence], schema: StructType) -> Column:
-    """Tuples as one constant array of structs, parsed once when the plan is optimized."""
-    records = [dict(zip(schema.names, point, strict=True)) for point in points]
-    return F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(schema))
+def point_array(points: pa.Table, schema: StructType) -> Column:
+    """Fetched rows as one constant array of structs, parsed once when the plan is optimized."""
+    return F.from_json(F.lit(json.dumps(points.to_pylist(), default=str)), ArrayType(schema))

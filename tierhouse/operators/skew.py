@@ -5,13 +5,12 @@ never more than about twice as many crowded groups as tasks. Groups are known by
 keys, which treats nulls and compound keys like any other.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.sampling import point_array, sample_points, spark_order
+from tierhouse.operators.sampling import bounded_sample, in_spark_order, point_array
 from tierhouse.session import shuffle_tasks
 
 _POINTS_PER_TASK = 100
@@ -23,7 +22,8 @@ _SALTS_PER_TASK = 8
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The key hashes of the crowded groups."""
-    return sorted({group for (group,) in _crowded_points(rows.select(F.xxhash64(*keys)))})
+    hits = _sample(rows.select(F.xxhash64(*keys).alias("_group"))).groupBy("_group").count()
+    return sorted(group for group, _ in hits.where(F.col("count") >= _CROWDED_FROM).collect())
 
 
 def in_groups(keys: Sequence[str | Column], groups: Sequence[int]) -> Column:
@@ -53,19 +53,25 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     place = [F.xxhash64(*keys).alias("_group"), *order]
     places = rows.select(*place)
-    points = sorted(_crowded_points(places), key=spark_order)
-    if not points:
+    # These windows see only the sample.
+    group = Window.partitionBy("_group")
+    cuts = (
+        _sample(places)
+        .withColumn("_hits", F.count("*").over(group))
+        .withColumn("_position", F.row_number().over(group.orderBy(*order)))
+        .where(f"_hits >= {_CROWDED_FROM} AND _position % {_POINTS_PER_SLICE} = 0")
+        .select(*places.columns)
+        .toArrow()
+    )
+    if not cuts.num_rows:
         return None
-    cuts = points[::_POINTS_PER_SLICE]
-    number = _count_up_to(point_array(cuts, places.schema), len(cuts), F.struct(*place))
-    return F.when(in_groups(keys, sorted({point[0] for point in points})), number)
+    cut_array = point_array(in_spark_order(cuts, places.columns), places.schema)
+    number = _count_up_to(cut_array, cuts.num_rows, F.struct(*place))
+    return F.when(in_groups(keys, cuts["_group"].unique().to_pylist()), number)
 
 
-def _crowded_points(places: DataFrame) -> list[tuple]:
-    """The sampled rows of crowded groups. The first column identifies the group."""
-    points = sample_points(places, _POINTS_PER_TASK * shuffle_tasks(places.sparkSession))
-    hits = Counter(point[0] for point in points)
-    return [point for point in points if hits[point[0]] >= _CROWDED_FROM]
+def _sample(rows: DataFrame) -> DataFrame:
+    return bounded_sample(rows, _POINTS_PER_TASK * shuffle_tasks(rows.sparkSession))
 
 
 def _count_up_to(cuts: Column, size: int, value: Column) -> Column:
