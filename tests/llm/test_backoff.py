@@ -27,9 +27,13 @@ def brute_force(docs: list[tuple], order: int = 3) -> list[tuple]:
             while len(gram) > 1 and counts[gram] == own[gram]:
                 gram, dropped = gram[1:], dropped + 1
             extra, context = len(gram) == 1, gram[:-1]
-            total += math.log((counts[gram] - own[gram] + extra) / (counts[context] - own[context] + extra))
+            total += math.log(
+                (counts[gram] - own[gram] + extra) / (counts[context] - own[context] + extra)
+            )
         total += dropped * math.log(0.4)
-        rows.append((doc_id, len(words), dropped, total, math.exp(-total / len(words)) if words else None))
+        rows.append(
+            (doc_id, len(words), dropped, total, math.exp(-total / len(words)) if words else None)
+        )
     return rows
 
 

@@ -31,7 +31,9 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     cosines = np.where(np.arange(2000) < 1500, 0.9501, 0.9499)[:, None]
     vectors = np.vstack([base, 7 * (cosines * base + np.sqrt(1 - cosines**2) * aside)])
     frame = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
-    links = np.array([row[1] for row in rows_of(near_duplicate_vectors(frame, 0.95, CellIndex(16)))])
+    links = np.array(
+        [row[1] for row in rows_of(near_duplicate_vectors(frame, 0.95, CellIndex(16)))]
+    )
     assert links[1500:2000].sum() == 0 and links.max() == 1
     assert links[:1500].mean() >= 0.98
 
@@ -40,16 +42,22 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
 def test_a_crowded_cell_counts_every_link_once(spark, block_rows):
     random = np.random.default_rng(1)
     crowd = np.ones(16) + 0.22 * random.normal(size=(200, 16))
-    vectors = random.permutation(np.vstack([crowd, crowd[:5], crowd[:5], random.normal(size=(90, 16))]))
+    vectors = random.permutation(
+        np.vstack([crowd, crowd[:5], crowd[:5], random.normal(size=(90, 16))])
+    )
     index = CellIndex(cell_rows=60, block_rows=block_rows)
-    found = near_duplicate_vectors(local_frame(spark, enumerate(vectors.tolist()), SCHEMA), 0.95, index)
+    found = near_duplicate_vectors(
+        local_frame(spark, enumerate(vectors.tolist()), SCHEMA), 0.95, index
+    )
     assert_rows(found, brute_force(vectors))
 
 
 def test_odd_vectors_have_their_defined_results(spark, no_broadcast):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (None, [1e300, 1e300]), (2, [1e-300, 1e-300])]
-    rows += [(3, [1.0, 1.0, 0.0]), (4, [2.0, 2.0, 0.1]), (5, [-1.0, -1.0]), *enumerate(unusable, 10)]
+    rows += [
+        (3, [1.0, 1.0, 0.0]), (4, [2.0, 2.0, 0.1]), (5, [-1.0, -1.0]), *enumerate(unusable, 10)
+    ]
     found = near_duplicate_vectors(with_clashing_columns(local_frame(spark, rows, SCHEMA)))
     expected = [(1, 3, 1, True), (1, 3, 1, True), (None, 3, 1, False), (2, 3, 1, False)]
     expected += [(3, 1, 3, True), (4, 1, 3, False)]

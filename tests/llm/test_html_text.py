@@ -31,12 +31,14 @@ LAYOUTS = {
     "prose outside": f"<div>{CHATTER}</div><div><div>{STORY}</div><div>{CHATTER}</div></div>",
     "flat": f"{MENU}{STORY}{MENU}<div>Imprint</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved</table>",
-    "wrapper": f'<form><div class="has-sidebar"><nav>{CHATTER}</nav><div>{STORY}</div></div></form>',
+    "wrapper": f'<form><div class="has-sidebar"><nav>{CHATTER}</nav>'
+    f"<div>{STORY}</div></div></form>",
     "furniture inside": f'<article><header><h1>A title</h1></header><div class="ad">{CHATTER}</div>'
     f"{BODY}{MENU}<form>{CHATTER}</form><p hidden>Hidden</p><footer>Tags</footer></article>",
     "comments as articles": f'<article>{STORY}</article><section id="comments">'
     f"<article>{CHATTER * 5}</article></section>",
-    "title apart": f'{MENU}<div><h1>A title</h1><div class="entry-content">{BODY}</div></div>{MENU}',
+    "title apart": f"{MENU}<div><h1>A title</h1>"
+    f'<div class="entry-content">{BODY}</div></div>{MENU}',
 }
 
 
@@ -55,16 +57,24 @@ def test_the_first_pass_weighs_length_links_and_stop_words():
 
 def test_a_short_block_follows_its_neighbours():
     one, other = prose(1, 80), prose(2, 80)
-    page = f"{MENU}<div>Lost</div>{MENU}<div>{one}</div><div>Kept</div><div>{other}</div><div>Edge</div>"
+    page = f"{MENU}<div>Lost</div>{MENU}"
+    page += f"<div>{one}</div><div>Kept</div><div>{other}</div><div>Edge</div>"
     assert main_text(page) == f"{one}\n\nKept\n\n{other}"
 
 
 def test_references_white_space_and_breaks():
-    page = "<article><p> a&amp;b &lt;p&gt;\n\t&#233;<b>x</b><!-- no -->y<br>z<br> <br>next<p></article>"
+    page = "<article><p> a&amp;b &lt;p&gt;\n\t&#233;<b>x</b><!-- no -->y"
+    page += "<br>z<br> <br>next<p></article>"
     assert main_text(page) == "a&b <p> éxy z\n\nnext"
 
 
-@given(st.lists(st.sampled_from([*"<>&/ x", *re.findall("<[^>]*>", "".join(LAYOUTS.values())), "<![", "<!--", "&#"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>&/ x", *re.findall("<[^>]*>", "".join(LAYOUTS.values())), "<![", "<!--", "&#"]
+        )
+    )
+)
 @settings(deadline=None, max_examples=300)
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
@@ -73,11 +83,20 @@ def test_broken_markup_never_fails(parts):
 
 def test_odd_pages_have_their_defined_results(spark):
     deep = "<div>" * 20_000 + f"<article>{CHATTER * 3000}"
-    rows = [(1, None, None), (None, "u", ""), (2, "u", MENU), (3, "u", STORY), (3, "u", STORY), (4, "u", deep)]
+    rows = [
+        (1, None, None),
+        (None, "u", ""),
+        (2, "u", MENU),
+        (3, "u", STORY),
+        (3, "u", STORY),
+        (4, "u", deep),
+    ]
     schema = "page_id long, url string, html string"
     pages = with_clashing_columns(local_frame(spark, rows, schema)).selectExpr("*", "1 AS TEXT")
     texts = ["", "", "", TEXT, TEXT, "\n\n".join([prose(3, 70)] * 3000)]
-    assert_rows(extract_text(pages).select("text", "n_chars", "row"), [(t, len(t), "mine") for t in texts])
+    assert_rows(
+        extract_text(pages).select("text", "n_chars", "row"), [(t, len(t), "mine") for t in texts]
+    )
     assert extract_text(local_frame(spark, [], schema)).count() == 0
 
 
@@ -85,8 +104,13 @@ def test_the_query_returns_each_sample_article_without_a_shuffle(spark, sample_d
     expected = []
     for page in stored_rows(sample_dir, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (re.sub("<b>|</b>", "", part).replace("<br>", " ") for part in re.split("</?(?:p|h1)>", article))
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        blocks = (
+            re.sub("<b>|</b>", "", part).replace("<br>", " ")
+            for part in re.split("</?(?:p|h1)>", article)
+        )
+        text = "\n\n".join(
+            filter(None, (" ".join(html.unescape(block).split()) for block in blocks))
+        )
         expected.append((page["page_id"], page["url"], text, len(text)))
     result = queries.html_main_text(spark, sample_dir)
     assert_rows(result, expected)

@@ -35,7 +35,9 @@ def brute_force(texts: list[str | None], size: int) -> list[tuple]:
         for shingle in sets[-1]:
             holders[shingle].append(at)
     pairs = {pair for found in holders.values() for pair in combinations(found, 2)}
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
     roots = least_connected(len(texts), links)
     return [(at, len(sets[at]), root, at == root) for at, root in enumerate(roots)]
 

@@ -30,13 +30,18 @@ def test_the_tree_deals_disjoint_ranges_that_use_up_every_quota():
 
 def test_the_mix_holds_whole_documents_in_even_shuffled_shards(spark):
     docs = documents(spark, [prose(at, 10) for at in range(900)])
-    mixture = Mixture({"s0": 5, "s1": 1}, budget=1.0, max_epochs=3, block_words=20, blocks_per_shard=90)
+    mixture = Mixture(
+        {"s0": 5, "s1": 1}, budget=1.0, max_epochs=3, block_words=20, blocks_per_shard=90
+    )
     mixed = mix_sources(docs, mixture)
     rows = mixed.collect()
     assert Counter(row.source for row in rows) == {"s0": 750, "s1": 150}
     assert Counter(Counter(row.doc_id for row in rows).values()) == {3: 150, 2: 150, 1: 150}
     assert sorted((row.shard, row.slot) for row in rows) == [divmod(at, 180) for at in range(900)]
-    assert all(10 <= count <= 50 for count in Counter(row.shard for row in rows if row.source == "s1").values())
+    assert all(
+        10 <= count <= 50
+        for count in Counter(row.shard for row in rows if row.source == "s1").values()
+    )
     assert all(row.text == prose(row.doc_id, 10) for row in rows)
     assert_rows(mix_sources(docs.repartition(3), mixture), rows)
 
@@ -73,4 +78,6 @@ def test_the_query_comes_within_half_a_document_of_every_target(spark, sample_di
         levels += [target / weight] if target < 2 * size else []
     assert min(levels) == pytest.approx(max(levels))
     firsts = [rows[0] for rows in sources.values()]
-    assert sum(row.target for row in firsts) == pytest.approx(1.5 * sum(row.source_size for row in firsts))
+    assert sum(row.target for row in firsts) == pytest.approx(
+        1.5 * sum(row.source_size for row in firsts)
+    )

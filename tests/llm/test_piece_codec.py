@@ -37,7 +37,9 @@ def unigram() -> tuple[PieceModel, SentencePieceProcessor]:
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    scores = {"▁": -3, "a": -4, "b": -4.5, "ab": -5.25, "ba": -5.125, "▁ab": -6.0625, "abab": -9.03125}
+    scores = {
+        "▁": -3, "a": -4, "b": -4.5, "ab": -5.25, "ba": -5.125, "▁ab": -6.0625, "abab": -9.03125
+    }
     model_file = field(1, field(1, b"<unk>") + b"\x18\x02") + b"".join(
         field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score))
         for piece, score in (scores | {"b▁a": -7.015625}).items()
@@ -49,17 +51,17 @@ def unigram() -> tuple[PieceModel, SentencePieceProcessor]:
 @settings(deadline=None, max_examples=400)
 def test_bpe_ids_equal_the_librarys_and_round_trip(bpe, text):
     model, library = bpe
-    assert model.encode(text).tolist() == library.encode(text)
+    assert model.encode([text])[0].tolist() == library.encode(text)
     assert list(model.stream(f" {text}" if text else "")) == library.encode(text)
-    assert model.decode(model.encode(text)) == text
+    assert model.decode(*model.encode([text, "", text])) == [text, "", text]
 
 
 @given(st.text("ab ", max_size=80))
 @settings(deadline=None)
 def test_unigram_ids_equal_the_librarys(unigram, text):
     model, library = unigram
-    assert model.encode(text).tolist() == library.encode(text)
-    assert model.decode(model.encode(text)) == " ".join(text.split())
+    assert model.encode([text])[0].tolist() == library.encode(text)
+    assert model.decode(*model.encode([text])) == [" ".join(text.split())]
 
 
 @pytest.mark.parametrize("pattern", ["internationalization", "a", " ", "ab "])
@@ -84,6 +86,8 @@ def test_control_unknown_and_broken_ids_decode(spark):
 
 def test_the_query_equals_the_library_without_a_shuffle(spark, sample_dir, bpe):
     result = queries.sentencepiece_round_trip(spark, sample_dir)
-    encoded = [(row["doc_id"], bpe[1].encode(row["text"])) for row in stored_rows(sample_dir, "documents")]
+    encoded = [
+        (row["doc_id"], bpe[1].encode(row["text"])) for row in stored_rows(sample_dir, "documents")
+    ]
     assert_rows(result, [(doc_id, len(ids), ids, True) for doc_id, ids in encoded])
     assert "Exchange" not in physical_plan(result)

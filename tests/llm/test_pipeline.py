@@ -48,5 +48,7 @@ def test_a_stage_takes_odd_rows_and_none(spark, sample_dir, name, stage):
     assert result.columns == [*corpus_pipeline.COLUMNS, *added]
     assert result.dtypes[:5] == no_documents(spark).dtypes
     rows = result.collect()
-    assert len(rows) == ODD_ROWS_LEFT[name] if name in ODD_ROWS_LEFT else all(row.text for row in rows)
+    assert len(rows) == ODD_ROWS_LEFT[name] if name in ODD_ROWS_LEFT else all(
+        row.text for row in rows
+    )
     assert stage(spark, no_documents(spark), sample_dir).collect() == []

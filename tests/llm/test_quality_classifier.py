@@ -35,18 +35,24 @@ def test_subwords_carry_over_to_unseen_words_and_the_end_of_a_text_counts(spark)
 
 def test_odd_rows_have_their_defined_results(spark):
     docs = odd_documents(spark)
-    labels = local_frame(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (7, 0), (8, None), (None, 0)], LABELS)
+    labels = local_frame(
+        spark, [(1, 1), (1, 1), (2, 0), (2, 1), (7, 0), (8, None), (None, 0)], LABELS
+    )
     model = train_classifier(docs, labels, training=QUICK)
     scored = score_documents(docs, model).select("text", "score", "key").collect()
     scores = {row.text: row.score for row in scored}
-    assert len(scored) == len(ODD_ROWS) and all(row[1:] == (scores[row.text], "mine") for row in scored)
+    assert len(scored) == len(ODD_ROWS) and all(
+        row[1:] == (scores[row.text], "mine") for row in scored
+    )
     assert 0 <= scores[None] == scores[""] < 0.1 and 0.9 < scores[ODD_ROWS[0][1]] <= 1
     assert score_documents(no_documents(spark), model).count() == 0
 
 
 def test_without_examples_every_score_is_one_half(spark):
     model = train_classifier(no_documents(spark), local_frame(spark, [], LABELS), training=QUICK)
-    assert_rows(score_documents(documents(spark, ["a b", None]), model).select("score"), [(0.5,)] * 2)
+    assert_rows(
+        score_documents(documents(spark, ["a b", None]), model).select("score"), [(0.5,)] * 2
+    )
 
 
 def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, sample_dir, tmp_path):

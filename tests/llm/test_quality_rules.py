@@ -31,7 +31,9 @@ def brute_force(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -41,26 +43,45 @@ def spam(seed: int) -> str:
     return prose(seed, 40).replace(" ", "### ")
 
 
-@given(st.lists(st.lists(st.sampled_from([*"ab \n\r\x1c#é", "a ", "a b ", "longerword"])).map("".join), min_size=60))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([*"ab \n\r\x1c#é", "a ", "a b ", "longerword"])).map("".join),
+        min_size=60,
+    )
+)
 @settings(deadline=None, max_examples=4, derandomize=True)
 def test_counts_equal_brute_force(spark, texts):
-    texts += ["a b c d e\na b c d e\n a b c d e\n\n \n \nx", "a a a a a a", "a b c", "d e a b c", "d e"]
+    texts += [
+        "a b c d e\na b c d e\n a b c d e\n\n \n \nx", "a a a a a a", "a b c", "d e a b c", "d e"
+    ]
     docs = documents(spark, texts)
     found = docs.select("doc_id", text_signals(docs.text).alias("s")).select("doc_id", "s.*")
-    assert_rows(found.select("doc_id", *SIGNALS[:5]), [(at, *brute_force(text)) for at, text in enumerate(texts)])
+    assert_rows(
+        found.select("doc_id", *SIGNALS[:5]),
+        [(at, *brute_force(text)) for at, text in enumerate(texts)],
+    )
 
 
 @pytest.mark.parametrize("failures, trials", [(0, 59), (3, 200), (40, 50)])
 def test_the_bound_inverts_the_binomial_law(failures, trials):
     rate = binomial_upper_bound(failures, trials, 0.05)
-    terms = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(failures + 1))
+    terms = (
+        math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(failures + 1)
+    )
     assert sum(terms) == pytest.approx(0.05)
     assert binomial_upper_bound(0, 0, 0.05) == 1
 
 
 def test_only_strata_with_evidence_get_cutoffs(spark):
-    kinds = [("en", prose, 1, 300), ("en", spam, 0, 200), (None, prose, 1, 300), (None, spam, 0, 50)]
-    kinds += [("rare", prose, 1, 20), ("rare", spam, 0, 20), ("code", prose, 1, 170), ("code", spam, 1, 30)]
+    kinds = [
+        ("en", prose, 1, 300), ("en", spam, 0, 200), (None, prose, 1, 300), (None, spam, 0, 50)
+    ]
+    kinds += [
+        ("rare", prose, 1, 20),
+        ("rare", spam, 0, 20),
+        ("code", prose, 1, 170),
+        ("code", spam, 1, 30),
+    ]
     rows, labels = [], []
     for lang, write, quality, count in kinds:
         for at in range(len(rows), len(rows) + count):
@@ -76,9 +97,13 @@ def test_only_strata_with_evidence_get_cutoffs(spark):
 
 def test_odd_rows_and_labels_leave_only_the_base_rules(spark, no_broadcast):
     docs = odd_documents(spark)
-    labels = local_frame(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (9, None), (None, 1), (77, 0)], LABELS)
+    labels = local_frame(
+        spark, [(1, 1), (1, 1), (2, 0), (2, 1), (9, None), (None, 1), (77, 0)], LABELS
+    )
     found = apply_rules(docs, calibrate(docs, labels)).select(*SIGNALS[:5], "kept", "stratum")
-    assert_rows(found, [(*brute_force(row[1]), len(words_of(row[1])) > 9, "mine") for row in ODD_ROWS])
+    assert_rows(
+        found, [(*brute_force(row[1]), len(words_of(row[1])) > 9, "mine") for row in ODD_ROWS]
+    )
     empty = no_documents(spark)
     assert apply_rules(empty, calibrate(empty, labels.limit(0))).count() == 0
 
@@ -89,6 +114,8 @@ def test_the_query_counts_exactly_and_keeps_good_documents(spark, sample_dir):
         row, counts = found[doc["doc_id"]], brute_force(doc["text"])
         assert row[1:7] == (*counts, counts[0] < 10 or 100 * counts[4] > 20 * counts[0])
         assert row.kept == (not row.base_failed and not row.failed_rules)
-    labels = [row for row in stored_rows(sample_dir, "labels") if not found[row["doc_id"]].base_failed]
+    labels = [
+        row for row in stored_rows(sample_dir, "labels") if not found[row["doc_id"]].base_failed
+    ]
     outcomes = Counter((row["quality"], found[row["doc_id"]].kept) for row in labels)
     assert outcomes[1, False] <= 0.02 * outcomes[1, True] and outcomes[0, False] > 0

@@ -18,7 +18,9 @@ from tierhouse.llm.sharding import assign_shards, communication_matrix, write_sh
 
 
 def assert_gapless(assigned, rows: int, shards: int) -> None:
-    assert_rows(assigned.select("shard", "slot"), [(at % shards, at // shards) for at in range(rows)])
+    assert_rows(
+        assigned.select("shard", "slot"), [(at % shards, at // shards) for at in range(rows)]
+    )
 
 
 def test_draws_follow_the_hypergeometric_law():
@@ -30,7 +32,9 @@ def test_draws_follow_the_hypergeometric_law():
 
 
 def test_the_matrix_has_exact_margins_for_a_trillion_rows():
-    sources, targets = np.array([7 * 10**11, 0, 3 * 10**11 + 1]), hypergeometric.even_sizes(10**12 + 1, 40)
+    sources, targets = np.array(
+        [7 * 10**11, 0, 3 * 10**11 + 1]
+    ), hypergeometric.even_sizes(10**12 + 1, 40)
     matrix = communication_matrix(sources, targets, seed=3)
     assert matrix.sum(1).tolist() == sources.tolist() and matrix.sum(0).tolist() == targets.tolist()
     assert np.allclose(matrix[0] / targets, 0.7, atol=1e-4)
@@ -49,13 +53,18 @@ def test_one_row_repeated_many_times_is_spread_over_the_shards(spark):
     rows = spark.range(9000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("id"))
     assigned = assign_shards(rows, 4)
     assert_gapless(assigned, 9000, 4)
-    assert all(1000 < row[1] < 1250 for row in assigned.where("id IS NULL").groupBy("shard").count().collect())
+    assert all(
+        1000 < row[1] < 1250
+        for row in assigned.where("id IS NULL").groupBy("shard").count().collect()
+    )
 
 
 def test_odd_rows_all_get_a_slot(spark):
     assigned = assign_shards(odd_documents(spark), 40)
     assert_gapless(assigned, len(ODD_ROWS), 40)
-    assert_rows(assigned.select(*assigned.columns[:5], "target"), [(*row, "mine") for row in ODD_ROWS])
+    assert_rows(
+        assigned.select(*assigned.columns[:5], "target"), [(*row, "mine") for row in ODD_ROWS]
+    )
     assert assign_shards(no_documents(spark), 40).count() == 0
 
 

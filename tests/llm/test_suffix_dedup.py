@@ -69,7 +69,9 @@ def test_one_bucket_finds_every_repeat_in_texts_full_of_them(texts, length):
 
 
 @pytest.mark.parametrize("length, max_ranges", [(100, 8192), (33, 5)])
-def test_frequent_passages_are_found_across_bucket_boundaries(spark, monkeypatch, length, max_ranges):
+def test_frequent_passages_are_found_across_bucket_boundaries(
+    spark, monkeypatch, length, max_ranges
+):
     monkeypatch.setattr(suffix_dedup, "MAX_RANGES", max_ranges)
     passage, letters = prose(0, 25), "".join(random.Random(0).choices("abcdefgh", k=100))
     texts = [f"{prose(at, 15)} {passage} {prose(-at, 15)}" for at in range(1, 120)]
@@ -95,12 +97,16 @@ def test_odd_rows_have_their_defined_results(spark, no_broadcast):
     wholly_removed = [(2, True), (None, True)]
     untouched = [(doc_id, False) for doc_id in (1, 1, 1, None, None, -5, 6, 7, 8, 9, 2**63 - 1)]
     assert_rows(found, [(*row, True, "mine") for row in wholly_removed + untouched])
-    assert_rows(result.where("doc_id = 7").select("n_bytes", "kept_bytes", "kept_text"), [(0, b"", None)])
+    assert_rows(
+        result.where("doc_id = 7").select("n_bytes", "kept_bytes", "kept_text"), [(0, b"", None)]
+    )
 
 
 def test_no_rows_and_no_whole_window(spark):
     assert remove_repeats(no_documents(spark)).count() == 0
-    assert_rows(summary(remove_repeats(documents(spark, ["short"] * 30))), brute_force(["short"] * 30, 100))
+    assert_rows(
+        summary(remove_repeats(documents(spark, ["short"] * 30))), brute_force(["short"] * 30, 100)
+    )
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):

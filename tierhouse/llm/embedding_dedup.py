@@ -63,7 +63,9 @@ def near_duplicate_vectors(
         "vec_id",
         "embedding",
         fingerprint(vector).alias("key"),
-        F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False)).alias("usable"),
+        F.coalesce(
+            finite & F.exists(vector, lambda value: value != 0), F.lit(False)
+        ).alias("usable"),
     )
     usable = rows.where("usable")
     with workspace(spark, "embedding-dedup") as store:
@@ -112,7 +114,9 @@ def _compare(nodes: DataFrame, min_cosine: float, index: CellIndex, store: Store
         return _link_tile(tile, min_cosine)
 
     indexed = store(nodes.withColumn("cells", cells_of("embedding")).drop("first"), "indexed")
-    members = indexed.select("*", F.size("embedding").alias("length"), F.explode("cells").alias("cell"))
+    members = indexed.select(
+        "*", F.size("embedding").alias("length"), F.explode("cells").alias("cell")
+    )
     blocks = F.ceil(F.count("*") / index.block_rows).alias("blocks")
     sizes = store(members.groupBy("cell", "length").agg(blocks), "cell-sizes")
     return (
@@ -185,9 +189,13 @@ def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
             own &= (one[left] != other[right]) | (one[left] >= cell)
     left, right = left[own], right[own]
 
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(
+        right, copies[left], len(nodes)
+    )
     roots = nodes[least_reachable(len(nodes), left, right)]
-    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
+    return pa.table(
+        {"node": nodes, "links": links.astype(np.int64), "root": roots}
+    ).filter(links > 0)
 
 
 def _unit_vectors(embeddings: pa.Array, length: int) -> np.ndarray:

@@ -35,20 +35,22 @@ _IMPLIED_ENDS = {
 }
 
 # Elements, ARIA roles and words in a class or id that mark what surrounds an article.
-_FURNITURE_TAGS = _names("aside dialog footer menu nav search")
+_FURNITURE_TAGS = _names("aside dialog footer form menu nav search")
 _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
 _FURNITURE_WORDS = _names(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright disclaimer discussion foot footer gdpr legal login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget"""
+    consent cookie cookies copyright disclaimer discussion foot footer gdpr legal login masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply respond responses share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget"""
 )
 # The same for the article itself. These are matched against a whole class or id.
 _ARTICLE_TAGS = _names("article main")
-_ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?|main[-_]?content")
+_ARTICLE_NAME = re.compile(
+    r"(article|entry|post|story)([-_]*(body|content|text))?|main[-_]?content"
+)
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -146,17 +148,18 @@ class _BlockParser(HTMLParser):
         element.unread = parent.unread or tag in _UNREAD or _is_hidden(attributes)
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         role = attributes.get("role")
-        named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        named = role in _FURNITURE_ROLES or not words.isdisjoint(_FURNITURE_WORDS)
+        named = named or "header" in words and not parent.article
         if tag not in _BLOCKS:
-            if named or role in _FURNITURE_ROLES:
+            if named:
                 element.furniture = element
             return element
 
         element.container = element
-        page_header = not parent.article and (tag == "header" or "header" in names.lower())
         if tag in ("html", "body"):
             return element
-        if named or page_header or tag == "form" or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+        if named or tag in _FURNITURE_TAGS or tag == "header" and not parent.article:
             element.furniture = element
         if (
             tag in _ARTICLE_TAGS

@@ -24,12 +24,12 @@ from tierhouse.llm.runtime import ship_package
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """
-    a an and are as at be but by can for from had has have he her his i if in is it its not of on or
-    she that the their there they this to was we were which will with would you
-    aber als am auch auf aus bei das dem den der des die ein eine einer es für hat ich im ist mit nach
-    nicht sich sie sind und von war wie wir zu zum
-    à au aux avec ce dans de du elle en est et il je la le les mais ne nous ou par pas plus pour que
-    qui se son sont sur un une
+    a an and are as at be but by can for from had has have he her his i if in is it its not of on
+    or she that the their there they this to was we were which will with would you
+    aber als am auch auf aus bei das dem den der des die ein eine einer es für hat ich im ist mit
+    nach nicht sich sie sind und von war wie wir zu zum
+    à au aux avec ce dans de du elle en est et il je la le les mais ne nous ou par pas plus pour
+    que qui se son sont sur un une
     al como con del el ha las lo los más no o para pero por su sus una y
     """.split()
 )
@@ -58,7 +58,7 @@ class BlockRules:
 
 
 def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
-    """Add ``text``, the ``main_text`` of each row's whole ``html``, and its code points ``n_chars``.
+    """Add ``text``, the ``main_text`` of each row's whole ``html``, and its length ``n_chars``.
 
     Both replace columns of the same name. A null or empty page, or one without main text, gets an
     empty text, and broken markup is read as far as it goes. Each row is judged alone and without a
@@ -80,7 +80,9 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = split_blocks(html)
     outside = _furniture(blocks)
     alone = [
-        Label.BAD if furniture else classify(block, rules) for block, furniture in zip(blocks, outside)
+        Label.BAD if furniture else classify(block, rules) for block, furniture in zip(
+            blocks, outside
+        )
     ]
     article = _article(blocks, alone, outside)
     if article is None:
@@ -95,7 +97,9 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 def classify(block: Block, rules: BlockRules) -> Label:
     """The first pass: judge a block without regard to its neighbours."""
     length = len(block.text)
-    if block.link_chars > rules.max_link_density * length or "©" in block.text[: rules.short_length]:
+    if block.link_chars > rules.max_link_density * length or "©" in block.text[
+        : rules.short_length
+    ]:
         return Label.BAD
     if length < rules.short_length:
         return Label.SHORT
@@ -129,7 +133,9 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> I
         for at, label in enumerate(labels):
             if label is undecided:
                 sides = (before[at], after[at])
-                good = [side for side in sides if (edge if side is None else labels[side]) is Label.GOOD]
+                good = [
+                    side for side in sides if (edge if side is None else labels[side]) is Label.GOOD
+                ]
                 vouched = len(good) >= (1 if label is Label.NEAR_GOOD else 2) or any(
                     _belongs_with(blocks[at], blocks[side], side > at)
                     for side in good

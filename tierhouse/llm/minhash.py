@@ -95,7 +95,9 @@ def _sketch(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for part in arrays.text_slices(batch["text"], 1 << 22):
             sets = similarity.shingle_sets(batch["text"][part])
-            signatures = [similarity.signature(each).tobytes() if len(each) else b"" for each in sets]
+            signatures = [
+                similarity.signature(each).tobytes() if len(each) else b"" for each in sets
+            ]
             yield pa.record_batch(
                 {
                     "key": batch["key"][part],
@@ -114,7 +116,9 @@ def _post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "token": tokens})
 
 
-def _suspects(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _suspects(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """The nodes with enough shared tokens to have a near duplicate, with ``prefix`` and ``text``.
 
     A token that no other node has is the rarest of all. It uses up a place in the prefix, but needs
@@ -135,7 +139,9 @@ def _suspects(nodes: DataFrame, texts: DataFrame, similarity: Similarity, store:
         .join(nodes.select("node", "load", "first.key"), "node")
     )
     distinct_texts = texts.select("key", "text").dropDuplicates(["key"])
-    return prefixes.join(distinct_texts, "key").select("node", "load", "typicality", "prefix", "text")
+    return prefixes.join(distinct_texts, "key").select(
+        "node", "load", "typicality", "prefix", "text"
+    )
 
 
 def _link(suspects: DataFrame, similarity: Similarity, cell_load: int, store: Store) -> DataFrame:
@@ -150,7 +156,9 @@ def _link(suspects: DataFrame, similarity: Similarity, cell_load: int, store: St
 
     homes = store(_homes(suspects, cell_load, store), "homes")
     seats = homes.select(F.explode(F.array("node", "hub")).alias("node"), "cell").distinct()
-    seats = seats.selectExpr("node", "cell AS tile", "node AS component", "true AS posted", "true AS probes")
+    seats = seats.selectExpr(
+        "node", "cell AS tile", "node AS component", "true AS posted", "true AS probes"
+    )
     components = connected_components(compare(seats, "home-links"), store, "within-cells")
 
     placed = homes.join(components, "node", "left").join(suspects.drop("text"), "node")

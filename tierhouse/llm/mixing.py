@@ -111,14 +111,18 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     # A document is in the mix, and in a block, if its middle is.
     middle = F.col("offset") + F.col("size") / 2
     copies = F.ceil(F.try_divide(F.col("target") - middle, "source_size"))
-    epochs = F.when((F.col("size") > 0) & (copies > 0), F.sequence(F.lit(0), copies.cast("int") - 1))
+    epochs = F.when(
+        (F.col("size") > 0) & (copies > 0), F.sequence(F.lit(0), copies.cast("int") - 1)
+    )
     block = F.floor((F.col("epoch") * F.col("source_size") + middle) / mixture.block_words)
     streamed = stored(_with_offsets(rows, repeat_salt(sized, "key"), mixture.seed), "mixture-order")
     drawn = streamed.withColumn("epoch", F.explode(epochs)).withColumn("block", block)
 
     shards = max(-(-int(quotas.sum()) // mixture.blocks_per_shard), 1)
     blocks = spark.range(shards, numPartitions=min(shards, shuffle_tasks(spark))).mapInArrow(
-        partial(_blocks_of_shards, quotas, shards, mixture.seed), "number int, block long, shard int"
+        partial(
+            _blocks_of_shards, quotas, shards, mixture.seed
+        ), "number int, block long, shard int"
     )
     in_shard = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(mixture.seed), "number", "offset", "epoch"), "number", "offset", "epoch"

@@ -10,12 +10,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.llm import arrays
 from tierhouse.llm.piece_model import PieceModel
 from tierhouse.llm.rows import unwrapped, wrapped
 from tierhouse.llm.runtime import ship_package
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_ROWS_PER_DECODING = 500
+
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``ids``, the pieces of each row's whole ``text``, and their number ``n_tokens``.
@@ -30,11 +33,8 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         model = _model(model_file.value)
-        encoded = [
-            model.encode(text.as_py().decode(errors="replace")) if text.is_valid else None
-            for text in texts
-        ]
-        return pa.array(encoded, pa.list_(pa.int32()))
+        parts = [_encode_slice(model, texts[part]) for part in arrays.text_slices(texts, 1 << 21)]
+        return pa.concat_arrays(parts)
 
     rows = wrapped(docs, ids=encode(F.col("text").cast("string").cast("binary")))
     count = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long")
@@ -51,15 +51,27 @@ def decode_documents(rows: DataFrame, model_path: str | None = None) -> DataFram
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         model = _model(model_file.value)
-        texts = [
-            model.decode(np.asarray(ids.values.fill_null(-1))) if ids.is_valid else None
-            for ids in lists
-        ]
-        return pa.array(texts, pa.string())
+        starts = range(0, len(lists), _ROWS_PER_DECODING)
+        return pa.concat_arrays(
+            [_decode_slice(model, lists.slice(at, _ROWS_PER_DECODING)) for at in starts]
+        )
 
     return unwrapped(wrapped(rows), decoded=decode("row.ids"))
 
 
+def _encode_slice(model: PieceModel, texts: pa.Array) -> pa.Array:
+    ids, offsets = model.encode(
+        (text or b"").decode(errors="replace") for text in texts.to_pylist()
+    )
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null())
+
+
+def _decode_slice(model: PieceModel, lists: pa.Array) -> pa.Array:
+    offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    texts = model.decode(lists.flatten().fill_null(-1).to_numpy(), offsets)
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+
 def _shared_model(spark: SparkSession, model_path: str | None) -> Broadcast:
     """Check the model, whose size is that of its vocabulary, and hand it to the executors."""
     ship_package(spark)

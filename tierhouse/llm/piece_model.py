@@ -1,15 +1,18 @@
 """A SentencePiece model file, and a streaming Viterbi search over its pieces."""
 
-import re
+import math
 import struct
-from collections import deque
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
+from tierhouse.llm import arrays
+
 # Values of the model file format: the kinds of model and of piece, and the mark for a space.
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -17,17 +20,17 @@ _SPACE_MARK = "▁"
 # How much worse than the rarest piece an unknown character scores, and how it is shown.
 _UNKNOWN_PENALTY, _UNKNOWN_TEXT = 10.0, " ⁇ "
 
-_WORDS = re.compile(" *[^ ]+| +")
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 48
+_REMEMBERED, _REMEMBERED_BYTES = 1 << 19, 48
 
 
+@dataclass(slots=True)
 class _Boundary:
     """The best path to a position: its last piece, and a backpointer to where that began."""
 
-    __slots__ = ("position", "piece", "score", "previous")
-
-    def __init__(self, position: int, piece: str, score: float, previous: "_Boundary | None"):
-        self.position, self.piece, self.score, self.previous = position, piece, score, previous
+    position: int
+    piece: str
+    score: float
+    previous: "_Boundary | None"
 
 
 class PieceModel:
@@ -48,7 +51,9 @@ class PieceModel:
         entries = [dict(_fields(value)) for number, value in fields if number == 1]
         kinds = [entry.get(3, _NORMAL) for entry in entries]
         if trainer.get(3, _UNIGRAM) > _BPE or set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
-            raise ValueError("Only unigram and BPE models without user-defined pieces are supported")
+            raise ValueError(
+                "Only unigram and BPE models without user-defined pieces are supported"
+            )
         self._is_bpe = trainer.get(3) == _BPE
         self._unknown = kinds.index(_UNKNOWN)
         self._prefix = " " if normalizer.get(3, True) else ""
@@ -56,96 +61,106 @@ class PieceModel:
         self._normalizer = rewrites and sentencepiece.SentencePieceProcessor(model_proto=model_file)
 
         self._ids, self._scores, self._byte_ids = {}, {}, {}
-        self._surfaces = np.full(len(entries), b"", object)
-        self._surfaces[self._unknown] = _UNKNOWN_TEXT.encode()
+        surfaces = [_UNKNOWN_TEXT.encode() if kind == _UNKNOWN else b"" for kind in kinds]
         for number, (entry, kind) in enumerate(zip(entries, kinds)):
             piece = entry[1].decode().replace(_SPACE_MARK, " ")
             if kind == _NORMAL:
-                self._ids[piece], self._surfaces[number] = number, piece.encode()
+                self._ids[piece], surfaces[number] = (number,), piece.encode()
                 (self._scores[piece],) = struct.unpack("<f", entry.get(2, bytes(4)))
             elif kind == _BYTE:
                 value = int(piece[3:5], 16)
-                self._byte_ids[value], self._surfaces[number] = number, bytes([value])
+                self._byte_ids[value], surfaces[number] = number, bytes([value])
+        self._surfaces = pa.array(surfaces, pa.large_binary())
 
         self.max_piece_length = max(map(len, self._ids))
-        self._endings = {piece[start:] for piece in self._ids for start in range(len(piece))}
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._may_follow = lru_cache(1 << 18)(self._merges_into)
-        self._recall_word = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. No piece spans two words, so the ids of common words are reused."""
-        if self._normalizer:
-            text = self._normalizer.normalize(text).replace(_SPACE_MARK, " ")
-        elif text:
-            text = self._prefix + text
-        words = [text] if self._spans_words else _WORDS.findall(text)
-        encoded = (
-            self._recall_word(word) if len(word) <= _REMEMBERED_LENGTH else self._encode_word(word)
-            for word in words
-        )
-        return np.frombuffer(b"".join(encoded), np.int32)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids. Control ids give nothing, and broken characters U+FFFD."""
+        self._trie = _trie(dict.fromkeys(self._scores, 0.0) if self._is_bpe else self._scores)
+        self._unknown_score = 0.0 if self._is_bpe else min(self._scores.values()) - _UNKNOWN_PENALTY
+        self._unspanned = _unspanned_byte_pairs(self._ids)
+        self._may_follow = lru_cache(_REMEMBERED)(self._merges_into) if self._is_bpe else None
+        self._recall = lru_cache(_REMEMBERED)(self._encode_stretch)
+
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, as a ragged array.
+
+        All paths converge between two characters that no piece spans, such as a word and the next
+        space, and ``stream`` starts afresh there. So its ids for a recurring stretch are reused.
+        """
+        normalized = pa.array(map(self._normalized, texts), pa.large_string())
+        data, offsets = arrays.text_bytes(normalized)
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = self._unspanned.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        cuts[offsets] = True
+        cuts = np.flatnonzero(cuts)
+        stretches = arrays.packed(data, cuts).dictionary_encode()
+        encoded = [
+            (self._recall if len(stretch) <= _REMEMBERED_BYTES else self._encode_stretch)(stretch)
+            for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        in_order = pa.array(encoded, pa.large_binary()).take(stretches.indices)
+        ids, id_offsets = arrays.unpacked(in_order, np.int32)
+        return ids, id_offsets[np.searchsorted(cuts, offsets)]
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """Undo ``encode``. Control ids give nothing, and broken characters U+FFFD."""
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-        text = b"".join(self._surfaces[ids].tolist()).decode(errors="replace")
-        return text.removeprefix(self._prefix)
+        data, starts = arrays.text_bytes(self._surfaces.take(ids))
+        return [
+            data[start:end].tobytes().decode(errors="replace").removeprefix(self._prefix)
+            for start, end in pairwise(starts[offsets].tolist())
+        ]
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """Yield the ids of normalized text while it is still being read.
 
-        Only a window of boundaries, as long as the longest piece, can still be extended. Once their
-        backpointers all lead through one boundary, the path up to it is final: its ids are given
-        out and forgotten. So memory does not grow with the text.
+        The window holds the boundaries from which some piece may yet be completed, so it is never
+        longer than the longest piece. Once their backpointers all lead through one boundary, the
+        path up to it is final: its ids are given out and forgotten.
         """
-        longest = self.max_piece_length
-        window, recent = deque([_Boundary(0, "", 0.0, None)], longest), ""
+        may_follow, period = self._may_follow, self.max_piece_length
+        window, latest = [], _Boundary(0, "", 0.0, None)
         for position, character in enumerate(characters, 1):
-            recent = (recent + character)[-longest:]
-            window.append(self._extend(window, recent, position))
-            if position % longest == 0:
-                yield from self._commit(_meeting_point(window))
-        yield from self._commit(window[-1])
-
-    def _extend(self, window: deque, recent: str, position: int) -> _Boundary:
-        """The best path that ends with the last of the recent characters."""
-        pieces = [recent[-1]]
-        for length in range(2, len(recent) + 1):
-            if (ending := recent[-length:]) not in self._endings:
-                break
-            if ending in self._ids:
-                pieces.append(ending)
-
-        best = None
-        for piece in reversed(pieces):
-            previous = window[-len(piece)]
-            if self._is_bpe:
-                if len(piece) == 1 or self._may_follow(previous.piece, piece):
-                    return _Boundary(position, piece, 0.0, previous)
-            else:
-                score = previous.score + self._scores.get(piece, self._unknown_score)
-                if best is None or score > best.score:
-                    best = _Boundary(position, piece, score, previous)
-        return best
-
-    def _commit(self, boundary: _Boundary) -> Iterator[int]:
+            survivors, best, best_piece, best_from = [], -math.inf, None, None
+            for boundary, branches in window:
+                if character in branches:
+                    piece, score, branches = branches[character]
+                    if branches:
+                        survivors.append((boundary, branches))
+                    score += boundary.score
+                    if score > best and (not may_follow or may_follow(boundary.piece, piece)):
+                        best, best_piece, best_from = score, piece, boundary
+
+            _, score, branches = self._trie.get(character, (None, -math.inf, None))
+            if branches:
+                survivors.append((latest, branches))
+            score = latest.score + (self._unknown_score if score == -math.inf else score)
+            if score > best:
+                best, best_piece, best_from = score, character, latest
+            window, latest = survivors, _Boundary(position, best_piece, best, best_from)
+            if position % period == 0:
+                yield from self._commit(_meeting_point([latest, *(each for each, _ in window)]))
+        yield from self._commit(latest)
+
+    def _commit(self, boundary: _Boundary) -> list[int]:
         """The ids up to a boundary that are not yet given out. The path then starts there."""
-        pieces, step = [], boundary
+        backward, step = [], boundary
         while step.previous is not None:
-            pieces.append(step.piece)
+            backward += self._ids.get(step.piece) or reversed(self._spelled_out(step.piece))
             step = step.previous
         boundary.previous = None
-        return chain.from_iterable(map(self._ids_of, reversed(pieces)))
+        return backward[::-1]
+
+    def _spelled_out(self, character: str) -> list[int]:
+        if not self._byte_ids:
+            return [self._unknown]
+        return [self._byte_ids[byte] for byte in character.encode()]
 
-    def _ids_of(self, piece: str) -> list[int]:
-        if piece in self._ids:
-            return [self._ids[piece]]
-        return [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._unknown]
+    def _normalized(self, text: str) -> str:
+        if self._normalizer:
+            return self._normalizer.normalize(text).replace(_SPACE_MARK, " ")
+        return text and self._prefix + text
 
-    def _encode_word(self, word: str) -> bytes:
-        return np.fromiter(self.stream(word), np.int32).tobytes()
+    def _encode_stretch(self, stretch: bytes) -> bytes:
+        return np.fromiter(self.stream(stretch.decode()), np.int32).tobytes()
 
     def _merges_into(self, left: str, right: str) -> bool:
         """Whether BPE turns the text of two pieces into just these. ``left`` may be empty."""
@@ -160,6 +175,27 @@ class PieceModel:
         return symbols == ([left, right] if left else [right])
 
 
+def _trie(scores: dict[str, float]) -> dict:
+    """Maps a next character to the text so far, its score if that is a piece, and the next map."""
+    root = {}
+    for piece in scores:
+        branches = root
+        for length, character in enumerate(piece, 1):
+            if character not in branches:
+                branches[character] = (piece[:length], scores.get(piece[:length], -math.inf), {})
+            branches = branches[character][2]
+    return root
+
+
+def _unspanned_byte_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """For two bytes as one number, whether the second starts a character and no piece has both."""
+    unspanned = np.ones((256, 256), bool)
+    unspanned[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        unspanned[pair] = False
+    return unspanned.reshape(-1)
+
+
 def _meeting_point(boundaries: Iterable[_Boundary]) -> _Boundary:
     """The latest boundary that the paths to all of these pass through."""
     heads = {boundary.position: boundary for boundary in boundaries}

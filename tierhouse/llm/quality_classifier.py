@@ -68,7 +68,9 @@ def train_classifier(
     spark = docs.sparkSession
     ship_package(spark)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(F.lit(training.seed), text).alias("draw"))
+    texts = docs.select(
+        "doc_id", text.alias("text"), F.xxhash64(F.lit(training.seed), text).alias("draw")
+    )
     drawn = (
         texts.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
         .where(F.col("bytes") <= training.max_bytes)
@@ -92,7 +94,10 @@ def train_classifier(
         .toArrow()
     )
     bags = [
-        (np.frombuffer(features.as_buffer(), np.uint32), np.frombuffer(shares.as_buffer(), np.float32))
+        (
+            np.frombuffer(features.as_buffer(), np.uint32),
+            np.frombuffer(shares.as_buffer(), np.float32),
+        )
         for features, shares in zip(examples["features"], examples["shares"])
     ]
     answers = examples["label"].to_numpy()
@@ -139,7 +144,9 @@ def _features(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.
     points = np.frombuffer((margin + "".join(padded)).encode("utf-32-le"), np.uint32)
     grams = np.zeros(offsets[-1], np.uint32)
     for size in range(1, max(CHARACTER_GRAMS) + 1):
-        grams = (grams ^ grams >> np.uint32(15) ^ points[len(margin) + 1 - size :][: len(grams)]) * _SPREAD
+        grams = (
+            grams ^ grams >> np.uint32(15) ^ points[len(margin) + 1 - size :][: len(grams)]
+        ) * _SPREAD
         if size in CHARACTER_GRAMS:
             yield grams >> shift, offsets
 
@@ -177,7 +184,9 @@ def _descend(bags: list[Bag], answers: np.ndarray, training: Training) -> Subwor
     """Minimize the cross entropy one example at a time, with a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.hash_bits, training.dimensions), np.float32)
-    output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
+    output = random.normal(
+        0, training.dimensions**-0.5, (training.dimensions, 2)
+    ).astype(np.float32)
     epochs = max(training.epochs, -(-training.min_steps // len(bags))) if bags else 0
     turns = [example for _ in range(epochs) for example in random.permutation(len(bags))]
     for step, example in enumerate(turns):

@@ -35,6 +35,7 @@ RULES = {
     "punctuation": "try_divide(n_punctuation, word_chars)",
     "capitals": "try_divide(n_capitals, word_chars)",
     "bare_words": "try_divide(n_bare_words, n_words)",
+    "doubled_words": "try_divide(n_doubled_words, n_words)",
     "duplicate_lines": "try_divide(n_dup_lines, n_lines)",
     "short_words": "try_divide(n_words, word_chars)",
     "long_words": "1 - try_divide(n_words, word_chars)",
@@ -75,7 +76,9 @@ def calibrate(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFr
     measured = _measured(docs, risk).where(f"NOT ({BASE_FAILED})")
     steps = F.array(*(F.ceil(F.expr(rule) * _STEPS) for rule in RULES.values()))
     examples = (
-        measured.select("row.doc_id", "stratum", F.xxhash64("row.text").alias("draw"), steps.alias("steps"))
+        measured.select(
+            "row.doc_id", "stratum", F.xxhash64("row.text").alias("draw"), steps.alias("steps")
+        )
         .join(agreed_labels(labels, "quality"), "doc_id")
         .select("stratum", "draw", "steps", (F.col("label") == 1).alias("good"))
         .distinct()
@@ -192,9 +195,11 @@ def _outcomes(holdout: DataFrame, proposals: np.ndarray) -> DataFrame:
 
 
 def _certify(outcomes: pa.Table, limit: float, error: float) -> pa.Table:
-    """The best of the proposals that one stratum certifies in sequence; the most lenient on a tie."""
+    """The best proposal that one stratum certifies in sequence; the most lenient on a tie."""
     outcomes = outcomes.sort_by("proposal")
     trials = zip(outcomes["n_good_rejected"].to_pylist(), outcomes["n_good"].to_pylist())
     bounds = np.array([binomial_upper_bound(failures, count, error) for failures, count in trials])
-    certified = outcomes.append_column("bound", [bounds]).filter(np.maximum.accumulate(bounds) <= limit)
+    certified = outcomes.append_column("bound", [bounds]).filter(
+        np.maximum.accumulate(bounds) <= limit
+    )
     return certified.sort_by([("gain", "descending")]).slice(0, 1).drop_columns("gain")

@@ -63,7 +63,7 @@ def html_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def uniform_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in 40 shuffled shards of equal row count, with its size and checksum."""
+    """Each document's place in 40 shuffled shards of equal count, with its size and checksum."""
     content = F.col("text").cast("binary")
     return sharding.assign_shards(read_corpus_table(spark, sf_dir), SHARDS).select(
         "doc_id",

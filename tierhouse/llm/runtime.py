@@ -1,4 +1,4 @@
-"""What the corpus jobs need from a cluster: their code on the executors, and shared scratch space."""
+"""What the corpus jobs need of a cluster: their code on executors, and shared scratch space."""
 
 import tempfile
 import weakref

@@ -48,8 +48,15 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     matrix = communication_matrix(source_sizes, target_sizes.reshape(-1), seed)
     first_slots = np.cumsum(target_sizes, axis=1) - target_sizes
 
-    in_source = Window.partitionBy("source").orderBy(F.xxhash64("key", F.lit(seed)), "key")
-    ranked = placed.repartitionById(sources, "source").withColumn("rank", _position(in_source))
+    among_repeats = Window.partitionBy("source", "key").orderBy("source")
+    in_source = Window.partitionBy("source").orderBy(
+        F.xxhash64("key", "source", "repeat", F.lit(seed)), "key", "repeat"
+    )
+    ranked = (
+        placed.repartitionById(sources, "source")
+        .withColumn("repeat", _position(among_repeats))
+        .withColumn("rank", _position(in_source))
+    )
     in_target = Window.partitionBy("target").orderBy(
         F.xxhash64(F.lit(seed), "source", "rank"), "source", "rank"
     )

@@ -197,12 +197,16 @@ def _parcels(buckets: np.ndarray, places: np.ndarray, text: np.ndarray | None) -
     )
 
 
-def _sort_bucket(order: SuffixOrder, splitters: Splitters, folds: int, parcels: pa.Table) -> pa.Table:
+def _sort_bucket(
+    order: SuffixOrder, splitters: Splitters, folds: int, parcels: pa.Table
+) -> pa.Table:
     """The byte spans of the repeats among one bucket's suffixes."""
     has_text = parcels["text"].is_valid().to_numpy()
     unsorted, known = parcels.filter(has_text), parcels.filter(~has_text)
     runs = Runs(
-        _opened(unsorted["places"], PLACE), _opened(unsorted["text"], np.uint8).reshape(-1, order.width)
+        _opened(unsorted["places"], PLACE), _opened(
+            unsorted["text"], np.uint8
+        ).reshape(-1, order.width)
     )
     own_range = parcels["bucket"][0].as_py() // folds
     runs = Runs.joined([splitters.runs[max(own_range - 1, 0) : own_range], runs])
@@ -254,4 +258,6 @@ def _without_spans(text: bytes, spans: pa.StructArray) -> tuple[list[tuple], byt
 
 
 def _total_length(spans: Column) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )

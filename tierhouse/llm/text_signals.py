@@ -20,6 +20,7 @@ SIGNALS = (
     "n_capitals",
     "n_punctuation",
     "n_bare_words",
+    "n_doubled_words",
 )
 
 # Characters that are common in markup and spam, and rare in prose.
@@ -32,7 +33,7 @@ def text_signals(text: Column) -> Column:
 
     - ``n_words``, ``word_chars``: its words, and the code points in them
     - ``n_symbols``, ``n_capitals``, ``n_punctuation``: ``SYMBOLS``, A-Z and ASCII punctuation
-    - ``n_bare_words``: words of nothing but punctuation
+    - ``n_bare_words``, ``n_doubled_words``: words all of punctuation, or equal to the one before
     - ``n_lines``, ``n_dup_lines``: lines with a word, and those of them equal to an earlier one
     - ``n_repeat_words``: words in five-word windows that occur twice or more, the first included
     """
@@ -58,16 +59,20 @@ def _measure(words: Words) -> dict[str, np.ndarray]:
     marked_word = np.searchsorted(words.starts, marks, "right") - 1
     bare = np.bincount(marked_word, minlength=len(lengths)) == lengths
     lines, repeated = _lines(words)
+    hashes, positions = words.hashes(), arrays.ranges(0, np.diff(words.offsets))
+    doubled = (hashes == np.roll(hashes, 1)) & (positions > 0)
+    in_repeats = _in_repeated_window(hashes, positions, words.offsets)
     return {
         "n_words": np.diff(words.offsets),
         "word_chars": arrays.row_sums(lengths, words.offsets) - continuations,
         "n_symbols": per_text(marks[_is_one_of(data[marks], SYMBOLS)]),
         "n_dup_lines": per_text(lines[repeated]),
-        "n_repeat_words": arrays.row_sums(_in_repeated_window(words), words.offsets),
+        "n_repeat_words": arrays.row_sums(in_repeats, words.offsets),
         "n_lines": per_text(lines),
         "n_capitals": per_text(np.flatnonzero(data - np.uint8(ord("A")) < 26)),
         "n_punctuation": per_text(marks),
         "n_bare_words": arrays.row_sums(bare, words.offsets),
+        "n_doubled_words": arrays.row_sums(doubled, words.offsets),
     }
 
 
@@ -90,11 +95,12 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, repeated
 
 
-def _in_repeated_window(words: Words) -> np.ndarray:
-    grams = trailing_grams(words.hashes(), words.offsets, REPEAT_WINDOW)
-    sizes = np.diff(words.offsets)
-    grams = grams ^ np.repeat(arrays.mix(np.arange(len(sizes))), sizes)
-    lasts = np.flatnonzero(arrays.ranges(0, sizes) >= REPEAT_WINDOW - 1)
+def _in_repeated_window(
+    hashes: np.ndarray, positions: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
+    text_marks = np.repeat(arrays.mix(np.arange(len(offsets) - 1)), np.diff(offsets))
+    grams = trailing_grams(hashes, offsets, REPEAT_WINDOW) ^ text_marks
+    lasts = np.flatnonzero(positions >= REPEAT_WINDOW - 1)
     _, kind, counts = np.unique(grams[lasts], return_inverse=True, return_counts=True)
     lasts = lasts[counts[kind] > 1]
     covered = np.zeros(len(grams), bool)
