@@ -121,7 +121,7 @@ def _compare(nodes: DataFrame, min_cosine: float, index: CellIndex, store: Store
     sizes = store(members.groupBy("cell", "length").agg(blocks), "cell-sizes")
     return (
         lookup(members, sizes, ["cell", "length"])
-        .withColumn("block", F.pmod("key.high", "blocks"))
+        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("key", "blocks", "other")

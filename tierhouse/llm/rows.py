@@ -13,11 +13,14 @@ def column(name: str) -> Column:
 
 
 def fingerprint(*values: Column) -> Column:
-    """A 128-bit hash of the values, as a struct of two longs. Null differs from every value."""
+    """A 16-byte hash of the values. Null differs from every value.
+
+    It is a binary, not a struct: Spark casts a struct that it joins with a stored one, and then
+    shuffles rows that were already partitioned by it.
+    """
     marked = [part for value in values for part in (value.isNull(), value)]
-    return F.struct(
-        F.xxhash64(F.lit(1), *marked).alias("high"), F.xxhash64(F.lit(2), *marked).alias("low")
-    )
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), *marked)), 16, "0") for half in (1, 2))
+    return F.unhex(F.concat(*halves))
 
 
 def row_fingerprint(rows: DataFrame) -> Column:
