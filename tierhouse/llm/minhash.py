@@ -174,7 +174,7 @@ def _link(suspects: DataFrame, similarity: Similarity, cell_load: int, store: St
 
 
 def _homes(suspects: DataFrame, cell_load: int, store: Store) -> DataFrame:
-    """Each node's ``home``, its longest list, with that list's ``hub`` and its ``cell`` in it."""
+    """Each node's ``cell`` within its longest list, and that list's ``hub``."""
     entries = suspects.select("node", "load", "typicality", F.explode("prefix").alias("token"))
     lists = entries.groupBy("token").agg(
         F.count("*").alias("nodes"),
@@ -188,7 +188,6 @@ def _homes(suspects: DataFrame, cell_load: int, store: Store) -> DataFrame:
         .select(
             "node",
             "longest.hub",
-            F.col("longest.token").alias("home"),
             _cell(F.col("longest.token"), F.col("longest.list_load"), cell_load).alias("cell"),
         )
     )
@@ -203,6 +202,7 @@ def _open_lists(placed: DataFrame) -> DataFrame:
         .groupBy("token")
         .agg(
             F.max(F.struct("nodes", "component"))["component"].alias("largest"),
+            F.sum("nodes").alias("length"),
             ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("open"),
         )
         .where("open")
@@ -215,17 +215,23 @@ def _seats_across_cells(
     """Seat nodes in tiles, so that every stray of an open list meets all the list's other nodes.
 
     A stray is outside the list's largest component. Strays get cells of their own, because two
-    cells without any never have to meet.
+    cells without any never have to meet. A node is copied once for each cell that its own meets, so
+    cells should be few and full: they are cut from whole regions of overlapping lists.
     """
-    entries = placed.select("node", "load", "home", "component", F.explode("prefix").alias("token"))
+    entries = placed.select("node", "load", "component", F.explode("prefix").alias("token"))
     entries = lookup(entries, open_lists, ["token"], "inner").withColumn(
         "stray", F.col("component") != F.col("largest")
     )
-    nodes = entries.groupBy("node", "load", "home", "component").agg(
-        F.xxhash64("home", F.max("stray")).alias("group"),
+    nodes = entries.groupBy("node", "load", "component").agg(
+        F.max(F.struct("length", "token")).alias("longest"),
+        F.max("stray").alias("strays"),
         F.collect_list(F.struct("token", "stray")).alias("lists"),
     )
     nodes = store(nodes, "open-nodes")
+    regions = nodes.select("longest", F.inline("lists")).groupBy("token")
+    regions = store(regions.agg(F.max("longest").alias("region")), "regions")
+    nodes = lookup(nodes.withColumn("token", F.col("longest.token")), regions, ["token"])
+    nodes = store(nodes.withColumn("group", F.xxhash64("region", "strays")), "grouped-nodes")
     loads = store(nodes.groupBy("group").agg(F.sum("load").alias("group_load")), "group-loads")
     nodes = lookup(nodes, loads, ["group"]).withColumn(
         "cell", _cell(F.col("group"), F.col("group_load"), cell_load)
