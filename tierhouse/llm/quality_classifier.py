@@ -5,9 +5,8 @@ A softmax layer turns that into the chance of each label. The model is trained w
 gradient descent on a bounded sample of labelled texts, and then scores a corpus without a shuffle.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +65,6 @@ def train_classifier(
     scores everything 0.5.
     """
     spark = docs.sparkSession
-    ship_package(spark)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(
         "doc_id", text.alias("text"), F.xxhash64(F.lit(training.seed), text).alias("draw")
@@ -83,26 +81,10 @@ def train_classifier(
     )
     drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= training.max_bytes)
     chosen = F.broadcast(spark.createDataFrame(drawn, "draw long, label int, bytes int"))
-    examples = (
-        texts.join(chosen, "draw")
-        .select("draw", "label", "text")
-        .distinct()
-        .mapInArrow(
-            partial(_bag_examples, training.hash_bits),
-            "draw long, label int, features binary, shares binary",
-        )
-        .toArrow()
-    )
-    bags = [
-        (
-            np.frombuffer(features.as_buffer(), np.uint32),
-            np.frombuffer(shares.as_buffer(), np.float32),
-        )
-        for features, shares in zip(examples["features"], examples["shares"])
-    ]
-    answers = examples["label"].to_numpy()
-    order = np.lexsort((answers, examples["draw"].to_numpy()))
-    return _descend([bags[at] for at in order], answers[order], training)
+    examples = texts.join(chosen, "draw").select("draw", "label", "text").distinct().toArrow()
+    examples = examples.sort_by([("draw", "ascending"), ("label", "ascending")])
+    bags = list(_bags(examples["text"].combine_chunks(), training.hash_bits))
+    return _descend(bags, examples["label"].to_numpy(), training)
 
 
 def score_documents(docs: DataFrame, model: SubwordModel) -> DataFrame:
@@ -159,25 +141,14 @@ def _scores(texts: pa.Array, log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * sums / counts)
 
 
-def _bag_examples(hash_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each example's distinct features, and the share of the text that each makes up."""
-    for batch in batches:
-        for part in arrays.text_slices(batch["text"]):
-            kinds = list(_features(batch["text"][part], hash_bits))
-            features, shares = [], []
-            for row in range(part.stop - part.start):
-                found = np.concatenate([values[at[row] : at[row + 1]] for values, at in kinds])
-                distinct, counts = np.unique(found, return_counts=True)
-                features.append(distinct.tobytes())
-                shares.append((counts / len(found)).astype(np.float32).tobytes())
-            yield pa.record_batch(
-                {
-                    "draw": batch["draw"][part],
-                    "label": batch["label"][part],
-                    "features": pa.array(features, pa.binary()),
-                    "shares": pa.array(shares, pa.binary()),
-                }
-            )
+def _bags(texts: pa.Array, hash_bits: int) -> Iterator[Bag]:
+    """Each text's distinct features, and how often it has each."""
+    for part in arrays.text_slices(texts):
+        kinds = list(_features(texts[part], hash_bits))
+        for row in range(part.stop - part.start):
+            found = np.concatenate([values[at[row] : at[row + 1]] for values, at in kinds])
+            features, counts = np.unique(found, return_counts=True)
+            yield features, counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _descend(bags: list[Bag], answers: np.ndarray, training: Training) -> SubwordModel:
@@ -190,7 +161,8 @@ def _descend(bags: list[Bag], answers: np.ndarray, training: Training) -> Subwor
     epochs = max(training.epochs, -(-training.min_steps // len(bags))) if bags else 0
     turns = [example for _ in range(epochs) for example in random.permutation(len(bags))]
     for step, example in enumerate(turns):
-        features, shares = bags[example]
+        features, counts = bags[example]
+        shares = counts.astype(np.float32) / int(counts.sum())
         vectors = embeddings.take(features, axis=0)
         average = shares @ vectors
         logits = average @ output
