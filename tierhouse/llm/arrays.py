@@ -108,3 +108,9 @@ def unpacked(rows: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray,
     """Undo ``packed``."""
     data, offsets = text_bytes(rows)
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

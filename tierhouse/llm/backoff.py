@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm import arrays
-from tierhouse.llm.runtime import ship_package, stored, workspace
+from tierhouse.llm.runtime import prepare_workers, stored, workspace
 from tierhouse.llm.words import Words, trailing_grams
 from tierhouse.operators.joins import union_all
 from tierhouse.session import shuffle_tasks
@@ -57,7 +57,7 @@ def score_documents(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be positive, and the backoff factor within (0, 1]")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with workspace(spark, "backoff") as store:
         chunks = texts.mapInArrow(partial(_chunks, chunk_bytes), _CHUNKS)

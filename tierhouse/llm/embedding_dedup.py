@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm import arrays
 from tierhouse.llm.components import connected_components, least_reachable, spread_first
 from tierhouse.llm.rows import fingerprint, precedence
-from tierhouse.llm.runtime import Store, ship_package, stored, workspace
+from tierhouse.llm.runtime import Store, prepare_workers, stored, workspace
 from tierhouse.operators.joins import lookup
 
 _PRODUCTS_AT_ONCE = 1 << 22
@@ -56,7 +56,7 @@ def near_duplicate_vectors(
     link with each other. Other columns are ignored, and no rows give no rows.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     rows = vectors.select(

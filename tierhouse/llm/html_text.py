@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.html_blocks import HEADINGS, Block, Element, split_blocks
 from tierhouse.llm.rows import unwrapped, wrapped
-from tierhouse.llm.runtime import ship_package
+from tierhouse.llm.runtime import prepare_workers
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -64,7 +64,7 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
     empty text, and broken markup is read as far as it goes. Each row is judged alone and without a
     shuffle, so repeated rows get the same text, and no rows give no rows.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(documents: pa.Array) -> pa.Array:

@@ -26,7 +26,7 @@ from tierhouse.llm import arrays
 from tierhouse.llm.components import connected_components, spread_first
 from tierhouse.llm.minhash_sets import Similarity, link_tile
 from tierhouse.llm.rows import precedence, row_fingerprint, unwrapped, wrapped
-from tierhouse.llm.runtime import Store, ship_package, stored, workspace
+from tierhouse.llm.runtime import Store, prepare_workers, stored, workspace
 from tierhouse.operators.joins import lookup
 
 # What a node adds to the load of a cell, besides its shingles.
@@ -68,7 +68,7 @@ def drop_near_duplicates(
 
 def _groups(docs: DataFrame, similarity: Similarity, cell_load: int) -> DataFrame:
     """Each row's ``key``, ``doc_id`` and ``n_shingles``, and the ``first`` row of its group."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(row_fingerprint(docs).alias("key"), "doc_id", F.col("text").cast("string"))
     schema = texts.drop("text").schema
     schema = schema.add("n_shingles", "long").add("digest", "binary").add("signature", "binary")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm import arrays, hypergeometric
 from tierhouse.llm.rows import repeat_salt, row_fingerprint, unwrapped, wrapped
-from tierhouse.llm.runtime import ship_package, stored
+from tierhouse.llm.runtime import prepare_workers, stored
 from tierhouse.llm.words import WORD_PATTERN
 from tierhouse.session import shuffle_tasks
 from tierhouse.sources.frames import local_frame
@@ -95,7 +95,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     come from the seed and the rows' content, so reruns agree.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN))
     sized = docs.select(
         F.monotonically_increasing_id().alias("row_id"),

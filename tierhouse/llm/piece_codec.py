@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm import arrays
 from tierhouse.llm.piece_model import PieceModel
 from tierhouse.llm.rows import unwrapped, wrapped
-from tierhouse.llm.runtime import ship_package
+from tierhouse.llm.runtime import prepare_workers
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -33,10 +33,13 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         model = _model(model_file.value)
-        parts = [_encode_slice(model, texts[part]) for part in arrays.text_slices(texts, 1 << 21)]
+        parts = [_encode_slice(model, texts[part]) for part in arrays.text_slices(texts, 1 << 20)]
         return pa.concat_arrays(parts)
 
-    rows = wrapped(docs, ids=encode(F.col("text").cast("string").cast("binary")))
+    # The mark keeps Spark from encoding a text again for each later use of its ids.
+    rows = wrapped(
+        docs, ids=encode.asNondeterministic()(F.col("text").cast("string").cast("binary"))
+    )
     count = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long")
     return unwrapped(rows, ids=F.col("ids"), n_tokens=count)
 
@@ -74,7 +77,7 @@ def _decode_slice(model: PieceModel, lists: pa.Array) -> pa.Array:
 
 def _shared_model(spark: SparkSession, model_path: str | None) -> Broadcast:
     """Check the model, whose size is that of its vocabulary, and hand it to the executors."""
-    ship_package(spark)
+    prepare_workers(spark)
     model_file = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
     _model(model_file)
     return spark.sparkContext.broadcast(model_file)

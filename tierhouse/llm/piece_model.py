@@ -2,9 +2,9 @@
 
 import math
 import struct
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,7 @@ _SPACE_MARK = "▁"
 # How much worse than the rarest piece an unknown character scores, and how it is shown.
 _UNKNOWN_PENALTY, _UNKNOWN_TEXT = 10.0, " ⁇ "
 
-_REMEMBERED, _REMEMBERED_BYTES = 1 << 19, 48
+_REMEMBERED, _REMEMBERED_BYTES = 400_000, 48
 
 
 @dataclass(slots=True)
@@ -76,8 +76,7 @@ class PieceModel:
         self._trie = _trie(dict.fromkeys(self._scores, 0.0) if self._is_bpe else self._scores)
         self._unknown_score = 0.0 if self._is_bpe else min(self._scores.values()) - _UNKNOWN_PENALTY
         self._unspanned = _unspanned_byte_pairs(self._ids)
-        self._may_follow = lru_cache(_REMEMBERED)(self._merges_into) if self._is_bpe else None
-        self._recall = lru_cache(_REMEMBERED)(self._encode_stretch)
+        self._known_stretches, self._known_pairs = {}, defaultdict(dict)
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as a ragged array.
@@ -92,8 +91,14 @@ class PieceModel:
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         stretches = arrays.packed(data, cuts).dictionary_encode()
+        if len(self._known_stretches) > _REMEMBERED:
+            # The stretches that were met first are the likeliest to be common.
+            while len(self._known_stretches) > _REMEMBERED * 3 // 4:
+                self._known_stretches.popitem()
+        if sum(map(len, self._known_pairs.values())) > 2 * _REMEMBERED:
+            self._known_pairs.clear()
         encoded = [
-            (self._recall if len(stretch) <= _REMEMBERED_BYTES else self._encode_stretch)(stretch)
+            self._known_stretches.get(stretch) or self._encode_stretch(stretch)
             for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)
         ]
         in_order = pa.array(encoded, pa.large_binary()).take(stretches.indices)
@@ -116,7 +121,7 @@ class PieceModel:
         longer than the longest piece. Once their backpointers all lead through one boundary, the
         path up to it is final: its ids are given out and forgotten.
         """
-        may_follow, period = self._may_follow, self.max_piece_length
+        may_follow, period = self._is_bpe and self._may_follow, self.max_piece_length
         window, latest = [], _Boundary(0, "", 0.0, None)
         for position, character in enumerate(characters, 1):
             survivors, best, best_piece, best_from = [], -math.inf, None, None
@@ -160,7 +165,16 @@ class PieceModel:
         return text and self._prefix + text
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
-        return np.fromiter(self.stream(stretch.decode()), np.int32).tobytes()
+        ids = np.fromiter(self.stream(stretch.decode()), np.int32).tobytes()
+        if len(stretch) <= _REMEMBERED_BYTES:
+            self._known_stretches[stretch] = ids
+        return ids
+
+    def _may_follow(self, left: str, right: str) -> bool:
+        verdicts = self._known_pairs[right]
+        if left not in verdicts:
+            verdicts[left] = self._merges_into(left, right)
+        return verdicts[left]
 
     def _merges_into(self, left: str, right: str) -> bool:
         """Whether BPE turns the text of two pieces into just these. ``left`` may be empty."""

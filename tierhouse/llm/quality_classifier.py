@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm import arrays
 from tierhouse.llm.quality_rules import agreed_labels
 from tierhouse.llm.rows import unwrapped, wrapped
-from tierhouse.llm.runtime import ship_package
+from tierhouse.llm.runtime import prepare_workers
 from tierhouse.llm.words import Words, trailing_grams
 
 CHARACTER_GRAMS = (2, 3, 4)
@@ -94,7 +94,7 @@ def score_documents(docs: DataFrame, model: SubwordModel) -> DataFrame:
     like any other. Equal texts score equally, and no rows give no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     # Averaging and the output layer are both linear, so one number per feature gives the log odds.
     log_odds = spark.sparkContext.broadcast(model.embeddings @ np.diff(model.output)[:, 0])
 

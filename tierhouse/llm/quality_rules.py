@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.rows import unwrapped, wrapped
-from tierhouse.llm.runtime import ship_package, stored, workspace
+from tierhouse.llm.runtime import prepare_workers, stored, workspace
 from tierhouse.llm.text_signals import SIGNALS, text_signals
 from tierhouse.operators.joins import lookup
 
@@ -72,7 +72,7 @@ def calibrate(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFr
     a text count once, since they are no new evidence. A null stratum is a stratum of its own.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     measured = _measured(docs, risk).where(f"NOT ({BASE_FAILED})")
     steps = F.array(*(F.ceil(F.expr(rule) * _STEPS) for rule in RULES.values()))
     examples = (
@@ -108,7 +108,7 @@ def apply_rules(docs: DataFrame, cutoffs: DataFrame, risk: Risk = Risk()) -> Dat
     measure exactly at its cutoff passes. Ids play no part, so repeated rows get the same verdict,
     and no rows give no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     group = F.struct(F.col(risk.stratum).cast("string").alias("stratum")).alias("group")
     rows = lookup(
         _measured(docs, risk).withColumn("group", F.struct("stratum")),

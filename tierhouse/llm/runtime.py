@@ -15,14 +15,18 @@ Store = Callable[[DataFrame, str], DataFrame]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _archives = weakref.WeakKeyDictionary()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable by Python workers, once per Spark application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable by Python workers, and keep their batches of text small.
 
-    A library that is itself loaded from an archive was distributed by ``--py-files`` already.
+    Spark's default batch suits narrow rows; a session that has chosen its own size keeps it. A
+    library that is itself loaded from an archive was distributed by ``--py-files`` already.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     context = spark.sparkContext
     if context in _archives or not _PACKAGE.is_dir():
         return

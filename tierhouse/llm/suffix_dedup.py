@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm import arrays
 from tierhouse.llm.rows import unwrapped, wrapped
-from tierhouse.llm.runtime import ship_package, stored, workspace
+from tierhouse.llm.runtime import prepare_workers, stored, workspace
 from tierhouse.llm.suffix_runs import PLACE, Runs, Splitters, SuffixOrder
 from tierhouse.operators.joins import lookup
 from tierhouse.session import shuffle_tasks
@@ -31,7 +31,7 @@ from tierhouse.session import shuffle_tasks
 # corpus that needs more buckets divides each range further, by a hash of the leading token.
 MAX_RANGES = 8192
 _SAMPLES_PER_RANGE = 32
-_CHUNK_BYTES = 1 << 25
+_CHUNK_BYTES = 1 << 24
 
 _SPANS = "array<struct<start: long, end: long>>"
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 1
     and get the same result. No rows give no rows.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = wrapped(
         docs,
         doc=F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)),
@@ -89,7 +89,9 @@ def _repeated_spans(texts: DataFrame, order: SuffixOrder, bucket_bytes: int) ->
     )
 
     def sort_bucket(parcels: pa.Table) -> pa.Table:
-        return _sort_bucket(order, shared.value, folds, parcels)
+        spans = _sort_bucket(order, shared.value, folds, parcels)
+        arrays.release_memory()
+        return spans
 
     return (
         sent.repartitionById((len(splitters.keys) + 1) * folds, "bucket")
@@ -147,6 +149,7 @@ def _chunks(
                 yield order.collapse(parts.pop())
     if parts:
         yield order.collapse(Runs.joined(parts))
+    arrays.release_memory()
 
 
 def _sample(

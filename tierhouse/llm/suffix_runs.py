@@ -28,7 +28,7 @@ PLACE = np.dtype(
 )
 
 _BLOCK_BYTES = 1 << 16
-_SUFFIXES_PER_SORT = 200_000
+_SUFFIXES_PER_SORT = 100_000
 _SIGN = np.uint64(1 << 63)
 
 
