@@ -38,7 +38,8 @@ def text_signals(text: Column) -> Column:
     - ``n_repeat_words``: words in five-word windows that occur twice or more, the first included
     """
     schema = ", ".join(f"{name} long" for name in SIGNALS)
-    return F.arrow_udf(_measure_batch, schema)(text.cast("string"))
+    # Without the mark, a filter on the counts measures each text again, in a second worker.
+    return F.arrow_udf(_measure_batch, schema).asNondeterministic()(text.cast("string"))
 
 
 def _measure_batch(texts: pa.Array) -> pa.Array:
