@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 from tierhouse.llm import arrays
@@ -20,7 +21,8 @@ _SPACE_MARK = "▁"
 # How much worse than the rarest piece an unknown character scores, and how it is shown.
 _UNKNOWN_PENALTY, _UNKNOWN_TEXT = 10.0, " ⁇ "
 
-_REMEMBERED, _REMEMBERED_BYTES = 400_000, 48
+_REMEMBERED, _REMEMBERED_BYTES = 700_000, 48
+_MEMO = pa.schema({"stretch": pa.binary(), "ids": pa.binary()})
 
 
 @dataclass(slots=True)
@@ -76,7 +78,7 @@ class PieceModel:
         self._trie = _trie(dict.fromkeys(self._scores, 0.0) if self._is_bpe else self._scores)
         self._unknown_score = 0.0 if self._is_bpe else min(self._scores.values()) - _UNKNOWN_PENALTY
         self._unspanned = _unspanned_byte_pairs(self._ids)
-        self._known_stretches, self._known_pairs = {}, defaultdict(dict)
+        self._recent, self._known_pairs = pa.record_batch([[], []], schema=_MEMO), defaultdict(dict)
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as a ragged array.
@@ -91,17 +93,7 @@ class PieceModel:
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         stretches = arrays.packed(data, cuts).dictionary_encode()
-        if len(self._known_stretches) > _REMEMBERED:
-            # The stretches that were met first are the likeliest to be common.
-            while len(self._known_stretches) > _REMEMBERED * 3 // 4:
-                self._known_stretches.popitem()
-        if sum(map(len, self._known_pairs.values())) > 2 * _REMEMBERED:
-            self._known_pairs.clear()
-        encoded = [
-            self._known_stretches.get(stretch) or self._encode_stretch(stretch)
-            for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        in_order = pa.array(encoded, pa.large_binary()).take(stretches.indices)
+        in_order = self._encode_distinct(stretches.dictionary).take(stretches.indices)
         ids, id_offsets = arrays.unpacked(in_order, np.int32)
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
@@ -164,11 +156,23 @@ class PieceModel:
             return self._normalizer.normalize(text).replace(_SPACE_MARK, " ")
         return text and self._prefix + text
 
-    def _encode_stretch(self, stretch: bytes) -> bytes:
-        ids = np.fromiter(self.stream(stretch.decode()), np.int32).tobytes()
-        if len(stretch) <= _REMEMBERED_BYTES:
-            self._known_stretches[stretch] = ids
-        return ids
+    def _encode_distinct(self, stretches: pa.Array) -> pa.Array:
+        """The packed ids of each stretch. Those met most recently are remembered."""
+        places = pc.index_in(self._recent["stretch"], stretches)
+        recalled, found = self._recent.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(stretches)), found)
+        ids = [
+            np.fromiter(self.stream(stretch.decode()), np.int32).tobytes()
+            for stretch in stretches.take(missing).to_numpy(zero_copy_only=False)
+        ]
+        new = pa.record_batch([stretches.take(missing), ids], schema=_MEMO)
+        short = new.filter(pc.binary_length(new["stretch"]).to_numpy() <= _REMEMBERED_BYTES)
+        older = self._recent.filter(places.is_null())
+        self._recent = pa.concat_batches([recalled, short, older])[:_REMEMBERED]
+        if sum(map(len, self._known_pairs.values())) > _REMEMBERED:
+            self._known_pairs.clear()
+        encoded = pa.concat_arrays([recalled["ids"], new["ids"]])
+        return encoded.take(np.argsort(np.concatenate([found, missing])))
 
     def _may_follow(self, left: str, right: str) -> bool:
         verdicts = self._known_pairs[right]
