@@ -1,7 +1,7 @@
 """The measure library: worked examples, and any request against a cell-by-cell evaluation."""
 
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -79,6 +79,32 @@ def test_title_rounds_halves_up_and_shows_no_amount_without_sales(spark):
     )
 
 
+def test_calendar_attributes_give_each_cell_its_own_days(spark):
+    sales = [("2023-03-06", 1), ("2023-07-03", 20), ("2024-03-04", 300), ("2024-03-06", 4000)]
+    model, fiscal = SalesModel(facts(spark, *sales)), Filters({"fiscal_year": [2024]})
+    titles = evaluate(model, Request(["title"], ["year_month"], filters=Filters({"year": [2024]})))
+    assert_rows(titles, [("2024-03", "Sales Dashboard - March 2024  |  Revenue: $4,300")])
+
+    quarters = evaluate(model, Request(["revenue_ytd"], ["year"], Grain.QUARTER, fiscal))
+    assert quarters.columns == ["year", "quarter", "revenue_ytd"]
+    assert_rows(quarters, [(2023, 3, 21), (2023, 4, 21), (2024, 1, 4300), (2024, 2, 4300)])
+
+    weekdays = evaluate(model, Request(["total_revenue", "revenue_py"], ["day_name"], None, fiscal))
+    assert_rows(weekdays, [("Monday", 320, None), ("Wednesday", 4000, 1)])
+    months = Request(["total_orders"], [], Grain.MONTH, Filters({"year": [2024]}), show_empty=True)
+    assert evaluate(model, months).count() == 12
+
+
+def test_part_of_a_month_gets_its_part_of_the_target(spark):
+    lines = local_frame(spark, [("2024-01", "EAST", None, 310)], schemas.REVENUE_TARGETS)
+    model = SalesModel(facts(spark, ("2024-01-20", 110)), targets=lines)
+    sliced = Filters(dates=days("2024-01-11", "2024-01-20"))
+    measures = ["target_revenue", "rag_status"]
+    assert_rows(evaluate(model, Request(measures, filters=sliced)), [(100, GREEN)])
+    weekends = evaluate(model, Request(measures, ["is_weekend"]))
+    assert_rows(weekends, [(True, 80, GREEN), (False, 230, RED)])
+
+
 def test_filter_scopes_combine_to_what_all_of_them_keep():
     report = Filters({"region": ["EAST", "WEST"]}, DateRange.year(2024))
     page = Filters({"region": ["WEST", "NORTH"], "segment": [None]}, DateRange.year(2024, 7))
@@ -96,7 +122,7 @@ def test_an_unmapped_user_sees_neither_facts_nor_targets(spark, odd_dir):
     [
         ({"measures": ["profit"]}, "Choose measures"),
         ({"measures": ["customer_revenue_rank"]}, "needs customer_name"),
-        ({"measures": ["revenue_ytd"], "by": ["year_month"]}, "use a grain"),
+        ({"measures": ["revenue_ytd"], "filters": Filters({"year": [1999]})}, "no day"),
         ({"measures": ["total_revenue"], "by": ["colour"]}, "no attribute named colour"),
         ({"measures": ["rag_status"]}, "need the targets"),
         ({"measures": ["title"], "user": "east"}, "region dimension"),
@@ -147,10 +173,12 @@ def cell_by_cell(data_dir, request):
         LEFT JOIN dim_product USING (product_id) LEFT JOIN dim_region USING (region)
         WHERE {visible}"""
     lines = f"""
-        SELECT region, territory, target_revenue AS amount, (year_month || '-01')::DATE AS sale_date
+        SELECT region, territory, sum(target_revenue) AS amount,
+               (year_month || '-01')::DATE AS sale_date
         FROM revenue_targets LEFT JOIN dim_region USING (region)
-        WHERE {visible} AND region IS NOT NULL AND length(year_month) = 7"""
+        WHERE {visible} AND region IS NOT NULL AND length(year_month) = 7 GROUP BY ALL"""
     sales, lines = (run_sql(data_dir, sql).to_pylist() for sql in (sales, lines))
+    lines = [share for line in lines for share in daily_shares(line)]
 
     slicers, selected = request.filters.values, CALENDAR & request.filters.dates
     targets_make_cells = set(request.by) <= {"region", "territory"} and not request.show_empty
@@ -168,6 +196,17 @@ def cell_by_cell(data_dir, request):
                 yield *group, *labels, *(figures[name] for name in request.measures)
 
 
+def daily_shares(line):
+    first, amount = line["sale_date"], line["amount"]
+    length = Grain.MONTH.end(first).day
+    for day in range(length):
+        due = [
+            ((amount or Decimal(0)) * passed / length).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            for passed in (day, day + 1)
+        ]
+        yield line | {"sale_date": first.replace(day=day + 1), "amount": amount and due[1] - due[0]}
+
+
 def cell_figures(sales, lines, period, everything, regional):
     cell = during(sales, period)
     revenue, target = total(cell), total(during(lines, period))

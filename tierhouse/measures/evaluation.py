@@ -1,11 +1,12 @@
 """Answering a report visual's request with one DataFrame."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.measures.calendar_cells import CalendarCells
 from tierhouse.measures.formulas import (
     BASE,
     MEASURES,
@@ -16,11 +17,18 @@ from tierhouse.measures.formulas import (
     inputs_of,
     read_measure,
 )
-from tierhouse.measures.model import DATE_ATTRIBUTES, NO_FILTERS, Filters, SalesModel
+from tierhouse.measures.model import (
+    DATE_ATTRIBUTES,
+    MONTH_ATTRIBUTES,
+    NO_FILTERS,
+    Filters,
+    SalesModel,
+)
 from tierhouse.measures.timeline import PERIOD, Timeline, revenue_over_spans
-from tierhouse.operators.joins import fits_broadcast, join_groups, side_by_side
+from tierhouse.operators.joins import fits_broadcast, join_groups, side_by_side, union_all
 from tierhouse.operators.ranking import with_rank
 from tierhouse.periods import Grain
+from tierhouse.star import CALENDAR_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -31,6 +39,9 @@ class Request:
     selected period appears for each group that has facts at any date. A grain or a date slicer
     goes through the calendar, and so leaves out the facts beyond it. ``user`` turns on row
     security, which no measure lifts.
+
+    Calendar attributes may group and slice too. Time measures then start from the days that are
+    left to a cell, and a cell with part of a month gets that part of its target.
     """
 
     measures: Sequence[str]
@@ -47,12 +58,6 @@ class Request:
         for name in RANKS.keys() & set(self.measures):
             if RANKS[name] not in self.by:
                 raise ValueError(f"{name} needs {RANKS[name]} among the grouping attributes")
-        dated = DATE_ATTRIBUTES.intersection([*self.by, *self.filters.values])
-        if dated and SPANS.keys() & inputs_of(self.measures):
-            raise ValueError(
-                f"Time measures move through the calendar and cannot keep to {min(dated)}; "
-                "use a grain and a date slicer instead"
-            )
 
 
 def evaluate(model: SalesModel, request: Request) -> DataFrame:
@@ -62,28 +67,56 @@ def evaluate(model: SalesModel, request: Request) -> DataFrame:
     return _Evaluation(model, request).result()
 
 
+def evaluate_by_each(model: SalesModel, request: Request, attributes: Sequence[str]) -> DataFrame:
+    """Stack the request's cells by each further ``attribute``, whose value is their ``member``."""
+
+    def by(attribute: str) -> DataFrame:
+        cells = evaluate(model, replace(request, by=[attribute, *request.by]))
+        member = F.col(attribute).cast("string").alias("member")
+        return cells.select(F.lit(attribute).alias("attribute"), member, *cells.columns[1:])
+
+    return union_all(map(by, attributes))
+
+
 class _Evaluation:
     """The steps from facts to cells. Each runs only if a requested measure needs it."""
 
     def __init__(self, model: SalesModel, request: Request):
         self.request = request
         self.needed = inputs_of(request.measures)
-        self.keys = [*request.by, PERIOD]
-        self.timeline = Timeline(model.calendar & request.filters.dates, request.grain)
+        self.dated = DATE_ATTRIBUTES.intersection([*request.by, *request.filters.values])
+        needs_days = request.show_empty or self.needed & {*SPANS, "_last_day"}
+        if self.dated and needs_days:
+            # The calendar attributes become part of the period, and are read from its last day.
+            self.by = [name for name in request.by if name not in self.dated]
+            attributes = [name for name in request.by if name in self.dated]
+            self.timeline = CalendarCells.of(
+                model.facts.sparkSession, model.calendar, attributes, request.filters, request.grain
+            )
+        else:
+            self.by = list(request.by)
+            self.timeline = Timeline(model.calendar & request.filters.dates, request.grain)
         if not self.timeline.days.days:
             raise ValueError("The date slicer selects no day of the calendar")
+        self.keys = [*self.by, PERIOD]
         self.period = self.timeline.period_of("sale_date")
         self.model = model
-        on_calendar = request.grain or request.filters.dates
+        on_calendar = request.grain or request.filters.dates or (self.dated and needs_days)
         self.selection = request.filters.during(self.timeline.days if on_calendar else None)
 
     def result(self) -> DataFrame:
         cells = self._with_ranks(self._with_denominators(self._cells()))
-        return cells.withColumn("_last_day", self.timeline.last_day()).select(
-            *self.request.by,
-            *self.timeline.labels("_last_day"),
-            *map(read_measure, self.request.measures),
-        )
+        cells = cells.withColumns(dict.fromkeys(("day", "_last_day"), self.timeline.last_day()))
+        by = [
+            name if name in self.by else F.expr(CALENDAR_COLUMNS.get(name, "day")).alias(name)
+            for name in self.request.by
+        ]
+        labels = [
+            F.expr(CALENDAR_COLUMNS[name]).alias(name)
+            for name in self.timeline.labels
+            if name not in self.request.by
+        ]
+        return cells.select(*by, *labels, *map(read_measure, self.request.measures))
 
     def _cells(self) -> DataFrame:
         """Every aggregate that the measures need, by cell."""
@@ -114,22 +147,24 @@ class _Evaluation:
             facts = by_period.rows(self.keys, self.selection)
             parts.append(facts.groupBy(*self.keys).agg(*map(base_measure, base)))
         if spans:
-            by = self.request.by
-            parts.append(revenue_over_spans(self.model, by, self.selection, self.timeline, spans))
+            undated = self.selection.undated()
+            parts.append(revenue_over_spans(self.model, self.by, undated, self.timeline, spans))
         return parts
 
     def _targets(self) -> DataFrame:
         """Targets by those keys, and under those filters, that reach them: regions and dates."""
-        lines, attributes = self.model.of_targets()
+        runs = (run for period in self.timeline.periods for run in period.runs)
+        whole_months = self.dated <= MONTH_ATTRIBUTES and all(run.is_whole_months for run in runs)
+        lines, attributes = self.model.of_targets(by_day=not whole_months)
         keys = [key for key in self.keys if key in attributes or key == PERIOD]
         rows = lines.with_attribute(PERIOD, self.period).rows(keys, self.selection.on(attributes))
         return rows.groupBy(*keys).agg(F.sum(TARGET).cast("decimal(38,2)").alias(TARGET))
 
     def _grid(self) -> DataFrame:
         """Every period for every group that has facts at any date."""
-        by = self.request.by
+        by = self.by
         if by:
-            groups = self.model.rows(by, self.selection.during(None)).select(*by).distinct()
+            groups = self.model.rows(by, self.selection.undated()).select(*by).distinct()
         else:
             groups = self.model.facts.sparkSession.range(0, 1, numPartitions=1)
         periods = f"explode(sequence(0, {len(self.timeline.periods) - 1})) AS {PERIOD}"

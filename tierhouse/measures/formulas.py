@@ -83,6 +83,7 @@ DERIVED = {
     "revenue_vs_target": Derived(growth, ("total_revenue", TARGET)),
     "rag_status": Derived(target_status, ("total_revenue", TARGET)),
     "title": Derived(title, ("total_revenue", "_last_day")),
+    "last_date": Derived(lambda day: day, ("_last_day",)),
 }
 
 MEASURES = (*BASE, *SPANS, *RANKS, TARGET, *DERIVED)

@@ -16,6 +16,10 @@ from tierhouse.periods import DateRange
 from tierhouse.star import CALENDAR, CALENDAR_COLUMNS, calendar_days
 
 DATE_ATTRIBUTES = frozenset({"sale_date", *CALENDAR_COLUMNS})
+# Those of them that are the same on every day of a month.
+MONTH_ATTRIBUTES = frozenset(
+    {"year", "quarter", "month_num", "month_name", "month_short", "year_month", "fiscal_year"}
+)
 
 # Attributes taken from the fact's own date, so facts outside the calendar have them too.
 _FROM_SALE_DATE = {"year": F.year, "year_month": year_month}
@@ -46,6 +50,10 @@ class Filters:
         kept = {name: allowed for name, allowed in self.values.items() if name in attributes}
         return replace(self, values=kept)
 
+    def undated(self) -> Self:
+        """The same filters without the date slicer and without those on calendar attributes."""
+        return self.on(self.values.keys() - DATE_ATTRIBUTES).during(None)
+
     def condition(self) -> Column:
         """True in the rows that pass."""
         tests = [_is_among(name, allowed) for name, allowed in self.values.items()]
@@ -126,12 +134,17 @@ class SalesModel:
         """The model with one more attribute, computed from the columns of the facts."""
         return replace(self, facts=self.facts.withColumn(name, value))
 
-    def of_targets(self) -> tuple[Self, set[str]]:
-        """A model of the target lines, each dated the first of its month, and its attributes."""
+    def of_targets(self, by_day: bool = False) -> tuple[Self, set[str]]:
+        """A model of the target lines, each dated the first of its month, and its attributes.
+
+        With ``by_day``, a month's target is spread evenly over its days, in cents that add up.
+        """
         if self.targets is None:
             raise ValueError("Target measures need the targets table")
         lines = self.targets.dropna(subset=["year_month", "region"])
         dated = lines.withColumn("sale_date", parse_date(F.expr("year_month || '-01'")))
+        if by_day:
+            dated = _prorated(dated)
         regional = ["region"] if self.regions is None else self.regions.columns
         model = SalesModel(dated, regions=self.regions, calendar=self.calendar)
         return model, {*regional, *DATE_ATTRIBUTES}
@@ -159,6 +172,16 @@ class SalesModel:
         return self.facts.withColumns(own), dimensions
 
 
+def _prorated(lines: DataFrame) -> DataFrame:
+    months = lines.groupBy("region", "sale_date").agg(F.expr("sum(target_revenue) AS whole"))
+    days = months.withColumn("days", F.expr("day(last_day(sale_date))"))
+    return days.selectExpr("*", "explode(sequence(1, days)) AS day").selectExpr(
+        "region",
+        "date_add(sale_date, day - 1) AS sale_date",
+        "round(whole * day / days, 2) - round(whole * (day - 1) / days, 2) AS target_revenue",
+    )
+
+
 def _is_among(name: str, allowed: Collection) -> Column:
     listed = F.col(name).isin([value for value in allowed if value is not None])
     return listed | F.isnull(name) if None in allowed else listed

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.dates import month_number, year_month
+from tierhouse.functions.dates import month_number
 from tierhouse.measures.model import Filters, SalesModel
 from tierhouse.operators.running import running_totals
 from tierhouse.periods import DateRange, Grain
@@ -20,6 +20,13 @@ from tierhouse.sources.frames import local_frame
 
 PERIOD = "_period"
 
+_LABELS = {
+    Grain.DAY: ("date",),
+    Grain.MONTH: ("year_month",),
+    Grain.QUARTER: ("year", "quarter"),
+    Grain.YEAR: ("year",),
+}
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -52,18 +59,10 @@ class Timeline:
         end = F.last_day(F.add_months(origin, F.col(PERIOD) * self.grain.months))
         return F.least(end, F.lit(self.days.last))
 
-    def labels(self, day: str) -> list[Column]:
-        """The columns that name the period which holds a day."""
-        match self.grain:
-            case Grain.DAY:
-                return [F.col(day).alias("date")]
-            case Grain.MONTH:
-                return [year_month(day).alias("year_month")]
-            case Grain.QUARTER:
-                return [F.year(day).alias("year"), F.quarter(day).alias("quarter")]
-            case Grain.YEAR:
-                return [F.year(day).alias("year")]
-        return []
+    @property
+    def labels(self) -> tuple[str, ...]:
+        """The calendar columns that name a period."""
+        return _LABELS.get(self.grain, ())
 
 
 def revenue_over_spans(
@@ -80,7 +79,7 @@ def revenue_over_spans(
     whose spans all hold no facts are left out.
     """
     spans = {name: list(map(rule, timeline.periods)) for name, rule in span_rules.items()}
-    every = [span for by_period in spans.values() for span in by_period]
+    every = [run for by_period in spans.values() for span in by_period for run in span.runs]
     reach = DateRange(min(s.first for s in every), max(s.last for s in every)) & model.calendar
     unit = Grain.MONTH if all(span.is_whole_months for span in every) else Grain.DAY
 
@@ -91,7 +90,8 @@ def revenue_over_spans(
         # keeps Spark from merging partitions that only look small.
         sums = sums.repartition(shuffle_tasks(sums.sparkSession), *by)
     runs = list(_runs([unit.start(part.first) for part in reach.split(unit)], spans))
-    add_up = _by_running_total if timeline.grain is Grain.DAY else _by_copying
+    is_daily = all(period.runs[0].first == period.runs[-1].last for period in timeline.periods)
+    add_up = _by_running_total if is_daily else _by_copying
     return add_up(sums, by, list(spans), runs)
 
 
@@ -104,12 +104,19 @@ class _Run(NamedTuple):
 
 
 def _runs(units: Sequence[date], spans: Mapping[str, Sequence[DateRange]]) -> Iterator[_Run]:
-    """Spans only move forward as the periods do, so those that hold a unit follow each other."""
+    """Where spans only move forward as the periods do, those that hold a unit follow each other."""
     for measure, by_period in spans.items():
-        firsts, lasts = [span.first for span in by_period], [span.last for span in by_period]
-        for unit in units:
-            if periods := range(bisect_left(lasts, unit), bisect_right(firsts, unit)):
-                yield _Run(measure, unit, periods)
+        firsts = [run.first for span in by_period for run in span.runs]
+        lasts = [run.last for span in by_period for run in span.runs]
+        if len(firsts) == len(by_period) and firsts == sorted(firsts) and lasts == sorted(lasts):
+            for unit in units:
+                if periods := range(bisect_left(lasts, unit), bisect_right(firsts, unit)):
+                    yield _Run(measure, unit, periods)
+            continue
+        for period, span in enumerate(by_period):
+            for run in span.runs:
+                for unit in units[bisect_left(units, run.first) : bisect_right(units, run.last)]:
+                    yield _Run(measure, unit, range(period, period + 1))
 
 
 def _by_copying(

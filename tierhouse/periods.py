@@ -1,6 +1,7 @@
 """Ranges of calendar days and the month arithmetic on them."""
 
 from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from enum import StrEnum
@@ -63,6 +64,11 @@ class DateRange:
         """Whether the range begins and ends with a month."""
         return self.first.day == 1 and self.last == Grain.MONTH.end(self.last)
 
+    @property
+    def runs(self) -> tuple[Self]:
+        """The range as the stretches of a ``DaySet``."""
+        return (self,)
+
     def split(self, grain: Grain) -> list[Self]:
         """The range's periods in order. The first and the last may be partial."""
         periods, first = [], self.first
@@ -90,6 +96,34 @@ class DateRange:
         return DateRange(before + ONE_DAY, self.last)
 
 
+@dataclass(frozen=True)
+class DaySet:
+    """Days that need not adjoin, such as all Mondays of a year, as stretches in order."""
+
+    runs: tuple[DateRange, ...]
+
+    @classmethod
+    def of(cls, days: Iterable[date]) -> Self:
+        """The set of some days, given in order."""
+        runs = []
+        for day in days:
+            adjoins = runs and runs[-1].last + ONE_DAY == day
+            runs.append(DateRange(runs.pop().first if adjoins else day, day))
+        return cls(tuple(runs))
+
+    def to_date(self, grain: Grain) -> DateRange:
+        """From the start of the last day's month, quarter or year through that day."""
+        return self.runs[-1].to_date(grain)
+
+    def shifted(self, months: int) -> Self:
+        """Every stretch some months away. Stretches may then share the last day of a month."""
+        return DaySet(tuple(run.shifted(months) for run in self.runs))
+
+    def trailing(self, months: int) -> DateRange:
+        """The months that end with the last day."""
+        return self.runs[-1].trailing(months)
+
+
 def add_months(day: date, months: int) -> date:
     """The same day number in another month, or that month's last day if it is shorter."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)

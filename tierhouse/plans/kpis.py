@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.measures import Filters, Request, evaluate
+from tierhouse.measures.evaluation import evaluate_by_each
 from tierhouse.measures.formulas import BASE
 from tierhouse.measures.visuals import matrix_with_subtotals, top_members
 from tierhouse.periods import DateRange, Grain
@@ -52,6 +53,21 @@ def kpi_ad_hoc_request(
     return evaluate(read_model(spark, data_dir, *parts), request)
 
 
+def kpi_calendar_attributes(
+    spark: SparkSession, data_dir: str, fiscal_year: int = REPORT_YEAR
+) -> DataFrame:
+    """The time measures of a fiscal year by month, by week and by weekday, for every region.
+
+    A cell's days need not adjoin. Totals to date and rolling totals end on the last of them, and
+    the comparison moves each of them back a year.
+    """
+    measures = ("last_date", "total_revenue", *TO_DATE, *ROLLING, "revenue_py", "revenue_yoy_pct")
+    slicer = Filters({"fiscal_year": [fiscal_year]})
+    request = Request(measures, ["region"], filters=slicer, show_empty=True)
+    attributes = ("year_month", "week_of_year", "day_name")
+    return evaluate_by_each(read_model(spark, data_dir), request, attributes)
+
+
 def kpi_base_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, units, customers and average order value by month and region.
 

@@ -150,3 +150,27 @@ KPI_MATRIX_SUBTOTALS = f"""
                     )::INTEGER AS fiscal_year
           FROM {FACTS} LEFT JOIN dim_product USING (product_id))
     GROUP BY CUBE (fiscal_year, region, category) HAVING count(*) > 0"""
+
+_ROLLING_FROM = """if(last_date = last_day(last_date), last_day(last_date - INTERVAL {0} MONTH),
+                      last_date - INTERVAL {0} MONTH)"""
+
+KPI_CALENDAR_ATTRIBUTES = f"""
+    WITH members AS (
+        SELECT date, unnest(['year_month', 'week_of_year', 'day_name']) AS attribute,
+               unnest([strftime(date, '%Y-%m'), week(date)::VARCHAR, dayname(date)]) AS member
+        FROM {_DAYS} WHERE date BETWEEN DATE '2023-07-01' AND DATE '2024-06-30'),
+    cells AS (
+        SELECT attribute, member, region, max(date) AS last_date, list(date) AS own,
+               list((date - INTERVAL 1 YEAR)::DATE) AS earlier
+        FROM members, (SELECT DISTINCT region FROM {FACTS}) GROUP BY ALL),
+    daily AS (SELECT region, sale_date, sum(amount) AS amount FROM {FACTS} GROUP BY ALL)
+    SELECT attribute, member, c.region, last_date,
+           sum(amount) FILTER (list_contains(own, sale_date)) AS total_revenue,
+           sum(amount) FILTER (sale_date >= date_trunc('month', last_date)) AS revenue_mtd,
+           sum(amount) FILTER (sale_date >= date_trunc('quarter', last_date)) AS revenue_qtd,
+           sum(amount) FILTER (sale_date >= date_trunc('year', last_date)) AS revenue_ytd,
+           sum(amount) FILTER (sale_date > {_ROLLING_FROM.format(3)}) AS rolling_3m_revenue,
+           sum(amount) FILTER (sale_date > {_ROLLING_FROM.format(12)}) AS rolling_12m_revenue,
+           sum(amount) FILTER (list_contains(earlier, sale_date)) AS revenue_py, {_YOY}
+    FROM cells c LEFT JOIN daily d ON c.region = d.region AND sale_date <= last_date
+    GROUP BY 1, 2, 3, 4"""
