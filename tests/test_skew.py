@@ -85,6 +85,13 @@ def test_banded_rank_equals_a_window_rank(skewed, keys, dense):
     assert_rows(with_rank(rows, keys, "score", "rank", dense), rows.withColumn("rank", plain))
 
 
+def test_tied_rows_are_ranked_in_many_tasks(skewed, configure, no_broadcast):
+    configure("spark.sql.adaptive.enabled", "false")
+    ranked = with_rank(skewed, [], "key", "rank").withColumn("task", F.spark_partition_id())
+    sizes = ranked.groupBy("task").agg(F.count("rank").alias("rows")).collect()
+    assert max(row.rows for row in sizes) < ROWS / 4
+
+
 def test_overlapping_distinct_counts_equal_counting_the_copied_rows(skewed):
     def with_divisors(cells):
         divisors = "explode(filter(sequence(1, 12), divisor -> cell % divisor = 0)) AS divisor"

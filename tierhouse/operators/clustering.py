@@ -1,5 +1,6 @@
 """Grouping rows by similarity with Spark's k-means."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,8 @@ _MAX_ITERATIONS = 100
 # Fitting stops when no centre moves further than this many standard deviations.
 _TOLERANCE = 0.005
 
+_log = logging.getLogger(__name__)
+
 
 def with_cluster(rows: DataFrame, features: Sequence[Column], k: int, name: str) -> DataFrame:
     """Add a cluster number below ``k``, learned from features scaled to mean 0 and variance 1.
@@ -37,4 +40,6 @@ def with_cluster(rows: DataFrame, features: Sequence[Column], k: int, name: str)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == k or used == points.select("_point").distinct().count():
             break
+    else:
+        _log.warning("Only %d of %d clusters have members after %d fits", used, k, len(_SEEDS))
     return model.transform(points).drop("_point")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.skew import crowded_groups, in_groups, salt_count, salt_of
 
-_SMALL_ROWS = 100_000
+_SMALL_ROWS, _SMALL_BYTES = 100_000, 10 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,13 +23,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = _SMALL_ROWS) -> DataFrame:
-    """Compute a narrow summary now, and mark it for broadcast if it proves to have few rows.
+    """Compute a narrow summary now, and broadcast it if it proves small in rows and bytes.
 
     Spark cannot foresee that an aggregate of a large table is tiny, and would shuffle the other
     side of the join before it found out. A longer summary is returned as it came.
     """
     head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > _SMALL_BYTES:
         return summary
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import join_groups
+from tierhouse.operators.skew import salt_count
 
 # A band spans one percent of its values' size, so all 38-digit decimals fit in 18,000 bands.
 _BANDS_PER_E_FOLD = 100
@@ -18,12 +19,17 @@ def with_rank(
 
     The rank is 1 plus the number of greater distinct values or, if not ``dense``, of rows with a
     greater value. Ties are collapsed first. The distinct values are then ranked within narrow
-    bands, each band in whichever task, and shifted by the weight of the bands above.
+    bands, each band in whichever task, and shifted by the weight of the bands above. Tied rows
+    fetch their rank in salted shares, so they do not meet in one task either.
     """
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    salted = rows.withColumn(
+        "_share", F.pmod(F.xxhash64("*"), F.lit(salt_count(rows.sparkSession)))
+    )
+    shares = salted.groupBy(*keys, value, "_share").agg(F.count("*").alias("_rows"))
     levels = (
-        rows.groupBy(*keys, value)
-        .agg((F.lit(1) if dense else F.count("*")).alias("_weight"))
+        shares.groupBy(*keys, value)
+        .agg((F.lit(1) if dense else F.sum("_rows")).alias("_weight"))
         .withColumn("_band", band)
     )
     in_band = [*keys, "_band"]
@@ -35,7 +41,8 @@ def with_rank(
     placed = levels.withColumn("_above_level", _weight_above(in_band, value))
     rank = F.when(F.isnotnull(value), F.expr("_above_band + _above_level + 1"))
     ranks = join_groups(placed, bands, in_band).select(*keys, value, rank.alias(name))
-    return join_groups(rows, ranks, [*keys, value])
+    ranked_shares = join_groups(shares.drop("_rows"), ranks, [*keys, value])
+    return join_groups(salted, ranked_shares, [*keys, value, "_share"]).drop("_share")
 
 
 def top_per_group(

@@ -125,7 +125,12 @@ def missed_by_watermark(landed: DataFrame, content: Sequence[str], column: str)
     rows = landed.join(broadcast_if_small(batches), "_batch_id")
     rows = rows.withColumn("_content", F.struct(*content))
     missed = rows.where(F.isnull(column) | (F.col(column) <= F.col("watermark")))
-    first_seen = rows.groupBy("_content").agg(F.expr("min(_turn) AS _first_turn"))
+    # Only rows that may equal a missed one are shuffled whole.
+    suspects = broadcast_if_small(missed.select(F.xxhash64("_content").alias("_hash")).distinct())
+    alike = lookup(
+        rows.withColumn("_hash", F.xxhash64("_content")), suspects, ["_hash"], "left_semi"
+    )
+    first_seen = alike.groupBy("_content").agg(F.expr("min(_turn) AS _first_turn"))
     reason = (
         F.when(F.isnull(column), "no_watermark")
         .when(F.expr("_first_turn < _turn"), "redelivered")

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.joins import lookup
 from tierhouse.operators.ranking import top_k, top_per_group, with_rank
 from tierhouse.session import shuffle_tasks
 
@@ -49,7 +50,7 @@ def similar_index_pairs(catalog: DataFrame) -> DataFrame:
     blocks = indexes.groupBy(*_INDEX_KIND).agg(
         F.expr(f"if(count(*) > 1, ceil(count(*) / {_INDEXES_PER_BLOCK}), NULL) AS blocks")
     )
-    dealt = indexes.join(blocks.dropna(), list(_INDEX_KIND)).selectExpr(
+    dealt = lookup(indexes, blocks.dropna(), _INDEX_KIND, "inner").selectExpr(
         "*", "pmod(xxhash64(index_id), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
     )
     tile = [*_INDEX_KIND, "block1", "block2"]
