@@ -45,14 +45,28 @@ def test_the_jobs_chain_from_source_to_gold(run, load, customers):
     assert "nightly" in run("health")
 
 
-def test_the_upkeep_jobs_work_on_what_a_nightly_run_left(run, lake, load, customers):
+def test_the_upkeep_jobs_work_on_what_a_nightly_run_left(run, lake, load, customers, odd_dir):
     assert "Published: 19000101T" in run("nightly", SOURCE, *load, *customers)
-    assert "Refreshed: 2024-01, 2024-02, 2026-01" in run("refresh", SOURCE, "--since", "2026-01-01")
-    assert "Refreshed: nothing" in run("refresh", SOURCE, "--since", "2026-01-02")
+    assert "Refreshed: nothing" in run("refresh", SOURCE)
     assert f"holds {lake.silver(SOURCE).read().count()} versions" in run("repair", SOURCE)
+    assert "Refreshed: 2024-01, 2024-02, 2026-01" in run("refresh", SOURCE)
     assert "and held" in run("promote", SOURCE, *customers)
     assert "year_range" in run("distribute", SOURCE)
 
+    run("dimensions", "--from", odd_dir)
+    output = f"{lake.root}/cells"
+    main(
+        ["measure", lake.root, "total_units_sold", "--gold", "--by", "segment", "--output", output]
+    )
+    units = lake.gold("agg_sales_monthly").read().selectExpr("sum(total_units)")
+    assert_rows(lake.spark.read.parquet(output).selectExpr("sum(total_units_sold)"), units)
+
+
+def test_a_full_load_takes_sinks_and_their_schemas(run, lake, odd_dir):
+    sink = ["--sink", "dim_region", "bronze/areas", "--schema", "dim_region", "region varchar(1)"]
+    assert "SUCCESS, 4 rows" in run("full-load", "dim_region", "--from", odd_dir, *sink)
+    assert_rows(lake.bronze("areas").read().selectExpr("max(length(region))"), [(1,)])
+
 
 def test_an_extracted_table_is_merged_on_its_key(run, odd_dir):
     for batch in ("1", "2"):

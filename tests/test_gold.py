@@ -95,18 +95,19 @@ def test_a_failing_candidate_leaves_the_published_facts_in_place(spark, lake, cu
     with pytest.raises(QualityGateError, match="Future sale_date"):
         publish_checked(lake, facts(spark, ("2030-01-01", 7)), customers, RUN)
     assert_rows(lake.gold(gold.FACT_TABLE).read().select("revenue"), [(5,)])
+    assert_rows(lake.gold(gold.MONTHLY_TABLE).read().select("total_revenue"), [(5,)])
 
 
 def test_a_refresh_empties_a_month_without_facts_and_leaves_other_files_alone(spark, lake):
-    table = monthly_refresh.by_month_table(lake)
+    table = lake.gold(gold.MONTHLY_TABLE)
 
     def march_files():
         return [path for path in table.read().inputFiles() if "2024-03" in path]
 
-    monthly_refresh.store_all_months(lake, facts(spark, ("2024-01-05", 1), ("2024-03-05", 3)), RUN)
+    gold.publish_monthly(lake, facts(spark, ("2024-01-05", 1), ("2024-03-05", 3)), RUN)
     before = march_files()
     moved = facts(spark, ("2024-02-05", 1), ("2024-03-05", 3))
-    monthly_refresh.refresh_months(lake, moved, {"2024-01", "2024-02"}, RUN)
+    monthly_refresh.refresh_aggregate(lake, moved, {"2024-01", "2024-02"}, RUN)
 
     stored = spark.table(table.name).select("year_month", "total_revenue")
     assert_rows(stored, [("2024-02", 1), ("2024-03", 3)])
@@ -115,23 +116,33 @@ def test_a_refresh_empties_a_month_without_facts_and_leaves_other_files_alone(sp
 
 def test_the_months_of_placeholder_dates_can_be_refreshed(spark, lake):
     sales = facts(spark, ("0001-01-01", 1), ("9999-12-31", 2))
-    monthly_refresh.refresh_months(lake, sales, {"0001-01", "9999-12"}, RUN)
-    stored = monthly_refresh.by_month_table(lake).read().select("year_month", "total_revenue")
+    monthly_refresh.refresh_aggregate(lake, sales, {"0001-01", "9999-12"}, RUN)
+    stored = lake.gold(gold.MONTHLY_TABLE).read().select("year_month", "total_revenue")
     assert_rows(stored, [("0001-01", 1), ("9999-12", 2)])
 
 
-def test_a_refresh_since_an_instant_follows_a_sale_out_of_one_month_into_another(spark, lake):
+def test_a_refresh_follows_a_sale_into_another_month_and_survives_a_stop(spark, lake, monkeypatch):
     def merge_and_refresh(day, *changes):
         run = Run(day, at(day))
         run_silver(lake, "dbo.sales", run, landed(spark, *changes))
-        return monthly_refresh.refresh_since(lake, lake.silver("dbo.sales").read(), run.now, run)
+        return monthly_refresh.refresh_gold(lake, "dbo.sales", run)
 
+    fact, monthly = lake.gold(gold.FACT_TABLE), lake.gold(gold.MONTHLY_TABLE)
     march = {"sale_id": "s2", "sale_date": "2024-03-01"}
     assert merge_and_refresh("2024-04-01", {}, march) == {"2024-01", "2024-03"}
-    moved = {"sale_date": "2024-02-29", "quantity": "2"}
-    assert merge_and_refresh("2024-04-02", moved, march) == {"2024-01", "2024-02"}
-    stored = monthly_refresh.by_month_table(lake).read().select("year_month", "total_units")
-    assert_rows(stored, [("2024-02", 2), ("2024-03", 1)])
+    march_files = fact.read_parts(["2024-03"]).inputFiles()
+
+    moved, touch = {"sale_date": "2024-02-29", "quantity": "2"}, files.touch
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "touch", lambda *to: stop() if monthly.path in to[1] else touch(*to))
+        merge_and_refresh("2024-04-02", moved, march)
+    assert monthly_refresh.refresh_gold(lake, "dbo.sales", RUN) == {"2024-01", "2024-02"}
+    assert monthly_refresh.refresh_gold(lake, "dbo.sales", RUN) == set()
+
+    expected = [("2024-02", 2), ("2024-03", 1)]
+    assert_rows(spark.table(monthly.name).select("year_month", "total_units"), expected)
+    assert_rows(spark.table(fact.name).select("year_month", "quantity"), expected)
+    assert march_files and fact.read_parts(["2024-03"]).inputFiles() == march_files
 
 
 def test_reconciliation_allows_for_rounding_and_flags_an_outdated_aggregate(spark):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.builders import facts, physical_plan
 from tests.comparison import assert_rows, rows_of
 from tierhouse.jobs.distribution import copy_by_year_range
-from tierhouse.operators.layout import Compaction, compact, stage_compacted, zorder
+from tierhouse.operators import layout
+from tierhouse.operators.layout import Compaction, compact, zorder
 from tierhouse.plans.gold import fact_partitioned_copy, zorder_fact_sales
 from tierhouse.plans.inputs import read_facts
 from tierhouse.sources.frames import materialize
@@ -99,7 +100,9 @@ def test_compaction_rewrites_only_fragmented_partitions(spark, lake):
     assert compact(table, rows_per_file=1000) == Compaction(result.files_after, result.files_after)
 
 
-def test_a_snapshot_of_slivers_is_restaged(spark, lake):
-    staged = stage_compacted(lake.silver("t"), spark.range(0, 60, numPartitions=60), "run")
-    assert len(staged.rows.inputFiles()) == 1
-    assert_rows(staged.rows, spark.range(60))
+def test_zorder_makes_more_files_than_its_sample_can_place(spark, monkeypatch):
+    monkeypatch.setattr(layout, "_MAX_Z_BITS", 4)
+    rows = spark.range(20_000).selectExpr("hash(id) AS x", "id % 5 AS y")
+    clustered = zorder(rows, ["x", "y"], rows_per_file=500)
+    sizes = Counter(rows_of(clustered.select(F.spark_partition_id())))
+    assert len(sizes) == 40 and max(sizes.values()) < 750

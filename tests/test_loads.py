@@ -140,11 +140,11 @@ def test_a_database_table_survives_extraction_and_is_filtered_at_the_source(spar
     ("keys", "rows_per_reader"),
     [
         (["A", *(f"Z{n:03d}" for n in range(99))], [25] * 4),
-        ([None, "", "a", "a ", "a", "o'clock", "w\\", "x", "é"], [2, 5, 2]),
-        ([None, "倉庫"], [2]),
+        ([None, "", "a", "a ", "a", "o'clock", "w\\", "x", "é"], [2, 3, 2, 2]),
+        ([None, *"倉庫東京大阪府県"], [3, 2, 2, 2]),
         ([], []),
     ],
-    ids=["uneven values", "awkward values", "no plain value", "no rows"],
+    ids=["uneven values", "awkward values", "no ASCII value", "no rows"],
 )
 def test_readers_share_a_table_by_its_text_key(spark, url, keys, rows_per_reader):
     # Spark's own writer cannot put a null into this database's VARCHAR columns.
@@ -161,6 +161,15 @@ def test_readers_share_a_table_by_its_text_key(spark, url, keys, rows_per_reader
     assert_rows(shares, [(share,) for share in rows_per_reader])
 
 
+def test_readers_share_the_rows_after_a_watermark(spark, lake, url):
+    rows = spark.range(1000).selectExpr("id", "timestamp_seconds(1700000000 + id) AS changed")
+    load(lake, rows.where("id < 900"))
+    rows.write.jdbc(f"{url};create=true", SOURCE)
+    load_source(lake, Database(spark, url, readers=4), "nightly", SOURCE, "changed", NOW, "new")
+    shares = read_landing(spark, lake.landing(SOURCE, "new")).groupBy("_metadata.file_name").count()
+    assert_rows(shares.selectExpr("count(*)", "sum(count)", "max(count) < 30"), [(4, 100, True)])
+
+
 def test_bronze_adds_new_batches_and_replaces_replayed_ones(spark, lake):
     spark.range(0, 2).write.parquet(f"{lake.landing(SOURCE, '007')}/north")
     spark.range(2, 3).write.parquet(f"{lake.landing(SOURCE, '007')}/south/deep")

@@ -6,20 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.cli.commands import CUSTOMERS, HISTORY, Commands, instant, read_folder
+from tierhouse.cli.commands import CUSTOMERS, HISTORY, Commands, read_folder
 from tierhouse.jobs.audit import FULL, INCREMENTAL
 from tierhouse.jobs.bronze import ingest_batch, upsert_batch
 from tierhouse.jobs.control import DEFAULT_WATERMARK_COLUMN
 from tierhouse.jobs.distribution import copy_by_year_range
 from tierhouse.jobs.full_load import TableCopy, full_load, land_table
-from tierhouse.jobs.gold import build_gold
+from tierhouse.jobs.gold import build_gold, publish_dimensions
 from tierhouse.jobs.incremental_load import load_job, load_source
 from tierhouse.jobs.medallion import quality_reports, run_medallion, store_quality_report
-from tierhouse.jobs.monthly_refresh import refresh_since
+from tierhouse.jobs.monthly_refresh import refresh_gold
 from tierhouse.jobs.nightly import run_nightly
 from tierhouse.jobs.promotion import promote
 from tierhouse.jobs.run_log import Entry, raise_on_failure
-from tierhouse.jobs.silver import repair_history, run_silver
+from tierhouse.jobs.silver import month_changes, repair_history, run_silver
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.operators.layout import compact
 from tierhouse.sales import TRACK_ALL, TRACK_AMOUNTS
@@ -29,6 +29,7 @@ from tierhouse.star import current_facts
 
 _JOB = {"required": True, "help": "the job's name in the control table"}
 _COLUMN = {"default": DEFAULT_WATERMARK_COLUMN, "help": "the source's change-time column"}
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
 _TRACK_ALL = {
     "dest": "versioning",
     "action": "store_const",
@@ -56,6 +57,8 @@ def _add_loads(commands: Commands) -> None:
     options = commands.add_job("full-load", _full_load, of_source=False)
     _add_origin(options)
     options.add_argument("sources", nargs="+", help="the source tables")
+    options.add_argument("--sink", metavar=("SOURCE", "NAME"), help="a copy's name", **_PAIRS)
+    options.add_argument("--schema", metavar=("SOURCE", "DDL"), help="a copy's columns", **_PAIRS)
 
     options = commands.add_job("incremental-load", _incremental_load, of_source=False)
     _add_origin(options)
@@ -87,13 +90,12 @@ def _add_layers(commands: Commands) -> None:
 
     commands.add_job("check", _check).add_argument("--customers", **CUSTOMERS)
     commands.add_job("gold", _gold)
+    _add_origin(commands.add_job("dimensions", _dimensions, of_source=False))
     commands.add_job("promote", _promote).add_argument("--customers", **CUSTOMERS)
 
 
 def _add_upkeep(commands: Commands) -> None:
-    options = commands.add_job("refresh", _refresh)
-    options.add_argument("--since", type=instant, required=True, help="the last refresh's clock")
-
+    commands.add_job("refresh", _refresh)
     commands.add_job("repair", _repair).add_argument("--track-all", **_TRACK_ALL)
     commands.add_job("distribute", _distribute)
     commands.add_job("compact", _compact)
@@ -104,11 +106,9 @@ def _add_origin(options: ArgumentParser) -> None:
     options.add_argument("--readers", type=int, default=8, help="connections per database table")
     options.add_argument(
         "--split",
-        nargs=2,
-        action="append",
-        default=[],
         metavar=("TABLE", "COLUMN"),
         help="the column, best its key, by which the connections share a table",
+        **_PAIRS,
     )
 
 
@@ -124,7 +124,13 @@ def _nightly(lake: Lakehouse, run: Run, args: Namespace) -> None:
 
 def _full_load(lake: Lakehouse, run: Run, args: Namespace) -> None:
     """Copy whole source tables over their previous copies in Bronze."""
-    tables = [TableCopy(source, sink=source) for source in args.sources]
+    sinks, schemas = dict(args.sink), dict(args.schema)
+    if unknown := sorted({*sinks, *schemas} - {*args.sources}):
+        raise SystemExit(f"Not among the sources: {', '.join(unknown)}")
+    tables = [
+        TableCopy(source, sinks.get(source, source).removeprefix("bronze/"), schemas.get(source))
+        for source in args.sources
+    ]
     _report(full_load(lake, _reader(lake.spark, args), tables, run))
 
 
@@ -182,7 +188,13 @@ def _check(lake: Lakehouse, run: Run, args: Namespace) -> None:
 
 def _gold(lake: Lakehouse, run: Run, args: Namespace) -> None:
     """Rebuild the fact table, the monthly aggregate and the calendar."""
-    build_gold(lake, lake.silver(args.source).read(), run).summary().show()
+    history, seen = lake.silver(args.source).read(), month_changes(lake, args.source)
+    build_gold(lake, history, run, seen=seen).summary().show()
+
+
+def _dimensions(lake: Lakehouse, run: Run, args: Namespace) -> None:
+    """Publish the customer, product and region dimensions beside the facts."""
+    publish_dimensions(lake, _reader(lake.spark, args), run)
 
 
 def _promote(lake: Lakehouse, run: Run, args: Namespace) -> None:
@@ -192,8 +204,8 @@ def _promote(lake: Lakehouse, run: Run, args: Namespace) -> None:
 
 
 def _refresh(lake: Lakehouse, run: Run, args: Namespace) -> None:
-    """Recompute the monthly figures of just those months in which Silver has changed."""
-    months = refresh_since(lake, lake.silver(args.source).read(), args.since, run)
+    """Replace the facts and the aggregate in just those months in which Silver has changed."""
+    months = refresh_gold(lake, args.source, run)
     print(f"Refreshed: {', '.join(sorted(months)) or 'nothing'}")
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.cli.commands import Commands
 from tierhouse.jobs.control import read_control
+from tierhouse.jobs.gold import published_model
 from tierhouse.lakehouse import Lakehouse, Run
-from tierhouse.measures import MEASURES, Filters, Request
+from tierhouse.measures import MEASURES, Filters, Request, evaluate
 from tierhouse.periods import DateRange, Grain
 from tierhouse.plans.directory import all_queries
 from tierhouse.plans.kpis import kpi_ad_hoc_request
@@ -26,6 +27,9 @@ def add_commands(commands: Commands) -> None:
 
     options = commands.add("measure", _measure)
     options.add_argument("data_dir", help="a folder with one <table>.parquet per table")
+    options.add_argument(
+        "--gold", action="store_true", help="it is a lakehouse; read its Gold star"
+    )
     options.add_argument("measures", nargs="+", choices=MEASURES, metavar="measure")
     options.add_argument("--by", nargs="+", default=(), help="the attributes to group by")
     options.add_argument("--grain", type=Grain, choices=list(Grain), help="the length of a period")
@@ -53,7 +57,11 @@ def _measure(args: Namespace) -> None:
     """Evaluate measures for any grouping, time grain, slicers and viewing user."""
     filters = Filters(dict(args.where), DateRange(*args.dates) if args.dates else None)
     request = Request(args.measures, args.by, args.grain, filters, args.user)
-    _deliver(kpi_ad_hoc_request(build_session(), args.data_dir, request), args)
+    if args.gold:
+        cells = evaluate(published_model(Lakehouse(build_session(), args.data_dir)), request)
+    else:
+        cells = kpi_ad_hoc_request(build_session(), args.data_dir, request)
+    _deliver(cells, args)
 
 
 def _query(args: Namespace) -> None:

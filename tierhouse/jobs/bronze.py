@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierhouse.jobs.audit import FULL, INCREMENTAL, stamp_batch, stamp_origin
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.operators.dedup import upsert
 from tierhouse.operators.layout import packed
 from tierhouse.sources.parquet import read_landing
-from tierhouse.sources.tables import Snapshot, SnapshotTable
+from tierhouse.sources.partitioned import PART, PartitionedTable, new_token, stored_part
+from tierhouse.sources.tables import Snapshot
 
 
 def ingest_batch(lake: Lakehouse, source: str, run: Run, load_type: str = INCREMENTAL) -> int:
@@ -24,7 +26,7 @@ def ingest_batch(lake: Lakehouse, source: str, run: Run, load_type: str = INCREM
     table = lake.bronze(source)
     if load_type == FULL:
         return table.overwrite(rows)
-    table.replace_partitions(rows)
+    table.replace_partition(run.batch_id, rows.drop(BATCH_ID))
     return table.read().count()
 
 
@@ -34,10 +36,22 @@ def ingest_stamped(lake: Lakehouse, source: str, landed: DataFrame) -> int:
 
 
 def upsert_batch(
-    table: SnapshotTable, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
+    table: PartitionedTable, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> Snapshot:
-    """Merge a batch into a table that keeps one row per key, creating the table if need be."""
-    return table.replace(upsert(table.read_or(None), batch, keys, order))
+    """Merge a batch into a table that keeps one row per key, creating the table if need be.
+
+    Only the files that hold one of the batch's keys are rewritten. They are found from the key
+    columns alone, and each new file covers a narrow range of keys.
+    """
+    touched, target = set(), None
+    if table.exists():
+        keyed = table.read().select(*keys, stored_part().alias(PART)).dropna(subset=list(keys))
+        matched = keyed.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+        touched = {part for (part,) in matched.select(PART).distinct().collect()}
+        target = table.read_parts(touched)
+    merged = upsert(target, batch, keys, order).repartitionByRange(*keys, *order)
+    part = F.concat_ws("-", F.lit(new_token()), F.spark_partition_id())
+    return table.publish(table.stage(merged.withColumn(PART, part), replacing=touched))
 
 
 def batch_ids(landed: DataFrame) -> list[str]:

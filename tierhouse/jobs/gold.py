@@ -1,6 +1,7 @@
 """The Gold layer: the published star schema."""
 
 import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.jobs.audit import stamp_gold
-from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
+from tierhouse.lakehouse import BATCH_ID, FACT_TABLE, MONTHLY_TABLE, Lakehouse, Run
+from tierhouse.measures import SalesModel
 from tierhouse.operators.joins import union_all
 from tierhouse.operators.layout import zorder
 from tierhouse.periods import DateRange
-from tierhouse.session import run_together
+from tierhouse.session import run_together, shuffle_tasks
+from tierhouse.sources.frames import collect_values
+from tierhouse.sources.parquet import SourceReader
+from tierhouse.sources.partitioned import PART, new_token
 from tierhouse.sources.tables import Snapshot
 from tierhouse.star import (
     CALENDAR,
@@ -23,10 +28,9 @@ from tierhouse.star import (
     with_inferred_members,
 )
 
-FACT_TABLE = "fact_sales"
-MONTHLY_TABLE = "agg_sales_monthly"
 CALENDAR_TABLE = "dim_date"
 CUSTOMER_TABLE = "dim_customer"
+DIMENSIONS = {"customers": CUSTOMER_TABLE, "products": "dim_product", "regions": "dim_region"}
 
 # The columns that reports filter the facts by.
 FACT_CLUSTERING = ("sale_date", "region")
@@ -53,28 +57,69 @@ class GoldTables:
 
 
 def build_gold(
-    lake: Lakehouse, history: DataFrame, run: Run, calendar: DateRange = CALENDAR
+    lake: Lakehouse,
+    history: DataFrame,
+    run: Run,
+    calendar: DateRange = CALENDAR,
+    seen: Mapping[str, str] | None = None,
 ) -> GoldTables:
     """Rebuild the fact, the monthly aggregate and the calendar from Silver, each clustered.
 
     All three are written before any is published, so a build that fails does not leave a new
-    fact table beside an old aggregate.
+    fact table beside an old aggregate. Pass the history's ``month_changes`` as ``seen``, and the
+    next refresh will start from there.
     """
-    facts = current_facts(history)
-    contents = {
-        FACT_TABLE: lambda: fact_rows(zorder(facts, FACT_CLUSTERING), run),
-        MONTHLY_TABLE: lambda: _monthly_rows(facts, run),
-        CALENDAR_TABLE: lambda: _calendar_rows(lake.spark, calendar),
-    }
+    notes = {"build": new_token(), "seen": dict(seen or {})}
+    staged = stage_sales(lake, current_facts(history), run, notes=notes)
+    days = _calendar_rows(lake.spark, calendar)
+    staged[CALENDAR_TABLE] = lake.gold(CALENDAR_TABLE).stage(days, run.batch_id)
+    publish(lake, staged)
+    return GoldTables(*(snapshot.rows for snapshot in staged.values()))
+
+
+def stage_sales(
+    lake: Lakehouse,
+    facts: DataFrame,
+    run: Run,
+    months: Collection[str] | None = None,
+    notes: Mapping | None = None,
+) -> dict[str, Snapshot]:
+    """Stage clustered facts and their aggregate, in place of some ``months`` or of everything."""
+
+    def stage_facts() -> Snapshot:
+        rows = fact_rows(zorder(facts, FACT_CLUSTERING), run).withColumn(PART, F.col("year_month"))
+        in_order = rows.sortWithinPartitions(PART, *FACT_CLUSTERING)
+        return lake.gold(FACT_TABLE).stage(in_order, run.batch_id, months, notes)
+
+    def stage_aggregate() -> Snapshot:
+        return lake.gold(MONTHLY_TABLE).stage(monthly_rows(facts, run), run.batch_id, months, notes)
+
+    staged = run_together(lake.spark, [stage_facts, stage_aggregate])
+    return dict(zip((FACT_TABLE, MONTHLY_TABLE), staged, strict=True))
 
-    def stage(table: str) -> Snapshot:
-        return lake.gold(table).stage(contents[table](), run.batch_id)
 
-    staged = run_together(lake.spark, [partial(stage, table) for table in contents])
-    for table, snapshot in zip(contents, staged, strict=True):
+def publish(lake: Lakehouse, staged: Mapping[str, Snapshot]) -> None:
+    """Let readers see the staged Gold tables."""
+    for table, snapshot in staged.items():
         lake.gold(table).publish(snapshot)
-        _log.info("Run %s published %d rows as %s", run.batch_id, snapshot.row_count, table)
-    return GoldTables(*(snapshot.rows for snapshot in staged))
+        _log.info("Published %d rows as %s", snapshot.row_count, table)
+
+
+def publish_dimensions(lake: Lakehouse, reader: SourceReader, run: Run) -> None:
+    """Complete the star with the customer, product and region dimensions, as they are."""
+
+    def stage(table: str) -> Snapshot:
+        return lake.gold(table).stage(reader(table), run.batch_id)
+
+    staged = run_together(lake.spark, [partial(stage, table) for table in DIMENSIONS.values()])
+    publish(lake, dict(zip(DIMENSIONS.values(), staged, strict=True)))
+
+
+def published_model(lake: Lakehouse) -> SalesModel:
+    """The published facts, with whichever dimensions Gold has, for evaluating measures."""
+    dimensions = {part: lake.gold(table).read_or(None) for part, table in DIMENSIONS.items()}
+    days = collect_values(lake.gold(CALENDAR_TABLE).read(), F.min("date"), F.max("date"))
+    return SalesModel(lake.gold(FACT_TABLE).read(), **dimensions, calendar=DateRange(*days))
 
 
 def fact_rows(facts: DataFrame, run: Run) -> DataFrame:
@@ -83,13 +128,14 @@ def fact_rows(facts: DataFrame, run: Run) -> DataFrame:
 
 
 def publish_facts(lake: Lakehouse, facts: DataFrame, run: Run) -> DataFrame:
-    """Replace the fact table, keeping the partitioning of ``facts``, and return it."""
-    return lake.gold(FACT_TABLE).replace(fact_rows(facts, run), run.batch_id).rows
+    """Replace the fact table alone, by month but not clustered, and return it."""
+    rows = fact_rows(facts, run).withColumn(PART, F.col("year_month")).hint("rebalance", PART)
+    return lake.gold(FACT_TABLE).replace(rows, run.batch_id).rows
 
 
 def publish_monthly(lake: Lakehouse, facts: DataFrame, run: Run) -> DataFrame:
     """Replace the monthly aggregate, clustered by month and region, and return it."""
-    return lake.gold(MONTHLY_TABLE).replace(_monthly_rows(facts, run), run.batch_id).rows
+    return lake.gold(MONTHLY_TABLE).replace(monthly_rows(facts, run), run.batch_id).rows
 
 
 def publish_calendar(lake: Lakehouse, run: Run, calendar: DateRange = CALENDAR) -> DataFrame:
@@ -106,8 +152,11 @@ def publish_customers(
     return lake.gold(CUSTOMER_TABLE).replace(complete, run.batch_id).rows
 
 
-def _monthly_rows(facts: DataFrame, run: Run) -> DataFrame:
-    return stamp_gold(monthly_sales(facts), run).orderBy("year_month", "region")
+def monthly_rows(facts: DataFrame, run: Run) -> DataFrame:
+    """The aggregate as it is stored: a file per month, sorted by region."""
+    rows = stamp_gold(monthly_sales(facts), run).withColumn(PART, F.col("year_month"))
+    by_month = rows.repartition(shuffle_tasks(facts.sparkSession), PART)
+    return by_month.sortWithinPartitions(PART, "region")
 
 
 def _calendar_rows(spark: SparkSession, calendar: DateRange) -> DataFrame:

@@ -21,6 +21,7 @@ from tierhouse.jobs.run_log import Entry, RunLog, attempt_copies
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.sources import files
 from tierhouse.sources.frames import collect_records, collect_values, local_frame
+from tierhouse.sources.jdbc import Database
 from tierhouse.sources.parquet import SourceReader, read_landing
 from tierhouse.sources.tables import write_parquet
 
@@ -84,7 +85,11 @@ def run_loads(
     landed: dict[int, tuple[datetime, int]] = {}
 
     def copy(load: Load) -> int:
-        high, copied = land_slice(lake, reader(load.source), load, now)
+        if isinstance(reader, Database):
+            rows = reader.read(load.source, changed=(load.column, load.low))
+        else:
+            rows = reader(load.source)
+        high, copied = land_slice(lake, rows, load, now)
         landed[load.control_id] = high, copied
         return copied
 
@@ -101,21 +106,24 @@ def land_slice(lake: Lakehouse, rows: DataFrame, load: Load, now: datetime) -> t
     """Copy a load's rows, making no batch if there are none; return the new watermark and count.
 
     The upper bound is fixed before the copy, so rows that change meanwhile wait for the next run.
-    Both bounds are literals, which the source applies itself.
+    Both bounds are literals, which the source applies itself. A copy appears whole or not at all
+    and is never rewritten: a retry adds only what has changed since, so a stream sees a row once.
     """
     if not has_timestamp(rows, load.column):
         raise ValueError(f"{load.source} has no timestamp column named {load.column!r}")
-    changed_at, low = F.col(load.column), exact_instant(load.low)
-    changed = rows.where(changed_at > low)
+    changed_at, folder = F.col(load.column), lake.landing(load.source, load.batch_id)
+    low, landed = _landed_before(lake, folder, load)
+    changed = rows.where(changed_at > exact_instant(low))
     (high,) = collect_values(changed, F.max(changed_at).cast("timestamp"))
     if high is None:
-        return load.low, 0
+        return low, landed
 
-    folder = lake.landing(load.source, load.batch_id)
-    if _holds_earlier_slice(lake, folder, changed_at <= low):
-        raise ValueError(f"Batch {load.batch_id} of {load.source} belongs to an earlier load")
     bounded = changed.where(changed_at <= exact_instant(high))
-    return high, write_parquet(stamp_batch(bounded, Run(load.batch_id, now)), folder, "overwrite")
+    staged = files.aside(lake.landing(load.source), "staging")
+    copied = write_parquet(stamp_batch(bounded, Run(load.batch_id, now)), staged)
+    is_retry = files.exists(lake.spark, folder)
+    files.move(lake.spark, staged, f"{folder}/after-{landed}" if is_retry else folder)
+    return high, landed + copied
 
 
 def committed_batches(lake: Lakehouse, upcoming: Load) -> list[str]:
@@ -129,9 +137,17 @@ def committed_batches(lake: Lakehouse, upcoming: Load) -> list[str]:
     return [found[1] for found in own if found and found[1] < upcoming.batch_id]
 
 
-def _holds_earlier_slice(lake: Lakehouse, folder: str, already_loaded: Column) -> bool:
-    has_data = any(name.startswith("part-") for name in files.list_names(lake.spark, folder))
-    return has_data and not read_landing(lake.spark, folder).where(already_loaded).isEmpty()
+def _landed_before(lake: Lakehouse, folder: str, load: Load) -> tuple[datetime, int]:
+    """The watermark and the rows of an earlier attempt at this load, which stopped uncommitted."""
+    if all(name.startswith(("_", ".")) for name in files.list_names(lake.spark, folder)):
+        return load.low, 0
+    changed_at = F.col(load.column).cast("timestamp")
+    first, last, rows = collect_values(
+        read_landing(lake.spark, folder), F.min(changed_at), F.max(changed_at), F.count("*")
+    )
+    if first is None or first <= load.low:
+        raise ValueError(f"Batch {load.batch_id} of {load.source} belongs to an earlier load")
+    return last, rows
 
 
 def _loads(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.jobs.bronze import batch_ids, ingest_stamped
 from tierhouse.jobs.gold import build_gold
-from tierhouse.jobs.silver import run_silver
+from tierhouse.jobs.monthly_refresh import refresh_gold
+from tierhouse.jobs.silver import month_changes, run_silver
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.reports.quality import quality_report
 from tierhouse.sources import files
@@ -28,12 +29,14 @@ def run_medallion(
     customers: DataFrame,
     run: Run,
     initial_history: DataFrame | None = None,
+    rebuild_gold: bool = True,
 ) -> list[str]:
     """Take the stamped batches in the ``landing`` folders to Gold; return the layers that ran.
 
     Each finished layer leaves a marker under the run's batch id, and a restart with that id goes
     on from the first layer without one. Every layer can also be repeated without adding rows, so
     a stop between a layer and its marker does no harm. The checks report but never block.
+    Without ``rebuild_gold``, only the months that have changed are replaced in Gold.
     """
     silver = lake.silver(source)
 
@@ -48,7 +51,10 @@ def run_medallion(
         store_quality_report(lake, source, customers, run)
 
     def to_gold() -> None:
-        build_gold(lake, silver.read(), run)
+        if rebuild_gold:
+            build_gold(lake, silver.read(), run, seen=month_changes(lake, source))
+        else:
+            refresh_gold(lake, source, run)
 
     steps = dict(zip(LAYERS, (to_bronze, to_silver, check, to_gold), strict=True))
     pending = pending_layers(lake, source, run.batch_id)

@@ -1,71 +1,40 @@
-"""Incremental refresh: a monthly aggregate stored month by month, recomputed where it changed."""
+"""Incremental refresh: replacing only those months of Gold in which Silver has changed."""
 
 from collections.abc import Collection
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import year_month
-from tierhouse.jobs.audit import stamp_gold
+from tierhouse.jobs import gold
+from tierhouse.jobs.silver import month_changes
 from tierhouse.lakehouse import Lakehouse, Run
-from tierhouse.operators.scd2 import rows_changed_since
-from tierhouse.session import shuffle_tasks
-from tierhouse.sources.frames import cached
-from tierhouse.sources.tables import FolderTable
-from tierhouse.star import current_facts, monthly_sales
+from tierhouse.star import current_facts
 
-BY_MONTH_TABLE = "agg_sales_by_month"
 
+def refresh_gold(lake: Lakehouse, source: str, run: Run) -> set[str]:
+    """Bring the published facts and their aggregate up to date with Silver; return the months.
 
-def by_month_table(lake: Lakehouse) -> FolderTable:
-    """The aggregate, with one partition per month."""
-    return lake.folder_table("gold", BY_MONTH_TABLE, "year_month")
-
-
-def store_all_months(lake: Lakehouse, facts: DataFrame, run: Run) -> None:
-    """Build the aggregate in full."""
-    by_month_table(lake).overwrite(_aggregate(facts, run))
-
-
-def refresh_months(lake: Lakehouse, facts: DataFrame, months: Collection[str], run: Run) -> None:
-    """Recompute the given months from ``facts``; the files of other months are not touched."""
-    if not months:
-        return
-    table = by_month_table(lake)
-    # Unlike the list of months, a plain range of dates lets the scan skip files.
-    first, last = (F.lit(f"{month}-01").cast("date") for month in (min(months), max(months)))
-    in_range = facts.where(F.col("sale_date").between(first, F.last_day(last)))
-    affected = in_range.where(year_month("sale_date").isin(sorted(months)))
-    with cached(_aggregate(affected, run)) as monthly:
-        table.replace_partitions(monthly)
-        for emptied in set(months) - _distinct_months(monthly.select("year_month")):
-            table.replace_partition(emptied, monthly.drop("year_month").limit(0))
-
-
-def refresh_since(lake: Lakehouse, history: DataFrame, since: datetime, run: Run) -> set[str]:
-    """Recompute and return the months in which Silver has changed since an instant.
-
-    While there is no stored aggregate, that is every month.
+    Silver notes each month's last change, and Gold which of those it has seen, so the months are
+    found without a scan or a clock. Only they are read and written. Gold is rebuilt in full while
+    it does not exist, or if a stopped build left its two tables from different runs.
     """
-    facts = current_facts(history)
-    if not by_month_table(lake).exists():
-        store_all_months(lake, facts, run)
-        return _distinct_months(by_month_table(lake).read().select("year_month"))
-    months = months_of(rows_changed_since(history, since))
-    refresh_months(lake, facts, months, run)
+    silver, changes = lake.silver(source), month_changes(lake, source)
+    notes = [lake.gold(table).contents().notes for table in (gold.FACT_TABLE, gold.MONTHLY_TABLE)]
+    if not all(notes) or notes[0]["build"] != notes[1]["build"]:
+        gold.build_gold(lake, silver.read(), run, seen=changes)
+        return set(lake.gold(gold.FACT_TABLE).contents().parts)
+
+    months = {month for note in notes for month, _ in changes.items() - note["seen"].items()}
+    if months:
+        facts = current_facts(silver.read_parts(months))
+        gold.publish(lake, gold.stage_sales(lake, facts, run, months, notes[0] | {"seen": changes}))
     return months
 
 
-def months_of(changed: DataFrame) -> set[str]:
-    """The months touched by a merge, given both the versions it closed and those it added."""
-    return _distinct_months(changed.select(year_month("sale_date")))
-
-
-def _aggregate(facts: DataFrame, run: Run) -> DataFrame:
-    monthly = stamp_gold(monthly_sales(facts), run)
-    return monthly.repartition(shuffle_tasks(facts.sparkSession), "year_month")
-
-
-def _distinct_months(months: DataFrame) -> set[str]:
-    return {month for (month,) in months.distinct().collect()}
+def refresh_aggregate(
+    lake: Lakehouse, facts: DataFrame, months: Collection[str], run: Run
+) -> DataFrame:
+    """Recompute some months of an aggregate that is published without its facts; return it."""
+    affected = facts.where(year_month("sale_date").isin(sorted(months)))
+    table = lake.gold(gold.MONTHLY_TABLE)
+    return table.publish(table.stage(gold.monthly_rows(affected, run), run.batch_id, months)).rows

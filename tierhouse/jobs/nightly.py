@@ -26,8 +26,8 @@ def run_nightly(
     """Land the source's changes and publish them; return the batches that reached Gold.
 
     Those are tonight's batch and any that an earlier run landed but did not finish, so a failure
-    is mended by running again. Batches that were published before are not read, and on a night
-    without changes no layer runs at all.
+    is mended by running again. Batches that were published before are not read, Gold is
+    replaced only in the months that changed, and on a night without changes no layer runs at all.
     """
     raise_on_failure([load_source(lake, reader, job, source, column, now)])
     landed = committed_batches(lake, next_load(lake, job, source, column, now))
@@ -36,5 +36,6 @@ def run_nightly(
     waiting = sorted(takewhile(lambda batch: pending_layers(lake, source, batch), landed[::-1]))
     if waiting:
         folders = [lake.landing(source, batch) for batch in waiting]
-        run_medallion(lake, source, folders, customers, Run(waiting[-1], now), initial_history)
+        run = Run(waiting[-1], now)
+        run_medallion(lake, source, folders, customers, run, initial_history, rebuild_gold=False)
     return waiting

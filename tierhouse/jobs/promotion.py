@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.predicates import names_where
-from tierhouse.jobs.gold import FACT_TABLE, fact_rows
+from tierhouse.jobs.gold import FACT_TABLE, fact_rows, publish, stage_sales
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.operators.joins import broadcast_if_small, lookup, union_all
 from tierhouse.operators.quality import RowCheck, orphan_keys, run_checks
@@ -49,7 +49,7 @@ class Promotion:
 
 
 def promote(lake: Lakehouse, history: DataFrame, customers: DataFrame, run: Run) -> Promotion:
-    """Hold back the current rows that fail a check, and publish the rest as the fact table."""
+    """Hold back the current rows that fail a check, and publish the rest with their aggregate."""
     flagged = with_failed_checks(history, customers, run.today)
     passing = flagged.where("failed_checks = ''").select(*FACT_COLUMNS)
     rejects = fact_rows(flagged.where("failed_checks <> ''"), run)
@@ -61,14 +61,15 @@ def promote(lake: Lakehouse, history: DataFrame, customers: DataFrame, run: Run)
 
 
 def publish_checked(lake: Lakehouse, facts: DataFrame, customers: DataFrame, run: Run) -> DataFrame:
-    """Write a new fact table, check what was written, and let readers see it only if it passes."""
-    table = lake.gold(FACT_TABLE)
-    candidate = table.stage(fact_rows(facts, run), run.batch_id)
-    report = run_checks(candidate.rows, sales_checks(customers, run.today))
+    """Write new facts and their aggregate, and publish both only if the written facts pass."""
+    staged = stage_sales(lake, facts, run)
+    candidate = staged[FACT_TABLE].rows
+    report = run_checks(candidate, sales_checks(customers, run.today))
     failed = [row.check_name for row in report.where("failed_rows > 0").collect()]
     if failed:
-        raise QualityGateError(f"{table.name} was not replaced: {', '.join(failed)}")
-    return table.publish(candidate).rows
+        raise QualityGateError(f"{FACT_TABLE} was not replaced: {', '.join(failed)}")
+    publish(lake, staged)
+    return candidate
 
 
 def with_failed_checks(history: DataFrame, customers: DataFrame, today: date) -> DataFrame:

@@ -1,24 +1,32 @@
-"""The Silver layer: typed, valid, deduplicated sales with their type-2 history."""
+"""The Silver layer: typed, valid, deduplicated sales with their type-2 history.
+
+Current rows are stored by the month of their sale, and closed rows by the run that closed them. A
+merge rewrites only the months that it changes, and never a closed row.
+"""
 
 import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import year_month
 from tierhouse.jobs.audit import stamp_silver
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.operators.joins import narrowed_to
-from tierhouse.operators.layout import stage_compacted, without_slivers
-from tierhouse.operators.scd2 import CHANGED, Versioning, count_changes
+from tierhouse.operators.layout import without_slivers
+from tierhouse.operators.scd2 import CHANGED, CURRENT, FROM, TO, Versioning
 from tierhouse.sales import TRACK_AMOUNTS, sales_rules, type_sales, winning_sales
 from tierhouse.session import run_together
 from tierhouse.sources.frames import cached
+from tierhouse.sources.partitioned import PART, Contents, PartitionedTable, new_token
 from tierhouse.sources.tables import Snapshot
 
 QUARANTINE_REASON = "failed_dq_checks"
 
+_CLOSED = "closed-"
 _log = logging.getLogger(__name__)
 
 
@@ -46,46 +54,72 @@ def run_silver(
 
     Each sale's latest valid image takes effect at the run's clock. With ``per_batch``, the batches
     are applied in turn instead, each image taking effect when it landed, which keeps the versions
-    that one merge would skip. Pass only new batches then, as old ones would be applied again.
+    that one merge would skip. The history notes the size of every batch that went into it. Applied
+    in turn, a batch that has come before is passed over, or completed if it has grown since.
 
     While there is no Silver table, the merge starts from ``initial_history`` or from nothing.
-    Closed and added versions are published together, and a run that changes nothing leaves the
-    stored history as it is.
+    Closed and added versions are published together, and a repeated run leaves the stored history
+    as it is.
     """
-    silver, typed = lake.silver(source), type_sales(bronze)
+    silver, sizes = lake.silver(source), dict(bronze.groupBy(BATCH_ID).count().collect())
+    before = silver.contents()
+    applied = before.notes.get("batches", {})
+    fresh = dict(sizes.items() - applied.items())
+    if per_batch:
+        bronze, sizes = bronze.where(F.col(BATCH_ID).isin(list(fresh))), fresh
+    grown = list(fresh.keys() & applied.keys()) if per_batch else []
+
+    typed, history = type_sales(bronze), initial_history
+    if silver.exists():
+        history = silver.read_parts({part for part in before.parts if not part.startswith(_CLOSED)})
     winners = stamp_silver(winning_sales(typed, run.today, per_batch), run)
+    if grown:
+        winners = _not_overtaken(winners, history, grown)
     if per_batch:
         versions = versioning.versions(winners, F.col("_ingested_at"), sequence=BATCH_ID)
     else:
         versions = versioning.versions(winners, F.lit(run.now))
-    history = silver.read_or(initial_history)
 
     def stage_history() -> tuple[int, Snapshot | None]:
         if history is None:
-            first = stage_compacted(silver, versioning.first_history(versions), run.batch_id)
+            first = _stage(silver, versioning.first_history(versions), run, sizes)
             return first.row_count, first
         related = narrowed_to(history, typed, versioning.keys)
         with cached(versioning.changes(related, versions)) as changes:
             # Counting fills the cache, which also tells the merge whether it can broadcast.
-            incoming, effective = count_changes(changes)
-            if not effective and silver.exists():
+            incoming = changes.count()
+            changes = without_slivers(changes, incoming)
+            months = versioning.touched(history, changes, year_month("sale_date"))
+            if silver.exists() and not months and not fresh:
                 return incoming, None
-            merged = versioning.merge(history, without_slivers(changes, incoming))
-            return incoming, stage_compacted(silver, merged.drop(CHANGED), run.batch_id)
-
-    (deduplicated, staged), (rejected, quarantined), landed = run_together(
-        lake.spark, [stage_history, partial(quarantine, lake, source, typed, run), bronze.count]
+            affected = silver.read_parts(months) if silver.exists() else history
+            # The rest of a batch may hold a better image than the one taken from its first files.
+            withdrawn = F.col(CHANGED) & F.col(BATCH_ID).isin(grown) & F.expr(f"{FROM} <=> {TO}")
+            merged = versioning.merge(affected, changes).where(~withdrawn).drop(CHANGED)
+            return incoming, _stage(silver, merged, run, sizes, months)
+
+    (deduplicated, staged), (rejected, quarantined) = run_together(
+        lake.spark, [stage_history, partial(quarantine, lake, source, typed, run, sizes)]
     )
-    stored = history.count() if staged is None else silver.publish(staged).row_count
+    stored = before.row_count if staged is None else silver.publish(staged).row_count
+    landed = sum(sizes.values())
     counts = SilverCounts(landed, landed - rejected, quarantined, deduplicated, stored)
     _log.info("Silver run %s of %s: %s", run.batch_id, source, counts)
     return counts
 
 
-def quarantine(lake: Lakehouse, source: str, typed: DataFrame, run: Run) -> tuple[int, int]:
+def month_changes(lake: Lakehouse, source: str) -> dict[str, str]:
+    """For each month whose current rows any run has changed, a token of the last such change."""
+    return _month_changes(lake.silver(source).contents())
+
+
+def quarantine(
+    lake: Lakehouse, source: str, typed: DataFrame, run: Run, batches: Collection[str] = ()
+) -> tuple[int, int]:
     """Store each distinct rejected row under its batch; return the rows rejected and stored.
 
-    A batch's rejects replace its earlier ones, so processing it again adds nothing.
+    A batch's rejects replace its earlier ones, so processing it again adds nothing. Those of the
+    ``batches`` that no longer have any lose their earlier ones too.
     """
     rejected = sales_rules(run.today).rejected(typed)
     # Copies of a row are one reject even if they arrived in different files.
@@ -94,9 +128,11 @@ def quarantine(lake: Lakehouse, source: str, typed: DataFrame, run: Run) -> tupl
         F.expr("count(*) AS _copies"), *(F.min(name).alias(name) for name in origin)
     )
     seen = Observation()
-    rows = distinct.observe(seen, F.expr("zeroifnull(sum(_copies)) AS rejected")).drop("_copies")
+    measured = F.expr("zeroifnull(sum(_copies)) AS rejected"), F.collect_set(BATCH_ID).alias("ids")
+    rows = distinct.observe(seen, *measured).drop("_copies")
     labelled = stamp_silver(rows, run).withColumn("_quarantine_reason", F.lit(QUARANTINE_REASON))
     stored = lake.quarantine(source).replace_partitions(labelled)
+    lake.quarantine(source).clear_partitions(set(batches).difference(seen.get["ids"]))
     return seen.get["rejected"], stored
 
 
@@ -108,4 +144,39 @@ def repair_history(
     versioning: Versioning = TRACK_AMOUNTS,
 ) -> Snapshot:
     """Replace Silver by ``history`` with adjoining versions and one current row per sale."""
-    return lake.silver(source).replace(versioning.repair(history), run.batch_id)
+    silver = lake.silver(source)
+    return silver.publish(_stage(silver, versioning.repair(history), run, {}))
+
+
+def _stage(
+    silver: PartitionedTable,
+    rows: DataFrame,
+    run: Run,
+    batches: Mapping[str, int],
+    months: Collection[str] | None = None,
+) -> Snapshot:
+    """Stage a change to some ``months``, or else a whole new history, in well-sized files."""
+    before, token = silver.contents(), new_token()
+    changes = _month_changes(before)
+    notes = {
+        "batches": before.notes.get("batches", {}) | batches,
+        "changes": changes | dict.fromkeys(changes if months is None else months, token),
+        "rewrite": token if months is None else None,
+    }
+    part = F.when(F.col(CURRENT), year_month("sale_date")).otherwise(_CLOSED + token)
+    return silver.stage(
+        rows.withColumn(PART, part).hint("rebalance", PART), run.batch_id, months, notes
+    )
+
+
+def _month_changes(contents: Contents) -> dict[str, str]:
+    rewrite, changes = contents.notes.get("rewrite"), contents.notes.get("changes", {})
+    months = (part for part in contents.parts if rewrite and not part.startswith(_CLOSED))
+    return changes | dict.fromkeys(months, rewrite)
+
+
+def _not_overtaken(winners: DataFrame, current: DataFrame, grown: list[str]) -> DataFrame:
+    """Leave out the images in grown batches of sales that have had a later version since."""
+    latest = current.groupBy("sale_id").agg(F.max(FROM).alias("_latest"))
+    overtaken = F.col(BATCH_ID).isin(grown) & F.expr("(_latest > _ingested_at) IS TRUE")
+    return winners.join(latest, "sale_id", "left").where(~overtaken).drop("_latest")

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 from tierhouse.session import scratch_folder
 from tierhouse.sources.catalog import storage_name
 from tierhouse.sources.files import partition_folder
+from tierhouse.sources.partitioned import PartitionedTable
 from tierhouse.sources.schemas import LOAD_CONTROL
 from tierhouse.sources.tables import FolderTable, SnapshotTable
 
 BATCH_ID = "_batch_id"
+FACT_TABLE = "fact_sales"
+MONTHLY_TABLE = "agg_sales_monthly"
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,10 @@ class Lakehouse:
         """A table that is replaced as a whole, atomically."""
         return SnapshotTable(self.spark, self.path(layer, table), self.name(layer, table), schema)
 
+    def partitioned_table(self, layer: str, table: str) -> PartitionedTable:
+        """A table of which some parts are replaced together, atomically."""
+        return PartitionedTable(self.spark, self.path(layer, table), self.name(layer, table))
+
     def landing(self, source: str, batch_id: str | None = None) -> str:
         """The folder of one landing batch of a source, or of all its batches."""
         folder = self.path("landing", source)
@@ -84,20 +91,22 @@ class Lakehouse:
         """A source's rows as they were landed, by batch."""
         return self.folder_table("bronze", source, BATCH_ID)
 
-    def bronze_by_key(self, source: str) -> SnapshotTable:
+    def bronze_by_key(self, source: str) -> PartitionedTable:
         """A source's landed rows merged on their business key, so only the latest of each."""
-        return self.snapshot_table("bronze", f"{source}_by_key")
+        return self.partitioned_table("bronze", f"{source}_by_key")
 
     def quarantine(self, source: str) -> FolderTable:
         """A source's rejected rows, by the batch that delivered them."""
         return self.folder_table("quarantine", source, BATCH_ID)
 
-    def silver(self, source: str) -> SnapshotTable:
+    def silver(self, source: str) -> PartitionedTable:
         """A source's clean rows with their type-2 history."""
-        return self.snapshot_table("silver", source)
+        return self.partitioned_table("silver", source)
 
     def gold(self, table: str) -> SnapshotTable:
-        """A published table of the star schema."""
+        """A published table of the star schema. The facts and their aggregate are in months."""
+        if table in (FACT_TABLE, MONTHLY_TABLE):
+            return self.partitioned_table("gold", table)
         return self.snapshot_table("gold", table)
 
     def control(self) -> SnapshotTable:

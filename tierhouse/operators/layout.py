@@ -1,5 +1,6 @@
 """Arranging rows into files: even sizes, Z-order, value ranges and hash buckets."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,24 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierhouse.operators.joins import estimated_bytes
+from tierhouse.operators.joins import estimated_bytes, lookup
 from tierhouse.operators.sampling import bounded_sample, in_spark_order, point_array
 from tierhouse.operators.skew import salt_count, salt_of
 from tierhouse.session import shuffle_tasks
 from tierhouse.sources import catalog, files
 from tierhouse.sources.frames import local_frame
-from tierhouse.sources.tables import FolderTable, Snapshot, SnapshotTable
+from tierhouse.sources.tables import FolderTable
 
 ROWS_PER_FILE = 1_000_000
 
-_MIN_FILES_TO_COMPACT = 50
 _MIN_FILE_BYTES, _FULL_FILE_BYTES = 1 << 20, 128 << 20
 _BYTES_PER_BUCKET = 1 << 30
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
-_MIN_Z_BITS, _MAX_Z_BITS = 4, 16
+_MIN_Z_BITS, _MAX_Z_BITS = 4, 12
 _POINTS_PER_CELL = 200
 _PLACE_IN_FILES = ("_metadata.file_path", "_metadata.row_index")
 
+_log = logging.getLogger(__name__)
+
 
 def packed(scanned: DataFrame) -> DataFrame:
     """Merge the partitions of a scan, without a shuffle, so that they write well-sized files.
@@ -67,27 +69,17 @@ def compact(table: FolderTable, rows_per_file: int = ROWS_PER_FILE) -> Compactio
     if not needed:
         return Compaction(files_before, files_before)
 
-    # One row per partition folder at most, which is less than the file listing of any scan.
     numbered = zip(needed, needed.values(), accumulate(needed.values(), initial=0))
     shares = local_frame(table.spark, numbered, f"{table.partition} string, _files int, _first int")
     untidy = stored.where(F.col(table.partition).isin(*needed))
     placed = untidy.withColumn("_hash", _row_hash(untidy))
-    regrouped = placed.join(F.broadcast(shares), table.partition).repartitionById(
+    regrouped = lookup(placed, shares, [table.partition], "inner").repartitionById(
         sum(needed.values()), F.expr("int(_first + pmod(_hash, _files))")
     )
     table.replace_partitions(regrouped.select(*stored.columns), maxRecordsPerFile=rows_per_file)
     return Compaction(files_before, len(table.read().inputFiles()))
 
 
-def stage_compacted(table: SnapshotTable, rows: DataFrame, label: str) -> Snapshot:
-    """Stage a snapshot without shuffling it, and restage it only if it came out in slivers."""
-    staged = table.stage(rows, label)
-    needed = math.ceil(estimated_bytes(staged.rows) / _FULL_FILE_BYTES)
-    if len(staged.rows.inputFiles()) <= max(_MIN_FILES_TO_COMPACT, 10 * needed):
-        return staged
-    return table.stage(staged.rows.hint("rebalance"), label)
-
-
 def zorder(
     rows: DataFrame, columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
@@ -95,8 +87,9 @@ def zorder(
 
     A row's address takes one bit from each column in turn, and each bit halves the cell so far
     at its median in a sample. The cells therefore hold equally many rows however skewed or
-    correlated the columns are, and each becomes one partition. ``rows`` is evaluated three
-    times, so it should be a scan.
+    correlated the columns are, and each becomes one partition. A table that needs more files than
+    a bounded sample can place is cut further into even ranges along the curve. ``rows`` is
+    evaluated several times, so it should be a scan.
     """
     row_count = rows.count()
     bits = min(max(_bits_for(row_count / rows_per_file), _MIN_Z_BITS), _MAX_Z_BITS)
@@ -114,7 +107,10 @@ def zorder(
         key = StructType([places.schema[axis] for axis in axes])
         upper = F.struct(*axes) >= point_array(medians, key)[F.col("_z")]
         placed = placed.withColumn("_z", F.col("_z") * 2 + upper.cast("int"))
-    clustered = placed.drop("_tie").repartitionById(1 << bits, "_z")
+    if (needed := math.ceil(row_count / rows_per_file)) > 1 << bits:
+        clustered = placed.repartitionByRange(needed, "_z", *columns, "_tie").drop("_tie")
+    else:
+        clustered = placed.drop("_tie").repartitionById(1 << bits, "_z")
     return clustered.sortWithinPartitions(*columns).drop("_z")
 
 
@@ -126,6 +122,8 @@ def range_number(value: Column, bounds: Sequence) -> Column:
 def bucket_count(rows: DataFrame) -> int:
     """A number of buckets, a power of two, that keeps each at about a gigabyte or less."""
     buckets = 1 << _bits_for(estimated_bytes(rows) / _BYTES_PER_BUCKET)
+    if buckets > _MAX_BUCKETS:
+        _log.warning("Using %d buckets of about %d GB", _MAX_BUCKETS, buckets // _MAX_BUCKETS)
     return min(max(buckets, _MIN_BUCKETS), _MAX_BUCKETS)
 
 

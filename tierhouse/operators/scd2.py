@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import exact_instant
 from tierhouse.functions.predicates import all_of
 from tierhouse.operators.dedup import latest_per_key
-from tierhouse.operators.joins import broadcast_if_small, fits_broadcast, lookup, union_all
+from tierhouse.operators.joins import broadcast_if_small, lookup, union_all
 from tierhouse.operators.sequences import Sequences
-from tierhouse.sources.frames import collect_values, materialize
+from tierhouse.sources.frames import collect_values
 
 FROM = "_effective_from"
 TO = "_effective_to"
@@ -41,12 +41,6 @@ def rows_changed_since(history: DataFrame, instant: datetime) -> DataFrame:
     return history.where((F.col(FROM) >= instant) | (F.col(TO) >= instant))
 
 
-def count_changes(changes: DataFrame) -> tuple[int, int]:
-    """How many versions ``Versioning.changes`` has marked, and how many of them have an effect."""
-    has_effect = F.expr("_adds OR _closes_since IS NOT NULL")
-    return collect_values(changes, F.count("*"), F.count_if(has_effect))
-
-
 @dataclass(frozen=True)
 class Versioning:
     """The rules of one history: its business ``keys``, and the columns whose change counts.
@@ -124,12 +118,9 @@ class Versioning:
         ``changes`` is read several times, so it should be cached or stored.
         """
         keys = list(self.keys)
-        since, in_doubt = collect_values(changes, F.min("_closes_since"), F.bool_or("_in_doubt"))
+        (since,) = collect_values(changes, F.min("_closes_since"))
         first = F.struct(self._values().alias("tracked"), FROM, TO).alias("_first")
         closing = changes.where("_closes_since IS NOT NULL").select(*keys, first)
-        if not fits_broadcast(closing):
-            # Most arrivals close nothing. Stored apart, the rest may prove small after all.
-            closing = materialize(closing, "closing-versions")
 
         is_recent = F.lit(False) if since is None else F.col(FROM) >= exact_instant(since)
         exposed = F.col(CURRENT) & is_recent
@@ -144,15 +135,22 @@ class Versioning:
             }
         )
 
-        added = changes.where("_adds").withColumn(CHANGED, F.lit(True))
-        if in_doubt:
-            held = met.where(confirmed).select(*keys, F.lit(True).alias("_held")).distinct()
-            added = added.join(broadcast_if_small(held), keys, "left")
-            added = added.where("_held IS NULL OR NOT _in_doubt").drop("_held")
+        added = self._added(changes, met).withColumn(CHANGED, F.lit(True))
         untouched = history.where(~exposed).withColumn(CHANGED, F.lit(False))
         merged = union_all([untouched, updated, added])
         return merged.drop("_first", "_adds", "_closes_since", "_in_doubt")
 
+    def touched(self, history: DataFrame, changes: DataFrame, value: Column) -> set:
+        """What a coarse ``value`` can be in the rows that ``merge`` will close or add."""
+        first = F.struct(self._values().alias("tracked"), TO).alias("_first")
+        closing = changes.where("_closes_since IS NOT NULL").select(*self.keys, first)
+        met = lookup(current_rows(history), closing, self.keys, "inner")
+        closed = met.where(
+            (F.col("_first.tracked") != self._values()) | F.isnotnull(f"_first.{TO}")
+        )
+        values = closed.select(value).union(self._added(changes, met).select(value))
+        return {found for (found,) in values.distinct().collect()}
+
     def compare(
         self, history: DataFrame, incoming: DataFrame, untracked: tuple[str, ...]
     ) -> DataFrame:
@@ -205,5 +203,15 @@ class Versioning:
         )
         return adjoining.withColumn(CURRENT, F.isnull(TO)).select(*history.columns)
 
+    def _added(self, changes: DataFrame, met: DataFrame) -> DataFrame:
+        """The versions to add, given the current rows that met the ``_first`` of their key."""
+        added, keys = changes.where("_adds"), list(self.keys)
+        if added.where("_in_doubt").isEmpty():
+            return added
+        confirmed = met.where(F.col("_first.tracked") == self._values())
+        held = confirmed.select(*keys, F.lit(True).alias("_held")).distinct()
+        added = added.join(broadcast_if_small(held), keys, "left")
+        return added.where("_held IS NULL OR NOT _in_doubt").drop("_held")
+
     def _values(self) -> Column:
         return F.struct(*self.tracked)

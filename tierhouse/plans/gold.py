@@ -5,13 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.dates import year_month
 from tierhouse.jobs import distribution, gold, monthly_refresh
+from tierhouse.jobs.audit import stamp_origin
 from tierhouse.jobs.medallion import run_medallion
 from tierhouse.jobs.nightly import run_nightly
 from tierhouse.jobs.promotion import promote
+from tierhouse.jobs.silver import run_silver
 from tierhouse.lakehouse import Lakehouse, Run
+from tierhouse.measures import Filters, Request
+from tierhouse.measures.evaluation import evaluate_by_each
+from tierhouse.measures.formulas import BASE
 from tierhouse.operators.layout import zorder
-from tierhouse.operators.scd2 import CHANGED
 from tierhouse.operators.sketches import heavy_values
 from tierhouse.plans.inputs import (
     AS_OF,
@@ -148,19 +153,48 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     yesterday = Run("gold-0", AS_OF - timedelta(days=1))
     steps = [
         lambda: preview_changes(history, read_typed_sales(spark, data_dir), _RUN),
-        lambda: monthly_refresh.store_all_months(lake, current_facts(history), yesterday),
+        lambda: gold.publish_monthly(lake, current_facts(history), yesterday),
     ]
     changes, _ = run_together(spark, steps)
 
-    merged = TRACK_AMOUNTS.merge(history, changes)
-    touched = monthly_refresh.months_of(merged.where(CHANGED))
-    monthly_refresh.refresh_months(lake, current_facts(merged), touched, _RUN)
-
-    stored = monthly_refresh.by_month_table(lake).read()
+    facts = current_facts(TRACK_AMOUNTS.merge(history, changes))
+    touched = TRACK_AMOUNTS.touched(history, changes, year_month("sale_date"))
+    stored = monthly_refresh.refresh_aggregate(lake, facts, touched, _RUN)
     figures = stored.drop("year_month", _LOADED_AT).columns
     return stored.select("year_month", *figures, (F.col(_LOADED_AT) == AS_OF).alias("refreshed"))
 
 
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish Gold, merge the landed sales, refresh Gold, and return the published facts.
+
+    Only the months in which the merge closed or added a row are replaced, in the facts and their
+    aggregate together. Each row's batch id and load time tell which run wrote it.
+    """
+    lake, history = Lakehouse.scratch(spark), read_table(spark, data_dir, "sales_history")
+    bronze = stamp_origin(read_table(spark, data_dir, "raw_sales"), SALES_SOURCE)
+    gold.build_gold(lake, history, Run("gold-1", AS_OF - timedelta(days=1)))
+    run_silver(lake, SALES_SOURCE, Run("silver-1", AS_OF), bronze, history)
+    monthly_refresh.refresh_gold(lake, SALES_SOURCE, Run("gold-2", AS_OF))
+    return lake.gold(gold.FACT_TABLE).read()
+
+
+def gold_star_report_page(spark: SparkSession, data_dir: str, fiscal_year: int = 2025) -> DataFrame:
+    """Publish the whole star, and answer a fiscal year's report page from those tables alone.
+
+    The page has a visual each by month, segment, category and territory. There is one row per
+    visual and member with sales, with the base measures, growth on the year before and its share.
+    """
+    lake = Lakehouse.scratch(spark)
+    gold.build_gold(lake, read_table(spark, data_dir, "sales_history"), _RUN)
+    gold.publish_dimensions(lake, folder_reader(spark, data_dir), _RUN)
+    comparisons = ("revenue_py", "revenue_yoy_pct", "revenue_pct_of_selection")
+    measures = (*BASE, "average_order_value", *comparisons)
+    request = Request(measures, filters=Filters({"fiscal_year": [fiscal_year]}))
+    visuals = ("month_name", "segment", "category", "territory")
+    page = evaluate_by_each(gold.published_model(lake), request, visuals)
+    return page.where("total_orders IS NOT NULL").withColumnRenamed("attribute", "visual")
+
+
 def rollup_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly aggregate, and answer quarterly territory totals from it alone.
 

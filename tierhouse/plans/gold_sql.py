@@ -82,6 +82,37 @@ REFRESH_CHANGED_MONTHS = f"""
                   AS refreshed
     FROM ({MEDALLION_END_TO_END})"""
 
+GOLD_INCREMENTAL_REFRESH = f"""
+    WITH dated AS (
+        SELECT *, strftime(sale_date, '%Y-%m') AS year_month,
+               bool_or(changed) OVER (PARTITION BY strftime(sale_date, '%Y-%m')) AS touched
+        FROM {MERGED})
+    SELECT {FACT_COLUMNS}, strftime(sale_date, '%Y%m%d')::INTEGER AS date_key, year_month,
+           if(touched, {NOW}, {NOW} - INTERVAL 1 DAY) AS _gold_loaded_at,
+           if(touched, 'gold-2', 'gold-1') AS _batch_id
+    FROM dated WHERE _is_current"""
+
+GOLD_STAR_REPORT_PAGE = f"""
+    WITH members AS (
+        SELECT sale_id, customer_id, quantity, amount, sale_date >= DATE '2024-07-01' AS selected,
+               unnest(['month_name', 'segment', 'category', 'territory']) AS visual,
+               unnest([monthname(sale_date), segment, category, territory]) AS member
+        FROM {FACTS} LEFT JOIN dim_customer USING (customer_id)
+        LEFT JOIN dim_product USING (product_id) LEFT JOIN dim_region USING (region)
+        WHERE sale_date BETWEEN DATE '2023-07-01' AND DATE '2025-06-30'),
+    cells AS (
+        SELECT visual, member, sum(amount) FILTER (selected) AS total_revenue,
+               count(DISTINCT sale_id) FILTER (selected) AS total_orders,
+               (sum(quantity) FILTER (selected))::BIGINT AS total_units_sold,
+               count(DISTINCT [customer_id]) FILTER (selected) AS unique_customers,
+               total_revenue::DOUBLE / total_orders AS average_order_value,
+               sum(amount) FILTER (NOT selected) AS revenue_py
+        FROM members GROUP BY 1, 2 HAVING bool_or(selected))
+    SELECT *, (total_revenue - revenue_py)::DOUBLE / revenue_py::DOUBLE AS revenue_yoy_pct,
+           total_revenue::DOUBLE / (sum(total_revenue) OVER (PARTITION BY visual))::DOUBLE
+               AS revenue_pct_of_selection
+    FROM cells"""
+
 ROLLUP_FROM_MONTHLY = f"""
     SELECT year(sale_date)::INTEGER AS year, quarter(sale_date)::INTEGER AS quarter, territory,
            sum(revenue) AS total_revenue, sum(quantity)::BIGINT AS total_units,

@@ -5,6 +5,7 @@ Every entry is an external table, so replacing one never touches files.
 
 import json
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -60,8 +61,12 @@ def register(
     schema: StructType,
     partition: str | None = None,
     subfolder: str = "",
+    only: str | None = None,
 ) -> None:
-    """Point a catalog name at a table's folder, or a subfolder of it, with the given schema."""
+    """Point a catalog name at a table's folder, or a subfolder of it, with the given schema.
+
+    If ``only`` one partition has changed, an entry that still fits is not made to list them all.
+    """
     table, location = _identifier(name), _string(files.qualified(spark, f"{path}/{subfolder}"))
     entry = claim(spark, name, path)
     partitions = [partition] if partition else None
@@ -70,17 +75,48 @@ def register(
         and entry.get("partition_columns") == partitions
         and _column_types(spark.table(table).schema) == _column_types(schema)
     ):
+        spark.catalog.refreshTable(table)
+        if only and _string(entry["location"]) == location:
+            added = f"PARTITION ({_identifier(partition)} = {_string(only)})"
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+            return
         spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
     else:
-        if entry:
-            spark.sql(f"DROP TABLE {table}")
-        layout = f"PARTITIONED BY ({_identifier(partition)})" if partition else ""
-        columns = schema.toNullable().toDDL()
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
+        _create(spark, table, schema, partition, location)
     if partition:
         spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
 
+def register_parts(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition: str,
+    folders: Mapping[str, str],
+) -> None:
+    """Point a catalog name at partitions whose folders lie anywhere under a table's."""
+    table, root = _identifier(name), files.qualified(spark, path)
+    claim(spark, name, path)
+    _create(spark, table, schema, partition, _string(root))
+    added = " ".join(
+        f"PARTITION ({_identifier(partition)} = {_string(value)}) "
+        f"LOCATION {_string(root + folder.removeprefix(path))}"
+        for value, folder in folders.items()
+    )
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {added}")
+
+
+def _create(
+    spark: SparkSession, table: str, schema: StructType, partition: str | None, location: str
+) -> None:
+    layout = f"PARTITIONED BY ({_identifier(partition)})" if partition else ""
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
+
+
 def _describe(spark: SparkSession, table: str) -> dict:
     """A table's catalog entry; empty if there is none."""
     if not spark.catalog.tableExists(table):

@@ -1,6 +1,8 @@
 """Paths and marker files on any file system that Spark can reach."""
 
 import re
+import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,34 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename a folder to a path that is still free."""
+    (file_system, old), (_, new) = _locate(spark, folder), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {folder} to {target}")
+
+
+def aside(folder: str, purpose: str) -> str:
+    """A new path near a folder, on its file system, where no reader of that folder looks."""
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    return f"{parent or '.'}/_{purpose}/{name}-{uuid.uuid4().hex}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

@@ -26,5 +26,5 @@ def folder_reader(spark: SparkSession, data_dir: str) -> SourceReader:
 
 
 def read_landing(spark: SparkSession, *folders: str) -> DataFrame:
-    """Read every Parquet file under the landing folders, with the schema that the files have."""
-    return spark.read.option("recursiveFileLookup", True).parquet(*folders)
+    """Read every Parquet file under the landing folders, with all columns that any file has."""
+    return spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(*folders)

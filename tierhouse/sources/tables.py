@@ -5,8 +5,10 @@ carries on where the last one stopped. Each table expects one writer at a time.
 """
 
 import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,12 +57,19 @@ class FolderTable:
         return self._with_empty_text(self.spark.read.schema(schema).parquet(self.path))
 
     def read_stream(self, schema: str) -> DataFrame:
-        """The rows as their files appear. The first partition must be there already."""
-        return self._with_empty_text(self.spark.readStream.schema(schema).parquet(self.path))
+        """The rows as their files appear. The first partition must be there already.
+
+        A file that is replaced before it is read is passed over, as its successor will appear.
+        """
+        reader = self.spark.readStream.schema(schema).option("ignoreMissingFiles", True)
+        return self._with_empty_text(reader.parquet(self.path))
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the rows and the schema. Returns the rows written, as all writes do."""
-        written = self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Replace the rows and the schema. Returns the rows written, as all writes do.
+
+        The old rows stay readable until all new ones are written, and so survive a failure.
+        """
+        written = self._swap_in(rows, self.path, self.partition)
         self._register(rows.schema)
         return written
 
@@ -86,19 +95,40 @@ class FolderTable:
         """
         schema = self._schema_after(rows.withColumn(self.partition, F.lit(value)))
         folder = files.partition_folder(self.path, self.partition, value)
-        rows.write.parquet(folder, "overwrite")
-        self._register(schema)
+        self._swap_in(rows, folder)
+        self._register(schema, only=value)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def clear_partitions(self, values: Collection[str]) -> None:
+        """Empty those of the given partitions that are stored."""
+        for value in values:
+            if files.exists(self.spark, files.partition_folder(self.path, self.partition, value)):
+                self.replace_partition(value, self.read().drop(self.partition).limit(0))
+
     def _with_empty_text(self, rows: DataFrame) -> DataFrame:
         """Spark reads an empty partition value back as null, which these columns never hold."""
         return rows.fillna("", self.partition) if self.partition else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> int:
+        self._refuse_if_streamed()
         return write_parquet(rows, self.path, mode, self.partition, **options)
 
-    def _register(self, schema: StructType) -> None:
-        catalog.register(self.spark, self.name, self.path, schema, self.partition)
+    def _swap_in(self, rows: DataFrame, folder: str, partition: str | None = None) -> int:
+        """Write aside, then exchange folders. The old one is kept under ``_replaced``."""
+        self._refuse_if_streamed()
+        staged = files.aside(self.path, "staging")
+        written = write_parquet(rows, staged, partition=partition)
+        if files.exists(self.spark, folder):
+            files.move(self.spark, folder, files.aside(self.path, "replaced"))
+        files.move(self.spark, staged, folder)
+        return written
+
+    def _refuse_if_streamed(self) -> None:
+        if files.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise ValueError(f"A stream keeps the list of {self.name}'s files; only it may write")
+
+    def _register(self, schema: StructType, only: str | None = None) -> None:
+        catalog.register(self.spark, self.name, self.path, schema, self.partition, only=only)
 
     def _schema(self) -> StructType | None:
         schema = catalog.registered_schema(self.spark, self.name, self.path)
@@ -125,8 +155,13 @@ class Snapshot:
     """One complete, immutable copy of a table."""
 
     folder: str
-    rows: DataFrame
     row_count: int
+    open_rows: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Its rows. The files are listed only when these are first asked for."""
+        return self.open_rows()
 
 
 @dataclass(frozen=True)
@@ -167,18 +202,15 @@ class SnapshotTable:
 
     def stage(self, rows: DataFrame, label: str = "") -> Snapshot:
         """Write a snapshot that readers do not see until it is published."""
-        published = self._published()
-        number = int(published[-1].partition("-")[0]) + 1 if published else 1
-        folder = f"{number:010d}-{uuid.uuid4().hex[:8]}-{files.escape(label)}"
+        folder = self._next_folder(label)
         path = f"{self.path}/{folder}"
         written = write_parquet(rows, path)
-        return Snapshot(folder, self.spark.read.schema(rows.schema).parquet(path), written)
+        return Snapshot(folder, written, lambda: self.spark.read.schema(rows.schema).parquet(path))
 
     def publish(self, snapshot: Snapshot) -> Snapshot:
         """Make a staged snapshot the table's content and schema."""
         files.touch(self.spark, self._marker(snapshot.folder))
-        schema = snapshot.rows.schema
-        catalog.register(self.spark, self.name, self.path, schema, subfolder=snapshot.folder)
+        self._register(snapshot)
         return snapshot
 
     def replace(self, rows: DataFrame, label: str = "") -> Snapshot:
@@ -193,6 +225,15 @@ class SnapshotTable:
             if files.modified_at(self.spark, self._marker(successor)) + retention < now
         ]
 
+    def _next_folder(self, label: str) -> str:
+        published = self._published()
+        number = int(published[-1].partition("-")[0]) + 1 if published else 1
+        return f"{number:010d}-{uuid.uuid4().hex[:8]}-{files.escape(label)}"
+
+    def _register(self, snapshot: Snapshot) -> None:
+        schema = snapshot.rows.schema
+        catalog.register(self.spark, self.name, self.path, schema, subfolder=snapshot.folder)
+
     def _published(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/_published")
 

@@ -2,19 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierhouse.functions.dates import exact_instant
+from tierhouse.functions.dates import exact_instant, utc_date
 from tierhouse.jobs.audit import stamp_origin
+from tierhouse.jobs.bronze import batch_ids
 from tierhouse.jobs.silver import run_silver
-from tierhouse.lakehouse import Lakehouse, Run
+from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.sources import catalog
-from tierhouse.sources.frames import collect_values
+from tierhouse.sources.frames import collect_records
 from tierhouse.streaming.runner import EpochLog, epoch_label, start
 
+_MAX_TIME_RANGES = 32
+
 
 def start_bronze_ingest(
     lake: Lakehouse, source: str, landed: DataFrame, interval: str | None = None
@@ -39,14 +45,15 @@ def start_silver_history(
 ) -> StreamingQuery:
     """Run the Silver job on whole Bronze batches as they arrive, in the order of their ids.
 
-    The history is published last and under the micro-batch's label, so a replay either finds it
-    and does nothing, or starts again from the history as it was.
+    A micro-batch only says which batches to look at. They are read whole from Bronze, and the
+    history notes which of them it holds. So a repeated micro-batch, a replayed batch and a
+    compacted table change nothing, and a batch that arrives in pieces is completed.
     """
 
     def merge(batch: DataFrame, epoch: int) -> None:
         run = Run.start(lake.spark, epoch_label(epoch), now)
-        if not lake.silver(source).is_at(run.batch_id):
-            run_silver(lake, source, run, batch, initial_history, per_batch=True)
+        whole = lake.bronze(source).read().where(F.col(BATCH_ID).isin(batch_ids(batch)))
+        run_silver(lake, source, run, whole, initial_history, per_batch=True)
 
     return start(bronze.writeStream.foreachBatch(merge), lake, f"silver_{source}", interval)
 
@@ -67,8 +74,8 @@ def start_redelivery_filter(
     """Append each distinct ``content`` to ``first_arrivals``, however late it is repeated.
 
     With no limit on lateness, a state store would hold every row for ever. The output table is the
-    memory instead. Its files are sorted by ``changed_at``, so only the pages that overlap the
-    micro-batch in time, or hold rows without a time, are read.
+    memory instead. Its files are sorted by ``changed_at``, so only the pages of those days on
+    which the micro-batch has changes are read.
     """
     log = first_arrivals(lake, source)
     change = F.struct(*content).alias("change")
@@ -76,10 +83,24 @@ def start_redelivery_filter(
     def append_new(batch: DataFrame, epoch: int) -> None:
         arrivals, seen = batch.select(change).distinct(), log.before(epoch)
         if seen is not None:
-            span = collect_values(batch, F.min(changed_at), F.max(changed_at))
-            first, last = map(exact_instant, span)
-            nearby = seen.where(F.col(changed_at).between(first, last) | F.isnull(changed_at))
+            nearby = seen.where(on_days_of(batch, changed_at))
             arrivals = arrivals.join(nearby.select(change), "change", "left_anti")
         log.append(arrivals.select("change.*").sortWithinPartitions(changed_at), epoch)
 
     return start(landed.writeStream.foreachBatch(append_new), lake, f"changes_{source}", interval)
+
+
+def on_days_of(batch: DataFrame, column: str) -> Column:
+    """A filter, simple enough to reach a scan, that every time in a batch's column passes.
+
+    It spans the batch's days, without the widest gaps between them.
+    """
+    time = F.col(column)
+    days = batch.groupBy(utc_date(time)).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    days = collect_records(days.select("first", "last"))
+    spans = sorted((day["first"], day["last"]) for day in days if day["first"])
+    tests = [F.isnull(time) if len(spans) < len(days) else F.lit(False)]
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    for begin, end in pairwise(sorted({0, *widest[: _MAX_TIME_RANGES - 1], len(spans)})):
+        tests.append(time.between(exact_instant(spans[begin][0]), exact_instant(spans[end - 1][1])))
+    return reduce(or_, tests)
