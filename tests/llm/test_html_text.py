@@ -29,6 +29,8 @@ LAYOUTS = {
     f'<div class="comment-list">{CHATTER * 9}</div>',
     "no hints": f"<div>{MENU}</div><div>Buy now</div><div>{STORY}</div><div>{MENU}© Site</div>",
     "prose outside": f"<div>{CHATTER}</div><div><div>{STORY}</div><div>{CHATTER}</div></div>",
+    "prose within main": f"<main><div>{STORY}</div><div><h3>Readers</h3>{CHATTER}</div></main>",
+    "site name as heading": f"<div><h1>Site</h1></div>{MENU}<article>{STORY}</article>{CHATTER}",
     "flat": f"{MENU}{STORY}{MENU}<div>Imprint</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved</table>",
     "wrapper": f'<form><div class="has-sidebar"><nav>{CHATTER}</nav>'

@@ -8,7 +8,7 @@ Markup tilts the rules where a page has any. Blocks in menus, footers, comments
 bad. Within the article, plain blocks are undecided rather than bad, and its edges count as good.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate
@@ -34,6 +34,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# The least share of a page's prose in a marked article, and how far its title may stand above it.
+_FAIR_SHARE, _BLOCKS_UNDER_TITLE = 0.25, 3
+
 
 class Label(Enum):
     """What the first pass makes of a block. Only the first two are decisions."""
@@ -206,15 +209,31 @@ def _article(
         return (totals[element.end] - totals[element.first]) / max(totals[-1], 1)
 
     readable = [block.element for block, furniture in zip(blocks, outside) if not furniture]
-    title = next((element for element in readable if element.tag == "h1"), None)
-    marked = dict.fromkeys(element.article for element in readable if element.article)
+    headings = [element for element in readable if element.tag == "h1"]
+    title = min(headings, key=lambda heading: heading.article is None, default=None)
     if title and title.article and title.article.end - title.article.first > 1:
-        return title.article
-    if marked and share(best := max(marked, key=share)) >= 0.25:
+        is_exact = title.article.tag == "article"
+        return title.article if is_exact else _around(title, share(title.article) / 2, share)
+
+    marked = dict.fromkeys(element.article for element in readable if element.article)
+    if marked and share(best := max(marked, key=share)) >= _FAIR_SHARE:
         while best.parent.article and best.tag != "article":
             best = best.parent.article
-        if title is None or not 0 <= best.first - title.first <= 3:
-            return best if sum(map(share, marked)) - share(best) < 0.25 else None
-    while title and (share(title) < 0.5 or title.end - title.first < 2):
-        title = title.parent
-    return title if title and title.tag not in ("", "html", "body") and share(title) < 1 else None
+        follows_title = title and 0 <= best.first - title.first <= _BLOCKS_UNDER_TITLE
+        if best.tag == "article" or not follows_title:
+            has_rivals = sum(map(share, marked)) - share(best) >= _FAIR_SHARE
+            return None if has_rivals else best
+    found = title and _around(title, 0.5, share)
+    return found if found and found.end - found.first < len(blocks) else None
+
+
+def _around(title: Element, least: float, share: Callable[[Element], float]) -> Element | None:
+    """The smallest element around a heading that has other blocks too, and a share of the prose."""
+    element = title
+    while element and (share(element) < least or element.end - element.first < 2):
+        element = element.parent
+    while element and element.tag in ("header", "hgroup", "section") and element.article:
+        if element is element.article:
+            break
+        element = element.parent
+    return element
