@@ -127,7 +127,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     in_shard = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(mixture.seed), "number", "offset", "epoch"), "number", "offset", "epoch"
     )
-    placed = drawn.join(blocks, ["number", "block"]).withColumn(
+    # Spark sizes the blocks by the few shard numbers that they come from, and would broadcast them.
+    placed = drawn.join(blocks.hint("merge"), ["number", "block"]).withColumn(
         "slot", F.row_number().over(in_shard).cast("long") - 1
     )
     described = ["row_id", "key", "doc_id", "source", "size", "source_size", "target"]
