@@ -32,9 +32,8 @@ def test_draws_follow_the_hypergeometric_law():
 
 
 def test_the_matrix_has_exact_margins_for_a_trillion_rows():
-    sources, targets = np.array(
-        [7 * 10**11, 0, 3 * 10**11 + 1]
-    ), hypergeometric.even_sizes(10**12 + 1, 40)
+    sources = np.array([7 * 10**11, 0, 3 * 10**11 + 1])
+    targets = hypergeometric.even_sizes(10**12 + 1, 40)
     matrix = communication_matrix(sources, targets, seed=3)
     assert matrix.sum(1).tolist() == sources.tolist() and matrix.sum(0).tolist() == targets.tolist()
     assert np.allclose(matrix[0] / targets, 0.7, atol=1e-4)
@@ -59,6 +58,22 @@ def test_one_row_repeated_many_times_is_spread_over_the_shards(spark):
     )
 
 
+def test_tasks_beyond_the_side_of_the_matrix_all_share_the_work(spark, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    assigned = assign_shards(spark.range(12_001), 2, matrix_side=4)
+    assert_gapless(assigned, 12_001, 2)
+    assert abs(assigned.corr("id", "slot")) < 0.04 and abs(assigned.corr("id", "shard")) < 0.04
+    loads = Counter(task for task, _ in assigned.select(F.spark_partition_id(), "slot").collect())
+    assert len(loads) == 24 and max(loads.values()) < 600
+
+
+def test_repeats_that_share_a_lane_reach_every_shard(spark):
+    rows = spark.range(8000).select(F.when(F.col("id") >= 200, F.col("id")).alias("id"))
+    assigned = assign_shards(rows, 4, matrix_side=1)
+    repeats = Counter(row.shard for row in assigned.collect() if row.id is None)
+    assert len(repeats) == 4 and min(repeats.values()) > 25
+
+
 def test_odd_rows_all_get_a_slot(spark):
     assigned = assign_shards(odd_documents(spark), 40)
     assert_gapless(assigned, len(ODD_ROWS), 40)

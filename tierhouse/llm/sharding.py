@@ -5,6 +5,10 @@ size. A communication matrix, drawn from the hypergeometric law that a uniform p
 give it, says how many rows each source sends to each target. Every source permutes its rows and
 deals them out by its row of the matrix, and every target permutes what it receives. A target is
 a stretch of consecutive slots of one shard, so that no task has to hold a whole shard.
+
+The matrix grows with the square of the partitions, so the tasks may outnumber them: each source
+and target is worked on by several *lanes*. Scattering rows over lanes at random and permuting each
+lane permutes the whole (Rao, 1961), and needs only one count per task.
 """
 
 import json
@@ -14,57 +18,54 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.llm import hypergeometric
+from tierhouse.llm.hypergeometric import draw, even_sizes
 from tierhouse.llm.rows import repeat_salt, row_fingerprint, unwrapped, wrapped
 from tierhouse.session import shuffle_tasks
 
-# The matrix is a constant of the plan. It has at most this many sources, and as many targets or
-# one per shard.
-MAX_PARTITIONS = 1024
-
 
-def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, seed: int = 0, matrix_side: int = 1024
+) -> DataFrame:
     """Shuffle any rows into shards whose counts are at most one apart, the larger ones first.
 
     Adds ``shard``, from 0, and ``slot``, which numbers a shard's rows from 0 without gaps. Both
-    replace columns of the same name. All choices come from the seed and the rows' content, so a
-    retried task, or a rerun with as many shuffle partitions, gives the same result whatever the
-    input's layout. Nulls are values like any other, each repeat of a row gets a slot of its own,
-    and with fewer rows than shards the last shards stay empty.
+    replace columns of the same name. The work is shared by all the session's shuffle partitions,
+    however many. The matrix, a constant of the plan, has at most ``matrix_side`` sources, and as
+    many targets or one per shard.
+
+    All choices come from the seed and the rows' content, so a retried task, or a rerun with as many
+    shuffle partitions, gives the same result whatever the input's layout. Nulls are values like any
+    other, each repeat of a row gets a slot of its own, and with fewer rows than shards the last
+    shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    sources = min(shuffle_tasks(rows.sparkSession), MAX_PARTITIONS)
-    stretches = max(sources // shards, 1)
+    tasks = shuffle_tasks(rows.sparkSession)
+    lanes = -(-tasks // matrix_side)
+    sources = -(-tasks // lanes)
     keyed = wrapped(rows, key=row_fingerprint(rows))
     spread = F.xxhash64(F.lit(seed), "key", repeat_salt(keyed, "key"))
-    placed = keyed.withColumn("source", F.pmod(spread, F.lit(sources)).cast("int"))
-
-    source_sizes = np.zeros(sources, np.int64)
-    for source, size in placed.groupBy("source").count().collect():
-        source_sizes[source] = size
-    shard_sizes = hypergeometric.even_sizes(int(source_sizes.sum()), shards)
-    target_sizes = np.array([hypergeometric.even_sizes(size, stretches) for size in shard_sizes])
-    matrix = communication_matrix(source_sizes, target_sizes.reshape(-1), seed)
-    first_slots = np.cumsum(target_sizes, axis=1) - target_sizes
-
-    among_repeats = Window.partitionBy("source", "key").orderBy("source")
-    in_source = Window.partitionBy("source").orderBy(
-        F.xxhash64("key", "source", "repeat", F.lit(seed)), "key", "repeat"
-    )
-    ranked = (
-        placed.repartitionById(sources, "source")
-        .withColumn("repeat", _position(among_repeats))
-        .withColumn("rank", _position(in_source))
-    )
-    in_target = Window.partitionBy("target").orderBy(
-        F.xxhash64(F.lit(seed), "source", "rank"), "source", "rank"
-    )
-    received = _with_target(ranked, matrix).repartitionById(target_sizes.size, "target")
+    placed = keyed.withColumn("sender", F.pmod(spread, F.lit(sources * lanes)).cast("int"))
+
+    sent = _sizes(placed, "sender", sources * lanes).reshape(sources, lanes)
+    total, stretches = int(sent.sum()), max(sources // shards, 1)
+    target_sizes = np.concatenate([even_sizes(n, stretches) for n in even_sizes(total, shards)])
+    matrix = communication_matrix(sent.sum(axis=1), target_sizes, seed)
+
+    # A ticket alone decides where its row goes, so the arrivals are counted without any rows.
+    receivers = len(target_sizes) * lanes
+    tickets = rows.sparkSession.range(total).toDF("ticket")
+    arrivals = _sizes(_with_receiver(tickets, matrix, lanes, seed), "receiver", receivers)
+    arrivals = arrivals.reshape(shards, -1)
+    first_slots = _constant(np.cumsum(arrivals, axis=1) - arrivals)
+
+    permuted = _with_ticket(placed.repartitionById(sent.size, "sender"), sent, seed)
+    exchanged = _with_receiver(permuted, matrix, lanes, seed).repartitionById(receivers, "receiver")
+    on_arrival = Window.partitionBy("receiver").orderBy(F.xxhash64(F.lit(seed), "ticket"), "ticket")
     return unwrapped(
-        received,
-        shard=F.floor(F.col("target") / stretches).cast("int"),
-        slot=_constant(first_slots)[F.col("target")] + _position(in_target),
+        exchanged,
+        shard=F.floor(F.col("receiver") / (stretches * lanes)).cast("int"),
+        slot=first_slots[F.col("receiver")] + _position(on_arrival),
     )
 
 
@@ -85,26 +86,57 @@ def communication_matrix(
     room = np.array(target_sizes, np.int64)
     matrix = np.zeros((len(source_sizes), len(room)), np.int64)
     for source, size in enumerate(source_sizes):
-        matrix[source] = hypergeometric.draw(random, room, int(size))
+        matrix[source] = draw(random, room, int(size))
         room -= matrix[source]
     return matrix
 
 
-def _with_target(ranked: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Find each rank's target by binary search in the running totals of its source's counts."""
-    targets = matrix.shape[1]
-    ends, row_start = _constant(np.cumsum(matrix, axis=1)), F.col("source") * targets
-    strides = [1 << bit for bit in reversed(range(targets.bit_length()))]
+def _sizes(rows: DataFrame, task: str, tasks: int) -> np.ndarray:
+    """How many rows each task has."""
+    sizes = np.zeros(tasks, np.int64)
+    for number, size in rows.groupBy(task).count().collect():
+        sizes[number] = size
+    return sizes
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = F.least(passed + stride, F.lit(targets))
-        return F.when(ends[row_start + further - 1] <= F.col("rank"), further).otherwise(passed)
 
-    found = ranked.withColumn("target", F.aggregate(F.lit(strides), F.lit(0), advance))
-    changed = F.raise_error("The rows changed after they were counted; store them first")
-    return found.withColumn(
-        "target", F.when(F.col("target") < targets, F.col("target")).otherwise(changed)
+def _with_ticket(placed: DataFrame, sent: np.ndarray, seed: int) -> DataFrame:
+    """Permute each source, and number the rows of all sources in turn from 0.
+
+    A source takes a row from each of its lanes in rotation. The repeats of a row share a lane, and
+    would stay near each other if the lanes were laid end to end.
+    """
+    among_repeats = Window.partitionBy("sender", "key").orderBy("sender")
+    in_lane = Window.partitionBy("sender").orderBy(
+        F.xxhash64("key", "sender", "repeat", F.lit(seed)), "key", "repeat"
+    )
+    ranked = placed.withColumn("repeat", _position(among_repeats))
+    ranked = ranked.withColumn("rank", _position(in_lane))
+
+    lanes, sizes, totals = sent.shape[1], _constant(sent), sent.sum(axis=1)
+    sender, rank = F.col("sender"), F.col("rank")
+    source, own_lane = F.floor(sender / lanes).cast("int"), sender % lanes
+    ahead = F.transform(
+        F.slice(sizes, source * lanes + 1, lanes),
+        lambda size, lane: F.least(size, rank + (lane < own_lane).cast("long")),
     )
+    first = _constant(np.cumsum(totals) - totals)[source]
+    ticket = F.aggregate(ahead, first, lambda total, more: total + more)
+    changed = F.raise_error("The rows changed after they were counted; store them first")
+    return ranked.withColumn("ticket", F.when(rank < sizes[sender], ticket).otherwise(changed))
+
+
+def _with_receiver(rows: DataFrame, matrix: np.ndarray, lanes: int, seed: int) -> DataFrame:
+    """Find each ticket's cell by binary search in the matrix's running total, and draw a lane."""
+    ends, cells = _constant(np.cumsum(matrix)), F.lit(matrix.size)
+    strides = [1 << bit for bit in reversed(range(matrix.size.bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = F.least(passed + stride, cells)
+        return F.when(ends[further - 1] <= F.col("ticket"), further).otherwise(passed)
+
+    target = F.aggregate(F.lit(strides), F.lit(0), advance) % matrix.shape[1]
+    lane = F.pmod(F.xxhash64("ticket", F.lit(seed), F.lit(lanes)), F.lit(lanes))
+    return rows.withColumn("receiver", (target * lanes + lane).cast("int"))
 
 
 def _position(window: Window) -> Column:
