@@ -8,7 +8,9 @@ import pytest
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import least_connected, stored_rows, with_clashing_columns
 from tierhouse.llm import queries
-from tierhouse.llm.embedding_dedup import CellIndex, near_duplicate_vectors
+from tierhouse.llm.embedding_dedup import near_duplicate_vectors
+from tierhouse.llm.runtime import prepare_workers, workspace
+from tierhouse.llm.vector_cells import CellIndex, assign_cells
 from tierhouse.sources.frames import local_frame
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -24,18 +26,42 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
     return [(at, int(linked[at].sum()) - 1, root, at == root) for at, root in enumerate(roots)]
 
 
-def test_recall_of_pairs_just_above_the_threshold(spark):
+@pytest.mark.parametrize(
+    ("index", "recall"),
+    [(CellIndex(16), 0.98), (CellIndex(16, sample_values=16 * 16 * 64), 0.95)],
+    ids=["one level", "two levels"],
+)
+def test_recall_of_pairs_just_above_the_threshold(spark, index, recall):
     random = np.random.default_rng(0)
     base, noise = unit(random.normal(size=(2000, 64))), random.normal(size=(2000, 64))
     aside = unit(noise - (noise * base).sum(1, keepdims=True) * base)
     cosines = np.where(np.arange(2000) < 1500, 0.9501, 0.9499)[:, None]
     vectors = np.vstack([base, 7 * (cosines * base + np.sqrt(1 - cosines**2) * aside)])
     frame = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
-    links = np.array(
-        [row[1] for row in rows_of(near_duplicate_vectors(frame, 0.95, CellIndex(16)))]
-    )
+    links = np.array([row[1] for row in rows_of(near_duplicate_vectors(frame, 0.95, index))])
     assert links[1500:2000].sum() == 0 and links.max() == 1
-    assert links[:1500].mean() >= 0.98
+    assert links[:1500].mean() >= recall
+
+
+def test_cells_stay_small_when_one_sample_cannot_fit_them_all(spark):
+    prepare_workers(spark)
+    vectors = np.random.default_rng(2).normal(size=(4000, 8))
+    rows = [(at, str(at).encode(), vector) for at, vector in enumerate(vectors.tolist())]
+    nodes = local_frame(spark, rows, "node long, key binary, embedding array<double>")
+    six_children = CellIndex(cell_rows=25, sample_values=6 * 16 * 8)
+    with workspace(spark, "cells") as store:
+        placed = assign_cells(nodes, 0.95, six_children, store).select("node", "cells").collect()
+    homes = np.unique([cells[0] for _, cells in placed], return_counts=True)[1]
+    assert sorted(node for node, _ in placed) == list(range(4000))
+    assert len(homes) > 120 and homes.max() < 100
+
+
+def test_a_group_of_near_copies_larger_than_many_cells_keeps_its_links(spark):
+    random = np.random.default_rng(3)
+    group = np.ones(64) + 0.1 * random.normal(size=(1000, 64))
+    vectors = np.vstack([group, random.normal(size=(1000, 64))])
+    frame = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    assert_rows(near_duplicate_vectors(frame, 0.95, CellIndex(16)), brute_force(vectors))
 
 
 @pytest.mark.parametrize("block_rows", [1024, 40])
@@ -55,9 +81,8 @@ def test_a_crowded_cell_counts_every_link_once(spark, block_rows):
 def test_odd_vectors_have_their_defined_results(spark, no_broadcast):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (None, [1e300, 1e300]), (2, [1e-300, 1e-300])]
-    rows += [
-        (3, [1.0, 1.0, 0.0]), (4, [2.0, 2.0, 0.1]), (5, [-1.0, -1.0]), *enumerate(unusable, 10)
-    ]
+    rows += [(3, [1.0, 1.0, 0.0]), (4, [2.0, 2.0, 0.1]), (5, [-1.0, -1.0])]
+    rows += enumerate(unusable, 10)
     found = near_duplicate_vectors(with_clashing_columns(local_frame(spark, rows, SCHEMA)))
     expected = [(1, 3, 1, True), (1, 3, 1, True), (None, 3, 1, False), (2, 3, 1, False)]
     expected += [(3, 1, 3, True), (4, 1, 3, False)]

@@ -110,6 +110,15 @@ def unpacked(rows: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray,
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
 
+def padded(lists: pa.Array, width: int, filler: float) -> np.ndarray:
+    """Lists, cut or padded, as the rows of a matrix that has the type of ``filler``."""
+    sizes = lists.value_lengths().to_numpy()
+    matrix = np.full((len(lists), width), filler)
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    matrix[np.arange(width) < sizes[:, None]] = values[ranges(0, sizes) < width]
+    return matrix
+
+
 def release_memory() -> None:
     """Return freed memory to the system. A worker outlives its task, and would keep its peak."""
     pa.default_memory_pool().release_unused()

@@ -1,13 +1,11 @@
 """Near-duplicate vectors: spherical k-means cells, and blocked cosine products within them.
 
-Equal vectors become one node first. Centroids are fitted on a bounded sample, and every node
-enters its nearest cells, so that a pair on either side of a border still meets. A cell too large
-for one task is cut into blocks, and each pair of blocks is multiplied in a task of its own. Tasks
-return counts and spanning links only, never the pairs.
+Equal vectors become one node first, and every node enters its nearest cells (see ``vector_cells``).
+A cell too large for one task is cut into blocks, and each pair of blocks is multiplied in a task of
+its own. Tasks return counts and spanning links only, never the pairs.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,29 +16,9 @@ from tierhouse.llm import arrays
 from tierhouse.llm.components import connected_components, least_reachable, spread_first
 from tierhouse.llm.rows import fingerprint, precedence
 from tierhouse.llm.runtime import Store, prepare_workers, stored, workspace
+from tierhouse.llm.vector_cells import CellIndex, assign_cells, unit_vectors
 from tierhouse.operators.joins import lookup
 
-_PRODUCTS_AT_ONCE = 1 << 22
-
-
-@dataclass(frozen=True)
-class CellIndex:
-    """How vectors are dealt to cells.
-
-    There is a cell for every ``cell_rows`` distinct vectors. Centroids are fitted in ``rounds``
-    steps on a sample of ``sample_per_cell`` vectors per cell, but at most ``sample_values`` numbers
-    in all, which also bounds the cells and the size of their broadcast. A vector enters up to
-    ``probes`` cells; more of them raise recall. A task multiplies two blocks of ``block_rows``.
-    """
-
-    cell_rows: int = 256
-    probes: int = 4
-    block_rows: int = 1024
-    sample_per_cell: int = 16
-    sample_values: int = 1 << 24
-    rounds: int = 8
-    seed: int = 0
-
 
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.95, index: CellIndex = CellIndex()
@@ -59,13 +37,9 @@ def near_duplicate_vectors(
     prepare_workers(spark)
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
+    has_direction = F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
     rows = vectors.select(
-        "vec_id",
-        "embedding",
-        fingerprint(vector).alias("key"),
-        F.coalesce(
-            finite & F.exists(vector, lambda value: value != 0), F.lit(False)
-        ).alias("usable"),
+        "vec_id", "embedding", fingerprint(vector).alias("key"), has_direction.alias("usable")
     )
     usable = rows.where("usable")
     with workspace(spark, "embedding-dedup") as store:
@@ -104,16 +78,11 @@ def fit_centroids(sample: np.ndarray, cells: int, rounds: int) -> np.ndarray:
 
 def _compare(nodes: DataFrame, min_cosine: float, index: CellIndex, store: Store) -> DataFrame:
     """Per tile and linked node: how many rows it ``links`` with there, and their ``root``."""
-    centroids = nodes.sparkSession.sparkContext.broadcast(_centroids(nodes, index))
-
-    @F.arrow_udf("array<int>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
-        return _nearest_cells(embeddings, centroids.value, index.probes, min_cosine)
 
     def multiply(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, min_cosine)
 
-    indexed = store(nodes.withColumn("cells", cells_of("embedding")).drop("first"), "indexed")
+    indexed = assign_cells(nodes.drop("first"), min_cosine, index, store)
     members = indexed.select(
         "*", F.size("embedding").alias("length"), F.explode("cells").alias("cell")
     )
@@ -130,91 +99,25 @@ def _compare(nodes: DataFrame, min_cosine: float, index: CellIndex, store: Store
     )
 
 
-def _centroids(nodes: DataFrame, index: CellIndex) -> np.ndarray:
-    """Fit centroids to the vectors of the most common length."""
-    lengths = nodes.groupBy(F.size("embedding").alias("length")).count()
-    common = lengths.orderBy(F.desc("count"), "length").first()
-    if common is None:
-        return np.ones((1, 1), np.float32)
-    length, count = common
-    most_cells = max(index.sample_values // (length * index.sample_per_cell), 1)
-    cells = min(-(-count // index.cell_rows), most_cells)
-    sample = (
-        nodes.where(F.size("embedding") == length)
-        .orderBy(F.xxhash64(F.lit(index.seed), "key"))
-        .select("embedding")
-        .limit(cells * index.sample_per_cell)
-        .toArrow()
-    )
-    units = _unit_vectors(sample["embedding"].combine_chunks(), length)
-    return fit_centroids(units.astype(np.float32), cells, index.rounds)
-
-
-def _nearest_cells(
-    embeddings: pa.Array, centroids: np.ndarray, probes: int, min_cosine: float
-) -> pa.Array:
-    """Each vector's nearest cells, without those whose border no near duplicate could be behind."""
-    reach = math.sqrt(max(2 - 2 * min_cosine, 0)) + 1e-3
-    probes = min(probes, len(centroids))
-    units = _unit_vectors(embeddings, centroids.shape[1]).astype(np.float32)
-    cells, sizes = [], []
-    for part in _parts(units, len(centroids)):
-        cosines = part @ centroids.T
-        nearest = np.argpartition(-cosines, probes - 1, axis=1)[:, :probes]
-        cosines = np.take_along_axis(cosines, nearest, axis=1)
-        home = np.take_along_axis(nearest, cosines.argmax(axis=1, keepdims=True), axis=1)
-        apart = np.linalg.norm(centroids[nearest] - centroids[home], axis=2)
-        close = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart
-        cells.append(nearest[close])
-        sizes.append(close.sum(axis=1))
-    offsets = arrays.offsets_of(np.concatenate(sizes)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
-
-
 def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Compare two blocks of a cell. A pair counts only in the lowest cell that it shares."""
     tile = tile.sort_by("node")
     cell, length, low, high = (tile[name][0].as_py() for name in ("cell", "length", "low", "high"))
-    units = _unit_vectors(tile["embedding"].combine_chunks(), length)
+    units = unit_vectors(tile["embedding"].combine_chunks(), length)
     blocks, copies, nodes = (tile[name].to_numpy() for name in ("block", "copies", "node"))
     rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     left, right = np.nonzero(units[rows] @ units[columns].T >= min_cosine)
     left, right = rows[left], columns[right]
 
     cells = tile["cells"].combine_chunks()
-    lower = _padded(cells, cells.value_lengths().to_numpy().max(), cell).T
+    lower = arrays.padded(cells, cells.value_lengths().to_numpy().max(), cell).T
     own = left < right if low == high else np.ones(len(left), bool)
     for one in lower:
         for other in lower:
             own &= (one[left] != other[right]) | (one[left] >= cell)
     left, right = left[own], right[own]
 
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(
-        right, copies[left], len(nodes)
-    )
+    links = np.bincount(left, copies[right], len(nodes)).astype(np.int64)
+    links += np.bincount(right, copies[left], len(nodes)).astype(np.int64)
     roots = nodes[least_reachable(len(nodes), left, right)]
-    return pa.table(
-        {"node": nodes, "links": links.astype(np.int64), "root": roots}
-    ).filter(links > 0)
-
-
-def _unit_vectors(embeddings: pa.Array, length: int) -> np.ndarray:
-    """Vectors cut or padded to one length and scaled to 1, without overflow or underflow."""
-    matrix = _padded(embeddings, length, 0.0)
-    for norm in (np.inf, 2):
-        scale = np.linalg.norm(matrix, norm, axis=1, keepdims=True)
-        np.divide(matrix, scale, out=matrix, where=scale > 0)
-    return matrix
-
-
-def _padded(lists: pa.Array, width: int, filler: float) -> np.ndarray:
-    """Lists as the rows of a matrix that has the type of ``filler``."""
-    sizes = lists.value_lengths().to_numpy()
-    matrix = np.full((len(lists), width), filler)
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    matrix[np.arange(width) < sizes[:, None]] = values[arrays.ranges(0, sizes) < width]
-    return matrix
-
-
-def _parts(matrix: np.ndarray, cells: int) -> list[np.ndarray]:
-    return np.array_split(matrix, len(matrix) * cells // _PRODUCTS_AT_ONCE + 1)
+    return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
