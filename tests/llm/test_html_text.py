@@ -21,6 +21,7 @@ BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 STORY = f"<h1>A title</h1>{BODY}"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul>'
 CHATTER = f"<p>{prose(3, 70)}</p>"
+ENTRY = f"<div><b>reader7</b> on 3 May{CHATTER}</div>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article>"
@@ -41,6 +42,14 @@ LAYOUTS = {
     f"<article>{CHATTER * 5}</article></section>",
     "title apart": f"{MENU}<div><h1>A title</h1>"
     f'<div class="entry-content">{BODY}</div></div>{MENU}',
+    "named wrapper": f'<div class="sidebar-left"><nav>{CHATTER}</nav><div>{STORY}</div></div>',
+    "topics as classes": f'<article class="tag-social has-comments">{STORY}</article>'
+    f"<aside>{CHATTER * 9}</aside>",
+    "inline advert": f'<article>{STORY}<p><span class="sponsored">{prose(4, 50)}</span></article>',
+    "comments under a heading": f"<div>{STORY}<h3>Comments (9)</h3>{CHATTER * 9}</div>",
+    "comments within the article": f"<article>{STORY}<div><h2>2 Kommentare</h2></div>{ENTRY * 2}",
+    "unnamed thread": f"{MENU}<div>{STORY}</div><div><h3>Your say</h3>{ENTRY * 9}</div>{MENU}",
+    "thread within main": f"<main>{STORY}<div>{ENTRY * 2}</div></main>",
 }
 
 
@@ -50,6 +59,21 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == TEXT
 
 
+def test_parts_of_an_article_that_resemble_furniture_stay():
+    one, other = prose(1, 80), prose(2, 80)
+    steps = f"<div><div><p>Step 1<p>{one}</div><div><p>Step 2<p>{other}</div></div>"
+    code = '<pre><span class="comment"># a remark</span></pre>'
+    page = f'<article><h1>Comments</h1><p>{one} <i class="legal">Act</i>{steps}{code}'
+    page += f"<h2>Related posts</h2>{CHATTER}<h2>Outlook</h2><p>{other}</article>"
+    kept = ["Comments", f"{one} Act", "Step 1", one, "Step 2", other, "# a remark"]
+    assert main_text(page).split("\n\n") == [*kept, "Outlook", other]
+
+
+def test_deeply_nested_replies_are_all_dropped():
+    replies = '<div class="reply"><p>I agree' * 30_000
+    assert main_text(f"<article>{STORY}</article>{replies}") == TEXT
+
+
 def test_the_first_pass_weighs_length_links_and_stop_words():
     keywords = "shoes boots sandals " * 20
     page = f'<p>{prose(1, 80)}<p>{prose(1, 20)}<p>Hi<p>{keywords}<p><a href="/">{prose(1, 80)}</a>'

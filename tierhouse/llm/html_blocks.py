@@ -52,6 +52,8 @@ _ARTICLE_NAME = re.compile(
     r"(article|entry|post|story)([-_]*(body|content|text))?|main[-_]?content"
 )
 
+# Classes that give a topic or a state, like ``tag-social`` or ``has-comments``, not a purpose.
+_MODIFIER = re.compile(r"(?<!\S)(category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,11 +75,15 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A stretch of text without a block boundary in it, and the innermost element around it."""
+    """A stretch of text without a block boundary in it, and the innermost element around it.
+
+    ``furniture`` is a marked element, possibly an inline one, if all of the text lies in such.
+    """
 
     text: str
     link_chars: int
     element: Element
+    furniture: Element | None
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -97,7 +103,7 @@ class _BlockParser(HTMLParser):
         root.container = root
         self.blocks: list[Block] = []
         self._open, self._open_tags = [root], Counter()
-        self._texts, self._link_chars, self._after_break = [], 0, False
+        self._start_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br" and not self._after_break:
@@ -127,7 +133,10 @@ class _BlockParser(HTMLParser):
         if element.unread:
             return
         self._texts.append(data)
-        self._after_break = self._after_break and data.isspace()
+        if data.isspace():
+            return
+        self._after_break = False
+        self._marks.append(element.furniture)
         if element.link:
             self._link_chars += len(" ".join(data.split()))
 
@@ -148,11 +157,11 @@ class _BlockParser(HTMLParser):
         element.unread = parent.unread or tag in _UNREAD or _is_hidden(attributes)
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         role = attributes.get("role")
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
         named = role in _FURNITURE_ROLES or not words.isdisjoint(_FURNITURE_WORDS)
         named = named or "header" in words and not parent.article
         if tag not in _BLOCKS:
-            if named:
+            if named and parent.container.tag != "pre":
                 element.furniture = element
             return element
 
@@ -181,8 +190,12 @@ class _BlockParser(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(text, self._link_chars, self._open[-1].container))
-        self._texts, self._link_chars, self._after_break = [], 0, False
+            mark = None if None in self._marks else self._marks[0]
+            self.blocks.append(Block(text, self._link_chars, self._open[-1].container, mark))
+        self._start_block()
+
+    def _start_block(self) -> None:
+        self._texts, self._marks, self._link_chars, self._after_break = [], [], 0, False
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

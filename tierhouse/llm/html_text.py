@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.html_blocks import HEADINGS, Block, Element, split_blocks
+from tierhouse.llm.html_furniture import find_furniture
 from tierhouse.llm.rows import unwrapped, wrapped
 from tierhouse.llm.runtime import prepare_workers
 
@@ -81,11 +82,10 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """A page's good blocks in order, with a blank line between them."""
     blocks = split_blocks(html)
-    outside = _furniture(blocks)
+    outside = find_furniture(blocks)
     alone = [
-        Label.BAD if furniture else classify(block, rules) for block, furniture in zip(
-            blocks, outside
-        )
+        Label.BAD if furniture else classify(block, rules)
+        for block, furniture in zip(blocks, outside)
     ]
     article = _article(blocks, alone, outside)
     if article is None:
@@ -100,9 +100,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 def classify(block: Block, rules: BlockRules) -> Label:
     """The first pass: judge a block without regard to its neighbours."""
     length = len(block.text)
-    if block.link_chars > rules.max_link_density * length or "©" in block.text[
-        : rules.short_length
-    ]:
+    is_copyright = "©" in block.text[: rules.short_length]
+    if is_copyright or block.link_chars > rules.max_link_density * length:
         return Label.BAD
     if length < rules.short_length:
         return Label.SHORT
@@ -169,28 +168,6 @@ def _belongs_with(block: Block, good: Block, precedes: bool) -> bool:
     return element.parent is good.element.parent
 
 
-def _furniture(blocks: Sequence[Block]) -> list[bool]:
-    """Which blocks the markup places in menus, footers, comments and the like.
-
-    A mark is ignored on an element with the page's main heading and most of its text: that is a
-    wrapper, like ``<div class="has-sidebar">`` or a form around the whole page.
-    """
-    text = list(accumulate((len(block.text) - block.link_chars for block in blocks), initial=0))
-    anchors = (block.element.tag == "h1" or block.element.article is not None for block in blocks)
-    title = next((at for at, anchor in enumerate(anchors) if anchor), None)
-
-    def is_wrapper(element: Element) -> bool:
-        share = (text[element.end] - text[element.first]) / max(text[-1], 1)
-        if title is None:
-            return element.tag == "form" and element.end - element.first > 3 and share > 0.9
-        titled = any(block.element.tag == "h1" for block in blocks[element.first : element.end])
-        return share > 0.5 and (titled or element.first <= title < element.end)
-
-    marks = {block.element.furniture for block in blocks} - {None}
-    furniture = {mark for mark in marks if not is_wrapper(mark)}
-    return [block.element.furniture in furniture for block in blocks]
-
-
 def _article(
     blocks: Sequence[Block], labels: Sequence[Label], outside: Sequence[bool]
 ) -> Element | None:
