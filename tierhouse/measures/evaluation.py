@@ -101,6 +101,7 @@ class _Evaluation:
         self.keys = [*self.by, PERIOD]
         self.period = self.timeline.period_of("sale_date")
         self.model = model
+        self.additive = model.for_revenue([*request.by, *request.filters.values])
         on_calendar = request.grain or request.filters.dates or (self.dated and needs_days)
         self.selection = request.filters.during(self.timeline.days if on_calendar else None)
 
@@ -140,15 +141,15 @@ class _Evaluation:
             base, spans = [], {"total_revenue": lambda days: days, **spans}
 
         parts = []
-        by_period = self.model.with_attribute(PERIOD, self.period)
         if base == ["total_revenue"] or not (base or spans):
+            by_period = self.additive.with_attribute(PERIOD, self.period)
             parts.append(by_period.revenue(self.keys, self.selection))
         elif base:
-            facts = by_period.rows(self.keys, self.selection)
+            facts = self.model.with_attribute(PERIOD, self.period).rows(self.keys, self.selection)
             parts.append(facts.groupBy(*self.keys).agg(*map(base_measure, base)))
         if spans:
             undated = self.selection.undated()
-            parts.append(revenue_over_spans(self.model, self.by, undated, self.timeline, spans))
+            parts.append(revenue_over_spans(self.additive, self.by, undated, self.timeline, spans))
         return parts
 
     def _targets(self) -> DataFrame:
@@ -164,7 +165,7 @@ class _Evaluation:
         """Every period for every group that has facts at any date."""
         by = self.by
         if by:
-            groups = self.model.rows(by, self.selection.undated()).select(*by).distinct()
+            groups = self.additive.rows(by, self.selection.undated()).select(*by).distinct()
         else:
             groups = self.model.facts.sparkSession.range(0, 1, numPartitions=1)
         periods = f"explode(sequence(0, {len(self.timeline.periods) - 1})) AS {PERIOD}"
@@ -172,7 +173,7 @@ class _Evaluation:
 
     def _with_denominators(self, cells: DataFrame) -> DataFrame:
         """Add the totals that shares divide by. Each lifts some filters, but not row security."""
-        revenue = self.model.revenue
+        revenue = self.additive.revenue
         if "_all_revenue" in self.needed:
             # Summed by region first, so that it shares its scan with the regional totals.
             everything = revenue(["region"]).agg(F.sum("total_revenue"))

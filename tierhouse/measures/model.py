@@ -13,6 +13,7 @@ from tierhouse.measures.formulas import LINE_AMOUNT
 from tierhouse.measures.security import regions_granted, regions_named, restrict
 from tierhouse.operators.joins import fits_broadcast, lookup
 from tierhouse.periods import DateRange
+from tierhouse.sources.frames import materialize
 from tierhouse.star import CALENDAR, CALENDAR_COLUMNS, calendar_days
 
 DATE_ATTRIBUTES = frozenset({"sale_date", *CALENDAR_COLUMNS})
@@ -75,7 +76,8 @@ class SalesModel:
     """The facts and whichever other tables the reports need.
 
     An attribute is a column of the facts, of a dimension or of the calendar. A dimension is
-    joined only when one of its attributes is used; a fact that it lacks gets nulls.
+    joined only when one of its attributes is used; a fact that it lacks gets nulls. ``amount`` is
+    the SQL for a fact's revenue.
     """
 
     facts: DataFrame
@@ -85,6 +87,22 @@ class SalesModel:
     targets: DataFrame | None = None
     access_map: DataFrame | None = None
     calendar: DateRange = CALENDAR
+    daily_sums: DataFrame | None = None
+    amount: str = LINE_AMOUNT
+
+    def with_daily_sums(self) -> Self:
+        """The model with its revenue by day and region stored in scratch space.
+
+        That one scan then serves every total, comparison and share by regions and dates.
+        """
+        sums = self.facts.groupBy("sale_date", "region").agg(F.expr(f"sum({self.amount}) AS _sum"))
+        return replace(self, daily_sums=materialize(sums, "daily-sums"))
+
+    def for_revenue(self, attributes: Iterable[str]) -> Self:
+        """A model of the daily sums if they can give revenue by these attributes; else this one."""
+        if self.daily_sums is None or not self._coarse_attributes().issuperset(attributes):
+            return self
+        return replace(self, facts=self.daily_sums, daily_sums=None, amount="_sum")
 
     def seen_by(self, user: str) -> Self:
         """The model with only the user's regions: those mapped, or without a map their namesake.
@@ -97,8 +115,9 @@ class SalesModel:
             visible = regions_named(self.regions, user)
         else:
             visible = regions_granted(self.regions, self.access_map, user)
-        targets = None if self.targets is None else restrict(self.targets, visible)
-        return replace(self, facts=restrict(self.facts, visible), targets=targets)
+        regional = {"facts": self.facts, "targets": self.targets, "daily_sums": self.daily_sums}
+        present = {part: rows for part, rows in regional.items() if rows is not None}
+        return replace(self, **{part: restrict(rows, visible) for part, rows in present.items()})
 
     def rows(self, attributes: Sequence[str], filters: Filters = NO_FILTERS) -> DataFrame:
         """The facts that pass the filters, one row each, with the attributes attached."""
@@ -121,7 +140,7 @@ class SalesModel:
         late = {name for dimension in large.values() for name in dimension.columns[1:]}
         early = [name for name in wanted if name not in late]
 
-        rows = self.rows(early, filters.on(early)).withColumn("total_revenue", F.expr(LINE_AMOUNT))
+        rows = self.rows(early, filters.on(early)).withColumn("total_revenue", F.expr(self.amount))
         total = F.expr("sum(total_revenue) AS total_revenue")
         if large:
             rows = rows.groupBy(*dict.fromkeys([*large, *early])).agg(total)
@@ -145,9 +164,12 @@ class SalesModel:
         dated = lines.withColumn("sale_date", parse_date(F.expr("year_month || '-01'")))
         if by_day:
             dated = _prorated(dated)
-        regional = ["region"] if self.regions is None else self.regions.columns
         model = SalesModel(dated, regions=self.regions, calendar=self.calendar)
-        return model, {*regional, *DATE_ATTRIBUTES}
+        return model, self._coarse_attributes()
+
+    def _coarse_attributes(self) -> set[str]:
+        """The attributes that follow from a region and a day."""
+        return {*(["region"] if self.regions is None else self.regions.columns), *DATE_ATTRIBUTES}
 
     def _resolve(self, attributes: Iterable[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
         """The facts with their own attributes, and by key the dimension columns still to join."""

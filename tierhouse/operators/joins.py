@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,19 @@ def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return rows.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
 
 
+def within_ranges_of(rows: DataFrame, batch: DataFrame, key: str, ranges: int = 32) -> DataFrame:
+    """Keep the rows whose ``key`` is in one of a few ranges that cover a batch's non-null keys.
+
+    Unlike a join, this filter reaches the scan, which then skips the row groups and pages of a
+    table that is sorted by the key. The fewer or closer the batch's keys, the less is read.
+    """
+    shares = batch.select(key).repartitionByRange(ranges, key)
+    by_share = shares.withColumn("_share", F.spark_partition_id()).groupBy("_share")
+    bounds = by_share.agg(F.min(key), F.max(key)).collect()
+    covered = (F.col(key).between(low, high) for _, low, high in bounds)
+    return rows.where(reduce(or_, covered, F.lit(False)))
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,

@@ -32,12 +32,12 @@ def sales_dashboard_refresh(
 
     One row per month and region, empty cells included: the base measures, totals to date, growth,
     rolling totals, shares, target status and heading. Comparisons reach back before the chosen
-    year.
+    year. The facts are scanned twice: for the distinct counts, and for all sums of revenue.
     """
     comparisons = (*TO_DATE, "revenue_py", *GROWTH, *ROLLING, *SHARES, *AGAINST_TARGET)
     measures = (*BASE_MEASURES, *comparisons, "title")
     request = Request(measures, ["region"], Grain.MONTH, _in_year(year), show_empty=True)
-    cells = evaluate(read_model(spark, data_dir, "targets"), request)
+    cells = evaluate(read_model(spark, data_dir, "targets").with_daily_sums(), request)
     return cells.select("year_month", "region", *measures)
 
 

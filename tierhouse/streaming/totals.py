@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.dates import utc_date
 from tierhouse.lakehouse import Lakehouse, Run
 from tierhouse.operators.dedup import latest_per_key
-from tierhouse.operators.joins import lookup
+from tierhouse.operators.joins import lookup, within_ranges_of
 from tierhouse.sales import TYPED_COLUMNS, WINNER_ORDER, sales_rules, type_sales, winning_sales
 from tierhouse.sources.frames import cached
 from tierhouse.sources.tables import SnapshotTable
@@ -34,14 +34,16 @@ def start_monthly_totals(
     """Keep ``live_monthly`` equal to the totals of each sale's winning image so far.
 
     A micro-batch logs the images that became winners, each with the one it displaced, and moves
-    the totals by the difference. Earlier winners are scanned for its sales but never rewritten.
+    the totals by the difference. Earlier winners are never rewritten. They are sorted by sale, so
+    a small delivery reads only the pages around its own sales.
     """
     totals, winners = live_monthly(lake), EpochLog.of(lake, "silver", "live_sale_winners")
 
     def update(batch: DataFrame, epoch: int) -> DataFrame:
         typed = type_sales(batch).select(*TYPED_COLUMNS)
         with cached(winning_sales(typed, Run.start(lake.spark, now=now).today)) as contenders:
-            promoted = winners.append(_promoted(contenders, winners.before(epoch)), epoch)
+            promoted = _promoted(contenders, winners.before(epoch)).orderBy("sale_id")
+            promoted = winners.append(promoted, epoch)
         moves = promoted.selectExpr(
             "posexplode(array(displaced, struct(sale_date, region, quantity, revenue)))"
         ).selectExpr("2 * pos - 1 AS sign", "col.*")
@@ -89,8 +91,11 @@ def start_daily_quality(
 
 def _promoted(contenders: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The contenders that beat their sale's winner so far, with what that one contributed."""
-    earlier = contenders.limit(0) if earlier is None else earlier.drop("displaced")
-    challenged = earlier.join(contenders, "sale_id", "left_semi")
+    if earlier is None:
+        challenged = contenders.limit(0)
+    else:
+        nearby = within_ranges_of(earlier.drop("displaced"), contenders, "sale_id")
+        challenged = nearby.join(contenders, "sale_id", "left_semi")
     holders = latest_per_key(challenged, ["sale_id"], WINNER_ORDER).select(
         "sale_id",
         F.struct(*WINNER_ORDER).alias("to_beat"),
