@@ -69,6 +69,12 @@ def test_parts_of_an_article_that_resemble_furniture_stay():
     assert main_text(page).split("\n\n") == [*kept, "Outlook", other]
 
 
+def test_labelled_columns_below_a_notice_are_no_thread():
+    story = f"<div><div>News</div><h2>A title</h2>{BODY}</div>"
+    page = f"<div>{CHATTER}</div><div>{story}<div><div>About</div><p>Since 1999</div></div>"
+    assert TEXT in main_text(page)
+
+
 def test_deeply_nested_replies_are_all_dropped():
     replies = '<div class="reply"><p>I agree' * 30_000
     assert main_text(f"<article>{STORY}</article>{replies}") == TEXT

@@ -89,14 +89,19 @@ def _appendices(blocks: Sequence[Block], begun: int) -> Iterator[tuple[int, int]
 
 
 def _threads(blocks: Sequence[Block], begun: int) -> Iterator[tuple[int, int]]:
-    """The elements outside a marked article that hold only signed entries and their heading."""
+    """The elements outside a marked article that hold only signed entries and their heading.
+
+    An entry has no section heading, which tells it from a column of the page's layout.
+    """
+    sections = list(accumulate((block.element.tag == "h2" for block in blocks), initial=0))
     entries = defaultdict(list)
     for at in range(begun, len(blocks) - 1):
         if _is_signature(blocks[at], blocks[at + 1]):
             entry = blocks[at].element
             while entry.end == at + 1 and entry.first == at:
                 entry = entry.parent
-            if entry.first == at and entry.tag in _ENTRY_TAGS:
+            is_plain = sections[entry.end] == sections[at]
+            if entry.first == at and entry.tag in _ENTRY_TAGS and is_plain:
                 entries[entry.parent].append(entry.end - at)
     for thread, sizes in entries.items():
         in_article = thread.article is not None and thread.article.tag != "main"
