@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tests.builders import physical_plan
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, no_documents, odd_documents, prose, stored_rows, words_of
 from tierhouse.llm import mixing, queries
@@ -56,6 +57,13 @@ def test_odd_rows_have_their_defined_results(spark, no_broadcast):
     assert_rows(blank.select("size", "source_size", "target", "shard"), [(0, 0, 0.0, None)] * 2)
 
 
+def test_a_row_that_is_half_the_corpus_is_fetched_under_several_keys(spark, no_broadcast):
+    docs = spark.range(4000).selectExpr("id % 2 * id AS doc_id", "'a b' AS text", "'s' AS source")
+    mixed = mix_sources(docs, Mixture({"s": 1}))
+    assert "_salt" in physical_plan(mixed)
+    assert_rows(mixed.select(*docs.columns), docs)
+
+
 def test_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
     with pytest.raises(ValueError, match="over 2 sources"):

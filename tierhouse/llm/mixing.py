@@ -27,6 +27,7 @@ from tierhouse.llm import arrays, hypergeometric
 from tierhouse.llm.rows import repeat_salt, row_fingerprint, unwrapped, wrapped
 from tierhouse.llm.runtime import prepare_workers, stored
 from tierhouse.llm.words import WORD_PATTERN
+from tierhouse.operators.joins import lookup
 from tierhouse.session import shuffle_tasks
 from tierhouse.sources.frames import local_frame
 
@@ -119,11 +120,9 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     drawn = streamed.withColumn("epoch", F.explode(epochs)).withColumn("block", block)
 
     shards = max(-(-int(quotas.sum()) // mixture.blocks_per_shard), 1)
-    blocks = spark.range(shards, numPartitions=min(shards, shuffle_tasks(spark))).mapInArrow(
-        partial(
-            _blocks_of_shards, quotas, shards, mixture.seed
-        ), "number int, block long, shard int"
-    )
+    leaves = spark.range(shards, numPartitions=min(shards, shuffle_tasks(spark)))
+    deal = partial(_blocks_of_shards, quotas, shards, mixture.seed)
+    blocks = leaves.mapInArrow(deal, "number int, block long, shard int")
     in_shard = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(mixture.seed), "number", "offset", "epoch"), "number", "offset", "epoch"
     )
@@ -139,11 +138,13 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix itself: the rows of ``docs`` as ``plan_mixture`` places them, each shard in order.
 
-    Adds ``epoch``, ``shard`` and ``slot``, which replace columns of the same name.
+    Adds ``epoch``, ``shard`` and ``slot``, which replace columns of the same name. The places of a
+    row with very many repeats are filled by several tasks.
     """
     places = plan_mixture(docs, mixture).where("shard IS NOT NULL")
+    places = stored(places.select("key", "epoch", "shard", "slot"), "mixture-places")
     distinct = wrapped(docs, key=row_fingerprint(docs)).dropDuplicates(["key"])
-    mixed = distinct.join(places.select("key", "epoch", "shard", "slot"), "key")
+    mixed = lookup(places, distinct, ["key"], "inner")
     in_order = mixed.repartition("shard").sortWithinPartitions("shard", "slot")
     return unwrapped(in_order, epoch=F.col("epoch"), shard=F.col("shard"), slot=F.col("slot"))
 
