@@ -80,11 +80,9 @@ def score_documents(
 
 def _joined_counts(chunks: DataFrame, size: int, partitions: int) -> DataFrame:
     """For each chunk and partition, how often other chunks have its n-grams of one size."""
-    grams = chunks.select("chunk", "sizes", "vocabulary", "words").mapInArrow(
-        partial(
-            _explode, size, partitions
-        ), "partition int, chunk long, grams binary, counts binary"
-    )
+    words = chunks.select("chunk", "sizes", "vocabulary", "words")
+    schema = "partition int, chunk long, grams binary, counts binary"
+    grams = words.mapInArrow(partial(_explode, size, partitions), schema)
     exploded = grams.repartitionById(partitions, "partition").groupBy("partition")
     count_table = exploded.applyInArrow(_count, "partition int, grams binary, counts binary")
     return (
@@ -124,9 +122,8 @@ def _explode(
     for batch in batches:
         for row in range(batch.num_rows):
             (chunk,) = batch.slice(row, 1).to_pylist()
-            grams, counts = np.unique(
-                trailing_grams(*_chunk_words(chunk), size), return_counts=True
-            )
+            occurrences = trailing_grams(*_chunk_words(chunk), size)
+            grams, counts = np.unique(occurrences, return_counts=True)
             targets = (grams >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
             offsets = arrays.run_offsets(arrays.run_starts(targets))
             yield pa.record_batch(

@@ -126,9 +126,8 @@ def _features(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.
     points = np.frombuffer((margin + "".join(padded)).encode("utf-32-le"), np.uint32)
     grams = np.zeros(offsets[-1], np.uint32)
     for size in range(1, max(CHARACTER_GRAMS) + 1):
-        grams = (
-            grams ^ grams >> np.uint32(15) ^ points[len(margin) + 1 - size :][: len(grams)]
-        ) * _SPREAD
+        earlier = points[len(margin) + 1 - size :][: len(grams)]
+        grams = (grams ^ grams >> np.uint32(15) ^ earlier) * _SPREAD
         if size in CHARACTER_GRAMS:
             yield grams >> shift, offsets
 
@@ -155,9 +154,8 @@ def _descend(bags: list[Bag], answers: np.ndarray, training: Training) -> Subwor
     """Minimize the cross entropy one example at a time, with a rate that falls to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.hash_bits, training.dimensions), np.float32)
-    output = random.normal(
-        0, training.dimensions**-0.5, (training.dimensions, 2)
-    ).astype(np.float32)
+    spread = training.dimensions**-0.5
+    output = random.normal(0, spread, (training.dimensions, 2)).astype(np.float32)
     epochs = max(training.epochs, -(-training.min_steps // len(bags))) if bags else 0
     turns = [example for _ in range(epochs) for example in random.permutation(len(bags))]
     for step, example in enumerate(turns):

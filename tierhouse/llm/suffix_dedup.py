@@ -207,9 +207,8 @@ def _sort_bucket(
     has_text = parcels["text"].is_valid().to_numpy()
     unsorted, known = parcels.filter(has_text), parcels.filter(~has_text)
     runs = Runs(
-        _opened(unsorted["places"], PLACE), _opened(
-            unsorted["text"], np.uint8
-        ).reshape(-1, order.width)
+        _opened(unsorted["places"], PLACE),
+        _opened(unsorted["text"], np.uint8).reshape(-1, order.width),
     )
     own_range = parcels["bucket"][0].as_py() // folds
     runs = Runs.joined([splitters.runs[max(own_range - 1, 0) : own_range], runs])
