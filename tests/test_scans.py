@@ -62,4 +62,5 @@ def test_a_small_delivery_reads_a_small_part_of_the_earlier_winners(spark, lake,
     edit = {"sale_id": "s77", "quantity": "4", "_ingested_at": at("2024-03-02")}
     deliver("second", landed(spark, edit, {"sale_id": "t1"}))
     assert 0 < sum(scanned) <= 40_000
-    assert_rows(totals.live_monthly(lake).read(), [("2024-01", "EAST", 200_001, 200_004, 2_000_040)])
+    expected = [("2024-01", "EAST", 200_001, 200_004, 2_000_040)]
+    assert_rows(totals.live_monthly(lake).read(), expected)
