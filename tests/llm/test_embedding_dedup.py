@@ -27,11 +27,11 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("index", "recall"),
-    [(CellIndex(16), 0.98), (CellIndex(16, sample_values=16 * 16 * 64), 0.95)],
+    "index",
+    [CellIndex(16), CellIndex(16, sample_values=16 * 16 * 64)],
     ids=["one level", "two levels"],
 )
-def test_recall_of_pairs_just_above_the_threshold(spark, index, recall):
+def test_recall_of_pairs_just_above_the_threshold(spark, index):
     random = np.random.default_rng(0)
     base, noise = unit(random.normal(size=(2000, 64))), random.normal(size=(2000, 64))
     aside = unit(noise - (noise * base).sum(1, keepdims=True) * base)
@@ -40,7 +40,7 @@ def test_recall_of_pairs_just_above_the_threshold(spark, index, recall):
     frame = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
     links = np.array([row[1] for row in rows_of(near_duplicate_vectors(frame, 0.95, index))])
     assert links[1500:2000].sum() == 0 and links.max() == 1
-    assert links[:1500].mean() >= recall
+    assert links[:1500].mean() == 1
 
 
 def test_cells_stay_small_when_one_sample_cannot_fit_them_all(spark):
@@ -50,8 +50,8 @@ def test_cells_stay_small_when_one_sample_cannot_fit_them_all(spark):
     nodes = local_frame(spark, rows, "node long, key binary, embedding array<double>")
     six_children = CellIndex(cell_rows=25, sample_values=6 * 16 * 8)
     with workspace(spark, "cells") as store:
-        placed = assign_cells(nodes, 0.95, six_children, store).select("node", "cells").collect()
-    homes = np.unique([cells[0] for _, cells in placed], return_counts=True)[1]
+        placed = assign_cells(nodes, 0.95, six_children, store).select("node", "cell").collect()
+    homes = np.unique([cell for _, cell in placed], return_counts=True)[1]
     assert sorted(node for node, _ in placed) == list(range(4000))
     assert len(homes) > 120 and homes.max() < 100
 
@@ -64,6 +64,24 @@ def test_a_group_of_near_copies_larger_than_many_cells_keeps_its_links(spark):
     assert_rows(near_duplicate_vectors(frame, 0.95, CellIndex(16)), brute_force(vectors))
 
 
+def test_an_original_meets_all_of_thousands_of_copies_that_are_unlike_each_other(spark):
+    random = np.random.default_rng(4)
+    original, noise = unit(random.normal(size=(1, 64))), random.normal(size=(5000, 64))
+    copies = 0.96 * original + 0.28 * unit(noise - noise @ original.T * original)
+    vectors = np.vstack([original, copies])
+    found = near_duplicate_vectors(local_frame(spark, enumerate(vectors.tolist()), SCHEMA))
+    assert found.where("vec_id = 0").first().n_links == 5000
+    assert_rows(found, brute_force(vectors))
+
+
+def test_a_ring_through_many_narrow_cells_keeps_the_links_across_their_borders(spark):
+    angles = np.random.default_rng(5).uniform(0, 2 * math.pi, 600)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    frame = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = near_duplicate_vectors(frame, 0.95, CellIndex(cell_rows=8, block_rows=16))
+    assert_rows(found, brute_force(vectors))
+
+
 @pytest.mark.parametrize("block_rows", [1024, 40])
 def test_a_crowded_cell_counts_every_link_once(spark, block_rows):
     random = np.random.default_rng(1)

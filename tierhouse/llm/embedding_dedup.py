@@ -1,15 +1,22 @@
-"""Near-duplicate vectors: spherical k-means cells, and blocked cosine products within them.
-
-Equal vectors become one node first, and every node enters its nearest cells (see ``vector_cells``).
-A cell too large for one task is cut into blocks, and each pair of blocks is multiplied in a task of
-its own. Tasks return counts and spanning links only, never the pairs.
+"""Near-duplicate vectors: spherical k-means cells, and blocked cosine products between them.
+
+Equal vectors become one node first, and every node enters its nearest cell (see ``vector_cells``).
+The nodes are packed into blocks in the order of their cells, and each cell's share of a block is
+enclosed in a cap: a centre and an angle around it. A vector is compared with every cap that could
+hold a near duplicate of it, so no link is missed. Where the vectors form no tight clusters, few
+caps are ruled out and the time is quadratic. Tasks return counts and spanning links only, never the
+pairs.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm import arrays
@@ -19,11 +26,21 @@ from tierhouse.llm.runtime import Store, prepare_workers, stored, workspace
 from tierhouse.llm.vector_cells import CellIndex, assign_cells, unit_vectors
 from tierhouse.operators.joins import lookup
 
+_BLOCK = """
+    block long, length int, nodes binary, copies binary, units binary,
+    caps array<struct<start: long, stop: long, centre: array<double>, radius: double>>
+"""
+_CAP = pa.struct(
+    dict(start=pa.int64(), stop=pa.int64(), centre=pa.list_(pa.float64()), radius=pa.float64())
+)
+# Added to the angle of a link, so that rounding never rules out a cap.
+_SLACK = 1e-4
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.95, index: CellIndex = CellIndex()
 ) -> DataFrame:
-    """Link the rows whose ``embedding`` share a cell and have a cosine of ``min_cosine`` or more.
+    """Link all rows whose ``embedding`` have a cosine of ``min_cosine`` or more.
 
     Returns one row per row: ``vec_id``, ``n_links`` (the other rows linked directly),
     ``component_id`` (the smallest id that links lead to) and ``kept`` (whether that is its own).
@@ -78,46 +95,96 @@ def fit_centroids(sample: np.ndarray, cells: int, rounds: int) -> np.ndarray:
 
 def _compare(nodes: DataFrame, min_cosine: float, index: CellIndex, store: Store) -> DataFrame:
     """Per tile and linked node: how many rows it ``links`` with there, and their ``root``."""
+    reach = math.acos(min(max(min_cosine, -1), 1)) + _SLACK
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, min_cosine)
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in batches:
+            for low, high in zip(tiles["low"], tiles["high"]):
+                yield _link_tile(low, high, min_cosine, reach)
 
-    indexed = assign_cells(nodes.drop("first"), min_cosine, index, store)
-    members = indexed.select(
-        "*", F.size("embedding").alias("length"), F.explode("cells").alias("cell")
+    in_order = (
+        assign_cells(nodes.drop("first"), min_cosine, index, store)
+        .withColumn("length", F.size("embedding"))
+        .orderBy("length", "cell", "key")
     )
-    blocks = F.ceil(F.count("*") / index.block_rows).alias("blocks")
-    sizes = store(members.groupBy("cell", "length").agg(blocks), "cell-sizes")
-    return (
-        lookup(members, sizes, ["cell", "length"])
-        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("key", "blocks", "other")
-        .groupBy("cell", "length", "low", "high")
-        .applyInArrow(multiply, "node long, links long, root long")
+    blocks = store(in_order.mapInArrow(partial(_pack, index.block_rows), _BLOCK), "blocks")
+    low, high = (blocks.select(F.struct("*").alias(side)) for side in ("low", "high"))
+    meet = F.expr("low.block <= high.block AND low.length = high.length") & _caps_meet(reach)
+    # This join reads stored blocks again, where a shuffle would write a copy for every tile.
+    tiles = low.join(high.hint("shuffle_replicate_nl"), meet)
+    return tiles.mapInArrow(multiply, "node long, links long, root long")
+
+
+def _pack(block_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted nodes into blocks of at most ``block_rows``, with vectors of one length."""
+    for batch in batches:
+        for start, stop in _runs(batch["length"]):
+            for first in range(start, stop, block_rows):
+                yield _block(batch[first : min(first + block_rows, stop)])
+
+
+def _block(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The nodes as one row, which is named after the first and has a cap for each cell."""
+    units = unit_vectors(rows["embedding"], rows["length"][0].as_py())
+    caps = []
+    for start, stop in _runs(rows["cell"]):
+        total = units[start:stop].sum(axis=0)
+        centre = total / norm if (norm := np.linalg.norm(total)) > _SLACK else units[start]
+        radius = math.acos(np.clip((units[start:stop] @ centre).min(), -1, 1))
+        caps.append({"start": start, "stop": stop, "centre": centre.tolist(), "radius": radius})
+    return pa.record_batch(
+        {
+            "block": rows["node"][:1],
+            "length": rows["length"][:1],
+            "nodes": [rows["node"].to_numpy().tobytes()],
+            "copies": [rows["copies"].to_numpy().tobytes()],
+            "units": [units.tobytes()],
+            "caps": pa.array([caps], pa.list_(_CAP)),
+        }
     )
 
 
-def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Compare two blocks of a cell. A pair counts only in the lowest cell that it shares."""
-    tile = tile.sort_by("node")
-    cell, length, low, high = (tile[name][0].as_py() for name in ("cell", "length", "low", "high"))
-    units = unit_vectors(tile["embedding"].combine_chunks(), length)
-    blocks, copies, nodes = (tile[name].to_numpy() for name in ("block", "copies", "node"))
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    left, right = np.nonzero(units[rows] @ units[columns].T >= min_cosine)
-    left, right = rows[left], columns[right]
-
-    cells = tile["cells"].combine_chunks()
-    lower = arrays.padded(cells, cells.value_lengths().to_numpy().max(), cell).T
-    own = left < right if low == high else np.ones(len(left), bool)
-    for one in lower:
-        for other in lower:
-            own &= (one[left] != other[right]) | (one[left] >= cell)
-    left, right = left[own], right[own]
+def _runs(values: pa.Array) -> Iterator[tuple[int, int]]:
+    return pairwise(arrays.run_offsets(arrays.run_starts(values.to_numpy())).tolist())
+
+
+def _caps_meet(reach: float) -> Column:
+    """Whether any cap of the block ``low`` comes within an angle of any cap of ``high``."""
+
+    def meet(one: Column, other: Column) -> Column:
+        cosine = F.aggregate(F.zip_with(one["centre"], other["centre"], mul), F.lit(0.0), add)
+        angle = one["radius"] + other["radius"] + reach
+        return (angle >= math.pi) | (cosine >= F.cos(angle))
+
+    return F.exists("low.caps", lambda one: F.exists("high.caps", lambda other: meet(one, other)))
+
+
+def _link_tile(
+    low: pa.StructScalar, high: pa.StructScalar, min_cosine: float, reach: float
+) -> pa.RecordBatch:
+    """Compare each cap of one block with the other block's vectors within ``reach`` of it."""
+    sides = [low] if low["block"] == high["block"] else [low, high]
+    nodes, copies = (
+        np.concatenate([np.frombuffer(side[name].as_buffer(), np.int64) for side in sides])
+        for name in ("nodes", "copies")
+    )
+    rows, columns = (
+        np.frombuffer(side["units"].as_buffer()).reshape(-1, side["length"].as_py())
+        for side in (low, high)
+    )
+    pairs = []
+    for cap in low["caps"].as_py():
+        angles = np.arccos(np.clip(columns @ cap["centre"], -1, 1))
+        near = np.flatnonzero(angles <= cap["radius"] + reach)
+        linked = rows[cap["start"] : cap["stop"]] @ columns[near].T >= min_cosine
+        left, right = np.divmod(np.flatnonzero(linked), len(near))
+        pairs.append((left + cap["start"], near[right] + len(nodes) - len(columns)))
+    left, right = map(np.concatenate, zip(*pairs))
+    once = left < right
+    nodes, order, places = np.unique(nodes, return_index=True, return_inverse=True)
+    left, right, copies = places[left[once]], places[right[once]], copies[order]
 
     links = np.bincount(left, copies[right], len(nodes)).astype(np.int64)
     links += np.bincount(right, copies[left], len(nodes)).astype(np.int64)
     roots = nodes[least_reachable(len(nodes), left, right)]
-    return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+    return pa.record_batch({"node": nodes, "links": links, "root": roots}).filter(links > 0)

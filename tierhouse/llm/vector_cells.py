@@ -1,9 +1,9 @@
-"""Dealing vectors to the cells of a spherical k-means tree, so that near duplicates meet.
+"""Dealing vectors to the cells of a spherical k-means tree, so that similar ones lie together.
 
 The top centroids are fitted on a bounded sample and broadcast. While they are too few for the
 corpus, every cell is divided again by centroids of its own, which tasks fit and a join delivers.
-So cells keep their size however many vectors there are. At each level a vector stays in its few
-nearest cells, and a pair on either side of a border still shares one.
+So cells keep their size however many vectors there are. At each level a vector goes to its nearest
+cell, so near duplicates may lie on either side of a border.
 """
 
 import math
@@ -27,13 +27,11 @@ class CellIndex:
 
     There is a cell for every ``cell_rows`` distinct vectors. Centroids are fitted in ``rounds``
     steps on a sample of ``sample_per_cell`` vectors per cell. One fit sees at most
-    ``sample_values`` numbers, which bounds the broadcast; more cells take more levels. A vector
-    enters up to ``probes`` cells; more of them raise recall. A task multiplies two blocks of
-    ``block_rows``.
+    ``sample_values`` numbers, which bounds the broadcast; more cells take more levels. A task
+    multiplies two blocks of ``block_rows`` at a time. No setting changes which links are found.
     """
 
     cell_rows: int = 256
-    probes: int = 4
     block_rows: int = 1024
     sample_per_cell: int = 16
     sample_values: int = 1 << 24
@@ -42,14 +40,14 @@ class CellIndex:
 
 
 def assign_cells(nodes: DataFrame, min_cosine: float, index: CellIndex, store: Store) -> DataFrame:
-    """Add ``cells``, nearest first, to rows of ``node``, ``key`` and ``embedding``.
+    """Add the ``cell`` to rows of ``node``, ``key`` and ``embedding``.
 
     Centroids have the most common length; other vectors are cut or padded to find their cells.
     """
     lengths = nodes.groupBy(F.size("embedding").alias("length")).count()
     common = lengths.orderBy(F.desc("count"), "length").first()
     if common is None:
-        return nodes.withColumn("cells", F.array().cast("array<long>"))
+        return nodes.withColumn("cell", F.lit(0).cast("long"))
     length, count = common
     tree = _Tree(index, length, min_cosine)
     leaves, levels = -(-count // index.cell_rows), 1
@@ -108,7 +106,7 @@ class _Tree:
         return max(self.index.sample_values // (self.length * self.index.sample_per_cell), 2)
 
     def enter(self, nodes: DataFrame, cells: int) -> DataFrame:
-        """Place every node in its nearest top cells."""
+        """Place every node in its nearest top cell."""
         sample = (
             nodes.where(F.size("embedding") == self.length)
             .orderBy(F.xxhash64(F.lit(self.index.seed), "key"))
@@ -117,44 +115,40 @@ class _Tree:
         )
         centroids = nodes.sparkSession.sparkContext.broadcast(self._fit(sample.toArrow(), cells))
 
-        @F.arrow_udf("array<long>")
-        def cells_of(embeddings: pa.Array) -> pa.Array:
-            sizes, nearest, _ = self._probe(embeddings, centroids.value)
-            return pa.ListArray.from_arrays(arrays.offsets_of(sizes).astype(np.int32), nearest)
+        @F.arrow_udf("long")
+        def cell_of(embeddings: pa.Array) -> pa.Array:
+            return pa.array(self._nearest(embeddings, centroids.value))
 
-        return nodes.withColumn("cells", cells_of("embedding"))
+        return nodes.withColumn("cell", cell_of("embedding"))
 
     def descend(self, placed: DataFrame, sizes: DataFrame, child_rows: int) -> DataFrame:
-        """Divide every cell, and move each node to the nearest children of all its cells."""
+        """Divide every cell, and move each node to the nearest child of its own."""
         slice_rows = self.most_children * self.index.sample_per_cell
         sizes = sizes.withColumns(
             {
                 "children": F.least(F.ceil(F.col("homes") / child_rows), F.lit(self.most_children)),
-                "slices": F.ceil(F.col("members") / slice_rows),
+                "slices": F.ceil(F.col("homes") / slice_rows),
             }
         )
-        members = lookup(_members(placed), sizes, ["cell"], "inner")
+        members = lookup(placed, sizes, ["cell"], "inner")
 
         def choose(rows: pa.Table, fitted: pa.Table) -> pa.Table:
             if not rows.num_rows:
-                return _choices([], [], [])
+                return _choices([], [])
             centroids = np.frombuffer(fitted["centroids"][0].as_py(), np.float32)
             embeddings = rows["embedding"].combine_chunks()
-            counts, nearest, cosines = self._probe(embeddings, centroids.reshape(-1, self.length))
+            nearest = self._nearest(embeddings, centroids.reshape(-1, self.length))
             first_child = fitted["cell"][0].as_py() * self.most_children
-            return _choices(rows["node"].to_numpy().repeat(counts), first_child + nearest, cosines)
+            return _choices(rows["node"].to_numpy(), first_child + nearest)
 
         nearest = (
             members.withColumn("slice", F.pmod(F.xxhash64("key"), "slices"))
             .select("cell", "slice", "node", "embedding")
             .groupBy("cell", "slice")
             .cogroup(self._children(members).groupBy("cell", "slice"))
-            .applyInArrow(choose, "node long, cell long, cosine float")
-            .groupBy("node")
-            .agg(F.sort_array(F.collect_list(F.struct("cosine", "cell")), False).alias("ranked"))
-            .select("node", F.slice("ranked.cell", 1, self.index.probes).alias("cells"))
+            .applyInArrow(choose, "node long, cell long")
         )
-        return placed.drop("cells").join(nearest, "node")
+        return placed.drop("cell").join(nearest, "node")
 
     def _children(self, members: DataFrame) -> DataFrame:
         """Each cell's ``centroids``, fitted on a sample of its own nodes, once per ``slice``."""
@@ -167,7 +161,7 @@ class _Tree:
         drawn = F.pmod("draw", "homes") < F.col("children") * self.index.sample_per_cell
         return (
             members.withColumn("draw", F.xxhash64(F.lit(self.index.seed), "key", "cell"))
-            .where((F.col("at") == 0) & (drawn | (F.col("key") == F.col("least_key"))))
+            .where(drawn | (F.col("key") == F.col("least_key")))
             .groupBy("cell")
             .applyInArrow(fit, "cell long, slices long, centroids binary")
             .selectExpr("cell", "centroids", "explode(sequence(0, slices - 1)) AS slice")
@@ -178,47 +172,19 @@ class _Tree:
         units = unit_vectors(embeddings, self.length).astype(np.float32)
         return fit_centroids(units, cells, self.index.rounds, self.min_cosine)
 
-    def _probe(self, embeddings: pa.Array, centroids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """How many cells each vector enters, then which and at what cosines, nearest first.
-
-        A cell is passed over if no near duplicate could lie behind its border.
-        """
-        reach = math.sqrt(max(2 - 2 * self.min_cosine, 0)) + 1e-3
-        probes = min(self.index.probes, len(centroids))
+    def _nearest(self, embeddings: pa.Array, centroids: np.ndarray) -> np.ndarray:
         units = unit_vectors(embeddings, self.length).astype(np.float32)
-        found = []
-        for part in _parts(len(units), max(len(centroids), probes * self.length)):
-            cosines = units[part] @ centroids.T
-            nearest = np.argpartition(-cosines, range(probes), axis=1)[:, :probes]
-            cosines = np.take_along_axis(cosines, nearest, axis=1)
-            apart = np.linalg.norm(centroids[nearest] - centroids[nearest[:, :1]], axis=2)
-            close = cosines[:, :1] - cosines <= reach * apart
-            found.append((close.sum(axis=1), nearest[close], cosines[close]))
-        return tuple(map(np.concatenate, zip(*found)))
-
-
-def _members(placed: DataFrame) -> DataFrame:
-    """Every node once for each of its cells, with that cell's place ``at`` among them."""
-    return placed.select("node", "key", "embedding", F.posexplode("cells").alias("at", "cell"))
+        parts = _parts(len(units), len(centroids))
+        return np.concatenate([(units[part] @ centroids.T).argmax(1) for part in parts])
 
 
 def _cell_sizes(placed: DataFrame) -> DataFrame:
-    """For the cells that are nearest to any node: to how many, and how many are in them."""
-    return (
-        _members(placed)
-        .groupBy("cell")
-        .agg(
-            F.expr("count(*) AS members"),
-            F.expr("count_if(at = 0) AS homes"),
-            F.expr("min(key) FILTER (WHERE at = 0) AS least_key"),
-        )
-        .where("homes > 0")
-    )
+    """For the cells that are nearest to any node: to how many, and the least of their keys."""
+    return placed.groupBy("cell").agg(F.count("*").alias("homes"), F.min("key").alias("least_key"))
 
 
-def _choices(nodes: np.ndarray, cells: np.ndarray, cosines: np.ndarray) -> pa.Table:
-    schema = pa.schema({"node": pa.int64(), "cell": pa.int64(), "cosine": pa.float32()})
-    return pa.table([nodes, cells, cosines], schema=schema)
+def _choices(nodes: np.ndarray, cells: np.ndarray) -> pa.Table:
+    return pa.table([nodes, cells], schema=pa.schema({"node": pa.int64(), "cell": pa.int64()}))
 
 
 def _parts(rows: int, width: int) -> list[slice]:
