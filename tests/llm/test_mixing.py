@@ -64,10 +64,30 @@ def test_a_row_that_is_half_the_corpus_is_fetched_under_several_keys(spark, no_b
     assert_rows(mixed.select(*docs.columns), docs)
 
 
-def test_too_many_sources_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="over 2 sources"):
-        plan_mixture(documents(spark, "abc"), queries.MIXTURE)
+def test_more_sources_than_are_fetched_all_meet_their_targets(spark, no_broadcast):
+    docs = spark.range(100_002).selectExpr(
+        "id AS doc_id", "'a b' AS text", "format_string('s%06d', id) AS source"
+    )
+    weights = mixing.repeating_weights(3, 1, 2)
+    plan = plan_mixture(docs, Mixture(weights, 2.0, 3, blocks_per_shard=50_001)).toArrow()
+    assert np.bincount(plan["doc_id"]).tolist() == [3, 1, 2] * 33_334
+    shards = plan.group_by("shard").aggregate([("source", "count_distinct")])
+    assert shards["source_count_distinct"].to_pylist() == [50_001] * 2
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [{None: 9, "": 1, "ss": 2, "ssss": 0.5}, lambda names: dict(zip(names, [9, 0, 1, 2, 3, 1]))],
+    ids=["mapping", "function"],
+)
+def test_pooled_sources_give_the_same_appearances_as_fetched_ones(spark, monkeypatch, weights):
+    docs = documents(spark, [prose(at, at % 11) for at in range(120)]).selectExpr(
+        "doc_id", "text", "repeat('s', nullif(doc_id % 6, 5)) AS source"
+    )
+    mixture = Mixture(weights, budget=1.0, max_epochs=2, block_words=20, blocks_per_shard=8)
+    fetched = plan_mixture(docs, mixture).drop("key", "shard", "slot").collect()
+    monkeypatch.setattr(mixing, "_FETCHED_SOURCES", 2)
+    assert_rows(plan_mixture(docs, mixture).drop("key", "shard", "slot"), fetched)
 
 
 def test_the_query_comes_within_half_a_document_of_every_target(spark, sample_dir):

@@ -8,36 +8,34 @@
    shard work out its own part from the path to its leaf.
 4. A shard takes its disjoint ranges of each source's permuted blocks, and shuffles their documents.
 
-The plan is made on narrow rows. Texts move only when ``mix_sources`` fetches them.
+The plan is made on narrow rows. Texts move only when ``mix_sources`` fetches them. Very many
+sources stay on the executors, and neighbours among them pool their blocks for steps 3 and 4.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm import arrays, hypergeometric
 from tierhouse.llm.rows import repeat_salt, row_fingerprint, unwrapped, wrapped
-from tierhouse.llm.runtime import prepare_workers, stored
+from tierhouse.llm.runtime import prepare_workers, stored, workspace
+from tierhouse.llm.source_shares import RepeatingWeights, Weights, with_targets
 from tierhouse.llm.words import WORD_PATTERN
 from tierhouse.operators.joins import lookup
 from tierhouse.session import shuffle_tasks
 from tierhouse.sources.frames import local_frame
 
-# The table of sources is fetched and broadcast, so a corpus with more of them is refused.
-MAX_SOURCES = 100_000
+# The most sources that are fetched, and the most pools whose quotas a task holds.
+_FETCHED_SOURCES = 100_000
 _ROWS_PER_BAND = 100_000
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -62,7 +60,7 @@ class Mixture:
 
 def repeating_weights(*weights: float) -> Weights:
     """Give the sources these weights in turn, starting over as often as needed."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+    return RepeatingWeights(weights)
 
 
 def share_budget(
@@ -107,7 +105,10 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
     sized = stored(sized, "mixture-sizes")
     sources, quotas = _source_table(sized, mixture)
-    rows = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+    # The prefix leaves the empty name free for the null source, which a join would drop.
+    name = F.coalesce(F.concat(F.lit(":"), "source"), F.lit(""))
+    named = sized.withColumns({"name": name, "salt": repeat_salt(sized, "key")})
+    rows = lookup(named, sources.withColumn("name", name).drop("source"), ["name"], "inner")
 
     # A document is in the mix, and in a block, if its middle is.
     middle = F.col("offset") + F.col("size") / 2
@@ -116,18 +117,19 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
         (F.col("size") > 0) & (copies > 0), F.sequence(F.lit(0), copies.cast("int") - 1)
     )
     block = F.floor((F.col("epoch") * F.col("source_size") + middle) / mixture.block_words)
-    streamed = stored(_with_offsets(rows, repeat_salt(sized, "key"), mixture.seed), "mixture-order")
+    block += F.col("first_block")
+    streamed = stored(_with_offsets(rows, mixture.seed), "mixture-order")
     drawn = streamed.withColumn("epoch", F.explode(epochs)).withColumn("block", block)
 
     shards = max(-(-int(quotas.sum()) // mixture.blocks_per_shard), 1)
     leaves = spark.range(shards, numPartitions=min(shards, shuffle_tasks(spark)))
     deal = partial(_blocks_of_shards, quotas, shards, mixture.seed)
-    blocks = leaves.mapInArrow(deal, "number int, block long, shard int")
+    blocks = leaves.mapInArrow(deal, "pool int, block long, shard int")
     in_shard = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(mixture.seed), "number", "offset", "epoch"), "number", "offset", "epoch"
     )
     # Spark sizes the blocks by the few shard numbers that they come from, and would broadcast them.
-    placed = drawn.join(blocks.hint("merge"), ["number", "block"]).withColumn(
+    placed = drawn.join(blocks.hint("merge"), ["pool", "block"]).withColumn(
         "slot", F.row_number().over(in_shard).cast("long") - 1
     )
     described = ["row_id", "key", "doc_id", "source", "size", "source_size", "target"]
@@ -152,7 +154,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def shard_quota(
     quotas: np.ndarray, shards: int, shard: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Walk down the splitting tree: per source, the blocks of earlier shards and of this one."""
+    """Walk down the splitting tree: per pool, the blocks of earlier shards and of this one."""
     total = int(quotas.sum())
     before, low, high = np.zeros_like(quotas), 0, shards
     while high - low > 1:
@@ -167,31 +169,57 @@ def shard_quota(
 
 
 def _source_table(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, np.ndarray]:
-    """A row for each source, and the sources' quotas of blocks."""
+    """A row for each source, and the pools' quotas of blocks. Few sources get a pool each."""
     spark = sized.sparkSession
-    totals = sized.groupBy("source").agg(F.sum("size"), F.count("*"))
-    found = totals.limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"There are over {MAX_SOURCES} sources; group them before mixing")
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("rows")
+    )
+    found = totals.limit(_FETCHED_SOURCES + 1).collect()
+    if len(found) > _FETCHED_SOURCES:
+        return _pooled_source_table(totals, mixture, _band_rows(spark, sized.count()))
     found.sort(key=lambda row: (row[0] is None, row[0]))
     names, sizes, counts = ([row[at] for row in found] for at in range(3))
     weights = mixture.weights(names) if callable(mixture.weights) else mixture.weights
     targets = share_budget(
         sizes, [weights.get(name, 0) for name in names], mixture.budget, mixture.max_epochs
     )
-    band_rows = min(_ROWS_PER_BAND, sum(counts) // (8 * shuffle_tasks(spark)) + 1)
+    band_rows = _band_rows(spark, sum(counts))
     bands = [-(-count // band_rows) for count in counts]
-    schema = "number int, name string, source_size long, target double, bands long"
+    schema = "number int, source string, source_size long, target double, bands long"
     table = local_frame(spark, zip(range(len(names)), names, sizes, targets, bands), schema)
+    table = table.withColumns({"pool": F.col("number"), "first_block": F.lit(0)})
     return table, np.ceil(np.array(targets) / mixture.block_words).astype(np.int64)
 
 
-def _with_offsets(rows: DataFrame, salt: Column, seed: int) -> DataFrame:
+def _pooled_source_table(
+    totals: DataFrame, mixture: Mixture, band_rows: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The same for any number of sources. The blocks of a pool's sources lie end to end."""
+    with workspace(totals.sparkSession, "mixture-shares") as store:
+        sources = with_targets(totals, mixture.weights, mixture.budget, mixture.max_epochs, store)
+        per_pool = -(-sources.count() // _FETCHED_SOURCES)
+        quota = F.ceil(F.col("target") / mixture.block_words)
+        before = F.sum(quota).over(Window.partitionBy("pool").orderBy("number")) - quota
+        table = (
+            sources.withColumn("pool", F.floor(F.col("number") / per_pool).cast("int"))
+            .withColumns({"bands": F.ceil(F.col("rows") / band_rows), "first_block": before})
+            .drop("rows", "weight")
+        )
+        table = stored(table, "mixture-sources")
+    pools = table.groupBy("pool").agg(F.sum(quota).alias("quota")).toArrow()
+    return table, pools.sort_by("pool")["quota"].to_numpy()
+
+
+def _band_rows(spark: SparkSession, rows: int) -> int:
+    return min(_ROWS_PER_BAND, rows // (8 * shuffle_tasks(spark)) + 1)
+
+
+def _with_offsets(rows: DataFrame, seed: int) -> DataFrame:
     """Add ``offset``, the words before each row in a random order of its source.
 
     The order is cut into bands of bounded size, so no task sums up a whole source.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", salt), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "salt"), 11) / float(1 << 53)
     banded = rows.withColumn("draw", draw).withColumn("band", F.expr("floor(draw * bands)"))
 
     def words_before(window: Window) -> Column:
@@ -204,7 +232,7 @@ def _with_offsets(rows: DataFrame, salt: Column, seed: int) -> DataFrame:
     return (
         banded.join(bands.select("number", "band", start.alias("start")), ["number", "band"])
         .withColumn("offset", F.col("start") + words_before(in_band))
-        .drop("name", "bands", "draw", "band", "start")
+        .drop("name", "salt", "bands", "draw", "band", "start")
     )
 
 
@@ -216,12 +244,12 @@ def _blocks_of_shards(
     for batch in batches:
         for shard in batch["id"].to_pylist():
             before, own = shard_quota(quotas, shards, shard, seed)
-            numbers = np.repeat(np.arange(len(quotas), dtype=np.int32), own)
+            pools = np.repeat(np.arange(len(quotas), dtype=np.int32), own)
             turns = arrays.ranges(before, own).tolist()
-            blocks = [permutations[number](turn) for number, turn in zip(numbers, turns)]
+            blocks = [permutations[pool](turn) for pool, turn in zip(pools, turns)]
             yield pa.record_batch(
                 {
-                    "number": numbers,
+                    "pool": pools,
                     "block": pa.array(blocks, pa.int64()),
                     "shard": np.full(len(blocks), shard, np.int32),
                 }
