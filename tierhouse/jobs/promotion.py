@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tierhouse.functions.predicates import names_where
 from tierhouse.jobs.gold import FACT_TABLE, fact_rows, publish, stage_sales
 from tierhouse.lakehouse import Lakehouse, Run
-from tierhouse.operators.joins import broadcast_if_small, lookup, union_all
+from tierhouse.operators.joins import sparse_lookup, union_all
 from tierhouse.operators.quality import RowCheck, orphan_keys, run_checks
 from tierhouse.operators.scd2 import FROM, current_rows
 from tierhouse.sales import sales_checks
 from tierhouse.session import run_together
+from tierhouse.sources.frames import materialize
 from tierhouse.star import FACT_COLUMNS
 
 HELD_TABLE = "fact_sales_held"
@@ -49,8 +50,11 @@ class Promotion:
 
 
 def promote(lake: Lakehouse, history: DataFrame, customers: DataFrame, run: Run) -> Promotion:
-    """Hold back the current rows that fail a check, and publish the rest with their aggregate."""
-    flagged = with_failed_checks(history, customers, run.today)
+    """Hold back the current rows that fail a check, and publish the rest with their aggregate.
+
+    The rows are checked once and kept in scratch space, as publishing reads them several times.
+    """
+    flagged = materialize(with_failed_checks(history, customers, run.today), "checked-facts")
     passing = flagged.where("failed_checks = ''").select(*FACT_COLUMNS)
     rejects = fact_rows(flagged.where("failed_checks <> ''"), run)
     writes = [
@@ -76,8 +80,9 @@ def with_failed_checks(history: DataFrame, customers: DataFrame, today: date) ->
     """The current rows, each with the names of the checks that it would make the table fail.
 
     Of a sale's current rows, the one that began last is not the duplicate. The repeated sales and
-    the unknown customers are found first, from their key columns. While they are few, the whole
-    rows are marked without a shuffle, however large the customer dimension is.
+    the unknown customers are found first, from their key columns, and kept in scratch space. While
+    they are few, the whole rows are marked without a shuffle, however large the customer dimension
+    is. Beyond that, only the rows that may be theirs are shuffled.
     """
     facts = current_rows(history).select(*FACT_COLUMNS, FROM)
     repeated = (
@@ -88,10 +93,10 @@ def with_failed_checks(history: DataFrame, customers: DataFrame, today: date) ->
     )
     unknown = orphan_keys(facts, customers, "customer_id", [F.lit(True).alias("_unknown")])
     repeated, unknown = run_together(
-        facts.sparkSession, [partial(broadcast_if_small, keys) for keys in (repeated, unknown)]
+        facts.sparkSession, [partial(materialize, keys, "faults") for keys in (repeated, unknown)]
     )
-    dated = lookup(facts, repeated, ["sale_id"])
-    joined = lookup(dated, unknown, ["customer_id"], sample_from=facts)
+    dated = sparse_lookup(facts, repeated, ["sale_id"])
+    joined = sparse_lookup(dated, unknown, ["customer_id"], sample_from=facts)
 
     checks = sales_checks(customers, today)
     failures = {check.name: check.fails for check in checks if isinstance(check, RowCheck)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import date_key, year_month
-from tierhouse.operators.joins import union_all
+from tierhouse.operators.joins import side_by_side, union_all
 from tierhouse.operators.quality import orphan_keys
 from tierhouse.operators.scd2 import current_rows
 from tierhouse.periods import DateRange
@@ -67,16 +67,23 @@ def monthly_sales(facts: DataFrame) -> DataFrame:
     These figures differ on purpose from the measures of the same name: they add up the rounded
     line amounts, average per row, and do not count a missing customer.
     """
-    return by_month_and_region(facts).agg(
-        F.expr("sum(revenue) AS total_revenue"),
-        F.expr("sum(quantity) AS total_units"),
+    cells = by_month_and_region(facts)
+    # In one aggregation with these counts, every distinct id would carry a copy of all the totals.
+    counts = cells.agg(
         F.expr("count(DISTINCT sale_id) AS order_count"),
         F.expr("count(DISTINCT customer_id) AS unique_customers"),
+    )
+    totals = cells.agg(
+        F.expr("sum(revenue) AS total_revenue"),
+        F.expr("sum(quantity) AS total_units"),
         F.expr("round(avg(revenue), 2) AS avg_order_value"),
         F.expr("max(revenue) AS max_order_value"),
         F.expr("min(sale_date) AS period_start"),
         F.expr("max(sale_date) AS period_end"),
     )
+    keys = ["year_month", "region"]
+    leading = [*keys, "total_revenue", "total_units", "order_count", "unique_customers"]
+    return side_by_side([totals, counts], keys).select(*leading, *totals.drop(*leading).columns)
 
 
 def daily_sales(facts: DataFrame, calendar: DataFrame) -> DataFrame:
