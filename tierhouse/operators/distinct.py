@@ -1,10 +1,16 @@
 """Exact distinct counts for many overlapping groups, without copying the rows once per group."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.sources.frames import materialize
+
+# About how many pairs of a footprint and a group one task holds while it drops the repeated ones.
+PAIRS_PER_TASK = 500_000
+
 
 def count_distinct_overlapping(
     rows: DataFrame,
@@ -22,17 +28,25 @@ def count_distinct_overlapping(
     Each member is first reduced to its footprint, the set of cells that it occurs in, which the
     number of cells bounds however many rows it has. Members with equal footprints count in the
     same groups, so only the distinct footprints are assigned, each with its number of members.
+    They are kept in scratch space and dealt to tasks by what they unfold to, since Spark would go
+    by their packed size, which is far smaller.
     """
-    footprint = F.sort_array(F.collect_set(F.struct(*cell))).alias("_footprint")
+    place = F.struct(*cell) if cell else F.struct(F.lit(0))
+    footprint = F.sort_array(F.collect_set(place)).alias("_footprint")
     footprints = (
         rows.groupBy(member)
         .agg(footprint)
         .groupBy("_footprint")
         .agg(F.count("*").alias("_members"), F.min(member).alias("_first_member"))
     )
+    footprints = materialize(footprints, "footprints")
+
+    def pairs(some: DataFrame) -> DataFrame:
+        cells = some.select("_first_member", "_members", F.inline("_footprint"))
+        return assign_groups(cells).select("_first_member", "_members", *group)
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(pairs(footprints).count() / PAIRS_PER_TASK))
     # Partitioned by what identifies a footprint, its repeated groups collapse without a shuffle.
-    cells = footprints.repartition("_first_member").select(
-        "_first_member", "_members", F.inline("_footprint")
-    )
-    reached = assign_groups(cells).select("_first_member", "_members", *group).distinct()
+    reached = pairs(footprints.repartition(tasks, "_first_member")).distinct()
     return reached.groupBy(*group).agg(F.sum("_members").alias(name))
