@@ -17,7 +17,7 @@ from tierhouse.jobs.audit import stamp_silver
 from tierhouse.lakehouse import BATCH_ID, Lakehouse, Run
 from tierhouse.operators.joins import narrowed_to
 from tierhouse.operators.layout import without_slivers
-from tierhouse.operators.scd2 import CHANGED, CURRENT, FROM, TO, Versioning
+from tierhouse.operators.scd2 import CHANGED, CURRENT, FROM, TO, Versioning, current_rows
 from tierhouse.sales import TRACK_AMOUNTS, sales_rules, type_sales, winning_sales
 from tierhouse.session import run_together
 from tierhouse.sources.frames import cached
@@ -84,12 +84,16 @@ def run_silver(
         if history is None:
             first = _stage(silver, versioning.first_history(versions), run, sizes)
             return first.row_count, first
-        related = narrowed_to(history, typed, versioning.keys)
-        with cached(versioning.changes(related, versions)) as changes:
+        compared = dict.fromkeys([*versioning.keys, *versioning.tracked, "sale_date"])
+        current = current_rows(history).select(*compared, FROM, CURRENT)
+        with (
+            cached(narrowed_to(current, typed, versioning.keys)) as related,
+            cached(versioning.changes(related, versions)) as changes,
+        ):
             # Counting fills the cache, which also tells the merge whether it can broadcast.
             incoming = changes.count()
             changes = without_slivers(changes, incoming)
-            months = versioning.touched(history, changes, year_month("sale_date"))
+            months = versioning.touched(related, changes, year_month("sale_date"))
             if silver.exists() and not months and not fresh:
                 return incoming, None
             affected = silver.read_parts(months) if silver.exists() else history

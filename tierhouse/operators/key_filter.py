@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The filter is a table of 64-bit words. It stops growing at the bound, and lets more rows pass.
@@ -14,19 +14,21 @@ _HASHED_TYPES = {"string", "binary", "tinyint", "smallint", "int", "bigint", "da
 
 
 def split_by_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str]
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], among: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Divide rows into those whose keys ``other`` may have, and those whose keys it surely lacks.
 
     A Bloom filter of bounded size decides, so the first part holds every match and some rows
     without one. Where no filter can help, it holds all rows. ``other`` is read more than once.
+    Rows in which the condition ``among`` is false always go to the second part.
     """
+    among = F.lit(True) if among is None else among
     types = rows.select(*keys).dtypes
     if types != other.select(*keys).dtypes or not _HASHED_TYPES.issuperset(dict(types).values()):
-        return rows, rows.limit(0)
+        return rows.where(among), rows.where(~among)
     key_count = other.count()
     if key_count > MAX_WORDS * _USELESS_KEYS_PER_WORD:
-        return rows, rows.limit(0)
+        return rows.where(among), rows.where(~among)
 
     size = min(max(math.ceil(key_count / _KEYS_PER_WORD), 1), MAX_WORDS)
     hashed = F.xxhash64(*keys).alias("_key_hash")
@@ -36,4 +38,5 @@ def split_by_keys(
     met = rows.select("*", hashed).select("*", word).join(F.broadcast(words), "_word", "left")
     passes = F.expr(f"(zeroifnull(_bits) & {bits}) = {bits}")
     added = ("_key_hash", "_word", "_bits")
-    return met.where(passes).drop(*added), met.where(~passes).drop(*added)
+    candidates, unmatched = met.where(among & passes), met.where(~among | among & ~passes)
+    return candidates.drop(*added), unmatched.drop(*added)

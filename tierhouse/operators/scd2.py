@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import exact_instant
 from tierhouse.functions.predicates import all_of
 from tierhouse.operators.dedup import latest_per_key
-from tierhouse.operators.joins import broadcast_if_small, lookup, union_all
+from tierhouse.operators.joins import broadcast_if_small, fits_broadcast, lookup, union_all
+from tierhouse.operators.key_filter import split_by_keys
 from tierhouse.operators.sequences import Sequences
 from tierhouse.sources.frames import collect_values
 
@@ -114,8 +115,8 @@ class Versioning:
         unless a current row remains. So changes to other columns alone are discarded, a repeated
         merge changes nothing, and keys that do not come in are left alone.
 
-        Closed rows, and rows older than any that is about to close, stay out of the join.
-        ``changes`` is read several times, so it should be cached or stored.
+        Closed rows, rows older than any that is about to close, and most rows of other keys stay
+        out of the join. ``changes`` is read several times, so it should be cached or stored.
         """
         keys = list(self.keys)
         (since,) = collect_values(changes, F.min("_closes_since"))
@@ -124,7 +125,11 @@ class Versioning:
 
         is_recent = F.lit(False) if since is None else F.col(FROM) >= exact_instant(since)
         exposed = F.col(CURRENT) & is_recent
-        met = lookup(history.where(exposed), closing, keys)
+        if fits_broadcast(closing):
+            candidates, untouched = history.where(exposed), history.where(~exposed)
+        else:
+            candidates, untouched = split_by_keys(history, closing, keys, among=exposed)
+        met = lookup(candidates, closing, keys, sample_from=history.where(exposed))
         confirmed = F.col("_first.tracked") == self._values()
         closed_at = F.when(confirmed, F.col(f"_first.{TO}")).otherwise(F.col(f"_first.{FROM}"))
         updated = met.withColumns(
@@ -136,8 +141,7 @@ class Versioning:
         )
 
         added = self._added(changes, met).withColumn(CHANGED, F.lit(True))
-        untouched = history.where(~exposed).withColumn(CHANGED, F.lit(False))
-        merged = union_all([untouched, updated, added])
+        merged = union_all([untouched.withColumn(CHANGED, F.lit(False)), updated, added])
         return merged.drop("_first", "_adds", "_closes_since", "_in_doubt")
 
     def touched(self, history: DataFrame, changes: DataFrame, value: Column) -> set:

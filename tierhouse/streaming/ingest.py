@@ -55,7 +55,8 @@ def start_silver_history(
         whole = lake.bronze(source).read().where(F.col(BATCH_ID).isin(batch_ids(batch)))
         run_silver(lake, source, run, whole, initial_history, per_batch=True)
 
-    return start(bronze.writeStream.foreachBatch(merge), lake, f"silver_{source}", interval)
+    writer = bronze.select(BATCH_ID).writeStream.foreachBatch(merge)
+    return start(writer, lake, f"silver_{source}", interval)
 
 
 def first_arrivals(lake: Lakehouse, source: str) -> EpochLog:
