@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.builders import physical_plan
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, edited, no_documents, odd_documents, prose, stored_rows
 from tierhouse.llm import queries, suffix_dedup
@@ -116,3 +117,10 @@ def test_the_query_matches_brute_force(spark, sample_dir):
         for row, (_, *counts, kept) in zip(rows, brute_force([row["text"] for row in rows], 100))
     ]
     assert_rows(queries.suffix_array_dedup(spark, sample_dir), expected)
+
+
+def test_a_filter_on_the_result_needs_no_second_worker(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "repeat('made up ', 40) AS text")
+    kept = remove_repeats(docs).where("kept_text <> ''").select("doc_id", "kept_text")
+    assert physical_plan(kept).count("ArrowEvalPython") == 1
+    assert_rows(kept, [(0, "made up ")])

@@ -69,8 +69,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 1
     cut_out = F.arrow_udf(_cut_out, f"removed {_SPANS}, bytes binary, text string")
     affected = F.when(F.col("spans").isNotNull(), text.cast("binary"))
     removed = F.coalesce("cut.removed", F.array().cast(_SPANS))
+    # Without the mark, a filter on the result cuts each text again, in a second worker per task.
     return unwrapped(
-        marked.withColumn("cut", cut_out(affected, "spans")),
+        marked.withColumn("cut", cut_out.asNondeterministic()(affected, "spans")),
         n_bytes=F.coalesce(F.octet_length(text), F.lit(0)).cast("long"),
         n_removed=_total_length(removed),
         removed=removed,
@@ -145,13 +146,21 @@ def _chunks(
             parts.append(runs)
             held += runs.text.nbytes
             if held >= _CHUNK_BYTES:
-                parts, held = [Runs.joined(parts)], 0
-                yield order.collapse(parts.pop())
+                yield order.collapse(_drained(parts))
+                held = 0
     if parts:
-        yield order.collapse(Runs.joined(parts))
+        yield order.collapse(_drained(parts))
     arrays.release_memory()
 
 
+def _drained(parts: list[Runs]) -> Runs:
+    """Join the parts, empty their list and give back the memory that they held."""
+    runs = Runs.joined(parts)
+    parts.clear()
+    arrays.release_memory()
+    return runs
+
+
 def _sample(
     order: SuffixOrder, one_in: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
